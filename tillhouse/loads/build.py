@@ -35,7 +35,7 @@ def build_warehouse(raw: RawTables, store: Store, check: bool = True) -> None:
         _write_tables(warehouse, update, TABLES)
         if check:
             written = {name: update.read(name) for name in TABLES}
-            report = update.replace(CONSTRAINTS, count_violations(written, WAREHOUSE_KEYS).coalesce(1))
+            report = update.replace(CONSTRAINTS, count_violations(written, WAREHOUSE_KEYS))
             broken = report.where("violations > 0 AND startswith(constraint_name, 'pk_')").first()
             if broken:
                 raise IntegrityError(f"{broken.violations} rows break {broken.constraint_name}")
@@ -47,9 +47,7 @@ def resume_build(raw: RawTables, store: Store, tables: Sequence[str] = TABLES) -
     Each table is published as soon as it is whole, so a stop loses at most the one under way.
     """
     provenance = _provenance(raw)
-    for name, value in provenance.items():
-        if store.mark(name, value) != value:
-            raise ValueError(f"the build at {store.root} was begun with a different {name}")
+    _require_same(store, **provenance)
     warehouse = DerivedWarehouse(raw)
     complete = store.tables()
     missing = [name for name in tables if name not in complete]
@@ -64,6 +62,7 @@ def merge_orders(raw: RawTables, store: Store) -> None:
 
     Stored orders and lines are not rewritten, and stored lines are not even read.
     """
+    _require_same(store, policy=raw.policy.to_json())
     unseen = (
         raw["pos_orders"]
         .dropDuplicates(["order_id"])
@@ -122,6 +121,12 @@ def _provenance(raw: RawTables) -> dict[str, str]:
     return {"source": raw.folder, "policy": raw.policy.to_json()}
 
 
+def _require_same(store: Store, **marks: str) -> None:
+    for name, value in marks.items():
+        if store.mark(name, value) != value:
+            raise ValueError(f"the warehouse at {store.root} was begun with a different {name}")
+
+
 def _write_tables(warehouse: DerivedWarehouse, update: Update, names: Sequence[str]) -> None:
     def writer(name: str):
         if name == "customers":

@@ -37,19 +37,20 @@ def suggest_subcategories(products: DataFrame, subcategories: DataFrame) -> Data
     )
     by_others = (
         lookup(clues, measured(model), "clue", "product_id")
-        .selectExpr("product_id", "label", "seen", "inline_outer(candidates)")
+        .selectExpr("product_id", "label", "clue", "seen", "inline_outer(candidates)")
         .selectExpr(
             "*",
             f"""nullifzero(votes - int(label <=> candidate))
                 / (seen - int(label IS NOT NULL) + {DOUBT}) AS reliability""",
         )
     )
-    return by_others.groupBy("product_id", F.col("label").alias("subcategory_id")).agg(
-        F.expr(
-            """min_by(candidate, nvl2(reliability, struct(-reliability, candidate), NULL))
-            AS suggested_subcategory_id"""
-        ),
-        F.expr("max(reliability) AS confidence"),
+    ranking = "nvl2(reliability, struct(clue = '', -reliability, candidate, reliability), NULL)"
+    best = by_others.groupBy("product_id", "label").agg(F.expr(f"min({ranking}) AS best"))
+    return best.selectExpr(
+        "product_id",
+        "label AS subcategory_id",
+        "best.candidate AS suggested_subcategory_id",
+        "best.reliability AS confidence",
     )
 
 

@@ -12,9 +12,8 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,10 +75,10 @@ def churn_scores(customers: DataFrame, store: Store) -> DataFrame:
     """The probability, by logistic regression, that a customer buys nothing in the period."""
     customers = customers.withColumn("churned", F.isnull("next_revenue"))
     examples = _examples(customers, CHURN_FEATURES, label="churned", weight="1")
-    learner = LogisticRegression(regParam=1e-3, weightCol="weight")
+    # With this few features, Newton steps need a tenth of the passes that gradient steps do.
+    learner = GeneralizedLinearRegression(family="binomial", regParam=1e-3, weightCol="weight")
     scored = _score(_saved(learner.fit(examples), store, "churn_model"), customers, CHURN_FEATURES)
-    probability = vector_to_array(F.col("probability"))[1].alias("churn_probability")
-    return scored.select("customer_id", "days_away", "churned", probability)
+    return scored.selectExpr("customer_id", "days_away", "churned", "prediction AS churn_probability")
 
 
 def predicted_revenue(customers: DataFrame, store: Store) -> DataFrame:

@@ -50,7 +50,7 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
         history.sparkSession,
         [lambda: materialize(_popularity(history)), lambda: materialize(_tastes(history))],
     )
-    purchases = history.count()
+    purchases = max(history.count(), 1)
     prior = _best_prior(tastes, purchases)
 
     on_both_lists = products.selectExpr("*", f"explode(array(shelf, '{WHOLE_STORE}')) AS list")

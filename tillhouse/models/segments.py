@@ -7,14 +7,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import cents, money_sum, ratio
+from tillhouse.functions.numbers import MONEY, cents, ratio
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.sales import Sales, is_known
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Store
 
 # The longest profile. Any subcategories beyond the best-selling this many share their places.
-MAX_DIMENSIONS = 1024
+MAX_DIMENSIONS = 512
 
 
 def taste_segments(sales: Sales, products: DataFrame, store: Store, count: int = 6) -> None:
@@ -44,23 +44,18 @@ def _profiles(spend: DataFrame) -> DataFrame:
     totals = spend.groupBy("subcategory_id").agg(F.expr("sum(amount) AS amount"))
     largest = totals.orderBy(F.desc("amount"), "subcategory_id").take(MAX_DIMENSIONS)
     axes = sorted(row.subcategory_id for row in largest) or [0]
-    customers = (
-        spend.groupBy("customer_id", _place(axes).alias("place"))
-        .agg(F.expr("sum(amount) AS amount"))
-        .groupBy("customer_id")
-        .agg(
-            money_sum("amount").alias("spend"),
-            F.map_from_entries(F.collect_list(F.struct("place", cents("amount")))).alias("spent"),
-        )
+    places = list(range(1, len(axes) + 1))
+    customers = spend.withColumn("place", _place(axes)).groupBy("customer_id").pivot("place", places)
+    spent = ", ".join(f"zeroifnull(`{place}`)" for place in places)
+    vectors = (
+        customers.agg(F.sum(cents("amount")))
+        .selectExpr("customer_id", f"array({spent}) AS spent")
+        .selectExpr("*", "reduce(spent, 0L, (total, cents) -> total + cents) AS total")
     )
     # Dividing whole cents gives the very same doubles to customers with equal shares.
-    shares = F.transform(
-        F.expr(f"sequence(1L, {len(axes)}L)"),
-        lambda place: F.zeroifnull(F.try_element_at("spent", place)) / F.col("total"),
-    )
-    return customers.withColumn("total", cents("spend")).select(
-        "customer_id", "spend", array_to_vector(shares).alias("features")
-    )
+    shares = array_to_vector(F.expr("transform(spent, cents -> cents / total)"))
+    total = F.expr("total * 0.01").cast(MONEY)
+    return vectors.select("customer_id", total.alias("spend"), shares.alias("features"))
 
 
 def _place(axes: list[int]) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.edits import stack, update_from
-from tillhouse.operators.joins import Lookup, broadcast_if_small, measured
+from tillhouse.operators.joins import Lookup, measured
 
 Tables = Mapping[str, DataFrame]
 
@@ -34,7 +34,8 @@ class Keys:
 
 def bad_keys(table: DataFrame, key: str) -> DataFrame:
     """The null and the repeated values of a key, each with its `row_count`."""
-    return _rows_per_value(table, key).where(f"{key} IS NULL OR row_count > 1")
+    counts = table.groupBy(key).agg(F.expr("count(*) AS row_count"))
+    return counts.where(f"{key} IS NULL OR row_count > 1")
 
 
 def orphans(tables: Tables, keys: Keys, child: str, parent: str) -> DataFrame:
@@ -48,19 +49,35 @@ def orphans(tables: Tables, keys: Keys, child: str, parent: str) -> DataFrame:
 def count_violations(tables: Tables, keys: Keys) -> DataFrame:
     """One row for each constraint, with the rows checked and the rows that break it.
 
-    Rows are counted by key before they meet their parents, so no join sees a hot key.
+    Each table is read once and nothing is joined. One aggregation counts how often every key
+    value occurs in its own table (slot 0) and in each table that points to it (slots 1 and up).
     """
-    checks = []
-    for name, key in keys.primary.items():
-        values = _rows_per_value(tables[name], key)
-        checks.append(_tally(values, f"pk_{name}", name, f"{key} IS NULL OR row_count > 1"))
+    users = {name: [name] for name in keys.primary}
     for child, parent in keys.links:
-        key = keys.primary[parent]
-        parents = tables[parent].select(key).distinct().withColumn("found", F.lit(True))
-        values = _rows_per_value(tables[child], key).join(broadcast_if_small(parents), key, "left")
-        broken = f"{key} IS NOT NULL AND found IS NULL"
-        checks.append(_tally(values, f"fk_{child}_{parent}", child, broken))
-    return stack(checks)
+        users[parent].append(child)
+    uses = [(owner, slot, user) for owner in users for slot, user in enumerate(users[owner])]
+
+    def mentions(table: str) -> DataFrame:
+        own = [
+            f"'{owner}', {slot}, string({keys.primary[owner]})"
+            for owner, slot, user in uses
+            if user == table
+        ]
+        return tables[table].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (owner, slot, value)")
+
+    def verdict(owner: str, slot: int, user: str) -> str:
+        name = f"fk_{user}_{owner}" if slot else f"pk_{owner}"
+        broken = "value IS NOT NULL AND in_0 = 0" if slot else "value IS NULL OR in_0 > 1"
+        rows = f"if(owner = '{owner}', in_{slot}, 0)"
+        return f"""struct('{name}' AS constraint_name, '{user}' AS table_name,
+            zeroifnull(sum({rows})) AS checked_rows,
+            zeroifnull(sum({rows}) FILTER (WHERE {broken})) AS violations)"""
+
+    slots = sorted({slot for _, slot, _ in uses})
+    counts = [F.expr(f"count_if(slot = {slot}) AS in_{slot}") for slot in slots]
+    values = stack(map(mentions, users)).groupBy("owner", "value").agg(*counts)
+    verdicts = values.selectExpr(f"array({', '.join(verdict(*use) for use in uses)}) AS verdicts")
+    return verdicts.selectExpr("inline(verdicts)")
 
 
 def require_sound(tables: Tables, keys: Keys) -> None:
@@ -106,16 +123,3 @@ def cascade_update(tables: Tables, keys: Keys, parent: str, changes: DataFrame)
         by_parent = keys.lookup(tables, child, parent)
         changed[child] = update_from(tables[child], changes, by_parent, **new_key)
     return changed
-
-
-def _rows_per_value(table: DataFrame, column: str) -> DataFrame:
-    return table.groupBy(column).agg(F.expr("count(*) AS row_count"))
-
-
-def _tally(values: DataFrame, constraint: str, table: str, broken: str) -> DataFrame:
-    return values.selectExpr(
-        f"'{constraint}' AS constraint_name",
-        f"'{table}' AS table_name",
-        "coalesce(sum(row_count), 0) AS checked_rows",
-        f"coalesce(sum(row_count) FILTER (WHERE {broken}), 0) AS violations",
-    )

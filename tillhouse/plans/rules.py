@@ -63,7 +63,7 @@ def _matched_by_join(products: DataFrame, conditions: DataFrame) -> DataFrame:
     product_keys = f"""concat(
         array('category ' || lower(category), 'subcategory ' || subcategory_id),
         transform({shifts}, shift -> 'ids ' || shift || ' ' || shiftright(product_id, shift)),
-        array_distinct(flatten(transform(sequence(1, length(name) + 1), start ->
+        array_distinct(flatten(transform(sequence(1, zeroifnull(length(name)) + 1), start ->
             transform(sequence(0, {length}), size -> 'name ' || substr(name, start, size))))))"""
     range_shift = f"""get(filter({shifts},
         shift -> shiftright(last_id, shift) <= shiftright(first_id, shift) + 1), 0)"""

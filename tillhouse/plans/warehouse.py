@@ -71,6 +71,11 @@ class Warehouse(ABC):
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLES}
 
+    def create_views(self, prefix: str = "") -> None:
+        """Create or replace a temporary view of each table, for use in Spark SQL."""
+        for name, table in self.tables().items():
+            table.createOrReplaceTempView(prefix + name)
+
     @cached_property
     def hierarchy(self) -> DataFrame:
         """The products with the names of their subcategory and category."""
@@ -95,7 +100,10 @@ class Warehouse(ABC):
 
     def product_totals(self, *periods: str, pounds: bool = False) -> DataFrame:
         """`sales` and, if asked, `pounds` by product, and by `year` or `month` if named."""
-        lines = self.sales(pounds).counted(*(["order_date"] if periods else []))
+        if periods:
+            lines = self.sales(pounds).counted("order_date")
+        else:
+            lines = self.lines if pounds else self.sales().counted()
         names = {"sale_amount": "sales"} | ({"pounds_sold": "pounds"} if pounds else {})
         return add_up(lines.withColumnsRenamed(names), ["product_id", *periods])
 
@@ -137,7 +145,10 @@ class DerivedWarehouse(Warehouse):
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self._weighed_sales.counted().drop("pricing_type", "price_each")
+        # Prices are joined last, which leaves the lines grouped for any totals by product.
+        sales = self._filled_sales
+        priced = sales.by_product.join(sales.counted(), self.catalog.prices)
+        return with_pounds(priced).selectExpr(*sales.lines.columns, "pounds_sold")
 
     @cached_property
     def headers(self) -> DataFrame:

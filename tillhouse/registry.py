@@ -10,12 +10,25 @@ from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
 
-# Each of these has a `jobs` module, whose public functions take a session and a data folder.
-PACKAGES = ("loads", "plans", "quality", "reports", "insights", "streaming", "models")
+# The public functions of these modules are the jobs. Each takes a session and a data folder.
+JOB_MODULES = (
+    "loads.jobs",
+    "plans.jobs",
+    "quality.jobs",
+    "reports.jobs",
+    "insights.jobs",
+    "streaming.jobs",
+    "models.jobs",
+    "reviews.deliveries",
+    "reviews.catalog",
+    "reviews.till",
+    "reviews.shoppers",
+    "reviews.trade",
+)
 
 
 def all_jobs() -> dict[str, Job]:
-    modules = [import_module(f"tillhouse.{package}.jobs") for package in PACKAGES]
+    modules = [import_module(f"tillhouse.{name}") for name in JOB_MODULES]
     return {
         name: job
         for module in modules
@@ -27,11 +40,15 @@ def all_jobs() -> dict[str, Job]:
 def expected_sql(job: Job) -> str | None:
     """The job's result in plain DuckDB SQL over the raw tables, if SQL can state it.
 
-    It lies in `sql/<job>.sql` beside the job, and may use the relations of
-    `plans/sql/shared_relations.sql`. Tests compare the two; no job runs it.
+    It lies in `sql/<job>.sql` beside the job, and may use the `shared_relations`. Tests compare
+    the two; no job runs it.
     """
     statement = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
     if not statement.is_file():
         return None
-    shared = (resources.files("tillhouse.plans") / "sql" / "shared_relations.sql").read_text()
-    return f"{shared}SELECT * FROM (\n{statement.read_text()})"
+    return f"{shared_relations()}SELECT * FROM (\n{statement.read_text()})"
+
+
+def shared_relations() -> str:
+    """A WITH clause that defines the counted lines, the revised catalog and the like."""
+    return (resources.files("tillhouse.plans") / "sql" / "shared_relations.sql").read_text()

@@ -27,8 +27,16 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**DIALECT, **options).csv(path)
 
 
-def scan_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, paths: str | list[str], schema: StructType | str, line_end: str = "\n"
+) -> DataFrame:
     """Read CSV files as one table; a heading or record that does not fit the schema fails."""
-    # Spark turns any text equal to `nullValue` into null, so it is one that no file holds.
-    options = {"nullValue": uuid.uuid4().hex, "mode": "FAILFAST", "enforceSchema": False}
-    return spark.read.schema(schema).options(**DIALECT, **options, multiLine=True).csv(paths)
+    options = {
+        "lineSep": line_end,
+        "multiLine": True,
+        "mode": "FAILFAST",
+        "enforceSchema": False,
+        # Spark turns any text equal to this into null, so it is one that no file holds.
+        "nullValue": uuid.uuid4().hex,
+    }
+    return spark.read.schema(schema).options(**DIALECT | options).csv(paths)

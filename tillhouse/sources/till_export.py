@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import PRICE, QUANTITY
 from tillhouse.functions.text import read_date, read_decimal, read_id, tidy
+from tillhouse.operators.ranking import with_rank
 
 HEADING_PREFIX = "order_date,"
 
@@ -27,6 +28,19 @@ FIELDS = {
 HEADER_FIELDS = ("order_date", "order_time", "customer_id")
 
 
+def scan_export_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Stack export files as a `sales_export` table. Row ids rise by file name, then by line."""
+    lines = spark.read.text(paths).selectExpr(
+        "_metadata.file_name",
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        "monotonically_increasing_id() AS place_in_block",
+        "value AS raw_line",
+    )
+    numbered = with_rank(lines, order=lines.columns[:-1])
+    return numbered.selectExpr("rank AS row_id", "file_name", "raw_line")
+
+
 def read_records(export: DataFrame) -> DataFrame:
     """Type every text line but nulls and headings, and give it a `status`.
 
