@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import math
 import re
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tillhouse.registry import expected_sql
 from tillhouse.sources.schemas import SCHEMAS
+from tillhouse.sources.store import Update
 
 ARROW_TYPES = {
     "bigint": (pa.int64(), int),
@@ -79,6 +83,33 @@ def assert_matches_sql(result, job, folder: str) -> None:
     assert_same(rows(found, ordered), rows(expected, ordered))
 
 
+def plan_of(result) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def stored(store) -> dict[str, list[tuple]]:
+    """The rows of every table in a store. NaN becomes text, so that it equals itself."""
+    return {
+        name: [tuple(v if v == v else "NaN" for v in row) for row in rows(table)]
+        for name, table in store.read_all(store.tables()).items()
+    }
+
+
+@contextmanager
+def crash_after_writing(table: str):
+    """Stop the job once a table's files are written but not yet published, and expect that."""
+    write = Update._write
+
+    def write_and_crash(update, name, table_rows):
+        written = write(update, name, table_rows)
+        if name == table:
+            raise RuntimeError("power cut")
+        return written
+
+    with patch.object(Update, "_write", write_and_crash), pytest.raises(Exception, match="power cut"):
+        yield
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(f.name, re.sub(r"\w+: | not null", "", str(f.type))) for f in table.schema]
 
