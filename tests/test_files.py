@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import rows
+from tests.support import assert_matches_sql, rows
+from tillhouse.loads import jobs
 from tillhouse.sources.flat_files import scan_csv, write_csv
 from tillhouse.sources.literals import literal_table
+from tillhouse.sources.raw import RawTables
+from tillhouse.sources.schemas import POS_TABLES
 from tillhouse.sources.till_export import scan_export_files
 
 TEXTS = [
@@ -47,3 +50,18 @@ def test_export_files_are_numbered_in_order_even_when_split_among_tasks(spark, t
     expected = [(name, line) for name in ("2019.csv", "2020.csv") for line in lines]
     found = rows(scan_export_files(session, str(tmp_path)))
     assert found == [(row_id, *line) for row_id, line in enumerate(expected, 1)]
+
+
+def test_the_warehouse_builds_straight_from_csv_files(spark, awkward_dir, tmp_path):
+    for name in (*POS_TABLES, "product_rules", "catalog_edits"):
+        write_csv(RawTables(spark, awkward_dir)[name], f"{tmp_path}/{name}.csv")
+    assert_matches_sql(jobs.build_warehouse(spark, str(tmp_path)), jobs.build_warehouse, awkward_dir)
+
+
+def test_exports_are_imported_straight_from_the_tills_files(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="sales_export.parquet"):
+        jobs.import_sales_exports(spark, str(tmp_path))
+    (tmp_path / "sales_export").mkdir()
+    (tmp_path / "sales_export" / "2021.csv").write_text("order_date,...\n,,5,,,,,,1\ncut\n")
+    imported = jobs.import_sales_exports(spark, str(tmp_path))
+    assert rows(imported.select("row_id", "status")) == [(2, "ok"), (3, "bad_shape")]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows
-from tillhouse.operators.joins import is_small, lookup, measured
+from tillhouse.operators.joins import full_join, is_small, lookup, measured
 
 FACTS = 6000
 
@@ -48,3 +48,10 @@ def test_a_small_selection_from_a_large_table_is_known_to_be_small_once_measured
     assert not is_small(selection)
     assert is_small(measured(selection))
     assert rows(measured(selection)) == [(0,), (1,), (2,)]
+
+
+def test_a_full_join_with_small_changes_does_not_shuffle_the_table(spark):
+    table, changes = dimension(spark), spark.range(390, 410).selectExpr("int(id) AS key", "id")
+    joined = full_join(table, changes, "key")
+    assert "hashpartitioning" not in plan_of(joined)
+    assert rows(joined) == rows(table.join(changes, "key", "full"))

@@ -101,6 +101,20 @@ def test_the_forecast_learns_the_weekly_pattern_and_the_holidays(spark, tmp_path
     assert [row[3] for row in found] == pytest.approx([float(row[2]) for row in found])
 
 
+def test_one_huge_order_sets_no_prediction(spark, tmp_path):
+    # Half of the customers come every week and half came only once, which separates them fully.
+    days = [date(2019, 1, 1) + timedelta(number) for number in range(1096)]
+    orders = [(f"regular {day.weekday()}", day, 100) for day in days]
+    orders += [(f"once {day}", day, 100) for day in days[:7]] + [("once", "2021-09-01", 900_000)]
+    folder = store_of(tmp_path, orders)
+
+    assert all(abs(row[2] - row[3]) < 0.5 for row in rows(jobs.churn_scores(spark, folder))[1:])
+    predicted = [row[3] for row in rows(jobs.predict_customer_revenue(spark, folder))]
+    assert sum(predicted) == pytest.approx(9200, rel=0.3)
+    forecast = [row[3] for row in rows(jobs.forecast_daily_sales(spark, folder))]
+    assert forecast == pytest.approx([100] * 28, rel=0.1)
+
+
 @pytest.mark.parametrize(
     "job, cutoff, learned",
     [

@@ -172,7 +172,7 @@ def local_product_share(warehouse: Warehouse) -> DataFrame:
     local = warehouse.products.where("local_product").select("product_id", "local_product")
     orders = (
         warehouse.sales()
-        .with_products(measured(local))
+        .with_products(local)
         .order_totals(F.expr("sum(sale_amount) FILTER (WHERE local_product) AS local_sales"))
     )
     months = orders.groupBy(F.last_day("order_date").alias("month")).agg(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.edits import latest, update_where
+from tillhouse.operators.joins import full_join, is_small
 from tillhouse.sources.product_list import listed_products
 from tillhouse.sources.store import Store, Update, by_id_range
 
@@ -66,8 +67,9 @@ def merge_corrections(corrections: DataFrame, update: Update) -> None:
             OR (new_changed_at, new_correction_id) > (changed_at, correction_id))"""
         )
         values = {name: F.col(f"new_{name}") for name in replaced}
-        merged = update_where(stored.join(newest, "line_id", "full"), is_later, **values)
-        return merged.fillna({"imported": False})
+        merged = update_where(full_join(stored, newest, "line_id"), is_later, **values)
+        merged = merged.fillna({"imported": False})
+        return merged if is_small(newest) else update.clustered("lines", merged)
 
     update.merge("lines", corrections, combine)
 

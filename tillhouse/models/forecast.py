@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
@@ -13,6 +13,8 @@ from tillhouse.sources.scratch import checkpoint
 # The days in which the weight of a day's sales halves, for the level and the weekday pattern.
 LEVEL_HALF_LIFE = 21
 PATTERN_HALF_LIFE = 180
+# A day counts for at most this many times the median of the weeks around it.
+EXCEPTIONAL_DAY = 3
 
 
 def forecast_daily_sales(daily: DataFrame, cutoff: date, days: int) -> DataFrame:
@@ -31,7 +33,7 @@ def forecast_daily_sales(daily: DataFrame, cutoff: date, days: int) -> DataFrame
     levels = (
         history.join(open_days, "day")
         .groupBy("category_id")
-        .agg(F.expr("sum(recency * sales) AS recent_sales"))
+        .agg(F.expr("sum(recency * damping * sales) AS recent_sales"))
         .withColumn("level", F.try_divide("recent_sales", effort))
     )
     horizon = F.sequence(F.lit(cutoff + timedelta(1)), F.lit(cutoff + timedelta(days)))
@@ -48,18 +50,25 @@ def forecast_daily_sales(daily: DataFrame, cutoff: date, days: int) -> DataFrame
 
 
 def _open_days(history: DataFrame) -> DataFrame:
-    """Each day with sales, its weight in the level, and its weekday's usual store sales."""
-    days = history.groupBy("day").agg(F.expr("sum(sales) AS store_sales"))
-    aged = days.selectExpr("*", "dayofweek(day) AS weekday", "datediff(max(day) OVER (), day) AS age")
-    weight = f"pow(0.5, age / {PATTERN_HALF_LIFE})"
-    same_weekday = "OVER (PARTITION BY weekday)"
-    return aged.selectExpr(
-        "day",
-        "weekday",
-        f"pow(0.5, age / {LEVEL_HALF_LIFE}) AS recency",
-        f"""greatest(0D, try_divide(sum({weight} * store_sales) {same_weekday},
-                                    sum({weight}) {same_weekday})) AS pattern""",
+    """Each day with sales: its weight in the level, its `damping` and its weekday's usual sales."""
+    ceiling = f"""{EXCEPTIONAL_DAY} * percentile(abs(store_sales), 0.5)
+        OVER (ORDER BY day ROWS BETWEEN 14 PRECEDING AND 14 FOLLOWING)"""
+    days = (
+        history.groupBy("day")
+        .agg(F.expr("double(sum(sales)) AS store_sales"))
+        .selectExpr(
+            "*",
+            "dayofweek(day) AS weekday",
+            "datediff(max(day) OVER (), day) AS age",
+            f"least(1, try_divide({ceiling}, abs(store_sales))) AS damping",
+        )
     )
+    weight = F.expr(f"pow(0.5, age / {PATTERN_HALF_LIFE})")
+    weekday = Window.partitionBy("weekday")
+    weighted_sales = F.sum(weight * F.col("damping") * F.col("store_sales")).over(weekday)
+    pattern = F.greatest(F.try_divide(weighted_sales, F.sum(weight).over(weekday)), F.lit(0.0))
+    recency = F.expr(f"pow(0.5, age / {LEVEL_HALF_LIFE}) AS recency")
+    return days.select("day", "weekday", "damping", recency, pattern.alias("pattern"))
 
 
 def _holidays(open_days: DataFrame) -> DataFrame:

@@ -50,11 +50,13 @@ def snapshots(sales: Sales, policy: Policy, cutoff: date) -> DataFrame:
     period = (policy.last_day - cutoff).days
     if period < 1:
         raise ValueError("the cutoff must be before the policy's last day")
+    limit = policy.largest_usual_order
+    usual_value = f"greatest(-{limit}, least({limit}, sales))"
     days = (
         sales.where_order(is_known(*policy.house_accounts))
         .order_totals()
         .groupBy("customer_id", "order_date")
-        .agg(F.expr("sum(sales) AS sales"))
+        .agg(F.expr("sum(sales) AS sales"), F.expr(f"sum({usual_value}) AS usual_sales"))
         .selectExpr("*", f"explode(sequence(0, {TRAINING_PERIODS})) AS periods_back")
         .selectExpr("*", f"datediff(DATE '{cutoff}', order_date) - {period} * periods_back AS age")
         .where(f"age >= -{period}")
@@ -62,11 +64,12 @@ def snapshots(sales: Sales, policy: Policy, cutoff: date) -> DataFrame:
     past = {"days_away": "min(age)", "days_known": "max(age)", "visits": "count(*)"}
     for half_life in HALF_LIVES:
         past[f"visits_{half_life}"] = f"sum(pow(0.5, age / {half_life}))"
-        past[f"spend_{half_life}"] = f"sum(pow(0.5, age / {half_life}) * sales)"
+        past[f"spend_{half_life}"] = f"sum(pow(0.5, age / {half_life}) * usual_sales)"
     customers = days.groupBy("customer_id", "periods_back").agg(
         *[F.expr(f"{figure} FILTER (WHERE age >= 0) AS {name}") for name, figure in past.items()],
         money_sum(F.expr("if(age >= 0, sales, NULL)")).alias("revenue_to_date"),
         money_sum(F.expr("if(age < 0, sales, NULL)")).alias("next_revenue"),
+        F.expr("sum(if(age < 0, usual_sales, 0)) AS next_usual_revenue"),
     )
     return materialize(customers.where("visits > 0"))
 
@@ -88,7 +91,7 @@ def predicted_revenue(customers: DataFrame, store: Store) -> DataFrame:
     """
     customers = customers.withColumn("actual_revenue", or_zero("next_revenue"))
     weight = f"100 / (100 + abs(spend_{HALF_LIVES[1]}))"
-    examples = _examples(customers, REVENUE_FEATURES, label="actual_revenue", weight=weight)
+    examples = _examples(customers, REVENUE_FEATURES, label="next_usual_revenue", weight=weight)
     learner = LinearRegression(regParam=1e-3, weightCol="weight", solver="normal")
     model = _saved(learner.fit(examples), store, "revenue_model")
     return _score(model, customers, REVENUE_FEATURES).selectExpr(

@@ -35,22 +35,23 @@ def frequent_pairs(
     set aside are only probed for those candidates (the prefix filter of Chaudhuri, Ganti and
     Kaushik, 2006). What remains of a large basket is matched in tiles, spread over the tasks.
     """
-    by_order = Lookup(items, "order_id", spread_by="product_id")
     useful = lookup(items, products.select("product_id"), "product_id", "order_id", "left_semi")
     large = measured(_basket_sizes(items).where(F.col("size") > block_size))
     if large.isEmpty():
         pairs = _count_in_tiles(useful.withColumn("blocks", F.lit(1)))
-    else:
-        in_small = by_order.join(useful, large, "left_anti").withColumn("blocks", F.lit(1))
-        in_large = materialize(by_order.join(useful, large, "inner"))
-        largest_first = [F.desc("size"), "order_id"]
-        aside = top_per_group(in_large, ["product_id"], largest_first, min_baskets - 1)
-        rest = materialize(in_large.drop("size").join(aside, items.columns, "left_anti"))
-        blocks = _basket_sizes(rest).selectExpr("order_id", f"ceil(size / {block_size}) AS blocks")
-        in_tiles = lookup(rest, blocks, "order_id", "product_id")
-        candidates = materialize(_count_in_tiles(stack([in_small, in_tiles])))
-        found = _shared_aside(candidates, aside, in_large, min_baskets)
-        pairs = _add_up(stack([candidates, found]))
+        return pairs.where(F.col("baskets") >= min_baskets)
+
+    by_order = Lookup(items, "order_id", spread_by="product_id")
+    in_small = by_order.join(useful, large, "left_anti").withColumn("blocks", F.lit(1))
+    in_large = materialize(by_order.join(useful, large, "inner"))
+    aside = top_per_group(in_large, ["product_id"], [F.desc("size"), "order_id"], min_baskets - 1)
+    rest = materialize(in_large.drop("size").join(aside, items.columns, "left_anti"))
+    blocks = _basket_sizes(rest).selectExpr("order_id", f"ceil(size / {block_size}) AS blocks")
+    counts = _count_in_tiles(stack([in_small, lookup(rest, blocks, "order_id", "product_id")]))
+
+    at_most = "baskets + least(size(product_a_aside), size(product_b_aside))"
+    candidates = materialize(_with_aside(counts, aside, items).where(f"{at_most} >= {min_baskets}"))
+    pairs = _add_up(stack([candidates.select(counts.columns), _shared_aside(candidates, in_large)]))
     return pairs.where(F.col("baskets") >= min_baskets)
 
 
@@ -117,20 +118,20 @@ def _count_in_tiles(items: DataFrame) -> DataFrame:
     return matches.groupBy(*PAIR).agg(F.expr("count(*) AS baskets"))
 
 
-def _shared_aside(
-    candidates: DataFrame, aside: DataFrame, in_large: DataFrame, min_baskets: int
-) -> DataFrame:
-    """A row for each basket that a candidate pair shares and that either product set aside."""
-    # Each list has fewer than `min_baskets` entries.
+def _with_aside(pairs: DataFrame, aside: DataFrame, items: DataFrame) -> DataFrame:
+    """Add the baskets that each product of a pair set aside: fewer than `min_baskets` each."""
     lists = aside.groupBy("product_id").agg(F.collect_list("order_id"))
-    pairs = candidates
     for side, other in (PAIR, PAIR[::-1]):
-        by_side = Lookup(candidates, side, spread_by=other)
-        pairs = by_side.join(pairs, lists.toDF(side, f"{side}_aside"), "inner")
-    within_reach = pairs.where(
-        f"baskets + least(size(product_a_aside), size(product_b_aside)) >= {min_baskets}"
-    )
-    probes = within_reach.selectExpr(
+        # The products in most baskets are also those in most pairs.
+        by_side = Lookup(items.withColumnRenamed("product_id", side), side, spread_by=other)
+        pairs = by_side.join(pairs, lists.toDF(side, "found"))
+        pairs = pairs.withColumn(f"{side}_aside", F.expr("coalesce(found, array())")).drop("found")
+    return pairs
+
+
+def _shared_aside(candidates: DataFrame, in_large: DataFrame) -> DataFrame:
+    """A row for each basket that one product of a pair set aside and that holds the other too."""
+    probes = candidates.selectExpr(
         "*", "explode(array_union(product_a_aside, product_b_aside)) AS order_id"
     ).selectExpr(
         *PAIR,

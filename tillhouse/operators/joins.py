@@ -35,8 +35,7 @@ def is_small(dimension: DataFrame) -> bool:
     This bounds the dimension provided that deriving it multiplies no rows. Spark's own estimate
     multiplies the sizes of joined tables, so it takes any joined dimension for large.
     """
-    limit = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(dimension) <= limit
+    return input_bytes(dimension) <= _settings(dimension).autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
@@ -46,7 +45,21 @@ def broadcast_if_small(dimension: DataFrame) -> DataFrame:
 
 def measured(selection: DataFrame) -> DataFrame:
     """Store a narrow selection from large inputs, so that its true size decides its joins."""
-    return selection if is_small(selection) else materialize(selection)
+    is_stored = selection._jdf.queryExecution().analyzed().children().isEmpty()
+    return selection if is_stored or is_small(selection) else materialize(selection)
+
+
+def full_join(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """A full outer join on a unique key that leaves the table in place if the changes are small.
+
+    Spark can only shuffle for a full join, so the changes that match no row are added apart.
+    """
+    if not is_small(changes):
+        return table.join(changes, key, "full")
+    matched = table.select(key).join(F.broadcast(changes), key, "left_semi")
+    added = changes.join(F.broadcast(matched), key, "left_anti")
+    kept = table.join(F.broadcast(changes), key, "left")
+    return kept.unionByName(added, allowMissingColumns=True)
 
 
 class Lookup:
@@ -91,7 +104,7 @@ class Lookup:
     @cached_property
     def _salts(self) -> int:
         """Several salts to a shuffle partition, so that hashing deals them out evenly."""
-        return 4 * int(self._table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return 4 * _settings(self._table).numShufflePartitions()
 
     @cached_property
     def _hot_hashes(self) -> list[int]:
@@ -114,3 +127,8 @@ def lookup(
 ) -> DataFrame:
     """A single `Lookup` join, for facts that are cheap to scan."""
     return Lookup(facts, key, spread_by).join(facts, dimension, how)
+
+
+def _settings(rows: DataFrame):
+    """The session's SQL settings, with sizes and fallbacks resolved."""
+    return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -71,7 +71,7 @@ class Catalog:
         """The ids of the products that can make a customer wholesale."""
         in_category = is_any_of("category", self._policy.wholesale_categories)
         exempt = F.col("product_id").isin(*self._policy.wholesale_exempt_products)
-        return measured(self.imported.where(in_category & ~exempt).select("product_id"))
+        return self.imported.where(in_category & ~exempt).select("product_id")
 
     def listing(self, fragment: str) -> DataFrame:
         """The categorised products with a fragment in their name, as imported, by subcategory."""

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import add_seconds, seconds_of_day
-from tillhouse.operators.joins import Lookup, broadcast_if_small
+from tillhouse.operators.joins import Lookup, broadcast_if_small, measured
 from tillhouse.policy import UNKNOWN_CUSTOMER, Policy
 from tillhouse.sources.literals import literal_table
 from tillhouse.sources.raw import RawTables
@@ -116,8 +116,8 @@ class Sales:
         return replace(self, lines=lines)
 
     def with_products(self, products: DataFrame, how: str = "left") -> Sales:
-        """Join each line to its row in a table of products."""
-        return self.with_lines(self.by_product.join(self.lines, products, how))
+        """Join each line to its row in a table of products, which has only the needed columns."""
+        return self.with_lines(self.by_product.join(self.lines, measured(products), how))
 
     def with_customers(self, customers: DataFrame, how: str = "left") -> Sales:
         """Join each order to its row in a table of customers."""

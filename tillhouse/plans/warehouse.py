@@ -78,8 +78,17 @@ class Warehouse(ABC):
 
     @cached_property
     def hierarchy(self) -> DataFrame:
-        """The products with the names of their subcategory and category."""
-        return with_hierarchy(self.products, self.subcategories, self.categories)
+        """Each product's id and name, with its subcategory and category."""
+        named = self._filed_products.select("product_id", "product_name", "subcategory_id")
+        return with_hierarchy(named, self.subcategories, self.categories)
+
+    @property
+    def prices(self) -> DataFrame:
+        return self.products.select("product_id", "pricing_type", "price_each")
+
+    @property
+    def _filed_products(self) -> DataFrame:
+        return self.products
 
     def with_customer_type(self, rows: DataFrame) -> DataFrame:
         """Add `customer_type` to rows that have an `order_id` and its `customer_id`."""
@@ -135,6 +144,10 @@ class DerivedWarehouse(Warehouse):
     def products(self) -> DataFrame:
         return self.catalog.products
 
+    @property
+    def prices(self) -> DataFrame:
+        return self.catalog.prices
+
     @cached_property
     def customers(self) -> DataFrame:
         return customers.customer_dimension(self.headers, self.wholesale_customers)
@@ -147,8 +160,8 @@ class DerivedWarehouse(Warehouse):
     def lines(self) -> DataFrame:
         # Prices are joined last, which leaves the lines grouped for any totals by product.
         sales = self._filled_sales
-        priced = sales.by_product.join(sales.counted(), self.catalog.prices)
-        return with_pounds(priced).selectExpr(*sales.lines.columns, "pounds_sold")
+        priced = sales.with_lines(sales.counted()).with_products(self.prices)
+        return with_pounds(priced.lines).selectExpr(*sales.lines.columns, "pounds_sold")
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -164,6 +177,10 @@ class DerivedWarehouse(Warehouse):
     def wholesale_customers(self) -> DataFrame:
         return measured(customers.wholesale_customers(self.trade_spend, self.policy))
 
+    @property
+    def _filed_products(self) -> DataFrame:
+        return self.catalog.moved(self.catalog.with_placeholder)
+
     @cached_property
     def _clean_lines(self) -> DataFrame:
         return clean_lines(self._raw["pos_lines"])
@@ -174,7 +191,7 @@ class DerivedWarehouse(Warehouse):
 
     @cached_property
     def _weighed_sales(self) -> Sales:
-        priced = self._filled_sales.with_products(self.catalog.prices)
+        priced = self._filled_sales.with_products(self.prices)
         return priced.with_lines(with_pounds(priced.lines))
 
 

@@ -55,14 +55,15 @@ def top_subcategories(warehouse: Warehouse, count: int = 10) -> DataFrame:
 def top_products(warehouse: Warehouse, count: int = 20) -> DataFrame:
     """Products are grouped by name, so namesakes merge; uncategorised ones take part."""
     names = ["product_name", "subcategory", "category"]
-    return _best_sellers(warehouse, names, F.isnotnull("pricing_type"), count)
+    return _best_sellers(warehouse, names, F.isnotnull("categorised"), count)
 
 
 def top_products_by_weight(warehouse: Warehouse, count: int = 20) -> DataFrame:
     """Categorised products that sell by weight, grouped by id."""
     weighed = F.col("categorised") & (F.col("pricing_type") == BY_WEIGHT)
     product, levels = ["product_id", "product_name"], ["subcategory", "category"]
-    top = top_with_shares(_sold_products(warehouse), product + levels, ["pounds"], weighed, count)
+    sold = _sold_products(warehouse).join(broadcast_if_small(warehouse.prices), "product_id")
+    top = top_with_shares(sold, product + levels, ["pounds"], weighed, count)
     return top.select(*levels, *product, "pounds", "pounds_share")
 
 

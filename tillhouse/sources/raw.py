@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.policy import Policy
 from tillhouse.sources import files
+from tillhouse.sources.flat_files import scan_csv
 from tillhouse.sources.schemas import SCHEMAS
+from tillhouse.sources.till_export import scan_export_files
 
 POLICY_FILE = "policy.json"
 
 
 class RawTables:
-    """A folder with a `<name>.parquet` file or folder for each input table.
+    """A folder that has each input table as `<name>.parquet` or `<name>.csv`, file or folder.
 
-    Tables are opened on first use, so a job needs only those that it reads. A DataFrame passed
-    under a table's name takes that table's place.
+    The tills' exports may also lie there as they came, in the folder `sales_export`. Tables are
+    opened on first use, so a job needs only those that it reads. A DataFrame passed under a
+    table's name takes that table's place.
     """
 
     def __init__(
@@ -30,8 +33,7 @@ class RawTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            reader = self.spark.read.schema(SCHEMAS[name])
-            self._tables[name] = reader.parquet(f"{self.folder}/{name}.parquet")
+            self._tables[name] = self._open(name)
         return self._tables[name]
 
     @cached_property
@@ -46,3 +48,13 @@ class RawTables:
 
     def replacing(self, **tables: DataFrame) -> RawTables:
         return RawTables(self.spark, self.folder, self.policy, **(self._tables | tables))
+
+    def _open(self, name: str) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        if files.exists(self.spark, f"{path}.parquet"):
+            return self.spark.read.schema(SCHEMAS[name]).parquet(f"{path}.parquet")
+        if files.exists(self.spark, f"{path}.csv"):
+            return scan_csv(self.spark, f"{path}.csv", SCHEMAS[name])
+        if name == "sales_export" and files.exists(self.spark, path):
+            return scan_export_files(self.spark, path)
+        raise FileNotFoundError(f"{self.folder} has neither {name}.parquet nor {name}.csv")

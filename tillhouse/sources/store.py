@@ -32,7 +32,11 @@ def by_year(date_column: str) -> str:
     return f"year({date_column})"
 
 
-def by_id_range(id_column: str, width: int = 1 << 20, partitions: int = 1024) -> str:
+def by_month(date_column: str) -> str:
+    return f"year({date_column}) * 100 + month({date_column})"
+
+
+def by_id_range(id_column: str, width: int = 1 << 20, partitions: int = 256) -> str:
     """Keep neighbouring ids together, in a bounded number of partitions whatever the ids are."""
     return f"pmod({id_column} div {width}, {partitions})"
 
@@ -135,6 +139,10 @@ class Update:
             return [WHOLE_TABLE]
         return [row.part for row in rows.select(self._partition(name)).distinct().collect()]
 
+    def clustered(self, name: str, rows: DataFrame) -> DataFrame:
+        """Regroup shuffled rows by partition, or every task would write a file to each."""
+        return rows.select("*", self._partition(name)).hint("rebalance", "part").drop("part")
+
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Create a table anew. `partition_by` is SQL that gives a small set of whole numbers."""
         schema = rows.schema.toNullable().toDDL()

@@ -14,7 +14,7 @@ from tillhouse.plans.sales import Sales, clean_headers, clean_lines, is_known
 from tillhouse.policy import Policy
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.scratch import checkpoint, materialize
-from tillhouse.sources.store import Store, Update, by_id_range, by_year
+from tillhouse.sources.store import Store, Update, by_id_range, by_month
 from tillhouse.streaming.runtime import Landing, exactly_once
 
 CUSTOMERS = """
@@ -56,7 +56,7 @@ def customer_visits(
     landing: Landing, store: Store, policy: Policy, gap_seconds: int = VISIT_GAP_SECONDS
 ) -> DataStreamWriter:
     """Keep `visits` current. A late order that bridges two stored visits joins them."""
-    store.declare("visits", VISITS, by_year("visit_start"))
+    store.declare("visits", VISITS, by_month("visit_start"))
     headers = _header_stream(landing, store, policy, "order_datetime")
     gap = f"INTERVAL {gap_seconds} SECONDS"
 
@@ -70,13 +70,7 @@ def customer_visits(
             F.expr("max(order_datetime) AS visit_end"),
             F.expr("count(*) AS orders"),
         )
-        earliest = orders.selectExpr(f"min(order_datetime) - {gap}").scalar()
-        latest = orders.selectExpr(f"max(order_datetime) + {gap}").scalar()
-        within_reach = update.read("visits").where(
-            (F.col("visit_end") >= earliest) & (F.col("visit_start") <= latest)
-        )
-        starts = [orders.selectExpr("order_datetime AS visit_start"), within_reach]
-        touched = update.partitions_of("visits", stack(starts))
+        touched = _months_within_reach(orders, update, gap)
         stretches = stack([update.read("visits", touched), new])
         update.rewrite("visits", _join_stretches(stretches, gap), touched)
 
@@ -92,11 +86,13 @@ def wholesale_alerts(landing: Landing, store: Store, raw: RawTables) -> DataStre
     store.declare("trade_spend", TRADE_SPEND)
     store.declare("alerts", ALERTS)
     trade_products = materialize(Catalog(raw).trade_products)
-    known = clean_headers(raw["pos_orders"], raw.policy).where(is_known())
-    orders = materialize(known.select("order_id", "customer_id").distinct())
+    headers = clean_headers(raw["pos_orders"], raw.policy)
 
     def apply_batch(lines: DataFrame, update: Update) -> None:
-        purchases = trade_purchases(Sales.of(lines, orders, headers_repeat=False), trade_products)
+        # The batch's range of order ids lets the scan skip most of the headers.
+        lowest, highest = lines.selectExpr("min(order_id)", "max(order_id)").first()
+        in_range = F.col("order_id").between(lowest, highest)
+        purchases = trade_purchases(Sales.of(lines, headers.where(in_range)), trade_products)
         # A stored sum has no line id, so it sorts first and opens its running sum.
         entries = checkpoint(stack([purchases, update.read("trade_spend")]))
         sums = with_total_before(entries, "sale_amount", ["line_id"], ["customer_id", "product_id"])
@@ -126,7 +122,20 @@ def _record_new_orders(headers: DataFrame, update: Update) -> DataFrame:
     """Append the orders that no batch has brought before to `orders`, and return them."""
     seen = update.read("orders", update.partitions_of("orders", headers))
     new = headers.dropDuplicates(["order_id"]).join(seen, "order_id", "left_anti")
-    return update.append("orders", new)
+    return update.append("orders", update.clustered("orders", new))
+
+
+def _months_within_reach(orders: DataFrame, update: Update, gap: str) -> list[str]:
+    """The orders' months, and those of the stored visits that come within the gap of one."""
+    months = update.partitions_of("visits", orders.selectExpr("order_datetime AS visit_start"))
+    if not months:
+        return []
+    starts = [f"TIMESTAMP_NTZ '{month[:-2]:0>4}-{month[-2:]}-01'" for month in months]
+    near = " OR ".join(
+        f"(visit_end >= {start} - {gap} AND visit_start < {start} + INTERVAL 1 MONTH + {gap})"
+        for start in starts
+    )
+    return sorted({*months, *update.partitions_of("visits", update.read("visits").where(near))})
 
 
 def _join_stretches(stretches: DataFrame, gap: str) -> DataFrame:

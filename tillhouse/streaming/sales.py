@@ -69,24 +69,12 @@ def daily_sales(landing: Landing, store: Store) -> DataStreamWriter:
         headers.selectExpr("order_id", "true AS has_header", "order_date"),
     ]
 
-    def post(ledger: DataFrame, batch: DataFrame) -> DataFrame:
-        return (
-            stack([ledger, batch])
-            .groupBy("order_id")
-            .agg(
-                *[F.max(name).alias(name) for name in ("has_header", "order_date")],
-                *[F.sum(name).alias(name) for name in ("sales", "lines")],
-            )
-        )
-
-    def contribution(ledger: DataFrame, sign: int) -> DataFrame:
-        return ledger.where("has_header AND lines > 0").selectExpr(
-            "order_date", f"{sign} * sales AS sales", f"{sign} * lines AS lines", f"{sign} AS orders"
-        )
-
     def apply_batch(batch: DataFrame, update: Update) -> None:
+        def post(ledger: DataFrame, arrivals: DataFrame) -> DataFrame:
+            return update.clustered("order_ledger", _by_order(stack([ledger, arrivals])))
+
         before, after = update.merge("order_ledger", batch, post)
-        changes = [update.read("daily_sales"), contribution(before, -1), contribution(after, 1)]
+        changes = [update.read("daily_sales"), _counted(before, "-"), _counted(after, "+")]
         days = add_up(stack(changes), ["order_date"]).withColumn("aov", ratio("sales", "orders"))
         update.rewrite("daily_sales", days)
 
@@ -125,3 +113,17 @@ def corrected_order_totals(store: Store) -> DataFrame:
         F.expr("count_if(outcome != 'untouched') AS corrected_lines"),
         money_sum("total_price").alias("sales"),
     )
+
+
+def _by_order(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("order_id").agg(
+        *[F.max(name).alias(name) for name in ("has_header", "order_date")],
+        *[F.sum(name).alias(name) for name in ("sales", "lines")],
+    )
+
+
+def _counted(ledger: DataFrame, sign: str) -> DataFrame:
+    """What the ledger's complete orders add to their days, or take from them."""
+    return ledger.where("has_header AND lines > 0").selectExpr(
+        "order_date", f"{sign}sales AS sales", f"{sign}lines AS lines", f"{sign}1 AS orders"
+    )
