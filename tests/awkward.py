@@ -43,7 +43,9 @@ PRODUCT_NAMES = [
     "",
     None,
 ]
-DESCRIPTIONS = ['a "b", c', "two\nlines", "cr\r\nlf\r", "back\\slash\\", " pad ", "", '""', "\\N", None]
+DESCRIPTIONS = [
+    'a "b", c', "two\nlines", "cr\r\nlf\r", "back\\slash\\", " pad ", "", '""', "\\N", None
+]
 PRODUCT_RULES = [
     (1, "each", "ACCESSORIES"),
     (2, "each", None, None, "WHLS"),
@@ -156,7 +158,8 @@ def tables(seed: int = 0) -> dict[str, list]:
 def _products(rng: random.Random) -> list[tuple]:
     shelves = [3, 3, 3, 4, 6, 7, *[key for key, _, _ in SUBCATEGORIES], None, 404, 6, 6, 9, 7]
     prices = ["2.00", "8.00", "3.33", "4.50", "0.01", "0.00", "-4.00", "999999.99", None]
-    texts, states = (PRODUCT_NAMES, DESCRIPTIONS), (prices, prices, [True, False, None], ["007", ""])
+    texts = (PRODUCT_NAMES, DESCRIPTIONS)
+    states = (prices, prices, [True, False, None], ["007", ""])
     return [
         (key, *map(rng.choice, texts), shelf, *map(rng.choice, states))
         for key, shelf in zip(PRODUCT_IDS, shelves, strict=True)

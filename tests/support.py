@@ -61,8 +61,7 @@ def query(folder: str, sql: str) -> pa.Table:
 
 def rows(result, ordered: bool = False) -> list[tuple]:
     """The rows of a DataFrame or an Arrow table, sorted with nulls first unless `ordered`."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    found = list(zip(*(column.to_pylist() for column in table.columns)))
+    found = list(zip(*(column.to_pylist() for column in _as_table(result).columns)))
     return found if ordered else sorted(found, key=_sort_key)
 
 
@@ -77,7 +76,7 @@ def assert_same(found: list[tuple], expected: list[tuple]) -> None:
 def assert_matches_sql(result, job, folder: str) -> None:
     """Compare names, types and rows, and their order if the statement fixes one."""
     sql = expected_sql(job)
-    found, expected = result.toArrow(), query(folder, sql)
+    found, expected = _as_table(result), query(folder, sql)
     assert _columns(found) == _columns(expected)
     ordered = bool(re.search(r"^ORDER BY", sql, re.MULTILINE))
     assert_same(rows(found, ordered), rows(expected, ordered))
@@ -106,10 +105,17 @@ def crash_after_writing(table: str):
             raise RuntimeError("power cut")
         return written
 
-    with patch.object(Update, "_write", write_and_crash), pytest.raises(Exception, match="power cut"):
+    with (
+        patch.object(Update, "_write", write_and_crash),
+        pytest.raises(Exception, match="power cut"),
+    ):
         yield
 
 
+def _as_table(result) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(f.name, re.sub(r"\w+: | not null", "", str(f.type))) for f in table.schema]
 

@@ -23,7 +23,9 @@ def as_items(session, baskets):
 
 
 def counted_by_hand(baskets, sizes, min_baskets: int) -> dict[tuple, int]:
-    counts = Counter(part for held in baskets for size in sizes for part in combinations(held, size))
+    counts = Counter(
+        part for held in baskets for size in sizes for part in combinations(held, size)
+    )
     return {part: count for part, count in counts.items() if count >= min_baskets}
 
 
@@ -40,7 +42,9 @@ def test_a_giant_basket_counts_without_being_paired_up(spark):
     # Basket -1 holds every product: five billion pairs. Each other basket holds two neighbours.
     products = 100_000
     items = materialize(
-        spark.range(products).selectExpr("explode(array(-1, id div 2)) AS order_id", "id AS product_id")
+        spark.range(products).selectExpr(
+            "explode(array(-1, id div 2)) AS order_id", "id AS product_id"
+        )
     )
     pairs = frequent_pairs(items, frequent_products(items, 2), 2)
     assert rows(pairs) == [(key, key + 1, 2) for key in range(0, products, 2)]

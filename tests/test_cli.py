@@ -19,15 +19,28 @@ def test_a_job_gets_its_output_folder_and_settings(spark, awkward_dir, tmp_path,
     main(["run", "cascade_delete", awkward_dir, "--output", str(tmp_path), *settings])
     assert "deleted_id" in capsys.readouterr().out
     deleted = Store(spark, tmp_path).read("deleted")
-    assert rows(deleted.where("table_name IN ('pos_categories', 'pos_orders')")) == [("pos_categories", 5)]
+    named = deleted.where("table_name IN ('pos_categories', 'pos_orders')")
+    assert rows(named) == [("pos_categories", 5)]
 
 
 def test_sql_runs_over_the_warehouse_tables(spark, awkward_dir, tmp_path):
     main(["sql", awkward_dir, "SELECT order_id FROM orders", "--parquet", str(tmp_path / "ids")])
-    expected = query(awkward_dir, "SELECT DISTINCT order_id FROM pos_orders WHERE order_id NOT NULL")
+    expected = query(
+        awkward_dir, "SELECT DISTINCT order_id FROM pos_orders WHERE order_id NOT NULL"
+    )
     assert rows(spark.read.parquet(str(tmp_path / "ids"))) == rows(expected)
 
 
+def test_compacting_prints_the_folders_that_it_has_replaced(spark, tmp_path, capsys):
+    store = Store(spark, tmp_path)
+    with store.update() as update:
+        update.replace("numbers", spark.range(2))
+        update.append("numbers", spark.range(2))
+    folders = store.folders("numbers")
+    main(["compact", str(tmp_path)])
+    assert capsys.readouterr().out.split() == sorted(folders)
+
+
 @pytest.mark.parametrize("arguments", [["no_such_job", "."], ["top_months", ".", "--output", "."]])
 def test_mistakes_are_reported_before_spark_starts(arguments):
     with pytest.raises(SystemExit):

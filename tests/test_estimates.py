@@ -23,15 +23,18 @@ ORDER_VALUES = """
     WHERE month IS NOT NULL
     GROUP BY month"""
 ACTIVE_CUSTOMERS = """
-    SELECT day, count(DISTINCT customer_id) FILTER (order_date > day - 30), count(DISTINCT customer_id)
+    SELECT day, count(DISTINCT customer_id) FILTER (order_date > day - 30),
+        count(DISTINCT customer_id)
     FROM (SELECT DATE '2019-01-01' + range::INT AS day FROM range(1096))
-    LEFT JOIN (FROM sale_orders WHERE customer_id <> 'Unknown') ON order_date BETWEEN day - 89 AND day
+    LEFT JOIN (FROM sale_orders WHERE customer_id <> 'Unknown')
+        ON order_date BETWEEN day - 89 AND day
     GROUP BY day"""
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def folder(request, samples, awkward_dir, empty_dir):
-    return {"sample": str(samples / "sf0.1"), "awkward": awkward_dir, "empty": empty_dir}[request.param]
+    folders = {"sample": str(samples / "sf0.1"), "awkward": awkward_dir, "empty": empty_dir}
+    return folders[request.param]
 
 
 def exact(folder: str, sql: str) -> list[tuple]:

@@ -55,7 +55,9 @@ def test_export_files_are_numbered_in_order_even_when_split_among_tasks(spark, t
 def test_the_warehouse_builds_straight_from_csv_files(spark, awkward_dir, tmp_path):
     for name in (*POS_TABLES, "product_rules", "catalog_edits"):
         write_csv(RawTables(spark, awkward_dir)[name], f"{tmp_path}/{name}.csv")
-    assert_matches_sql(jobs.build_warehouse(spark, str(tmp_path)), jobs.build_warehouse, awkward_dir)
+    assert_matches_sql(
+        jobs.build_warehouse(spark, str(tmp_path)), jobs.build_warehouse, awkward_dir
+    )
 
 
 def test_exports_are_imported_straight_from_the_tills_files(spark, tmp_path):

@@ -33,11 +33,35 @@ def exact_weight(amount: int, price: int) -> Decimal | None:
 @example([(1, 800), (-1, 800), (1, -800), (5, 0), (1_000_000, 1), (999_999, 1), (4999, 99_980_001)])
 def test_weight_is_the_exactly_rounded_quotient(spark, pairs):
     amounts = [(Decimal(amount) / 100, Decimal(price) / 100) for amount, price in pairs]
-    weight = numbers.weight_from_price("a", "b")
+    weight = numbers.in_pounds(numbers.weight_from_price("a", "b"), numbers.QUANTITY)
     found = evaluate(spark, weight, "a decimal(8,2), b decimal(8,2)", amounts)
     assert found == [exact_weight(*pair) for pair in pairs]
 
 
+def test_weights_at_and_next_to_a_half_round_as_decimals_do(spark):
+    # With a price of 20,000 k cents, an amount of k times an odd number weighs exactly a half.
+    pairs = spark.range(300_000).selectExpr(
+        "1 + pmod(xxhash64(id), 4999) AS k",
+        "2 * pmod(xxhash64(-id), 19998) - 19997 AS odd",
+        "id % 3 - 1 AS miss",
+    )
+    amounts = pairs.select(
+        F.expr("k * odd * 0.01").cast(numbers.PRICE).alias("a"),
+        F.expr("(k * 20000 + miss) * 0.01").cast(numbers.PRICE).alias("b"),
+    )
+    exact = F.expr("round(CAST(a AS decimal(22,16)) / b, 4)")
+    found = numbers.in_pounds(numbers.weight_from_price("a", "b"))
+    assert amounts.where(~found.eqNullSafe(exact)).isEmpty()
+
+
+def test_whole_units_lose_nothing_on_their_way_through_doubles(spark):
+    weights = spark.range(-(10**10) + 1, 10**10, 9_973).toDF("weight")
+    there_and_back = numbers.weight_from_pounds(numbers.in_pounds("weight", numbers.QUANTITY))
+    assert weights.where(there_and_back != F.col("weight")).isEmpty()
+    amounts = spark.range(-(10**15) + 1, 10**15, 999_999_937)
+    assert amounts.where(numbers.cents(F.expr("id * 0.01")) != F.col("id")).isEmpty()
+
+
 def test_a_change_is_rounded_away_from_zero_after_subtracting_one(spark):
     cases = [(19_999, 20_000), (20_001, 20_000), (5, 0), (5, None), (-5, 10)]
     change = numbers.relative_change("a", "b")
@@ -78,7 +102,9 @@ def test_readers_accept_only_the_exact_form(spark, reader, good, bad):
 
 def test_a_time_that_the_session_zone_skips_is_kept(spark):
     moment = dates.add_seconds("day", F.lit(9000))
-    assert evaluate(spark, moment, "day date", [date(2021, 9, 26)]) == [datetime(2021, 9, 26, 2, 30)]
+    assert evaluate(spark, moment, "day date", [date(2021, 9, 26)]) == [
+        datetime(2021, 9, 26, 2, 30)
+    ]
 
 
 def test_fragments_match_literally_in_any_case(spark):

@@ -43,7 +43,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark_at_scale):
     star = [(1000, key) for key in range(1001, 1200)]
     loop = [(-1, -2), (-2, -3), (-3, -1), (-2, -1), (-1, -1)]
     members = defaultdict(list)
-    for node, component in rows(connected_components(as_links(spark_at_scale, chain + star + loop))):
+    links = as_links(spark_at_scale, chain + star + loop)
+    for node, component in rows(connected_components(links)):
         members[component].append(node)
     assert sorted(members.values()) == [[-3, -2, -1], list(range(301)), list(range(1000, 1200))]
 

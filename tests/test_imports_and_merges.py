@@ -55,11 +55,15 @@ def test_an_import_stores_each_record_once_and_quarantines_with_the_raw_text(
 ):
     run(jobs.import_sales_exports)
     orders, lines, quarantine = store.read_all(["orders", "lines", "quarantine"]).values()
-    assert rows(orders) == rows(jobs.split_export_headers(spark, awkward_dir).select(orders.columns))
+    assert rows(orders) == rows(
+        jobs.split_export_headers(spark, awkward_dir).select(orders.columns)
+    )
     assert lines.select("line_id").distinct().count() == lines.where("status = 'ok'").count()
     export = RawTables(spark, awkward_dir)["sales_export"]
     assert set(rows(quarantine.select(export.columns))) < set(rows(export))
-    assert rows(quarantine.select("status").distinct()) == [("bad_shape",), ("bad_value",), ("no_order",)]
+    assert rows(quarantine.select("status").distinct()) == [
+        ("bad_shape",), ("bad_value",), ("no_order",)
+    ]
 
 
 def test_the_product_list_gets_one_id_for_each_name(spark, samples, awkward_dir):

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows
-from tillhouse.operators.joins import full_join, is_small, lookup, measured
+from tillhouse.operators.joins import full_join, join_grouped, lookup, measured
+from tillhouse.sources.sizes import is_small
 
 FACTS = 6000
 
@@ -39,7 +40,9 @@ def test_a_hot_key_is_spread_over_the_partitions(spark_at_scale):
 
 def test_a_dimension_is_broadcast_only_within_the_limit(spark):
     small, large = dimension(spark), spark.range(10**9).toDF("key")
-    assert "BroadcastHashJoin" in plan_of(lookup(facts(spark), small.join(small, "key"), "key", "id"))
+    assert "BroadcastHashJoin" in plan_of(
+        lookup(facts(spark), small.join(small, "key"), "key", "id")
+    )
     assert "BroadcastHashJoin" not in plan_of(lookup(facts(spark), large, "key", "id"))
 
 
@@ -50,6 +53,13 @@ def test_a_small_selection_from_a_large_table_is_known_to_be_small_once_measured
     assert rows(measured(selection)) == [(0,), (1,), (2,)]
 
 
+def test_tables_grouped_by_one_key_are_joined_where_they_lie(spark):
+    left, right = facts(spark).groupBy("key").count(), facts(spark).groupBy("key").max("id")
+    joined = join_grouped(left, right, "key")
+    assert plan_of(joined).count("Exchange") == 2
+    assert rows(joined) == rows(left.join(right, "key"))
+
+
 def test_a_full_join_with_small_changes_does_not_shuffle_the_table(spark):
     table, changes = dimension(spark), spark.range(390, 410).selectExpr("int(id) AS key", "id")
     joined = full_join(table, changes, "key")

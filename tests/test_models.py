@@ -124,9 +124,13 @@ def test_one_huge_order_sets_no_prediction(spark, tmp_path):
         (jobs.forecast_daily_sales, "2021-12-03", ["category_id", "day", "forecast"]),
     ],
 )
-def test_later_and_undated_orders_have_no_influence(spark, awkward_dir, tmp_path, job, cutoff, learned):
+def test_later_and_undated_orders_have_no_influence(
+    spark, awkward_dir, tmp_path, job, cutoff, learned
+):
     tables = awkward.tables()
-    tables["pos_orders"] = [o for o in tables["pos_orders"] if o[2:] and o[2] and str(o[2]) <= cutoff]
+    tables["pos_orders"] = [
+        o for o in tables["pos_orders"] if o[2:] and o[2] and str(o[2]) <= cutoff
+    ]
     with_future = rows(job(spark, awkward_dir).select(learned))
     assert with_future and all(np.isfinite(row[-1]) and row[-1] >= 0 for row in with_future)
     assert_same(rows(job(spark, write_tables(tmp_path, **tables)).select(learned)), with_future)
@@ -157,7 +161,8 @@ def test_segments_are_tight_and_their_profiles_are_stored(spark, sample_dir, awk
         found = jobs.customer_taste_segments(spark, folder, str(tmp_path)).toPandas()
         found = found.set_index("customer_id").sort_index()
         spend = exact(folder, SPEND).to_pandas()
-        spend = spend.pivot(index="customer_id", columns="subcategory_id", values="amount").fillna(0)
+        spend = spend.pivot(index="customer_id", columns="subcategory_id", values="amount")
+        spend = spend.fillna(0)
         assert found.spend.astype(float).to_dict() == pytest.approx(spend.sum(axis=1).to_dict())
 
         profiles = spend.div(spend.sum(axis=1), axis=0)
@@ -191,7 +196,9 @@ def test_suggestions_are_the_exact_best_of_all_unbought_products(
                 for (product, shelf), count in buyers.items()
                 if (product, shelf) not in own
             )
-            expected += [(customer, rank, p, -score) for rank, (score, p) in enumerate(scores[:10], 1)]
+            expected += [
+                (customer, rank, p, -score) for rank, (score, p) in enumerate(scores[:10], 1)
+            ]
         assert_same(rows(jobs.recommend_products(spark_at_scale, folder)), expected)
 
 
@@ -209,7 +216,9 @@ def test_suggestions_are_bought_as_often_as_the_best_sellers(spark, sample_dir):
         for customer, bought in history.items()
         for product in islice((p for p in best_sellers if p not in bought), 10)
     }
-    found = set(rows(jobs.recommend_products(spark, sample_dir).select("customer_id", "product_id")))
+    found = set(
+        rows(jobs.recommend_products(spark, sample_dir).select("customer_id", "product_id"))
+    )
     assert len(found) == len(baseline)
     assert len(found & later) >= 0.95 * len(baseline & later)
 
@@ -239,9 +248,13 @@ def test_elasticity_ignores_price_levels_between_products(spark, tmp_path):
         tmp_path,
         pos_orders=[(1,)],
         pos_products=[(1, None, None, 10), (2, None, None, 10), (3, None, None, 11)],
-        pos_lines=[(key, 1, p, units, None, price, 1) for key, (p, units, price) in enumerate(sold)],
+        pos_lines=[
+            (key, 1, p, units, None, price, 1) for key, (p, units, price) in enumerate(sold)
+        ],
     )
-    assert rows(jobs.price_elasticity(spark, folder)) == [(10, 5, 2, pytest.approx(-2)), (11, 2, 1, 0)]
+    assert rows(jobs.price_elasticity(spark, folder)) == [
+        (10, 5, 2, pytest.approx(-2)), (11, 2, 1, 0)
+    ]
 
 
 def test_the_loyalty_range_compares_like_days(spark, tmp_path):

@@ -38,7 +38,9 @@ def test_a_top_list_with_shares_reads_the_lines_once_and_sorts_only_its_leaders(
     assert "TakeOrderedAndProject(limit=21" in text
 
 
-@pytest.mark.parametrize("job", [reports.annual_sales, reports.top_products, reports.loyalty_summary])
+@pytest.mark.parametrize(
+    "job", [reports.annual_sales, reports.top_products, reports.loyalty_summary]
+)
 def test_nothing_that_grows_is_broadcast_beyond_the_limit(plan, job):
     assert "Broadcast" not in plan(job)
 

@@ -12,7 +12,9 @@ from tillhouse.policy import Policy, Site
 from tillhouse.sources.raw import RawTables
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
-NAMES = {LOWEST: "Ab", -1: "", 0: None, 15: "x 5%_", 16: "NØRD", 17: "rye", 999: "🌾y", HIGHEST: "cab"}
+NAMES = {
+    LOWEST: "Ab", -1: "", 0: None, 15: "x 5%_", 16: "NØRD", 17: "rye", 999: "🌾y", HIGHEST: "cab"
+}
 
 
 @pytest.mark.parametrize("max_inline", [100, 0], ids=["inline", "joined"])

@@ -39,7 +39,9 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, store):
 
 def test_a_failed_update_publishes_nothing(spark, store):
     before = stored(store)
-    failing = spark.range(9, numPartitions=9).selectExpr("if(id < 8, id, raise_error('lost')) AS id")
+    failing = spark.range(9, numPartitions=9).selectExpr(
+        "if(id < 8, id, raise_error('lost')) AS id"
+    )
     with pytest.raises(PySparkException), store.update(batch=1) as update:
         update.replace("other", spark.range(1))
         update.rewrite("numbers", failing)
@@ -56,6 +58,17 @@ def test_readers_keep_their_version_and_no_file_is_removed(spark, store):
     assert store.superseded() == [first_write]
 
 
+def test_compacting_keeps_rows_and_marks_and_rewrites_only_scattered_partitions(spark, store):
+    store.replace(flat=spark.range(2))
+    with store.update(batch=4) as update:
+        update.append_all(numbers=spark.range(6, 8), flat=spark.range(2))
+    before, untouched = stored(store), store.folders("numbers", [2])
+    store.compact()
+    assert (stored(store), store.mark("batch")) == (before, 4)
+    assert [len(store.folders(name)) for name in ("flat", "numbers")] == [1, 3]
+    assert store.folders("numbers", [2]) == untouched
+
+
 def test_the_slower_of_two_writers_fails(spark, store):
     with pytest.raises(FileExistsError), store.update() as update:
         update.append("numbers", spark.range(10, 11))

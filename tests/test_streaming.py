@@ -157,7 +157,22 @@ def test_an_alert_needs_earlier_batches_and_is_neither_withdrawn_nor_repeated(sp
     assert rows(till.store.read("alerts")) == [("A", 2, 1, 76)]
 
 
-def test_history_cannot_be_replayed_into_the_same_store_twice(spark, empty_dir, tmp_path):
-    jobs.stream_export_ingest(spark, empty_dir, str(tmp_path))
+def test_a_backfill_that_crashes_is_finished_by_the_next_and_then_adds_nothing(
+    spark, awkward_dir, tmp_path
+):
+    job = jobs.stream_export_ingest
+    with crash_after_writing("quarantine"):
+        job(spark, awkward_dir, str(tmp_path))
+    for _ in range(2):
+        assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), job, awkward_dir)
+
+
+def test_a_job_follows_a_landing_folder_and_then_refuses_a_backfill(spark, empty_dir, tmp_path):
+    output, landing = str(tmp_path / "store"), tmp_path / "landing"
+    for day in (1, 2):
+        line = {"line_id": day, "order_id": 1, "total_price": 3}
+        write_table(landing / "pos_lines" / f"day-{day}" / "till.parquet", "pos_lines", [line])
+        totals = jobs.stream_product_totals(spark, empty_dir, output, str(landing))
+        assert rows(totals) == [(2000, "No Product", day, 3 * day, 0)]
     with pytest.raises(ValueError, match="twice"):
-        jobs.stream_export_ingest(spark, empty_dir, str(tmp_path))
+        jobs.stream_product_totals(spark, empty_dir, output)

@@ -125,11 +125,13 @@ def test_one_year_of_the_dashboard_extract_is_replaced_alone(spark, raw, built,
     extract = jobs.publish_dashboard_extract(spark, built.root, store.root)
     assert_matches_sql(extract, jobs.publish_dashboard_extract, awkward_dir)
 
-    other_years = set(store.folders(publish.DASHBOARD)) - set(store.folders(publish.DASHBOARD, [2020]))
+    that_year = set(store.folders(publish.DASHBOARD, [2020]))
+    other_years = set(store.folders(publish.DASHBOARD)) - that_year
     no_sales = DerivedWarehouse(raw.replacing(pos_lines=raw["pos_lines"].limit(0)))
     publish.publish_dashboard_extract(no_sales, store, 2020)
     assert set(store.folders(publish.DASHBOARD)) == other_years
-    assert rows(jobs.publish_dashboard_extract(spark, built.root, store.root, 2020)) == rows(extract)
+    restored = jobs.publish_dashboard_extract(spark, built.root, store.root, 2020)
+    assert rows(restored) == rows(extract)
 
 
 def test_an_extract_that_loses_sales_is_not_published(spark, built):

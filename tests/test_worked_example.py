@@ -149,7 +149,9 @@ def test_the_grand_total_counts_customers_and_products_afresh(run):
 
 def test_a_partial_year_is_annualized(run):
     annualized = 140 / 12 * 365
-    assert_same(run(reports.sales_per_sqft)[:1], [(1, 2019, 140, 12, annualized, 500, annualized / 500)])
+    assert_same(
+        run(reports.sales_per_sqft)[:1], [(1, 2019, 140, 12, annualized, 500, annualized / 500)]
+    )
 
 
 def test_monthly_figures_reach_across_missing_months(run):

@@ -2,44 +2,70 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import json
+import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.warehouse import open_warehouse
-from tillhouse.registry import all_jobs
+from tillhouse.registry import all_jobs, summary
 from tillhouse.session import get_session
 from tillhouse.sources.flat_files import write_csv
+from tillhouse.sources.store import Store
+
+
+class UsageError(Exception):
+    """The command names a job or an argument that does not exist."""
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
-    jobs = all_jobs()
-    if options.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:33}{inspect.getdoc(job).splitlines()[0]}")
-        return
-
-    if options.command == "sql":
-        spark = _session(options.master)
-        open_warehouse(spark, options.data_dir).create_views()
-        result = spark.sql(options.statement)
-    else:
-        if options.job not in jobs:
-            parser.error(f"no job is called {options.job}; `list` shows them all")
-        job, settings = jobs[options.job], dict(options.set)
-        if options.output:
-            settings["output_dir"] = options.output
-        try:
-            inspect.signature(job).bind(None, options.data_dir, **settings)
-        except TypeError as error:
-            parser.error(f"{options.job} {error}")
-        result = job(_session(options.master), options.data_dir, **settings)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
+    try:
+        options.command(options)
+    except UsageError as error:
+        parser.error(str(error))
+
+
+def _list(options: Namespace) -> None:
+    for name, job in all_jobs().items():
+        print(f"{name:33}{summary(job)}")
+
+
+def _run(options: Namespace) -> None:
+    job, settings = all_jobs().get(options.job), dict(options.set)
+    if job is None:
+        raise UsageError(f"no job is called {options.job}; `list` shows them all")
+    if options.output:
+        settings["output_dir"] = options.output
+    try:
+        inspect.signature(job).bind(None, options.data_dir, **settings)
+    except TypeError as error:
+        raise UsageError(f"{options.job} {error}") from error
+    _deliver(job(_session(options), options.data_dir, **settings), options)
+
+
+def _sql(options: Namespace) -> None:
+    spark = _session(options)
+    open_warehouse(spark, options.data_dir).create_views()
+    _deliver(spark.sql(options.statement), options)
+
 
+def _compact(options: Namespace) -> None:
+    store = Store(_session(options), options.output_dir)
+    if not store.tables():
+        raise UsageError(f"no tables are published in {store.root}")
+    store.compact()
+    for folder in store.superseded():
+        print(folder)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.csv:
         write_csv(result, options.csv)
     elif options.parquet:
@@ -48,23 +74,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.rows, truncate=False)
 
 
-def _session(master: str | None) -> SparkSession:
-    return SparkSession.getActiveSession() or get_session(master)
+def _session(options: Namespace) -> SparkSession:
+    return SparkSession.getActiveSession() or get_session(options.master)
 
 
-def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--master", help="the Spark master, unless spark-submit has set one")
-    destination = shared.add_mutually_exclusive_group()
+def _parser() -> ArgumentParser:
+    on_spark = ArgumentParser(add_help=False)
+    on_spark.add_argument("--master", help="the Spark master, unless spark-submit has set one")
+    with_result = ArgumentParser(add_help=False, parents=[on_spark])
+    destination = with_result.add_mutually_exclusive_group()
     destination.add_argument("--rows", type=int, default=40, help="print this many result rows")
     destination.add_argument("--csv", metavar="DIR", help="write the result to a new CSV folder")
     destination.add_argument("--parquet", metavar="DIR", help="the same, as Parquet")
 
-    parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="show the jobs")
+    parser = ArgumentParser(prog="tillhouse", description=__doc__)
+    commands = parser.add_subparsers(metavar="COMMAND", required=True)
+    commands.add_parser("list", help="show the jobs").set_defaults(command=_list)
 
-    run = commands.add_parser("run", parents=[shared], help="run a job")
+    run = commands.add_parser("run", parents=[with_result], help="run a job")
+    run.set_defaults(command=_run)
     run.add_argument("job")
     run.add_argument("data_dir")
     run.add_argument("--output", metavar="DIR", help="where the job publishes its tables")
@@ -77,9 +105,18 @@ def _parser() -> argparse.ArgumentParser:
         help="a further argument of the job, as JSON or plain text",
     )
 
-    sql = commands.add_parser("sql", parents=[shared], help="query the warehouse's seven tables")
+    sql = commands.add_parser("sql", parents=[with_result], help="query the warehouse's tables")
+    sql.set_defaults(command=_sql)
     sql.add_argument("data_dir")
     sql.add_argument("statement")
+
+    compact = commands.add_parser(
+        "compact",
+        parents=[on_spark],
+        help="merge the small files that appends leave, and print the folders no longer in use",
+    )
+    compact.set_defaults(command=_compact)
+    compact.add_argument("output_dir")
     return parser
 
 

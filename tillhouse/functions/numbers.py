@@ -14,6 +14,14 @@ QUANTITY = "decimal(10,4)"
 MONEY = "decimal(18,2)"
 POUNDS = "decimal(20,4)"
 
+# Spark multiplies decimals, and sums those of over eight digits, as objects on the heap. Lines
+# are therefore weighed and summed in whole ten-thousandths of a pound.
+WEIGHT_UNITS = 10_000
+
+# A quotient of two prices that is not exactly half a unit misses that by over 4e-13 of itself,
+# while doubles err by under 1e-15. A push of a size in between moves the halves and nothing else.
+AWAY_FROM_ZERO = 1 + 1e-14
+
 
 def money_sum(amount: ColumnOrName) -> Column:
     """The sum of the non-null amounts; null if there are none."""
@@ -35,7 +43,8 @@ def pounds_sum(pounds: ColumnOrName) -> Column:
 
 
 def cents(amount: ColumnOrName) -> Column:
-    return (as_column(amount) * 100).cast("bigint")
+    """An amount of up to 15 digits in whole cents."""
+    return _whole_units(amount, 100)
 
 
 def ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
@@ -54,10 +63,19 @@ def relative_change(now: ColumnOrName, earlier: ColumnOrName) -> Column:
 
 
 def weight_from_price(amount: ColumnOrName, price_per_pound: ColumnOrName) -> Column:
-    """The pounds that an amount buys, halves rounded away from zero; null if impossible.
+    """The weight that an amount buys, halves rounded away from zero; null if impossible."""
+    weight = F.rint(ratio(amount, price_per_pound) * (WEIGHT_UNITS * AWAY_FROM_ZERO))
+    return weight.cast("bigint").try_cast("decimal(10,0)").cast("bigint")
+
+
+def weight_from_pounds(pounds: ColumnOrName) -> Column:
+    return _whole_units(pounds, WEIGHT_UNITS)
+
+
+def in_pounds(weight: ColumnOrName, data_type: str = POUNDS) -> Column:
+    return (as_column(weight) * (Decimal(1) / WEIGHT_UNITS)).cast(data_type)
+
 
-    Whole-number division to a fifth place decides the rounding exactly, at less than half
-    the cost of dividing decimals on every line.
-    """
-    hundred_thousandths = whole_quotient(cents(amount) * 100_000, cents(price_per_pound))
-    return (hundred_thousandths * Decimal("0.00001")).try_cast(QUANTITY)
+def _whole_units(value: ColumnOrName, units: int) -> Column:
+    """A double holds 15 digits, so up to that length the way through one loses nothing."""
+    return F.rint(as_column(value).cast("double") * units).cast("bigint")

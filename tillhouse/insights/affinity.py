@@ -50,7 +50,8 @@ def frequent_baskets(items: DataFrame, min_baskets: int = 10, one_in: int = 1000
 def anchor_products(items: DataFrame, min_baskets: int = 2) -> DataFrame:
     """PageRank over the products, linked by the number of baskets that they share."""
     pairs = frequent_pairs(items, frequent_products(items, min_baskets), min_baskets)
-    return page_rank(pairs.toDF("source", "target", "weight")).withColumnRenamed("node", "product_id")
+    ranked = page_rank(pairs.toDF("source", "target", "weight"))
+    return ranked.withColumnRenamed("node", "product_id")
 
 
 def _count_baskets(items: DataFrame) -> int:

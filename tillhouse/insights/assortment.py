@@ -62,6 +62,9 @@ def price_volume_bridge(sales: Sales, categories: DataFrame, years: Sequence[int
             F.expr("max(units) FILTER (WHERE sold_in < year)"),
         ).alias("growth"),
     )
+    # Only a product that sold in both years has a growth.
+    continuing_earlier = F.expr("sum(earlier) FILTER (WHERE growth IS NOT NULL)")
+    continuing_later = F.expr("sum(later) FILTER (WHERE growth IS NOT NULL)")
     at_earlier_prices = F.expr("sum(earlier * growth)")
     return (
         products.join(broadcast_if_small(categories), "product_id", "left")
@@ -71,8 +74,8 @@ def price_volume_bridge(sales: Sales, categories: DataFrame, years: Sequence[int
             money_total("later").alias("sales"),
             money_total("later", where=F.isnull("earlier")).alias("new_sales"),
             money_total("earlier", where=F.isnull("later")).alias("dropped_sales"),
-            ratio(at_earlier_prices, F.expr("sum(nvl2(growth, earlier, NULL))")).alias("volume_index"),
-            ratio(F.expr("sum(nvl2(growth, later, NULL))"), at_earlier_prices).alias("price_index"),
+            ratio(at_earlier_prices, continuing_earlier).alias("volume_index"),
+            ratio(continuing_later, at_earlier_prices).alias("price_index"),
         )
     )
 

@@ -29,7 +29,8 @@ RFM_MEASURES = {
 
 def rfm_scores(sales: Sales, policy: Policy, levels: int = 5) -> DataFrame:
     """Grade customers from 1 to `levels` by the share of customers who do strictly worse."""
-    orders = sales.where_order(known_through(policy.last_day, *policy.house_accounts)).order_totals()
+    in_scope = known_through(policy.last_day, *policy.house_accounts)
+    orders = sales.where_order(in_scope).order_totals()
     customers = checkpoint(
         orders.groupBy("customer_id").agg(
             F.datediff(F.lit(policy.last_day), F.max("order_date")).alias("recency_days"),
@@ -39,7 +40,8 @@ def rfm_scores(sales: Sales, policy: Policy, levels: int = 5) -> DataFrame:
     )
     pairs = ", ".join(f"'{score}', bigint({value})" for score, value in RFM_MEASURES.items())
     values = customers.selectExpr(f"stack({len(RFM_MEASURES)}, {pairs}) AS (score, value)")
-    worse = with_total_before(values.groupBy("score", "value").count(), "count", ["value"], ["score"])
+    ties = values.groupBy("score", "value").count()
+    worse = with_total_before(ties, "count", ["value"], ["score"])
     # The lowest value at each level of each score: at most three times `levels` rows.
     level = F.expr(f"int(1 + {levels} * total_before div {max(customers.count(), 1)}) AS level")
     floors = worse.groupBy("score", level).agg(F.expr("min(value) AS floor")).collect()
@@ -57,8 +59,7 @@ def rfm_scores(sales: Sales, policy: Policy, levels: int = 5) -> DataFrame:
 
 def revenue_concentration(warehouse: Warehouse) -> DataFrame:
     """The revenue of each tenth of the retail and of the wholesale customers, best first."""
-    customers = warehouse.totals("customer_id", "customer_type")
-    known = customers.where(is_known(*warehouse.policy.house_accounts))
+    known = warehouse.customer_totals().where(is_known(*warehouse.policy.house_accounts))
     values = checkpoint(known.groupBy("customer_type", "sales").agg(F.expr("count(*) AS tied")))
     # One row for each of the two types.
     sizes = F.broadcast(values.groupBy("customer_type").agg(F.expr("sum(tied) AS size")))
@@ -75,7 +76,10 @@ def revenue_concentration(warehouse: Warehouse) -> DataFrame:
         runs.withColumn("inside", F.expr(inside))
         .where("inside > 0")
         .groupBy("customer_type", F.expr("int(decile) AS decile"))
-        .agg(F.expr("sum(inside) AS customers"), money_sum(F.expr("inside * sales")).alias("revenue"))
+        .agg(
+            F.expr("sum(inside) AS customers"),
+            money_sum(F.expr("inside * sales")).alias("revenue"),
+        )
     )
     so_far = trailing_sum("revenue", timeline("decile", by=["customer_type"]))
     shares = {

@@ -46,8 +46,8 @@ def order_value_percentiles(sales: Sales) -> DataFrame:
         .groupBy(F.last_day("order_date").alias("month"))
         .agg(F.expr("count(*) AS orders"), values.alias("found"))
     )
-    columns = [f"CAST(found[{index}] AS {MONEY}) AS {name}" for index, name in enumerate(PERCENTILES)]
-    return months.selectExpr("month", "orders", *columns).orderBy("month")
+    columns = [F.get("found", at).cast(MONEY).alias(name) for at, name in enumerate(PERCENTILES)]
+    return months.select("month", "orders", *columns).orderBy("month")
 
 
 def rolling_active_customers(headers: DataFrame, first: date, last: date) -> DataFrame:

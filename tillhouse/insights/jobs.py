@@ -148,8 +148,8 @@ def approx_distinct_rollup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Distinct orders, customers and products by period, from stored monthly sketches."""
-    store = Store(spark, output_dir)
-    store.replace(monthly_sketches=estimates.monthly_sketches(open_warehouse(spark, data_dir).sales()))
+    warehouse, store = open_warehouse(spark, data_dir), Store(spark, output_dir)
+    store.replace(monthly_sketches=estimates.monthly_sketches(warehouse.sales()))
     return estimates.distinct_rollup(store.read("monthly_sketches"))
 
 

@@ -67,20 +67,16 @@ def relocation_impact(sales: Sales, last_day_at_old_site: date, days: int = 90)
 
 def daily_category_sales(sales: Sales, categories: DataFrame) -> DataFrame:
     """`sales` by `category_id` and `day`, for the days on which a category sold something."""
-    orders = (
-        sales.with_products(categories)
-        .lines.groupBy("order_id", "category_id")
-        .agg(F.expr("sum(sale_amount) AS sales"))
-    )
-    dated = sales.where_order("order_date IS NOT NULL").with_orders(orders)
-    return dated.groupBy("category_id", F.col("order_date").alias("day")).agg(
-        money_sum("sales").alias("sales")
-    )
+    dated = sales.where_order("order_date IS NOT NULL")
+    lines = dated.with_products(categories).counted("order_date")
+    days = lines.groupBy("category_id", F.col("order_date").alias("day"))
+    return days.agg(money_sum("sale_amount").alias("sales"))
 
 
 def daily_sales_calendar(sales: Sales, categories: DataFrame, first: date, last: date) -> DataFrame:
     """Every day of the period for each category. A year ago is 364 days: the same weekday."""
-    sold = daily_category_sales(sales.where_order(F.col("order_date").between(first, last)), categories)
+    in_period = sales.where_order(F.col("order_date").between(first, last))
+    sold = daily_category_sales(in_period, categories)
     days = timeline("day", by=["category_id"])
     return fill_gaps(sold, ["category_id"], "day", "sales", F.lit(first), F.lit(last)).withColumns(
         {

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -18,6 +19,8 @@ from tillhouse.session import run_together
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.store import Store, Update, by_year
 
+log = logging.getLogger(__name__)
+
 # Kept beside the customers, so that a later load can revise their types without the old lines.
 TRADE_SPEND = "trade_spend"
 CONSTRAINTS = "constraints"
@@ -34,11 +37,7 @@ def build_warehouse(raw: RawTables, store: Store, check: bool = True) -> None:
     with store.update(**_provenance(raw)) as update:
         _write_tables(warehouse, update, TABLES)
         if check:
-            written = {name: update.read(name) for name in TABLES}
-            report = update.replace(CONSTRAINTS, count_violations(written, WAREHOUSE_KEYS))
-            broken = report.where("violations > 0 AND startswith(constraint_name, 'pk_')").first()
-            if broken:
-                raise IntegrityError(f"{broken.violations} rows break {broken.constraint_name}")
+            _check_keys(update)
 
 
 def resume_build(raw: RawTables, store: Store, tables: Sequence[str] = TABLES) -> list[str]:
@@ -85,7 +84,8 @@ def merge_orders(raw: RawTables, store: Store) -> None:
 def flat_sales(warehouse: Warehouse) -> DataFrame:
     """Every line with its order, its customer and its place in the hierarchy."""
     hierarchy = warehouse.hierarchy.select("product_id", "subcategory_id", "category_id")
-    sales = warehouse.sales(pounds=True).with_products(hierarchy).with_customers(warehouse.customers)
+    sales = warehouse.sales(pounds=True).with_products(hierarchy)
+    sales = sales.with_customers(warehouse.customers)
     order = ["order_date", "location_id", "customer_id", "customer_type", "cohort_month"]
     return sales.counted(*order).select(
         "line_id", "order_id", *order, *hierarchy.columns, "sale_amount", "pounds_sold"
@@ -117,6 +117,17 @@ def customer_changes(before: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _check_keys(update: Update) -> None:
+    written = {name: update.read(name) for name in TABLES}
+    report = update.replace(CONSTRAINTS, count_violations(written, WAREHOUSE_KEYS))
+    # The report has one row for each constraint.
+    for broken in report.where("violations > 0").collect():
+        message = f"{broken.violations} rows break {broken.constraint_name}"
+        if broken.constraint_name.startswith("pk_"):
+            raise IntegrityError(message)
+        log.warning(message)
+
+
 def _provenance(raw: RawTables) -> dict[str, str]:
     return {"source": raw.folder, "policy": raw.policy.to_json()}
 

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from tillhouse.functions.numbers import money_sum
 from tillhouse.operators.edits import stack
@@ -15,7 +16,6 @@ from tillhouse.operators.joins import Lookup, measured
 from tillhouse.session import run_together
 from tillhouse.sources import product_list, till_export
 from tillhouse.sources.flat_files import scan_csv, write_csv
-from tillhouse.sources.literals import literal_table
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.schemas import POS_TABLES, SCHEMAS
 from tillhouse.sources.store import Store, by_year
@@ -29,16 +29,22 @@ def export_flat_files(raw: RawTables, folder: str) -> None:
 
 def load_flat_files(folder: str, store: Store) -> None:
     """Load `<folder>/<table>.csv` for the five tables. One bad record fails the whole load."""
-    store.replace(
-        **{name: scan_csv(store.spark, f"{folder}/{name}.csv", SCHEMAS[name]) for name in POS_TABLES}
-    )
+    tables = {
+        name: scan_csv(store.spark, f"{folder}/{name}.csv", SCHEMAS[name]) for name in POS_TABLES
+    }
+    store.replace(**tables)
 
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each column: rows, nulls, distinct values and, for text, its total length."""
+    """For each column: rows, nulls, distinct values and, for text, its total length.
+
+    Every column is scanned and counted on its own, in its own type. In Parquet that reads no
+    more than one pass over the table would.
+    """
     return stack(
-        _profile_table(table).selectExpr(f"'{name}' AS table_name", "*")
+        _profile_column(name, table, field)
         for name, table in tables.items()
+        for field in table.schema
     )
 
 
@@ -109,22 +115,15 @@ def imported_products(store: Store) -> DataFrame:
     return named.select("product_id", "product_name", "cost", "price_each", *levels)
 
 
-def _profile_table(table: DataFrame) -> DataFrame:
-    # Adding zero makes -0.0 the same text as 0.0.
-    texts = [
-        f"string({name}{' + 0D' if data_type == 'double' else ''}) AS {name}"
-        for name, data_type in table.dtypes
-    ]
-    values = table.selectExpr(*texts).unpivot([], None, "column_name", "value")
-    columns = [(name, data_type == "string") for name, data_type in table.dtypes]
-    every_column = literal_table(table.sparkSession, columns, "column_name string, is_text boolean")
-    return (
-        stack([values.groupBy("column_name", "value").count(), every_column])
-        .groupBy("column_name")
-        .agg(
-            F.expr("zeroifnull(sum(count)) AS row_count"),
-            F.expr("zeroifnull(sum(count) FILTER (WHERE value IS NULL)) AS null_count"),
-            F.expr("count(value) AS distinct_count"),
-            F.expr("if(any(is_text), zeroifnull(sum(count * length(value))), NULL) AS text_length"),
-        )
+def _profile_column(table_name: str, table: DataFrame, field: StructField) -> DataFrame:
+    is_text = isinstance(field.dataType, StringType)
+    length = "zeroifnull(sum(count * length(value)))" if is_text else "bigint(NULL)"
+    values = table.groupBy(F.col(field.name).alias("value")).count()
+    return values.selectExpr(
+        f"'{table_name}' AS table_name",
+        f"'{field.name}' AS column_name",
+        "zeroifnull(sum(count)) AS row_count",
+        "zeroifnull(sum(count) FILTER (WHERE value IS NULL)) AS null_count",
+        "count(value) AS distinct_count",
+        f"{length} AS text_length",
     )

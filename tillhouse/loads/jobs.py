@@ -68,14 +68,20 @@ def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def resume_warehouse_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_before: str = "customers"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stop_before: str = "customers",
 ) -> DataFrame:
-    """Build the warehouse in two sittings, keeping every table that is already complete."""
-    first_sitting = Store(spark, output_dir)
-    build.resume_build(RawTables(spark, data_dir), first_sitting, TABLES[: TABLES.index(stop_before)])
-    store = Store(spark, first_sitting.root)
-    build.resume_build(RawTables(spark, data_dir), store)
-    return build.table_counts(StoredWarehouse(store))
+    """Build the warehouse in two sittings, keeping every table that is already complete.
+
+    The sittings share nothing but the output folder. On the folder of a build that stopped at
+    any other point, the job likewise writes only what is missing.
+    """
+    root = Store(spark, output_dir).root
+    for tables in (TABLES[: TABLES.index(stop_before)], TABLES):
+        build.resume_build(RawTables(spark, data_dir), Store(spark, root), tables)
+    return build.table_counts(StoredWarehouse(Store(spark, root)))
 
 
 def refresh_warehouse_year(

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.edits import latest, update_where
-from tillhouse.operators.joins import full_join, is_small
+from tillhouse.operators.joins import full_join
 from tillhouse.sources.product_list import listed_products
+from tillhouse.sources.sizes import is_small
 from tillhouse.sources.store import Store, Update, by_id_range
 
 PRICES = ("cost", "price_each")
@@ -34,7 +35,8 @@ def upsert_prices(export: DataFrame, store: Store) -> DataFrame:
     prices = f"struct({', '.join(PRICES)})"
     outcome = f"""CASE WHEN earlier IS NULL THEN 'inserted'
         WHEN earlier = {prices} THEN 'unchanged' ELSE 'updated' END AS outcome"""
-    compared = after.join(before.selectExpr("product_id", f"{prices} AS earlier"), "product_id", "left")
+    earlier = before.selectExpr("product_id", f"{prices} AS earlier")
+    compared = after.join(earlier, "product_id", "left")
     return compared.selectExpr("product_id", "product_name", *PRICES, outcome)
 
 

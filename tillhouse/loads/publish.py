@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.edits import stack
@@ -52,17 +53,18 @@ DASHBOARD = "daily_sales"
 
 def publish_exploration_reports(warehouse: Warehouse, store: Store) -> DataFrame:
     """Store each report under its name; returns their stored row counts and control totals."""
+    reports = {report.__name__: report for report in EXPLORATION_REPORTS}
     with store.update() as update:
-        writes = (partial(update.replace, run.__name__, run(warehouse)) for run in EXPLORATION_REPORTS)
+        # A generator, so that each report is planned while the earlier ones run.
+        writes = (partial(update.replace, name, run(warehouse)) for name, run in reports.items())
         run_together(store.spark, writes)
-    stored = store.read_all(run.__name__ for run in EXPLORATION_REPORTS)
     return stack(
-        stored[run.__name__].selectExpr(
-            f"'{run.__name__}' AS report",
+        stored.selectExpr(
+            f"'{name}' AS report",
             "count(*) AS row_count",
-            f"CAST(sum({control}) AS decimal(20,4)) AS control_total",
+            f"CAST(sum({EXPLORATION_REPORTS[reports[name]]}) AS decimal(20,4)) AS control_total",
         )
-        for run, control in EXPLORATION_REPORTS.items()
+        for name, stored in store.read_all(reports).items()
     )
 
 
@@ -89,29 +91,37 @@ def publish_dashboard_extract(warehouse: Warehouse, store: Store, year: int | No
     extract's sales equal the warehouse's.
     """
     in_scope = F.lit(True) if year is None else F.year("order_date") == year
-    levels = ["subcategory_id", "category_id"]
-    weighed = warehouse.sales(pounds=True).where_order(in_scope)
+    extract = _dashboard_extract(warehouse, in_scope)
+    orders = warehouse.sales().where_order(in_scope).order_totals()
+    with store.update() as update:
+        if year is None or DASHBOARD not in store.tables():
+            write = partial(update.replace, DASHBOARD, extract, by_year("order_date"))
+        else:
+            write = partial(update.rewrite, DASHBOARD, extract, [year])
+        written, expected = run_together(store.spark, [write, partial(_total_sales, orders)])
+        if (found := _total_sales(written)) != expected:
+            raise IntegrityError(f"the extract has sales of {found}, the warehouse of {expected}")
+
+
+def _dashboard_extract(warehouse: Warehouse, in_scope: Column) -> DataFrame:
+    levels, order = ["subcategory_id", "category_id"], ["order_date", "customer_id"]
     subtotals = (
-        weighed.with_products(warehouse.hierarchy.select("product_id", *levels))
-        .lines.groupBy("order_id", *levels)
+        warehouse.sales(pounds=True)
+        .where_order(in_scope)
+        .with_products(warehouse.hierarchy.select("product_id", *levels))
+        .counted(*order)
+        .groupBy("order_id", *order, *levels)
         .agg(
             F.expr("sum(sale_amount) AS sales"),
-            F.expr("sum(pounds_sold) AS pounds"),
+            F.expr("sum(weight) AS weight"),
             F.expr("count(*) AS lines"),
             F.expr("1 AS orders"),
         )
     )
     keys = ["order_date", "customer_type", *levels]
-    extract = add_up(warehouse.with_customer_type(weighed.with_orders(subtotals)), keys)
-    extract = extract.select(*keys, "sales", "pounds", "lines", "orders")
-    with store.update() as update:
-        if year is None or DASHBOARD not in store.tables():
-            written = update.replace(DASHBOARD, extract, by_year("order_date"))
-        else:
-            written = update.rewrite(DASHBOARD, extract, [year])
-        found, expected = (
-            rows.select(F.sum("sales")).first()[0]
-            for rows in (written, warehouse.sales().where_order(in_scope).order_totals())
-        )
-        if found != expected:
-            raise IntegrityError(f"the extract has sales of {found}, the warehouse of {expected}")
+    extract = add_up(warehouse.with_customer_type(subtotals), keys)
+    return extract.select(*keys, "sales", "pounds", "lines", "orders")
+
+
+def _total_sales(rows: DataFrame) -> Decimal | None:
+    return rows.select(F.sum("sales")).first()[0]

@@ -23,8 +23,8 @@ DOUBT = 2
 def suggest_subcategories(products: DataFrame, subcategories: DataFrame) -> DataFrame:
     """Each named product with its label, if its subcategory exists, and a suggestion."""
     existing = subcategories.selectExpr("subcategory_id", "subcategory_id AS label")
-    named = lookup(products.where("product_name IS NOT NULL"), existing, "subcategory_id", "product_id")
-    clues = materialize(_clues(named))
+    named = products.where("product_name IS NOT NULL")
+    clues = materialize(_clues(lookup(named, existing, "subcategory_id", "product_id")))
 
     # Without one product's label, a clue's favourite is still one of its first two.
     labelled = clues.where("label IS NOT NULL")

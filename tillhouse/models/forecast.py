@@ -74,6 +74,8 @@ def _open_days(history: DataFrame) -> DataFrame:
 def _holidays(open_days: DataFrame) -> DataFrame:
     """The dates on which the store closed for a single day, in two years or more and every time."""
     gaps = open_days.selectExpr("day", "datediff(lead(day) OVER (ORDER BY day), day) AS gap")
-    observed = gaps.selectExpr("stack(2, day, true, if(gap = 2, day + 1, NULL), false) AS (seen, open)")
+    observed = gaps.selectExpr(
+        "stack(2, day, true, if(gap = 2, day + 1, NULL), false) AS (seen, open)"
+    )
     dates = observed.dropna().groupBy(F.date_format("seen", "MM-dd").alias("date"))
     return dates.agg(F.expr("count(*) > 1 AND NOT any(open) AS is_holiday"))

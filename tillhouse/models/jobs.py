@@ -63,7 +63,7 @@ def recommend_products(
 
 
 def suggest_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A subcategory for each product from its name, to place unfiled ones and spot misfiled ones."""
+    """A subcategory for each product from its name, to place unfiled and spot misfiled ones."""
     raw = RawTables(spark, data_dir)
     return filing.suggest_subcategories(raw["pos_products"], raw["pos_subcategories"])
 

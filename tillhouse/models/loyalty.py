@@ -14,9 +14,10 @@ does, offer the card to a random part of the shoppers.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.edits import stack
@@ -24,86 +25,115 @@ from tillhouse.plans.sales import Sales, is_known
 from tillhouse.policy import Policy
 from tillhouse.sources.scratch import materialize
 
-# Each measure: the card holders' figure, the least that it can be without the programme, the
-# standard error of the gap between the two, and what that least figure rests on.
-MEASURES = {
-    "order_value": (
-        "card_sales / card_orders",
-        "matched_sales / card_orders",
-        "sqrt(gap_variance) / card_orders",
-        "anonymous orders of the same day",
+
+class Measure(NamedTuple):
+    """A row of the result. Its figures are SQL over the order and member figures."""
+
+    name: str
+    with_card: str
+    without_card_at_least: str
+    standard_error: str
+    basis: str
+
+    def as_struct(self) -> Column:
+        return F.struct(
+            F.lit(self.name).alias("measure"),
+            F.expr(self.with_card).alias("with_card"),
+            F.expr(self.without_card_at_least).alias("without_card_at_least"),
+            F.expr(self.standard_error).alias("standard_error"),
+            F.lit(self.basis).alias("basis"),
+        )
+
+
+MEASURES = (
+    Measure(
+        "order_value",
+        with_card="card_sales / card_orders",
+        without_card_at_least="matched_sales / card_orders",
+        standard_error="sqrt(gap_variance) / card_orders",
+        basis="anonymous orders of the same day",
     ),
-    "return_rate": (
-        "returned / eligible",
-        "0D",
-        "sqrt(returned / eligible * (1 - returned / eligible) / eligible)",
-        "anonymous returns cannot be seen, so every return may be due to the card",
+    Measure(
+        "return_rate",
+        with_card="returned / eligible",
+        without_card_at_least="0D",
+        standard_error="sqrt(returned / eligible * (1 - returned / eligible) / eligible)",
+        basis="anonymous returns cannot be seen, so every return may be due to the card",
     ),
-    "revenue_per_member": (
-        "card_sales / members",
-        "matched_first_sales / members",
-        "double(NULL)",
-        "first visits only, at the value of anonymous orders of the same day",
+    Measure(
+        "revenue_per_member",
+        with_card="card_sales / members",
+        without_card_at_least="matched_first_sales / members",
+        standard_error="double(NULL)",
+        basis="first visits only, at the value of anonymous orders of the same day",
     ),
-}
+)
 
 
 def loyalty_effect(sales: Sales, policy: Policy, return_days: int = 90) -> DataFrame:
-    """One row for each of `MEASURES`, with the range in which the programme's effect lies."""
-    in_scope = (F.col("order_date") <= policy.last_day) & ~F.col("customer_id").isin(*policy.house_accounts)
+    """One row for each of `MEASURES`, with the range in which the programme's effect lies.
+
+    Where card holders do no better than the comparison, the range shrinks to zero.
+    """
+    is_shopper = ~F.col("customer_id").isin(*policy.house_accounts)
     visits = materialize(
-        sales.where_order(in_scope)
+        sales.where_order(is_shopper & (F.col("order_date") <= policy.last_day))
         .order_totals()
         .groupBy("customer_id", "order_date")
         .agg(F.expr("count(*) AS orders"), F.expr("double(sum(sales)) AS sales"))
     )
+    matched = _card_visits_at_anonymous_values(visits)
+    both = stack([_order_figures(matched), _member_figures(matched, policy.last_day, return_days)])
+    figures = both.select(*[F.max(name).alias(name) for name in both.columns])
+    measures = F.inline(F.array(*[measure.as_struct() for measure in MEASURES]))
+    gap = "with_card - without_card_at_least"
+    return figures.select("members", measures).selectExpr(
+        "measure",
+        "zeroifnull(members) AS members",
+        "with_card",
+        "without_card_at_least",
+        "nvl2(with_card, 0D, NULL) AS effect_at_least",
+        f"if({gap} < 0, 0D, {gap}) AS effect_at_most",
+        "standard_error",
+        "basis",
+    )
+
+
+def _card_visits_at_anonymous_values(visits: DataFrame) -> DataFrame:
+    """Add to each card holder's visit what as many anonymous orders came to, as `matched`."""
     carded, anonymous = visits.where(is_known()), visits.where(~is_known())
     # All anonymous orders are one customer's, so this has one row for each day.
     daily_value = F.broadcast(anonymous.selectExpr("order_date", "sales / orders AS that_day"))
     any_day = anonymous.selectExpr("sum(sales) / sum(orders)").scalar()
-    matched = carded.join(daily_value, "order_date", "left").withColumn(
-        "matched", F.col("orders") * F.coalesce("that_day", any_day)
-    )
+    matched = F.col("orders") * F.coalesce("that_day", any_day)
+    return carded.join(daily_value, "order_date", "left").withColumn("matched", matched)
 
-    days = matched.groupBy("order_date").sum("orders", "sales", "matched")
-    by_day = days.toDF("day", "orders", "sales", "matched").selectExpr("*", "sales - matched AS gap")
+
+def _order_figures(visits: DataFrame) -> DataFrame:
+    """Orders of one day share their comparison, so the error of the gap is taken over days."""
+    days = visits.groupBy("order_date").agg(
+        *[F.sum(name).alias(name) for name in ("orders", "sales", "matched")]
+    )
     mean_gap = "sum(gap) / sum(orders)"
-    order_figures = by_day.selectExpr(
+    return days.selectExpr("*", "sales - matched AS gap").selectExpr(
         "sum(orders) AS card_orders",
         "sum(sales) AS card_sales",
         "sum(matched) AS matched_sales",
-        # Orders of one day share their comparison, so the error is taken over days.
         f"""greatest(0, sum(gap * gap) - 2 * {mean_gap} * sum(gap * orders)
             + pow({mean_gap}, 2) * sum(pow(orders, 2))) AS gap_variance""",
     )
 
+
+def _member_figures(visits: DataFrame, last_day: date, return_days: int) -> DataFrame:
     # A customer has at most one visit a day, so the calendar bounds these lists.
-    members = matched.groupBy("customer_id").agg(
+    members = visits.groupBy("customer_id").agg(
         F.sort_array(F.collect_list("order_date")).alias("days"),
         F.min_by("matched", "order_date").alias("matched_first"),
     )
-    had_time = f"days[0] <= DATE '{policy.last_day - timedelta(return_days)}'"
-    member_figures = members.selectExpr(
+    had_time = f"days[0] <= DATE '{last_day - timedelta(return_days)}'"
+    return members.selectExpr(
         "nullifzero(count(*)) AS members",
         "sum(matched_first) AS matched_first_sales",
         f"nullifzero(count_if({had_time})) AS eligible",
         f"count_if({had_time} AND datediff(get(days, 1), days[0]) <= {return_days}) AS returned",
     )
-
-    both = stack([order_figures, member_figures])
-    figures = both.selectExpr(*[f"max({name}) AS {name}" for name in both.columns])
-    rows = ", ".join(
-        f"'{name}', {observed}, {least}, {error}, '{basis}'"
-        for name, (observed, least, error, basis) in MEASURES.items()
-    )
-    columns = "measure, with_card, without_card_at_least, standard_error, basis"
-    return figures.selectExpr("members", f"stack({len(MEASURES)}, {rows}) AS ({columns})").selectExpr(
-        "measure",
-        "zeroifnull(members) AS members",
-        "with_card",
-        "without_card_at_least",
-        "nvl2(with_card, 0D, NULL) AS effect_at_least",
-        "with_card - without_card_at_least AS effect_at_most",
-        "standard_error",
-        "basis",
-    )

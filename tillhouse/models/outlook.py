@@ -81,7 +81,9 @@ def churn_scores(customers: DataFrame, store: Store) -> DataFrame:
     # With this few features, Newton steps need a tenth of the passes that gradient steps do.
     learner = GeneralizedLinearRegression(family="binomial", regParam=1e-3, weightCol="weight")
     scored = _score(_saved(learner.fit(examples), store, "churn_model"), customers, CHURN_FEATURES)
-    return scored.selectExpr("customer_id", "days_away", "churned", "prediction AS churn_probability")
+    return scored.selectExpr(
+        "customer_id", "days_away", "churned", "prediction AS churn_probability"
+    )
 
 
 def predicted_revenue(customers: DataFrame, store: Store) -> DataFrame:
@@ -109,7 +111,9 @@ def _vector(features: Sequence[str]) -> Column:
 def _examples(customers: DataFrame, features: Sequence[str], label: str, weight: str) -> DataFrame:
     """The earlier snapshots, and two neutral rows that keep a model defined on a short history."""
     earlier = customers.where("periods_back > 0").select(
-        _vector(features), F.expr(f"double({label}) AS label"), F.expr(f"double({weight}) AS weight")
+        _vector(features),
+        F.expr(f"double({label}) AS label"),
+        F.expr(f"double({weight}) AS weight"),
     )
     neutral = customers.sparkSession.range(2, numPartitions=1).select(
         _vector(["0D"] * len(features)), F.expr("double(id)"), F.lit(1.0)

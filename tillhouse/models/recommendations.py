@@ -16,8 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.edits import stack
-from tillhouse.operators.joins import Lookup, broadcast_if_small, lookup, measured
+from tillhouse.operators.joins import Lookup, lookup, measured
 from tillhouse.operators.ranking import top_per_group, with_rank
 from tillhouse.plans.sales import Sales, known_through
 from tillhouse.policy import Policy
@@ -31,6 +30,9 @@ WHOLE_STORE = "all"
 # A customer who has to look further down a list than this has the work split among tasks.
 PAGE_SIZE = 10_000
 
+PLACE = ["list", "rank"]
+SCORE = "buyers * taste / all_tastes"
+
 
 def purchase_history(sales: Sales, products: DataFrame, policy: Policy, cutoff: date) -> DataFrame:
     """The distinct catalog products, with their `shelf`, that each customer had paid for."""
@@ -55,15 +57,13 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
 
     on_both_lists = products.selectExpr("*", f"explode(array(shelf, '{WHOLE_STORE}')) AS list")
     lists = materialize(with_rank(on_both_lists, [F.desc("buyers"), "product_id"], by=["list"]))
-    places = measured(_places_to_look(tastes, count))
-    candidates = lookup(places, lists, ["list", "rank"], "customer_id", "inner")
-    # On the store's list `tried` is 0. That underrates a product from a shelf that the customer
-    # has tried, but if it belongs among their best it is on that shelf's list too.
-    score = f"buyers * (tried / shelf_buyers + {prior} / {purchases}) / (all_tried + {prior})"
+    searches = materialize(_with_floor(_lists_to_search(tastes, count, prior, purchases), lists))
+    candidates = lookup(_places_to_look(searches), lists, PLACE, "customer_id", "inner")
     unbought = (
-        candidates.groupBy("customer_id", "product_id")
-        .agg(F.expr(f"max({score}) AS score"))
-        .join(broadcast_if_small(history), ["customer_id", "product_id"], "left_anti")
+        candidates.where(f"floor IS NULL OR {SCORE} >= floor")
+        .groupBy("customer_id", "product_id")
+        .agg(F.expr(f"max({SCORE}) AS score"))
+        .join(history.hint("merge"), ["customer_id", "product_id"], "left_anti")
     )
     best = top_per_group(unbought, ["customer_id"], [F.desc("score"), "product_id"], count)
     return best.selectExpr("customer_id", "rank AS suggestion_rank", "product_id", "score")
@@ -81,39 +81,59 @@ def _popularity(history: DataFrame) -> DataFrame:
 def _tastes(history: DataFrame) -> DataFrame:
     """How many products each customer has `tried` on each shelf, and in all."""
     shelves = history.groupBy("customer_id", "shelf").agg(F.expr("count(*) AS tried"))
-    customers = history.groupBy("customer_id").agg(F.expr("count(*) AS all_tried"))
-    tastes = shelves.join(broadcast_if_small(customers), "customer_id")
+    tastes = shelves.selectExpr(
+        "*",
+        "sum(tried) OVER (PARTITION BY customer_id) AS all_tried",
+        "shelf = min(shelf) OVER (PARTITION BY customer_id) AS is_first",
+    )
     return Lookup(history, "shelf", "customer_id").join(tastes, measured(_shelf_buyers(history)))
 
 
 def _best_prior(tastes: DataFrame, purchases: int) -> int:
     """The weight under which each purchase is best predicted from the customer's other ones."""
-    likelihoods = tastes.selectExpr(
-        *[
-            f"""zeroifnull(sum(tried * ln(
-                (tried - 1 + {weight} * shelf_buyers / {purchases}) / (all_tried - 1 + {weight}))))"""
-            for weight in PRIOR_WEIGHTS
-        ]
-    ).first()
+
+    def log_likelihood(weight: int) -> str:
+        like_it = f"tried - 1 + {weight} * shelf_buyers / {purchases}"
+        return f"zeroifnull(sum(tried * ln(({like_it}) / (all_tried - 1 + {weight}))))"
+
+    likelihoods = tastes.selectExpr(*map(log_likelihood, PRIOR_WEIGHTS)).first()
     return max(zip(likelihoods, PRIOR_WEIGHTS))[1]
 
 
-def _places_to_look(tastes: DataFrame, count: int) -> DataFrame:
-    """The top places of a customer's lists: enough to leave `count` that they have not bought."""
-    shelves = tastes.selectExpr(
-        "customer_id", "all_tried", "tried", "shelf AS list", f"tried + {count} AS depth"
+def _lists_to_search(tastes: DataFrame, count: int, prior: int, purchases: int) -> DataFrame:
+    """A customer's lists, each with the `depth` that leaves `count` products they have not bought.
+
+    The store's list underrates a product from a shelf that the customer has tried, but if that
+    product belongs among their best, it is found on the shelf's own list too.
+    """
+    lists = f"""stack(2,
+        shelf, tried, tried / shelf_buyers,
+        if(is_first, '{WHOLE_STORE}', NULL), all_tried, 0D) AS (list, bought, own_taste)"""
+    return (
+        tastes.selectExpr("customer_id", "all_tried", lists)
+        .where("list IS NOT NULL")
+        .selectExpr(
+            "customer_id",
+            "list",
+            f"bought + {count} AS depth",
+            f"own_taste + {prior} / {purchases} AS taste",
+            f"all_tried + {prior} AS all_tastes",
+        )
     )
-    store = tastes.selectExpr(
-        "customer_id",
-        "all_tried",
-        "0L AS tried",
-        f"'{WHOLE_STORE}' AS list",
-        f"all_tried + {count} AS depth",
-    ).distinct()
+
+
+def _with_floor(searches: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add a score that enough unbought products are sure to reach: the best at any list's depth."""
+    ends = searches.withColumn("rank", F.col("depth"))
+    scored = lookup(ends, lists.select(*PLACE, "buyers"), PLACE, "customer_id")
+    floor = f"max({SCORE}) OVER (PARTITION BY customer_id) AS floor"
+    return scored.selectExpr(*searches.columns, floor)
+
+
+def _places_to_look(searches: DataFrame) -> DataFrame:
+    ranks = f"sequence(page, least(page + {PAGE_SIZE - 1}, depth))"
     return (
-        stack([shelves, store])
-        .selectExpr("*", f"explode(sequence(1L, depth, {PAGE_SIZE})) AS page")
+        searches.selectExpr("*", f"explode(sequence(1L, depth, {PAGE_SIZE})) AS page")
         .repartition("customer_id", "page")
-        .selectExpr("*", f"explode(sequence(page, least(page + {PAGE_SIZE - 1}, depth))) AS rank")
-        .drop("page", "depth")
+        .selectExpr("*", f"explode({ranks}) AS rank")
     )

@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillhouse.functions.numbers import MONEY, cents, ratio
+from tillhouse.functions.numbers import MONEY, cents, money_sum, ratio
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.ranking import with_rank
 from tillhouse.plans.sales import Sales, is_known
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Store
 
-# The longest profile. Any subcategories beyond the best-selling this many share their places.
-MAX_DIMENSIONS = 512
-
 
 def taste_segments(sales: Sales, products: DataFrame, store: Store, count: int = 6) -> None:
     """Store each customer's `segments` row, and each segment's mean profile as `profiles`."""
@@ -40,27 +39,26 @@ def taste_segments(sales: Sales, products: DataFrame, store: Store, count: int =
 
 
 def _profiles(spend: DataFrame) -> DataFrame:
-    """Each customer's total `spend`, and its shares by subcategory as a vector."""
-    totals = spend.groupBy("subcategory_id").agg(F.expr("sum(amount) AS amount"))
-    largest = totals.orderBy(F.desc("amount"), "subcategory_id").take(MAX_DIMENSIONS)
-    axes = sorted(row.subcategory_id for row in largest) or [0]
-    places = list(range(1, len(axes) + 1))
-    customers = spend.withColumn("place", _place(axes)).groupBy("customer_id").pivot("place", places)
-    spent = ", ".join(f"zeroifnull(`{place}`)" for place in places)
-    vectors = (
-        customers.agg(F.sum(cents("amount")))
-        .selectExpr("customer_id", f"array({spent}) AS spent")
-        .selectExpr("*", "reduce(spent, 0L, (total, cents) -> total + cents) AS total")
+    """Each customer's total `spend`, and its shares by subcategory as a sparse vector."""
+    axes = materialize(with_rank(spend.select("subcategory_id").distinct(), ["subcategory_id"]))
+    entry = F.struct(F.expr("int(rank - 1) AS axis"), cents("amount").alias("cents"))
+    # A customer has at most one entry for each subcategory.
+    customers = (
+        lookup(spend, axes, "subcategory_id", "customer_id", "inner")
+        .groupBy("customer_id")
+        .agg(money_sum("amount").alias("spend"), F.sort_array(F.collect_list(entry)).alias("spent"))
     )
     # Dividing whole cents gives the very same doubles to customers with equal shares.
-    shares = array_to_vector(F.expr("transform(spent, cents -> cents / total)"))
-    total = F.expr("total * 0.01").cast(MONEY)
-    return vectors.select("customer_id", total.alias("spend"), shares.alias("features"))
-
-
-def _place(axes: list[int]) -> Column:
-    own = f"array_position(array({', '.join(f'{key}L' for key in axes)}), subcategory_id)"
-    return F.expr(f"coalesce(nullifzero({own}), 1 + pmod(xxhash64(subcategory_id), {len(axes)}))")
+    shares = F.transform("spent.cents", lambda part: part / cents("spend"))
+    # No built-in function makes a sparse vector, so its stored form is written and read back.
+    vector = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(axes.count()).alias("size"),
+        F.col("spent.axis").alias("indices"),
+        shares.alias("values"),
+    )
+    schema = StructType.fromDDL(f"customer_id string, spend {MONEY}").add("features", VectorUDT())
+    return materialize(customers.select("customer_id", "spend", vector.alias("features")), schema)
 
 
 def _mean_profiles(spend: DataFrame, segments: DataFrame) -> DataFrame:

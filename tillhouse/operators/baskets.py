@@ -13,7 +13,7 @@ from tillhouse.operators.joins import Lookup, lookup, measured
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.sources.scratch import materialize
 
-# The most items of one basket that are matched against each other in one row.
+# A basket with more items than this is cut into blocks of about this size.
 BLOCK_SIZE = 200
 
 PAIR = ["product_a", "product_b"]
@@ -96,24 +96,20 @@ def _basket_sizes(items: DataFrame) -> DataFrame:
 
 
 def _count_in_tiles(items: DataFrame) -> DataFrame:
-    """Count pairs by tile: a basket's items fall into `blocks`, and a tile matches two blocks."""
+    """Count pairs by tile: a basket's items fall into `blocks`, and a tile matches two blocks.
+
+    A tile has the items of two blocks at most, however large its basket is.
+    """
     placed = items.selectExpr(
         "order_id",
         "product_id",
         "pmod(xxhash64(product_id), blocks) AS own",
         "explode(sequence(0, blocks - 1)) AS other",
-    )
-    tiles = placed.groupBy(
-        "order_id", F.expr("least(own, other) AS low"), F.expr("greatest(own, other) AS high")
-    ).agg(
-        F.expr("collect_list(if(own <= other, product_id, NULL)) AS lows"),
-        F.expr("collect_list(if(own >= other, product_id, NULL)) AS highs"),
-    )
-    matches = (
-        tiles.selectExpr("low = high AS diagonal", "highs", "explode(lows) AS one")
-        .selectExpr("diagonal", "one", "explode(highs) AS another")
-        .where("NOT diagonal OR one < another")
-        .selectExpr("least(one, another) AS product_a", "greatest(one, another) AS product_b")
+    ).selectExpr("order_id", "least(own, other)", "greatest(own, other)", "own", "product_id")
+    tile = ["order_id", "low", "high"]
+    one, another = (placed.toDF(*tile, f"block_{side}", f"product_{side}") for side in "ab")
+    matches = one.join(another.hint("merge"), tile).where(
+        "product_a < product_b AND (block_a != block_b OR low = high)"
     )
     return matches.groupBy(*PAIR).agg(F.expr("count(*) AS baskets"))
 

@@ -49,9 +49,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
     """
     links = materialize(links)
     arcs = _both_ways(links, "weight")
-    nodes = materialize(
-        arcs.groupBy("source").agg(F.expr("count(*) AS partners"), F.expr("sum(weight) AS strength"))
-    )
+    degrees = F.expr("count(*) AS partners"), F.expr("sum(weight) AS strength")
+    nodes = materialize(arcs.groupBy("source").agg(*degrees))
     size, strength = nodes.selectExpr("count(*)", "sum(strength)").first()
     if not size:
         return nodes.selectExpr("source AS node", "partners", "0D AS score")
@@ -113,7 +112,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _chebyshev_boosts(damping: float) -> Iterator[float]:
-    """Step sizes that need about a third of the steps of power iteration (Golub and Varga, 1961)."""
+    """Step sizes that cut power iteration to a third of its steps (Golub and Varga, 1961)."""
     yield 1.0
     boost = 2.0
     while True:

@@ -28,6 +28,12 @@ class Keys:
     primary: Mapping[str, str]
     links: tuple[tuple[str, str], ...] = ()
 
+    def children_of(self, table: str) -> list[str]:
+        return [child for child, parent in self.links if parent == table]
+
+    def parents_of(self, table: str) -> list[str]:
+        return [parent for child, parent in self.links if child == table]
+
     def lookup(self, tables: Tables, child: str, parent: str) -> Lookup:
         return Lookup(tables[child], self.primary[parent], spread_by=self.primary[child])
 
@@ -49,42 +55,18 @@ def orphans(tables: Tables, keys: Keys, child: str, parent: str) -> DataFrame:
 def count_violations(tables: Tables, keys: Keys) -> DataFrame:
     """One row for each constraint, with the rows checked and the rows that break it.
 
-    Each table is read once and nothing is joined. One aggregation counts how often every key
-    value occurs in its own table (slot 0) and in each table that points to it (slots 1 and up).
+    Nothing is joined. For each key, one aggregation counts how often every value occurs in its
+    own table and in each table that points to it.
     """
-    users = {name: [name] for name in keys.primary}
-    for child, parent in keys.links:
-        users[parent].append(child)
-    uses = [(owner, slot, user) for owner in users for slot, user in enumerate(users[owner])]
-
-    def mentions(table: str) -> DataFrame:
-        own = [
-            f"'{owner}', {slot}, string({keys.primary[owner]})"
-            for owner, slot, user in uses
-            if user == table
-        ]
-        return tables[table].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (owner, slot, value)")
-
-    def verdict(owner: str, slot: int, user: str) -> str:
-        name = f"fk_{user}_{owner}" if slot else f"pk_{owner}"
-        broken = "value IS NOT NULL AND in_0 = 0" if slot else "value IS NULL OR in_0 > 1"
-        rows = f"if(owner = '{owner}', in_{slot}, 0)"
-        return f"""struct('{name}' AS constraint_name, '{user}' AS table_name,
-            zeroifnull(sum({rows})) AS checked_rows,
-            zeroifnull(sum({rows}) FILTER (WHERE {broken})) AS violations)"""
-
-    slots = sorted({slot for _, slot, _ in uses})
-    counts = [F.expr(f"count_if(slot = {slot}) AS in_{slot}") for slot in slots]
-    values = stack(map(mentions, users)).groupBy("owner", "value").agg(*counts)
-    verdicts = values.selectExpr(f"array({', '.join(verdict(*use) for use in uses)}) AS verdicts")
-    return verdicts.selectExpr("inline(verdicts)")
+    return stack(_check_key(tables, keys, parent) for parent in keys.primary)
 
 
 def require_sound(tables: Tables, keys: Keys) -> None:
     """Raise `IntegrityError` if any of the constraints is broken."""
     broken = count_violations(tables, keys).where("violations > 0").collect()
     if broken:
-        raise IntegrityError(", ".join(f"{row.constraint_name}: {row.violations}" for row in broken))
+        counts = [f"{row.constraint_name}: {row.violations}" for row in broken]
+        raise IntegrityError(", ".join(counts))
 
 
 def cascade_delete(
@@ -99,7 +81,7 @@ def cascade_delete(
     for name, key in keys.primary.items():
         doomed = conditions.get(name, F.lit(False))
         rows = tables[name]
-        for parent in (parent for child, parent in keys.links if child == name):
+        for parent in keys.parents_of(name):
             lost = deleted[parent].withColumn(f"lost_{parent}", F.lit(True))
             rows = keys.lookup(tables, name, parent).join(rows, lost)
             doomed = doomed | F.col(f"lost_{parent}")
@@ -119,7 +101,28 @@ def cascade_update(tables: Tables, keys: Keys, parent: str, changes: DataFrame)
     new_key = {key: F.col("new_key")}
     own_key = Lookup(tables[parent], key, spread_by=key)
     changed = {parent: update_from(tables[parent], changes, own_key, **new_key).distinct()}
-    for child in (child for child, linked in keys.links if linked == parent):
+    for child in keys.children_of(parent):
         by_parent = keys.lookup(tables, child, parent)
         changed[child] = update_from(tables[child], changes, by_parent, **new_key)
     return changed
+
+
+def _check_key(tables: Tables, keys: Keys, parent: str) -> DataFrame:
+    """The verdicts on a table's primary key and on the foreign keys that point to it."""
+    key = keys.primary[parent]
+    checks = [(f"pk_{parent}", parent, "value IS NULL OR in_0 > 1")]
+    checks += [
+        (f"fk_{child}_{parent}", child, "value IS NOT NULL AND in_0 = 0")
+        for child in keys.children_of(parent)
+    ]
+    mentions, counts, verdicts = [], [], []
+    for slot, (constraint, table, broken) in enumerate(checks):
+        mentions.append(tables[table].selectExpr(f"{key} AS value", f"{slot} AS slot"))
+        counts.append(F.expr(f"count_if(slot = {slot}) AS in_{slot}"))
+        verdicts.append(
+            f"""struct('{constraint}' AS constraint_name, '{table}' AS table_name,
+            zeroifnull(sum(in_{slot})) AS checked_rows,
+            zeroifnull(sum(in_{slot}) FILTER (WHERE {broken})) AS violations)"""
+        )
+    values = stack(mentions).groupBy("value").agg(*counts)
+    return values.selectExpr(f"array({', '.join(verdicts)}) AS found").selectExpr("inline(found)")

@@ -15,38 +15,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.sizes import is_small, is_stored, planning_sample, shuffle_partitions
 
-# Hot keys are found in a sample of about this much input. The sample only steers how the work
-# is spread; every row is joined whatever it shows.
-SAMPLE_BYTES = 8 << 20
-MIN_SAMPLE_FRACTION = 1e-6
+# Only the commonest keys are salted. Any further key holds under 1/2000 of the rows, and is
+# joined as it is.
 MAX_HOT_KEYS = 2_000
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of all the inputs behind a DataFrame, from file listings and without a job."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+def broadcast_if_small(dimension: DataFrame) -> DataFrame:
+    """For joins without hot keys: broadcast within the limit, shuffle beyond it."""
+    return F.broadcast(dimension) if is_small(dimension) else dimension
 
 
-def is_small(dimension: DataFrame) -> bool:
-    """Whether everything that a dimension is derived from is within the broadcast limit.
+def join_grouped(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join two tables that have both just been grouped by `key`.
 
-    This bounds the dimension provided that deriving it multiplies no rows. Spark's own estimate
-    multiplies the sizes of joined tables, so it takes any joined dimension for large.
+    Their rows already lie in matching partitions, so the join moves nothing. Spark, left to its
+    estimates, would often gather one side in a single place to broadcast it.
     """
-    return input_bytes(dimension) <= _settings(dimension).autoBroadcastJoinThreshold()
-
-
-def broadcast_if_small(dimension: DataFrame) -> DataFrame:
-    """For joins without hot keys: broadcast within the limit, shuffle beyond it."""
-    return F.broadcast(dimension) if is_small(dimension) else dimension
+    return left.join(right.hint("merge"), key, how)
 
 
 def measured(selection: DataFrame) -> DataFrame:
     """Store a narrow selection from large inputs, so that its true size decides its joins."""
-    is_stored = selection._jdf.queryExecution().analyzed().children().isEmpty()
-    return selection if is_stored or is_small(selection) else materialize(selection)
+    return selection if is_stored(selection) or is_small(selection) else materialize(selection)
 
 
 def full_join(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -104,14 +96,12 @@ class Lookup:
     @cached_property
     def _salts(self) -> int:
         """Several salts to a shuffle partition, so that hashing deals them out evenly."""
-        return 4 * _settings(self._table).numShufflePartitions()
+        return 4 * shuffle_partitions(self._table)
 
     @cached_property
     def _hot_hashes(self) -> list[int]:
         """The hashes of the keys that would fill more than a quarter of an average partition."""
-        fraction = SAMPLE_BYTES / max(input_bytes(self._table), SAMPLE_BYTES)
-        keys = self._table.select(F.xxhash64(*self._key).alias("key_hash"))
-        sample = keys.sample(max(fraction, MIN_SAMPLE_FRACTION), seed=0)
+        sample = planning_sample(self._table.select(F.xxhash64(*self._key).alias("key_hash")))
         counts = sample.rollup("key_hash").count().orderBy(F.desc("count"))
         most_common = dict(counts.take(MAX_HOT_KEYS + 1))
         sampled = most_common.pop(None, 0)
@@ -127,8 +117,3 @@ def lookup(
 ) -> DataFrame:
     """A single `Lookup` join, for facts that are cheap to scan."""
     return Lookup(facts, key, spread_by).join(facts, dimension, how)
-
-
-def _settings(rows: DataFrame):
-    """The session's SQL settings, with sizes and fallbacks resolved."""
-    return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -46,7 +46,7 @@ def fill_gaps(
     series = timeline(period, by)
     start = F.when(F.row_number().over(series) == 1, first).otherwise(F.col(period))
     end = F.coalesce(F.lead(period).over(series) - 1, last)
-    spans = rows.select(*by, amount, F.col(period).alias("own"), F.sequence(start, end).alias("span"))
+    spans = rows.withColumn("span", F.sequence(start, end)).withColumnRenamed(period, "own")
     filled = spans.select(*by, amount, "own", F.explode("span").alias(period))
     own_amount = F.when(F.col("own") == F.col(period), F.col(amount))
     return filled.select(*by, period, or_zero(own_amount).alias(amount))

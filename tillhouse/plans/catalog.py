@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import QUANTITY, weight_from_price
+from tillhouse.functions.numbers import QUANTITY, in_pounds, weight_from_price
 from tillhouse.functions.text import is_any_of, mentions
 from tillhouse.operators.edits import insert_rows, stack
 from tillhouse.operators.joins import broadcast_if_small, lookup, measured
@@ -31,7 +31,9 @@ EDIT_COLUMNS = {
 }
 
 
-def with_hierarchy(products: DataFrame, subcategories: DataFrame, categories: DataFrame) -> DataFrame:
+def with_hierarchy(
+    products: DataFrame, subcategories: DataFrame, categories: DataFrame
+) -> DataFrame:
     """Add both levels' names, and whether the product reaches a category row (`categorised`)."""
     found = broadcast_if_small(categories.selectExpr("*", "true AS categorised"))
     levels = subcategories.join(found, "category_id", "left").selectExpr(
@@ -41,10 +43,14 @@ def with_hierarchy(products: DataFrame, subcategories: DataFrame, categories: Da
 
 
 def with_pounds(lines: DataFrame) -> DataFrame:
-    """Add `pounds_sold` to lines that carry their product's `pricing_type` and `price_each`."""
-    weight = weight_from_price("sale_amount", "price_each")
-    pounds = F.when(F.col("pricing_type") == BY_PIECE, 0).otherwise(weight)
-    return lines.withColumn("pounds_sold", pounds.cast(QUANTITY))
+    """Weigh lines that carry their product's `pricing_type` and `price_each`.
+
+    Adds `pounds_sold`, and the same as a whole `weight`, which is cheaper to add up.
+    """
+    by_piece = F.col("pricing_type") == BY_PIECE
+    weight = F.when(by_piece, 0).otherwise(weight_from_price("sale_amount", "price_each"))
+    weighed = lines.withColumn("weight", weight)
+    return weighed.withColumn("pounds_sold", in_pounds("weight", QUANTITY))
 
 
 class Catalog:
@@ -131,8 +137,8 @@ class Catalog:
     def subcategories(self) -> DataFrame:
         """The subcategory dimension: added, renamed, moved, and then merged by one hop."""
         merges = self._edits("merge_category").groupBy("category_id").agg(_last("to_category_id"))
-        joined = self._unmerged_subcategories.join(broadcast_if_small(merges), "category_id", "left")
-        return joined.selectExpr(
+        unmerged = self._unmerged_subcategories
+        return unmerged.join(broadcast_if_small(merges), "category_id", "left").selectExpr(
             "subcategory_id", "subcategory", "coalesce(to_category_id, category_id) AS category_id"
         )
 
@@ -148,9 +154,9 @@ class Catalog:
         imported = self._raw["pos_subcategories"].selectExpr(
             "subcategory_id", "subcategory AS new_name", "category_id AS to_category_id"
         )
-        members = stack([imported, self._edits("name_subcategory")]).selectExpr("*", "true AS known")
+        members = stack([imported, self._edits("name_subcategory")])
         return (
-            stack([members, self._edits("move_subcategory")])
+            stack([members.selectExpr("*", "true AS known"), self._edits("move_subcategory")])
             .groupBy("subcategory_id")
             .agg(
                 _last("new_name", "subcategory"),

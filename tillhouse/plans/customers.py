@@ -15,7 +15,8 @@ from tillhouse.policy import NO_COHORT, RETAIL, UNKNOWN_CUSTOMER, WHOLESALE, Pol
 def trade_purchases(sales: Sales, trade_products: DataFrame) -> DataFrame:
     """The counted lines on which a known customer bought a trade product."""
     trade = sales.with_products(trade_products, "left_semi").where_order(is_known())
-    return trade.counted("customer_id").select("customer_id", "product_id", "line_id", "sale_amount")
+    lines = trade.counted("customer_id")
+    return lines.select("customer_id", "product_id", "line_id", "sale_amount")
 
 
 def trade_spend(purchases: DataFrame) -> DataFrame:
@@ -40,7 +41,8 @@ def cohorts(headers: DataFrame) -> DataFrame:
 
     An order without lines still marks a first visit.
     """
-    firsts = headers.where(is_known()).groupBy("customer_id").agg(F.expr("min(order_date) AS first"))
+    known = headers.where(is_known())
+    firsts = known.groupBy("customer_id").agg(F.expr("min(order_date) AS first"))
     return insert_rows(firsts, {"customer_id": UNKNOWN_CUSTOMER}).select(
         "customer_id",
         F.last_day("first").alias("cohort_month"),
@@ -49,8 +51,9 @@ def cohorts(headers: DataFrame) -> DataFrame:
 
 
 def customer_dimension(headers: DataFrame, wholesale: DataFrame) -> DataFrame:
-    typed = cohorts(headers).join(wholesale, "customer_id", "left").fillna({"customer_type": RETAIL})
-    return typed.select("customer_id", "customer_type", "cohort_month", "cohort_quarter")
+    typed = cohorts(headers).join(wholesale, "customer_id", "left")
+    customer_type = F.coalesce("customer_type", F.lit(RETAIL)).alias("customer_type")
+    return typed.select("customer_id", customer_type, "cohort_month", "cohort_quarter")
 
 
 def usable_replacements(replacements: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import add_seconds, seconds_of_day
-from tillhouse.operators.joins import Lookup, broadcast_if_small, measured
+from tillhouse.operators.joins import Lookup, join_grouped, measured
 from tillhouse.policy import UNKNOWN_CUSTOMER, Policy
 from tillhouse.sources.literals import literal_table
 from tillhouse.sources.raw import RawTables
+from tillhouse.sources.sizes import is_small
 
 LINE_RENAMES = {"product_price": "line_price_each", "total_price": "sale_amount"}
 
@@ -126,16 +127,16 @@ class Sales:
 
     def counted(self, *order_columns: str) -> DataFrame:
         """The lines that count, with the named columns of their order."""
-        orders = self.orders.select("order_id", *order_columns)
         how = "inner" if order_columns else "left_semi"
-        joined = self.by_order.join(self.lines, orders, how)
+        # Repeats do a semi join no harm, and are only worth removing before a shuffle.
+        orders = self.headers if how == "left_semi" and is_small(self.headers) else self.orders
+        joined = self.by_order.join(self.lines, orders.select("order_id", *order_columns), how)
         return joined.selectExpr(*self.lines.columns, *order_columns)
 
     def order_totals(self, *measures: Column) -> DataFrame:
-        """Each order that has lines, with its `sales` and any further aggregates of its lines."""
-        totals = self.lines.groupBy("order_id").agg(F.expr("sum(sale_amount) AS sales"), *measures)
-        return self.with_orders(totals)
+        """Each order that has lines, with its `sales` and any further aggregates of its lines.
 
-    def with_orders(self, subtotals: DataFrame) -> DataFrame:
-        """Join the headers to sums of lines. With a few rows for each order, no key is hot."""
-        return subtotals.join(broadcast_if_small(self.orders), "order_id")
+        Both sides are down to one row for each order before they meet, so no key is hot.
+        """
+        totals = self.lines.groupBy("order_id").agg(F.expr("sum(sale_amount) AS sales"), *measures)
+        return join_grouped(totals, self.orders, "order_id")

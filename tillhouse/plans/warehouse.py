@@ -13,9 +13,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import MONEY, POUNDS
+from tillhouse.functions.numbers import in_pounds, money_sum, pounds_sum, weight_from_pounds
 from tillhouse.operators.integrity import Keys
-from tillhouse.operators.joins import measured
+from tillhouse.operators.joins import join_grouped, measured
 from tillhouse.plans import customers
 from tillhouse.plans.catalog import Catalog, with_hierarchy, with_pounds
 from tillhouse.plans.sales import Sales, clean_headers, clean_lines, fill_products, locations
@@ -48,7 +48,14 @@ TABLES = tuple(WAREHOUSE_KEYS.primary)
 
 # A month is labelled by its last day.
 PERIODS = {"year": "year(order_date)", "month": "last_day(order_date)"}
-MEASURE_TYPES = {"sales": MONEY, "pounds": POUNDS, "orders": "bigint", "lines": "bigint"}
+# Each measure that can be added up, with the name of its total and how to get it.
+MEASURES = {
+    "sales": ("sales", money_sum),
+    "weight": ("pounds", lambda weight: in_pounds(F.sum(weight))),
+    "pounds": ("pounds", pounds_sum),
+    "orders": ("orders", F.sum),
+    "lines": ("lines", F.sum),
+}
 
 
 class Warehouse(ABC):
@@ -62,11 +69,12 @@ class Warehouse(ABC):
     customers: DataFrame
     orders: DataFrame
     lines: DataFrame
+    weighed_lines: DataFrame
     wholesale_customers: DataFrame
 
     @abstractmethod
     def sales(self, pounds: bool = False) -> Sales:
-        """The lines and orders; the lines are sure to have `pounds_sold` only if asked."""
+        """The lines and orders; the lines are sure to be weighed only if asked."""
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLES}
@@ -92,7 +100,7 @@ class Warehouse(ABC):
 
     def with_customer_type(self, rows: DataFrame) -> DataFrame:
         """Add `customer_type` to rows that have an `order_id` and its `customer_id`."""
-        typed = self.sales().by_customer.join(rows, self.wholesale_customers)
+        typed = self.sales().by_customer.join(rows, measured(self.wholesale_customers))
         return typed.fillna({"customer_type": RETAIL})
 
     def totals(self, *keys: str, pounds: bool = False) -> DataFrame:
@@ -101,20 +109,25 @@ class Warehouse(ABC):
         A key is a column of the orders, `year`, `month` or `customer_type`. Each order falls in
         one group, so these figures, the number of orders included, can be added up further.
         """
-        measures = ["count(*) AS lines", *(["sum(pounds_sold) AS pounds"] if pounds else [])]
-        orders = self.sales(pounds).order_totals(*map(F.expr, measures))
-        if "customer_type" in keys:
-            orders = self.with_customer_type(orders)
-        return add_up(orders.selectExpr("*", "1 AS orders"), keys)
+        weight = ["sum(weight) AS weight"] if pounds else []
+        measures = map(F.expr, ["1 AS orders", "count(*) AS lines", *weight])
+        orders = self.sales(pounds).order_totals(*measures)
+        return add_up(self.with_customer_type(orders) if "customer_type" in keys else orders, keys)
+
+    def customer_totals(self) -> DataFrame:
+        """The `totals` of each customer who has bought something, with their `customer_type`."""
+        buyers = self.totals("customer_id")
+        typed = join_grouped(buyers, self.wholesale_customers, "customer_id", "left")
+        return typed.fillna({"customer_type": RETAIL})
 
     def product_totals(self, *periods: str, pounds: bool = False) -> DataFrame:
         """`sales` and, if asked, `pounds` by product, and by `year` or `month` if named."""
         if periods:
             lines = self.sales(pounds).counted("order_date")
         else:
-            lines = self.lines if pounds else self.sales().counted()
-        names = {"sale_amount": "sales"} | ({"pounds_sold": "pounds"} if pounds else {})
-        return add_up(lines.withColumnsRenamed(names), ["product_id", *periods])
+            lines = self.weighed_lines if pounds else self.sales().counted()
+        lines = lines.withColumnRenamed("sale_amount", "sales")
+        return add_up(lines if pounds else lines.drop("weight"), ["product_id", *periods])
 
 
 class DerivedWarehouse(Warehouse):
@@ -156,12 +169,16 @@ class DerivedWarehouse(Warehouse):
     def orders(self) -> DataFrame:
         return self.headers.dropDuplicates(["order_id"])
 
-    @cached_property
+    @property
     def lines(self) -> DataFrame:
+        return self.weighed_lines.drop("weight")
+
+    @cached_property
+    def weighed_lines(self) -> DataFrame:
         # Prices are joined last, which leaves the lines grouped for any totals by product.
         sales = self._filled_sales
         priced = sales.with_lines(sales.counted()).with_products(self.prices)
-        return with_pounds(priced.lines).selectExpr(*sales.lines.columns, "pounds_sold")
+        return with_pounds(priced.lines).selectExpr(*sales.lines.columns, "pounds_sold", "weight")
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -175,7 +192,7 @@ class DerivedWarehouse(Warehouse):
 
     @cached_property
     def wholesale_customers(self) -> DataFrame:
-        return measured(customers.wholesale_customers(self.trade_spend, self.policy))
+        return customers.wholesale_customers(self.trade_spend, self.policy)
 
     @property
     def _filed_products(self) -> DataFrame:
@@ -205,7 +222,8 @@ class StoredWarehouse(Warehouse):
         self.policy = Policy.from_json(store.mark("policy"))
         for name, table in store.read_all(TABLES).items():
             setattr(self, name, table)
-        self._sales = Sales.of(self.lines, self.orders, headers_repeat=False)
+        self.weighed_lines = self.lines.withColumn("weight", weight_from_pounds("pounds_sold"))
+        self._sales = Sales.of(self.weighed_lines, self.orders, headers_repeat=False)
 
     def sales(self, pounds: bool = False) -> Sales:
         return self._sales
@@ -213,7 +231,7 @@ class StoredWarehouse(Warehouse):
     @cached_property
     def wholesale_customers(self) -> DataFrame:
         wholesale = self.customers.where(F.col("customer_type") == WHOLESALE)
-        return measured(wholesale.select("customer_id", "customer_type"))
+        return wholesale.select("customer_id", "customer_type")
 
 
 class SummarisedWarehouse(StoredWarehouse):
@@ -249,10 +267,6 @@ def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
 def add_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum whichever of the warehouse's measures the rows have, by columns or periods."""
     columns = totals.columns
-    groups = [F.expr(key if key in columns else f"{PERIODS.get(key, key)} AS {key}") for key in keys]
-    sums = [
-        F.expr(f"CAST(sum({name}) AS {data_type}) AS {name}")
-        for name, data_type in MEASURE_TYPES.items()
-        if name in columns
-    ]
+    groups = [key if key in columns else F.expr(PERIODS[key]).alias(key) for key in keys]
+    sums = [add(name).alias(total) for name, (total, add) in MEASURES.items() if name in columns]
     return totals.groupBy(*groups).agg(*sums)

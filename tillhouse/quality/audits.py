@@ -7,7 +7,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import MONEY, money_sum, money_total, pounds_sum, ratio
+from tillhouse.functions.numbers import (
+    MONEY,
+    in_pounds,
+    money_sum,
+    money_total,
+    ratio,
+    weight_from_pounds,
+)
 from tillhouse.operators.edits import stack
 from tillhouse.plans.catalog import Catalog
 from tillhouse.plans.sales import Sales
@@ -33,11 +40,12 @@ def missing_values(raw: RawTables) -> DataFrame:
     """One row for each finding on an order or line, with the line's raw values."""
     line = ["line_id", "order_id", "product_id", "total_price"]
     # Lines without a product weigh 0, so none of the unweighed has had its product filled in.
-    unweighed = DerivedWarehouse(raw).sales(pounds=True).where_line("pounds_sold IS NULL").counted()
+    unweighed = DerivedWarehouse(raw).sales(pounds=True).where_line("weight IS NULL").counted()
+    unweighed = unweighed.withColumnRenamed("sale_amount", "total_price")
     findings = {
         "line_without_order": raw["pos_lines"].where("order_id IS NULL").select(*line),
         "line_without_amount": raw["pos_lines"].where("total_price IS NULL").select(*line),
-        "line_without_weight": unweighed.withColumnRenamed("sale_amount", "total_price").select(*line),
+        "line_without_weight": unweighed.select(*line),
         "order_without_id": raw["pos_orders"].where("order_id IS NULL").select("order_id"),
     }
     return stack(rows.selectExpr(f"'{name}' AS finding", "*") for name, rows in findings.items())
@@ -86,13 +94,13 @@ def weight_drift(raw: RawTables, tolerance: Decimal = Decimal("0.05")) -> DataFr
     """
     sales = DerivedWarehouse(raw).sales(pounds=True).where_order("order_date IS NOT NULL")
     weighed = sales.where_line(
-        f"pricing_type = '{BY_WEIGHT}' AND quantity > 0 AND pounds_sold IS NOT NULL"
+        f"pricing_type = '{BY_WEIGHT}' AND quantity > 0 AND weight IS NOT NULL"
     )
     years = weighed.counted("order_date").groupBy("product_id", F.year("order_date").alias("year"))
     weights = years.agg(
         F.expr("count(*) AS lines"),
-        pounds_sum("pounds_sold").alias("derived_pounds"),
-        pounds_sum("quantity").alias("till_pounds"),
+        in_pounds(F.sum("weight")).alias("derived_pounds"),
+        in_pounds(F.sum(weight_from_pounds("quantity"))).alias("till_pounds"),
     )
     gap = F.col("derived_pounds") - F.col("till_pounds")
     drifting = weights.where(F.abs(gap) > F.col("till_pounds") * tolerance)

@@ -37,6 +37,11 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
+def summary(job: Job) -> str:
+    """What a job does, in one line."""
+    return inspect.getdoc(job).splitlines()[0]
+
+
 def expected_sql(job: Job) -> str | None:
     """The job's result in plain DuckDB SQL over the raw tables, if SQL can state it.
 

@@ -16,13 +16,12 @@ from tillhouse.policy import RETAIL, WHOLESALE
 
 
 def customer_type_summary(warehouse: Warehouse) -> DataFrame:
-    return _compare(warehouse.totals("customer_id", "customer_type"), "customer_type")
+    return _compare(warehouse.customer_totals(), "customer_type")
 
 
 def loyalty_summary(warehouse: Warehouse) -> DataFrame:
     """Retail only; the share is of retail sales."""
-    customers = warehouse.totals("customer_id", "customer_type")
-    retail = customers.where(F.col("customer_type") == RETAIL)
+    retail = warehouse.customer_totals().where(F.col("customer_type") == RETAIL)
     loyalty_type = F.when(is_known(), "CustomerIDs").otherwise("Anonymous")
     return _compare(retail.withColumn("loyalty_type", loyalty_type), "loyalty_type")
 

@@ -44,8 +44,9 @@ def category_sales(warehouse: Warehouse) -> DataFrame:
         f"{name}_share": ratio(name, F.expr(f"max(if(is_everything, {name}, NULL)) OVER ()"))
         for name in MEASURES
     }
-    report = totals.withColumns(shares).where("categorised").select("is_total", "category", *FIGURES)
-    return report.orderBy(F.desc("sales"), F.desc("is_total"), "category")
+    report = totals.withColumns(shares).where("categorised")
+    ranking = F.desc("sales"), F.desc("is_total"), "category"
+    return report.select("is_total", "category", *FIGURES).orderBy(*ranking)
 
 
 def top_subcategories(warehouse: Warehouse, count: int = 10) -> DataFrame:
@@ -73,6 +74,8 @@ def _sold_products(warehouse: Warehouse) -> DataFrame:
     return totals.join(broadcast_if_small(warehouse.hierarchy), "product_id", "left")
 
 
-def _best_sellers(warehouse: Warehouse, names: list[str], eligible: Column, count: int) -> DataFrame:
+def _best_sellers(
+    warehouse: Warehouse, names: list[str], eligible: Column, count: int
+) -> DataFrame:
     top = top_with_shares(_sold_products(warehouse), names, MEASURES, eligible, count)
     return top.select(*names, *FIGURES)

@@ -112,10 +112,11 @@ def trade_size_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 def recategorised_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that moving and merging subcategories shifts from one category to another."""
     raw = RawTables(spark, data_dir)
-    lines = Sales.from_raw(raw).with_products(raw["pos_products"].select("product_id", "subcategory_id"))
-    sold = lines.counted().groupBy("subcategory_id").agg(F.expr("sum(sale_amount) AS sales"))
-    before = raw["pos_subcategories"].selectExpr("subcategory_id", "category_id AS from_category_id")
-    after = Catalog(raw).subcategories.selectExpr("subcategory_id", "category_id AS to_category_id")
+    filed = raw["pos_products"].select("product_id", "subcategory_id")
+    lines = Sales.from_raw(raw).with_products(filed).counted()
+    sold = lines.groupBy("subcategory_id").agg(F.expr("sum(sale_amount) AS sales"))
+    before = raw["pos_subcategories"].withColumnRenamed("category_id", "from_category_id")
+    after = Catalog(raw).subcategories.withColumnRenamed("category_id", "to_category_id")
     return (
         sold.join(before, "subcategory_id")
         .join(after, "subcategory_id")
@@ -161,7 +162,9 @@ def lines_with_namesakes_merged(spark: SparkSession, data_dir: str) -> DataFrame
     products = raw["pos_products"].select("product_id", *alike)
     survivors = products.groupBy(*alike).agg(F.expr("min(product_id) AS new_key"))
     merged = lookup(products, survivors, alike, "product_id").where("new_key < product_id")
-    lines = raw["pos_lines"].selectExpr("line_id", "product_id AS previous_product_id", "product_id")
+    lines = raw["pos_lines"].selectExpr(
+        "line_id", "product_id AS previous_product_id", "product_id"
+    )
     tables = {"pos_products": products, "pos_lines": lines}
     changed = cascade_update(tables, RAW_KEYS, "pos_products", measured(merged.drop(*alike)))
     return changed["pos_lines"].where("product_id != previous_product_id")

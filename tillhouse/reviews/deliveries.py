@@ -30,12 +30,14 @@ def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders and lines were delivered, and how many of them cleaning keeps."""
     raw = RawTables(spark, data_dir)
     sales = Sales.from_raw(raw)
-    return stack(
-        stack([raw[f"pos_{name}"].selectExpr("1 AS raw"), kept.selectExpr("1 AS clean")]).selectExpr(
+
+    def counts(name: str, kept: DataFrame) -> DataFrame:
+        both = stack([raw[f"pos_{name}"].selectExpr("1 AS raw"), kept.selectExpr("1 AS clean")])
+        return both.selectExpr(
             f"'{name}' AS table_name", "count(raw) AS delivered", "count(clean) AS kept"
         )
-        for name, kept in {"orders": sales.orders, "lines": sales.counted()}.items()
-    )
+
+    return stack([counts("orders", sales.orders), counts("lines", sales.counted())])
 
 
 def archive_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -29,20 +29,20 @@ def order_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known customer's days from first to last order, both included."""
-    customers = open_warehouse(spark, data_dir).sales().headers.where(is_known()).groupBy("customer_id")
+    customers = _headers(spark, data_dir).where(is_known()).groupBy("customer_id")
     return customers.agg(day_span(F.min("order_date"), F.max("order_date")).alias("days"))
 
 
 def new_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cards were used for the first time in each month."""
-    customers = open_warehouse(spark, data_dir).sales().headers.where(is_known()).groupBy("customer_id")
+    customers = _headers(spark, data_dir).where(is_known()).groupBy("customer_id")
     first_months = customers.agg(F.last_day(F.min("order_date")).alias("month"))
     return first_months.groupBy("month").agg(F.expr("count(*) AS new_customers"))
 
 
 def card_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards that count as several customers because of padding, case or leading zeros."""
-    cards = open_warehouse(spark, data_dir).sales().headers.select("customer_id").distinct()
+    cards = _headers(spark, data_dir).select("customer_id").distinct()
     plain = F.expr("trim(LEADING '0' FROM lower(trim(customer_id))) AS card")
     return cards.groupBy(plain).agg(F.expr("count(*) AS spellings")).where("spellings > 1")
 
@@ -93,3 +93,8 @@ def customer_type_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     months = open_warehouse(spark, data_dir).totals("customer_type", "month")
     trend = moving_average("sales", timeline("month", by=["customer_type"]), TREND_MONTHS)
     return months.select("customer_type", "month", "sales", trend.alias("moving_avg_sales"))
+
+
+def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders with their repeats, which is cheaper where repeats change nothing."""
+    return open_warehouse(spark, data_dir).sales().headers

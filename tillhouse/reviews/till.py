@@ -54,8 +54,8 @@ def placeholder_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = open_warehouse(spark, data_dir)
     is_placeholder = F.col("product_id") == warehouse.policy.placeholder_product_id
     unnamed = money_total("sale_amount", where=is_placeholder).alias("unnamed")
-    months = warehouse.sales().order_totals(unnamed).groupBy(F.last_day("order_date").alias("month"))
-    return months.agg(
+    orders = warehouse.sales().order_totals(unnamed)
+    return orders.groupBy(F.last_day("order_date").alias("month")).agg(
         money_sum("unnamed").alias("placeholder_sales"),
         ratio(F.sum("unnamed"), F.sum("sales")).alias("share"),
     )

@@ -137,18 +137,21 @@ def category_sales_by_customer_type(spark: SparkSession, data_dir: str) -> DataF
     """What retail and wholesale customers spend in each category."""
     warehouse = open_warehouse(spark, data_dir)
     categories = warehouse.hierarchy.where("categorised").select("product_id", "category")
-    sales = warehouse.sales().with_products(categories, "inner")
-    subtotals = sales.lines.groupBy("order_id", "category").agg(F.expr("sum(sale_amount) AS sales"))
-    typed = warehouse.with_customer_type(sales.with_orders(subtotals))
-    return add_up(typed, ["category", "customer_type"])
+    lines = warehouse.sales().with_products(categories, "inner").counted("customer_id")
+    spend = lines.groupBy("customer_id", "category").agg(money_sum("sale_amount").alias("sales"))
+    return add_up(spend.join(warehouse.customers, "customer_id"), ["category", "customer_type"])
 
 
 def category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of distinct orders, customers and products in each revised category."""
     warehouse = open_warehouse(spark, data_dir)
     sales = warehouse.sales().with_products(warehouse.hierarchy.select("product_id", "category_id"))
-    counts = [F.count_distinct(f"{of}_id").alias(f"{of}s") for of in ("order", "customer", "product")]
-    return sales.counted("customer_id").groupBy("category_id").agg(*counts)
+    lines = sales.counted("customer_id")
+    return lines.groupBy("category_id").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.count_distinct("product_id").alias("products"),
+    )
 
 
 def product_selling_periods(spark: SparkSession, data_dir: str) -> DataFrame:

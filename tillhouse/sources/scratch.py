@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse.sources import files
 
@@ -35,12 +36,12 @@ def new_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tillhouse/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute the rows once, as Parquet, so that later steps prune columns and know their size."""
     spark = rows.sparkSession
     folder = files.create_folder_for_session(spark, f"{shared_folder(spark)}/tillhouse/staged")
     rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    return spark.read.schema(read_as or rows.schema).parquet(f"{folder}/rows")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

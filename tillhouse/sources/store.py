@@ -11,6 +11,7 @@ current. No published file is ever changed or removed.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -24,8 +25,11 @@ from tillhouse.session import run_together
 from tillhouse.sources import files, scratch
 from tillhouse.sources.literals import literal_table
 
+log = logging.getLogger(__name__)
+
 WHOLE_TABLE = "all"
-NULL_PARTITION = "none"
+# What Spark calls the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def by_year(date_column: str) -> str:
@@ -89,6 +93,15 @@ class Store:
         with self.update() as update:
             update.replace_all(**tables)
 
+    def compact(self) -> None:
+        """Rewrite each partition that appends have spread over several folders, rows unchanged."""
+        with self.update() as update:
+            for name, table in self._current()["tables"].items():
+                scattered = [part for part, folders in table["folders"].items() if len(folders) > 1]
+                if scattered:
+                    rows = update.clustered(name, update.read(name, scattered))
+                    update.rewrite(name, rows, scattered)
+
     def superseded(self) -> list[str]:
         """Folders that no current table uses, for a retention job to remove while nothing runs."""
         unused = []
@@ -108,6 +121,7 @@ class Store:
         state["version"] += 1
         path = f"{self.root}/_versions/{state['version']:010d}.json"
         files.create_text(self.spark, path, json.dumps(state, indent=1))
+        log.info("published version %d of %s", state["version"], self.root)
 
     def _folders(self, table: dict, partitions: Iterable | None) -> list[str]:
         held = table["folders"]
@@ -137,10 +151,13 @@ class Update:
         """The partitions of a table in which the given rows belong."""
         if not self._tables[name]["partition_by"]:
             return [WHOLE_TABLE]
-        return [row.part for row in rows.select(self._partition(name)).distinct().collect()]
+        found = rows.select(self._partition(name)).distinct().collect()
+        return [_partition_name(row.part) for row in found]
 
     def clustered(self, name: str, rows: DataFrame) -> DataFrame:
         """Regroup shuffled rows by partition, or every task would write a file to each."""
+        if not self._tables[name]["partition_by"]:
+            return rows.hint("rebalance")
         return rows.select("*", self._partition(name)).hint("rebalance", "part").drop("part")
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -180,13 +197,13 @@ class Update:
         return before, self.rewrite(name, combine(before, changes), touched)
 
     def _partition(self, name: str) -> Column:
-        value = F.expr(self._tables[name]["partition_by"]).cast("string")
-        return F.coalesce(value, F.lit(NULL_PARTITION)).alias("part")
+        return F.expr(self._tables[name]["partition_by"]).alias("part")
 
     def _write(self, name: str, rows: DataFrame) -> DataFrame:
         table = self._tables[name]
         folder = f"{name}/{uuid.uuid4().hex}"
         path = f"{self._store.root}/{folder}"
+        log.info("writing %s", path)
         if table["partition_by"]:
             rows.select("*", self._partition(name)).write.partitionBy("part").parquet(path)
             parts = files.names_matching(self.spark, f"{path}/part=*")

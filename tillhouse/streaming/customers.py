@@ -64,8 +64,8 @@ def customer_visits(
         orders = _record_new_orders(batch, update)
         # Orders within one slot of the gap's length always share a visit. Merging them first
         # leaves a customer with a number of rows that the calendar bounds.
-        slot = f"timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01', order_datetime) div {gap_seconds}"
-        new = orders.groupBy("customer_id", F.expr(slot)).agg(
+        second = "timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01', order_datetime)"
+        new = orders.groupBy("customer_id", F.expr(f"{second} div {gap_seconds}")).agg(
             F.expr("min(order_datetime) AS visit_start"),
             F.expr("max(order_datetime) AS visit_end"),
             F.expr("count(*) AS orders"),

@@ -1,11 +1,13 @@
-"""Each stream job, backfilled from a folder of raw tables into a new `output_dir`.
+"""Each stream job, run until it has caught up. The result is read from the tables that it keeps.
 
-The history lands in several deliveries, with a stop and a restart after each. The result is
-read from the tables that the job keeps.
+With `landing`, a job takes in the files that have landed there since its last run on the
+same `output_dir`. Without, it is backfilled from the raw tables, of which only the columns that
+it reads are delivered.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,71 +16,86 @@ from tillhouse.loads.merges import store_correctable_lines
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.store import Store
 from tillhouse.streaming import customers, sales
-from tillhouse.streaming.runtime import replay
+from tillhouse.streaming.backfill import backfill
+from tillhouse.streaming.runtime import Landing, StreamJob, drain
+
+LINE = ("line_id", "order_id", "product_id", "total_price")
+HEADER = ("order_id", "customer_id", "order_date", "order_time")
+WHOLE_ROW = ("*",)
 
 
 def stream_export_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """Ingest till exports as they land, storing good records and quarantining the rest."""
     raw, store = RawTables(spark, data_dir), Store(spark, output_dir)
-    replay(raw, {"sales_export": "row_id"}, store, sales.ingest_exports)
+    _catch_up(sales.ingest_exports, raw, store, landing, sales_export=WHOLE_ROW)
     return sales.ingest_summary(store)
 
 
 def stream_daily_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """Keep daily sales current from separate streams of lines and headers."""
     raw, store = RawTables(spark, data_dir), Store(spark, output_dir)
-    replay(raw, {"pos_lines": "line_id", "pos_orders": "order_id"}, store, sales.daily_sales)
+    _catch_up(sales.daily_sales, raw, store, landing, pos_lines=LINE, pos_orders=HEADER)
     return store.read("daily_sales")
 
 
 def stream_product_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """Keep each product's sales and weight current as lines come from the tills."""
     raw, store = RawTables(spark, data_dir), Store(spark, output_dir)
-    replay(raw, {"pos_lines": "line_id"}, store, partial(sales.product_totals, raw=raw))
+    _catch_up(partial(sales.product_totals, raw=raw), raw, store, landing, pos_lines=LINE)
     return store.read("product_totals")
 
 
 def stream_line_corrections(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """Apply voids and fixes that arrive out of order to the stored lines; returns order totals."""
     raw, store = RawTables(spark, data_dir), Store(spark, output_dir)
     if not store.tables():
         store_correctable_lines(raw["pos_lines"], store)
-    replay(raw, {"line_corrections": "correction_id"}, store, sales.line_corrections)
+    _catch_up(sales.line_corrections, raw, store, landing, line_corrections=WHOLE_ROW)
     return sales.corrected_order_totals(store)
 
 
 def stream_customer_dimension(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """Maintain customers and their cohorts from headers that come late and repeat."""
     raw, store = RawTables(spark, data_dir), Store(spark, output_dir)
     job = partial(customers.customer_dimension, policy=raw.policy)
-    replay(raw, {"pos_orders": "order_id"}, store, job)
+    _catch_up(job, raw, store, landing, pos_orders=HEADER)
     return store.read("customers")
 
 
 def stream_customer_visits(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """Group each customer's checkouts that are at most half an hour apart into visits."""
     raw, store = RawTables(spark, data_dir), Store(spark, output_dir)
     job = partial(customers.customer_visits, policy=raw.policy)
-    replay(raw, {"pos_orders": "order_id"}, store, job)
+    _catch_up(job, raw, store, landing, pos_orders=HEADER)
     return store.read("visits")
 
 
 def stream_wholesale_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """Raise one alert for each customer, at the line that takes them past the wholesale mark."""
     raw, store = RawTables(spark, data_dir), Store(spark, output_dir)
-    replay(raw, {"pos_lines": "line_id"}, store, partial(customers.wholesale_alerts, raw=raw))
+    job = partial(customers.wholesale_alerts, raw=raw)
+    _catch_up(job, raw, store, landing, pos_lines=LINE)
     return store.read("alerts")
+
+
+def _catch_up(
+    job: StreamJob, raw: RawTables, store: Store, landing: str | None, **inputs: Sequence[str]
+) -> None:
+    if landing:
+        drain(job(Landing(raw.spark, landing), store))
+    else:
+        backfill(job, store, {name: raw[name].select(*columns) for name, columns in inputs.items()})

@@ -7,37 +7,42 @@ executors, and each batch is reduced with ordinary, map-side aggregation before
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import partial
+import logging
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.session import run_together
 from tillhouse.sources import files
-from tillhouse.sources.raw import RawTables
 from tillhouse.sources.schemas import SCHEMAS
 from tillhouse.sources.store import Store, Update
 
-REPLAY_DELIVERIES = 3
+log = logging.getLogger(__name__)
 
 
 class Landing:
-    """A folder in which Parquet files arrive, under `<folder>/<table>/`."""
+    """A folder in which Parquet files arrive, at any depth under `<folder>/<table>/`."""
 
     def __init__(self, spark: SparkSession, folder: str, max_files_per_batch: int | None = None):
         self._spark = spark
         self._folder = folder
-        self._options = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+        self._options = {"recursiveFileLookup": True}
+        if max_files_per_batch:
+            self._options["maxFilesPerTrigger"] = max_files_per_batch
 
     def stream(self, table: str) -> DataFrame:
         files.ensure_folder(self._spark, f"{self._folder}/{table}")
         reader = self._spark.readStream.schema(SCHEMAS[table]).options(**self._options)
         return reader.parquet(f"{self._folder}/{table}")
 
-    def deliver(self, table: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(f"{self._folder}/{table}")
+    def deliver(self, table: str, finished_folder: str) -> None:
+        """Move a folder of files in, so that they all arrive at once."""
+        target = f"{self._folder}/{table}/{uuid.uuid4().hex}"
+        files.put_in_place(self._spark, finished_folder, target)
+
+
+StreamJob = Callable[[Landing, Store], DataStreamWriter]
 
 
 def exactly_once(
@@ -50,9 +55,11 @@ def exactly_once(
     """
 
     def publish(batch: DataFrame, number: int) -> None:
-        if number > store.mark("batch", -1):
-            with store.update(batch=number) as update:
-                apply_batch(batch, update)
+        if number <= store.mark("batch", -1):
+            log.info("skipping batch %d, which %s already holds", number, store.root)
+            return
+        with store.update(batch=number) as update:
+            apply_batch(batch, update)
 
     progress = f"{store.root}/_stream"
     return stream.writeStream.foreachBatch(publish).option("checkpointLocation", progress)
@@ -61,35 +68,3 @@ def exactly_once(
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has landed since the last run, and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def replay(
-    raw: RawTables,
-    order_by: Mapping[str, str],
-    store: Store,
-    job: Callable[[Landing, Store], DataStreamWriter],
-    deliveries: int = REPLAY_DELIVERIES,
-) -> None:
-    """Backfill a stream job from stored history.
-
-    Each table of `order_by` lands in `deliveries` parts, ascending in the column given for it.
-    The job stops after each delivery and resumes from its checkpoint for the next.
-    """
-    folder = f"{store.root}/landing"
-    if files.exists(raw.spark, folder) or store.mark("batch") is not None:
-        raise ValueError(f"{store.root} has been fed already; a replay would count rows twice")
-    landing = Landing(raw.spark, folder)
-    writer = job(landing, store)
-    parts = {name: _ranges(raw[name], column, deliveries) for name, column in order_by.items()}
-    for delivery in range(deliveries):
-        arrivals = [(name, raw[name].where(parts[name][delivery])) for name in order_by]
-        run_together(raw.spark, [partial(landing.deliver, *arrival) for arrival in arrivals])
-        drain(writer)
-
-
-def _ranges(table: DataFrame, column: str, count: int) -> list[Column]:
-    """Conditions that cut a table into ascending parts of about equal size, nulls in the first."""
-    quantiles = [part / count for part in range(1, count + 1)]
-    ends = table.select(F.percentile_approx(column, quantiles, 100)).first()[0] or [0] * count
-    reached = [F.isnull(column) | (F.col(column) <= end) for end in ends[:-1]]
-    return [~before & upto for before, upto in zip([F.lit(False), *reached], [*reached, F.lit(True)])]

@@ -90,9 +90,8 @@ def product_totals(landing: Landing, store: Store, raw: RawTables) -> DataStream
 
     def apply_batch(lines: DataFrame, update: Update) -> None:
         weighed = with_pounds(lookup(lines, products.select(*prices), "product_id", "line_id"))
-        sold = weighed.selectExpr(
-            "product_id", "1 AS lines", "sale_amount AS sales", "pounds_sold AS pounds"
-        )
+        sold = weighed.selectExpr("product_id", "1 AS lines", "sale_amount AS sales", "weight")
+        sold = add_up(sold, ["product_id"])
         totals = add_up(stack([update.read("product_totals"), sold]), ["product_id"])
         update.rewrite("product_totals", totals.join(names, "product_id", "left"))
 
