@@ -35,6 +35,14 @@ def spark_at_scale(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def spark_at_mid_scale(spark) -> SparkSession:
+    """A session in which sf0.01's hierarchy can be broadcast, but not its orders or products."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "12k")
+    return session
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample stores sf0.001, sf0.01 and sf0.1."""

@@ -3,13 +3,15 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows
+from tests.support import plan_of, rows
 from tillhouse.operators import edits
 from tillhouse.operators.integrity import (
     IntegrityError,
     Keys,
+    bad_keys,
     cascade_delete,
     cascade_update,
+    count_keys,
     count_violations,
     require_sound,
 )
@@ -79,6 +81,23 @@ def test_a_delete_runs_downward_along_existing_rows_only(tables):
     assert rows(remaining["labels"]) == [(22, 2, 11), (23, None, 99)]
 
 
+def test_bad_keys_are_found_among_millions_without_counting_each(spark):
+    odd = [(None,), (63,), (63,), (-64,), (-(2**63),), (2**63 - 1,), (2**63 - 1,)]
+    table = spark.range(-100, 2_000_000).union(literal_table(spark, odd, "id bigint"))
+    found = bad_keys(table, "id")
+    assert "LeftSemi" in plan_of(found)
+    assert rows(found) == [(None, 1), (-64, 2), (63, 3), (2**63 - 1, 2)]
+    totals = count_keys(table, "id").selectExpr("sum(row_count)", "sum(key_count)")
+    assert rows(totals) == [(2_000_107, 2_000_102)]
+
+
+def test_a_remap_takes_one_hop_and_keeps_other_values(spark):
+    table = literal_table(spark, [(1, "a"), (2, "b"), (3, "z"), (4, None)], "id int, code string")
+    mapping = literal_table(spark, [("a", "b"), ("b", "c")], "old string, new string")
+    remapped = edits.remap_values(table, "code", mapping, spread_by="id")
+    assert rows(remapped) == [(1, "b"), (2, "c"), (3, "z"), (4, None)]
+
+
 def test_two_keys_can_swap(spark, tables):
     changes = literal_table(spark, [(1, 2), (2, 1)], "shelf int, new_key int")
     changed = cascade_update(tables, KEYS, "shelves", changes)

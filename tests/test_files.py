@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.support import assert_matches_sql, rows
 from tillhouse.loads import jobs
 from tillhouse.sources.flat_files import scan_csv, write_csv
 from tillhouse.sources.literals import literal_table
 from tillhouse.sources.raw import RawTables
-from tillhouse.sources.schemas import POS_TABLES
+from tillhouse.sources.schemas import POS_TABLES, SCHEMAS
+from tillhouse.sources.store import Store
 from tillhouse.sources.till_export import scan_export_files
 
 TEXTS = [
@@ -60,6 +62,16 @@ def test_the_warehouse_builds_straight_from_csv_files(spark, awkward_dir, tmp_pa
     )
 
 
+def test_files_saved_by_a_spreadsheet_are_loaded_as_they_lie(spark, tmp_path):
+    for name in POS_TABLES:
+        heading = ",".join(StructType.fromDDL(SCHEMAS[name]).names)
+        records = '1,"Nuts,\r\nseeds"\r\n2,\r\n' if name == "pos_categories" else ""
+        (tmp_path / f"{name}.csv").write_bytes(f"{heading}\r\n{records}".encode("utf-8-sig"))
+    output = str(tmp_path / "typed")
+    jobs.load_flat_files(spark, str(tmp_path), output)
+    assert rows(Store(spark, output).read("pos_categories")) == [(1, "Nuts,\r\nseeds"), (2, None)]
+
+
 def test_exports_are_imported_straight_from_the_tills_files(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="sales_export.parquet"):
         jobs.import_sales_exports(spark, str(tmp_path))

@@ -6,9 +6,11 @@ import re
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import assert_matches_sql, plan_of
 from tillhouse.insights import jobs as insights
 from tillhouse.loads import jobs as loads
+from tillhouse.plans import jobs as plans
+from tillhouse.quality import jobs as quality
 from tillhouse.reports import jobs as reports
 
 
@@ -45,5 +47,23 @@ def test_nothing_that_grows_is_broadcast_beyond_the_limit(plan, job):
     assert "Broadcast" not in plan(job)
 
 
+@pytest.mark.parametrize(
+    "job, expected, avoided",
+    [
+        (plans.clean_order_lines, "BroadcastHashJoin.*LeftAnti", "hashpartitioning"),
+        (insights.product_price_history, "ShuffledHashJoin", "SortMergeJoin"),
+        (quality.check_primary_keys, r"BroadcastHashJoin.*line_id.*LeftSemi", "SortMergeJoin"),
+    ],
+)
+def test_lines_are_not_shuffled_or_sorted_where_a_checked_size_allows(
+    spark_at_mid_scale, samples, job, expected, avoided
+):
+    folder = str(samples / "sf0.01")
+    result = job(spark_at_mid_scale, folder)
+    assert re.search(expected, plan_of(result))
+    assert avoided not in plan_of(result)
+    assert_matches_sql(result, job, folder)
+
+
 def test_an_export_line_is_split_once(plan):
     assert plan(loads.split_export_headers).count("split(raw_line") == 1

@@ -176,3 +176,13 @@ def test_a_job_follows_a_landing_folder_and_then_refuses_a_backfill(spark, empty
         assert rows(totals) == [(2000, "No Product", day, 3 * day, 0)]
     with pytest.raises(ValueError, match="twice"):
         jobs.stream_product_totals(spark, empty_dir, output)
+
+
+def test_a_backfilled_job_goes_on_from_a_landing_folder(spark, tmp_path):
+    history = write_tables(tmp_path / "raw", pos_orders=[(1, "A", "2021-05-01")])
+    output, landing = str(tmp_path / "store"), tmp_path / "landing"
+    jobs.stream_customer_dimension(spark, history, output)
+    repeated_and_late = [(1, "A", "2021-05-01"), (2, "A", "2020-01-01")]
+    write_table(landing / "pos_orders" / "till.parquet", "pos_orders", repeated_and_late)
+    found = jobs.stream_customer_dimension(spark, history, output, str(landing))
+    assert rows(found) == [("A", 2, date(2020, 1, 1), date(2021, 5, 1), "2020-Q1")]

@@ -28,7 +28,7 @@ def seconds_of_day(time: ColumnOrName) -> Column:
 
 def add_seconds(moment: ColumnOrName, seconds: ColumnOrName) -> Column:
     """The wall-clock timestamp that many seconds after a timestamp or a date's midnight."""
-    return F.timestamp_add("SECOND", seconds, as_column(moment).cast("timestamp_ntz"))
+    return as_column(moment).cast("timestamp_ntz") + as_column(seconds).cast("interval second")
 
 
 def weekday_name(day: ColumnOrName) -> Column:

@@ -47,6 +47,10 @@ def cents(amount: ColumnOrName) -> Column:
     return _whole_units(amount, 100)
 
 
+def in_money(whole_cents: ColumnOrName) -> Column:
+    return (as_column(whole_cents) * Decimal("0.01")).cast(MONEY)
+
+
 def ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     """The unrounded quotient; null on a zero divisor."""
     return F.try_divide(as_column(dividend).cast("double"), divisor)

@@ -6,7 +6,6 @@ window, so the calendar bounds the work for a customer however much they buy.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -170,14 +169,16 @@ def repurchase_intervals(sales: Sales) -> DataFrame:
         .where_order(is_known() & F.isnotnull("order_date"))
         .counted("customer_id", "order_date")
     )
-    gaps = (
-        _calendar_of_each_customer(purchases, by=["product_id"])
-        .selectExpr("product_id", "days", "posexplode(days) AS (place, day)")
-        .selectExpr("product_id", "place", "datediff(day, get(days, place - 1)) AS gap")
+    history = timeline("order_date", by=["product_id", "customer_id"])
+    days = purchases.select("customer_id", "product_id", "order_date").distinct()
+    gaps = days.select(
+        "product_id",
+        F.row_number().over(history).alias("place"),
+        F.datediff("order_date", F.lag("order_date").over(history)).alias("gap"),
     )
     # The exact median comes from a histogram, which has at most one row for each length of gap.
     histogram = gaps.groupBy("product_id", "gap").agg(
-        F.expr("count(*) AS times"), F.expr("count_if(place = 1) AS second_purchases")
+        F.expr("count(*) AS times"), F.expr("count_if(place = 2) AS second_purchases")
     )
     gap_count = "sum(nvl2(gap, times, 0))"
     return histogram.groupBy("product_id").agg(
@@ -189,8 +190,6 @@ def repurchase_intervals(sales: Sales) -> DataFrame:
     )
 
 
-def _calendar_of_each_customer(
-    orders: DataFrame, day: Column | str = "order_date", by: Sequence[str] = ()
-) -> DataFrame:
+def _calendar_of_each_customer(orders: DataFrame, day: Column | str = "order_date") -> DataFrame:
     """Each customer's distinct `days`, in order."""
-    return orders.groupBy("customer_id", *by).agg(F.sort_array(F.collect_set(day)).alias("days"))
+    return orders.groupBy("customer_id").agg(F.sort_array(F.collect_set(day)).alias("days"))

@@ -5,17 +5,20 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import money_sum
 from tillhouse.operators.edits import stack
-from tillhouse.operators.integrity import IntegrityError, count_violations
+from tillhouse.operators.integrity import IntegrityError, count_keys, count_violations
 from tillhouse.operators.joins import measured
 from tillhouse.plans import customers
 from tillhouse.plans.warehouse import TABLES, WAREHOUSE_KEYS, DerivedWarehouse, Warehouse
 from tillhouse.policy import Policy
 from tillhouse.session import run_together
+from tillhouse.sources.literals import literal_table
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.store import Store, Update, by_year
 
@@ -94,14 +97,22 @@ def flat_sales(warehouse: Warehouse) -> DataFrame:
 
 def table_counts(warehouse: Warehouse) -> DataFrame:
     """Each table's rows and distinct keys, and for the lines their money, to reconcile a build."""
-    return stack(
-        table.selectExpr(
-            f"'{name}' AS table_name",
-            "count(*) AS row_count",
-            f"count(DISTINCT {WAREHOUSE_KEYS.primary[name]}) AS key_count",
-            *(["sum(sale_amount) AS sales"] if name == "lines" else []),
+
+    def blocks(name: str, table: DataFrame) -> DataFrame:
+        money = [F.expr("sum(sale_amount) AS sales")] if name == "lines" else []
+        counts = count_keys(table, WAREHOUSE_KEYS.primary[name], *money)
+        return counts.drop("block").withColumn("table_name", F.lit(name))
+
+    tables = warehouse.tables()
+    every_table = literal_table(warehouse.lines.sparkSession, zip(tables), "table_name string")
+    return (
+        stack([every_table, *starmap(blocks, tables.items())])
+        .groupBy("table_name")
+        .agg(
+            F.expr("zeroifnull(sum(row_count)) AS row_count"),
+            F.expr("zeroifnull(sum(key_count)) AS key_count"),
+            money_sum("sales").alias("sales"),
         )
-        for name, table in warehouse.tables().items()
     )
 
 

@@ -20,6 +20,7 @@ from tillhouse.plans.warehouse import (
     SummarisedWarehouse,
     open_warehouse,
 )
+from tillhouse.sources import files
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.schemas import POS_TABLES
 from tillhouse.sources.scratch import new_path
@@ -30,9 +31,14 @@ NON_MERCHANDISE = ("Events", "Gift Card")
 
 
 def load_flat_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Carry the till's five tables through CSV files into typed tables, and profile them."""
-    store, csv_folder = Store(spark, output_dir), new_path(spark, "flat-files")
-    imports.export_flat_files(RawTables(spark, data_dir), csv_folder)
+    """Load the till's five tables from CSV files into typed tables, and profile what arrived.
+
+    Tables that came as Parquet are first exported to CSV, which tries out the whole exchange.
+    """
+    store, csv_folder = Store(spark, output_dir), data_dir
+    if not all(files.exists(spark, f"{data_dir}/{name}.csv") for name in POS_TABLES):
+        csv_folder = new_path(spark, "flat-files")
+        imports.export_flat_files(RawTables(spark, data_dir), csv_folder)
     imports.load_flat_files(csv_folder, store)
     return imports.profile(store.read_all(POS_TABLES))
 

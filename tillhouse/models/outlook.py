@@ -17,7 +17,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import money_sum, or_zero
+from tillhouse.functions.numbers import cents, in_money, or_zero
 from tillhouse.plans.sales import Sales, is_known
 from tillhouse.policy import Policy
 from tillhouse.sources.scratch import materialize
@@ -50,13 +50,15 @@ def snapshots(sales: Sales, policy: Policy, cutoff: date) -> DataFrame:
     period = (policy.last_day - cutoff).days
     if period < 1:
         raise ValueError("the cutoff must be before the policy's last day")
-    limit = policy.largest_usual_order
-    usual_value = f"greatest(-{limit}, least({limit}, sales))"
+    value, limit = cents("sales"), F.lit(100 * policy.largest_usual_order)
+    usual_value = F.greatest(-limit, F.least(limit, value))
     days = (
         sales.where_order(is_known(*policy.house_accounts))
         .order_totals()
         .groupBy("customer_id", "order_date")
-        .agg(F.expr("sum(sales) AS sales"), F.expr(f"sum({usual_value}) AS usual_sales"))
+        .agg(F.sum(value).alias("cents"), (F.sum(usual_value) / 100).alias("usual_sales"))
+        # A customer's days are brought together first, so that their copies need no shuffle.
+        .repartition("customer_id")
         .selectExpr("*", f"explode(sequence(0, {TRAINING_PERIODS})) AS periods_back")
         .selectExpr("*", f"datediff(DATE '{cutoff}', order_date) - {period} * periods_back AS age")
         .where(f"age >= -{period}")
@@ -67,8 +69,8 @@ def snapshots(sales: Sales, policy: Policy, cutoff: date) -> DataFrame:
         past[f"spend_{half_life}"] = f"sum(pow(0.5, age / {half_life}) * usual_sales)"
     customers = days.groupBy("customer_id", "periods_back").agg(
         *[F.expr(f"{figure} FILTER (WHERE age >= 0) AS {name}") for name, figure in past.items()],
-        money_sum(F.expr("if(age >= 0, sales, NULL)")).alias("revenue_to_date"),
-        money_sum(F.expr("if(age < 0, sales, NULL)")).alias("next_revenue"),
+        in_money(F.expr("sum(cents) FILTER (WHERE age >= 0)")).alias("revenue_to_date"),
+        in_money(F.expr("sum(cents) FILTER (WHERE age < 0)")).alias("next_revenue"),
         F.expr("sum(if(age < 0, usual_sales, 0)) AS next_usual_revenue"),
     )
     return materialize(customers.where("visits > 0"))

@@ -47,6 +47,16 @@ def update_from(table: DataFrame, source: DataFrame, by: Lookup, **values: Colum
     return update_where(joined, F.col("matched"), **values).select(*table.columns)
 
 
+def remap_values(table: DataFrame, column: str, mapping: DataFrame, spread_by: str) -> DataFrame:
+    """Recode a column, all at once and by one hop; values that `mapping` lacks stay.
+
+    `mapping` has two columns: an old value, once each, and the new one.
+    """
+    by_value = Lookup(table, column, spread_by)
+    changes = mapping.toDF(column, "new_value")
+    return update_from(table, changes, by_value, **{column: F.col("new_value")})
+
+
 def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """For each key, its row with the greatest version.
 

@@ -7,9 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from tillhouse.operators.edits import stack, update_from
+from tillhouse.operators.edits import remap_values, stack
 from tillhouse.operators.joins import Lookup, measured
+from tillhouse.sources.sizes import is_small
 
 Tables = Mapping[str, DataFrame]
 
@@ -38,9 +40,32 @@ class Keys:
         return Lookup(tables[child], self.primary[parent], spread_by=self.primary[child])
 
 
+def count_keys(table: DataFrame, key: str, *measures: Column) -> DataFrame:
+    """The exact `row_count` and `key_count` (distinct, non-null) of each `block` of keys.
+
+    A block of whole numbers is 64 neighbours, each noted in one bit, so that ids given out in
+    sequence shrink 64-fold before the shuffle. Any other key is a block of its own.
+    """
+    if _is_whole_number(table, key):
+        distinct = f"zeroifnull(bit_count(bit_or(shiftleft(1L, int({key} & 63)))))"
+    else:
+        distinct = f"int(count({key}) > 0)"
+    counts = F.expr("count(*) AS row_count"), F.expr(f"{distinct} AS key_count")
+    return table.groupBy(_block(table, key).alias("block")).agg(*counts, *measures)
+
+
 def bad_keys(table: DataFrame, key: str) -> DataFrame:
-    """The null and the repeated values of a key, each with its `row_count`."""
-    counts = table.groupBy(key).agg(F.expr("count(*) AS row_count"))
+    """The null and the repeated values of a key, each with its `row_count`.
+
+    In a large table, single keys are counted only in the blocks that have more rows than keys.
+    """
+    suspects = table.select(key)
+    if _is_whole_number(table, key) and not is_small(suspects):
+        blocks = measured(count_keys(table, key).where("row_count > key_count").select("block"))
+        if is_small(blocks):
+            in_block = _block(table, key).eqNullSafe(blocks["block"])
+            suspects = suspects.join(F.broadcast(blocks), in_block, "left_semi")
+    counts = suspects.groupBy(key).agg(F.expr("count(*) AS row_count"))
     return counts.where(f"{key} IS NULL OR row_count > 1")
 
 
@@ -55,10 +80,15 @@ def orphans(tables: Tables, keys: Keys, child: str, parent: str) -> DataFrame:
 def count_violations(tables: Tables, keys: Keys) -> DataFrame:
     """One row for each constraint, with the rows checked and the rows that break it.
 
-    Nothing is joined. For each key, one aggregation counts how often every value occurs in its
-    own table and in each table that points to it.
+    Children are not joined to parents. For each key, one aggregation counts how often every
+    value occurs in its own table and in each table that points to it.
     """
-    return stack(_check_key(tables, keys, parent) for parent in keys.primary)
+    return stack(
+        _check_shared_key(tables, keys, name)
+        if keys.children_of(name)
+        else _check_own_key(tables[name], name, key)
+        for name, key in keys.primary.items()
+    )
 
 
 def require_sound(tables: Tables, keys: Keys) -> None:
@@ -94,20 +124,36 @@ def cascade_delete(
 def cascade_update(tables: Tables, keys: Keys, parent: str, changes: DataFrame) -> dict:
     """Change keys of `parent`, all at once and by one hop, and the columns that name them.
 
-    `changes` has the old key, under the key's name and once each, and `new_key`. Returns the
-    tables that changed. Parent rows that become equal are merged.
+    `changes` has two columns: an old key, once each, and the new one. Returns the tables that
+    changed. Parent rows that become equal are merged.
     """
-    key = keys.primary[parent]
-    new_key = {key: F.col("new_key")}
-    own_key = Lookup(tables[parent], key, spread_by=key)
-    changed = {parent: update_from(tables[parent], changes, own_key, **new_key).distinct()}
-    for child in keys.children_of(parent):
-        by_parent = keys.lookup(tables, child, parent)
-        changed[child] = update_from(tables[child], changes, by_parent, **new_key)
-    return changed
+    changed = {
+        name: remap_values(tables[name], keys.primary[parent], changes, keys.primary[name])
+        for name in (parent, *keys.children_of(parent))
+    }
+    return changed | {parent: changed[parent].distinct()}
+
+
+def _is_whole_number(table: DataFrame, key: str) -> bool:
+    return isinstance(table.schema[key].dataType, IntegralType)
+
+
+def _block(table: DataFrame, key: str) -> Column:
+    return F.shiftright(key, 6) if _is_whole_number(table, key) else F.col(key)
+
+
+def _check_own_key(table: DataFrame, name: str, key: str) -> DataFrame:
+    """The verdict on a primary key that nothing points to."""
+    rows = stack([table.selectExpr("count(*) AS checked"), bad_keys(table, key)])
+    return rows.selectExpr(
+        f"'pk_{name}' AS constraint_name",
+        f"'{name}' AS table_name",
+        "max(checked) AS checked_rows",
+        "zeroifnull(sum(row_count)) AS violations",
+    )
 
 
-def _check_key(tables: Tables, keys: Keys, parent: str) -> DataFrame:
+def _check_shared_key(tables: Tables, keys: Keys, parent: str) -> DataFrame:
     """The verdicts on a table's primary key and on the foreign keys that point to it."""
     key = keys.primary[parent]
     checks = [(f"pk_{parent}", parent, "value IS NULL OR in_0 > 1")]

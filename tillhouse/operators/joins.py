@@ -14,8 +14,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources import sizes
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.sizes import is_small, is_stored, planning_sample, shuffle_partitions
 
 # Only the commonest keys are salted. Any further key holds under 1/2000 of the rows, and is
 # joined as it is.
@@ -24,7 +24,7 @@ MAX_HOT_KEYS = 2_000
 
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     """For joins without hot keys: broadcast within the limit, shuffle beyond it."""
-    return F.broadcast(dimension) if is_small(dimension) else dimension
+    return F.broadcast(dimension) if sizes.is_small(dimension) else dimension
 
 
 def join_grouped(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -38,7 +38,8 @@ def join_grouped(left: DataFrame, right: DataFrame, key: str, how: str = "inner"
 
 def measured(selection: DataFrame) -> DataFrame:
     """Store a narrow selection from large inputs, so that its true size decides its joins."""
-    return selection if is_stored(selection) or is_small(selection) else materialize(selection)
+    is_sized = sizes.is_stored(selection) or sizes.is_small(selection)
+    return selection if is_sized else materialize(selection)
 
 
 def full_join(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -46,7 +47,7 @@ def full_join(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
     Spark can only shuffle for a full join, so the changes that match no row are added apart.
     """
-    if not is_small(changes):
+    if not sizes.is_small(changes):
         return table.join(changes, key, "full")
     matched = table.select(key).join(F.broadcast(changes), key, "left_semi")
     added = changes.join(F.broadcast(matched), key, "left_anti")
@@ -62,7 +63,7 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, key: str | Sequence[str], spread_by: str):
-        self._table = table
+        self.table = table
         self._key = [key] if isinstance(key, str) else list(key)
         self._spread_by = spread_by
 
@@ -77,31 +78,35 @@ class Lookup:
 
         `sized_like` is a stored table with as many rows as the dimension, to check in its place.
         """
-        if is_small(dimension if sized_like is None else sized_like):
+        sized_like = dimension if sized_like is None else sized_like
+        if sizes.is_small(sized_like):
             return facts.join(F.broadcast(dimension), self._key, how)
+        # A hash join spares the facts a sort, but cannot spill its part of the dimension.
+        fits_in_parts = sizes.is_small(sized_like, sizes.shuffle_partitions(facts))
+        method = "shuffle_hash" if fits_in_parts else "merge"
         if not self._hot_hashes:
-            return facts.join(dimension, self._key, how)
+            return facts.join(dimension.hint(method), self._key, how)
         key = ", ".join(f"CAST({name} AS {self._key_types[name]})" for name in self._key)
         hot = F.expr(f"xxhash64({key}) IN ({', '.join(map(str, self._hot_hashes))})")
         one_salt = F.pmod(F.hash(self._spread_by), F.lit(self._salts))
         every_salt = F.sequence(F.lit(0), F.when(hot, self._salts - 1).otherwise(0))
         salted = facts.withColumn("salt", F.when(hot, one_salt).otherwise(0))
         copies = dimension.withColumn("salt", F.explode(every_salt))
-        return salted.join(copies, [*self._key, "salt"], how).drop("salt")
+        return salted.join(copies.hint(method), [*self._key, "salt"], how).drop("salt")
 
     @cached_property
     def _key_types(self) -> dict[str, str]:
-        return dict(self._table.select(*self._key).dtypes)
+        return dict(self.table.select(*self._key).dtypes)
 
     @cached_property
     def _salts(self) -> int:
         """Several salts to a shuffle partition, so that hashing deals them out evenly."""
-        return 4 * shuffle_partitions(self._table)
+        return 4 * sizes.shuffle_partitions(self.table)
 
     @cached_property
     def _hot_hashes(self) -> list[int]:
         """The hashes of the keys that would fill more than a quarter of an average partition."""
-        sample = planning_sample(self._table.select(F.xxhash64(*self._key).alias("key_hash")))
+        sample = sizes.planning_sample(self.table.select(F.xxhash64(*self._key).alias("key_hash")))
         counts = sample.rollup("key_hash").count().orderBy(F.desc("count"))
         most_common = dict(counts.take(MAX_HOT_KEYS + 1))
         sampled = most_common.pop(None, 0)

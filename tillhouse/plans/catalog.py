@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import QUANTITY, in_pounds, weight_from_price
 from tillhouse.functions.text import is_any_of, mentions
-from tillhouse.operators.edits import insert_rows, stack
+from tillhouse.operators.edits import insert_rows, remap_values, stack
 from tillhouse.operators.joins import broadcast_if_small, lookup, measured
 from tillhouse.plans.rules import flag_products
 from tillhouse.policy import BY_PIECE, BY_WEIGHT
@@ -137,10 +137,7 @@ class Catalog:
     def subcategories(self) -> DataFrame:
         """The subcategory dimension: added, renamed, moved, and then merged by one hop."""
         merges = self._edits("merge_category").groupBy("category_id").agg(_last("to_category_id"))
-        unmerged = self._unmerged_subcategories
-        return unmerged.join(broadcast_if_small(merges), "category_id", "left").selectExpr(
-            "subcategory_id", "subcategory", "coalesce(to_category_id, category_id) AS category_id"
-        )
+        return remap_values(self._unmerged_subcategories, "category_id", merges, "subcategory_id")
 
     @cached_property
     def categories(self) -> DataFrame:

@@ -127,10 +127,14 @@ class Sales:
 
     def counted(self, *order_columns: str) -> DataFrame:
         """The lines that count, with the named columns of their order."""
-        how = "inner" if order_columns else "left_semi"
-        # Repeats do a semi join no harm, and are only worth removing before a shuffle.
-        orders = self.headers if how == "left_semi" and is_small(self.headers) else self.orders
-        joined = self.by_order.join(self.lines, orders.select("order_id", *order_columns), how)
+        header_ids = self.headers.select("order_id")
+        if order_columns:
+            orders = self.orders.select("order_id", *order_columns)
+            joined = self.by_order.join(self.lines, orders, "inner")
+        elif is_small(header_ids):
+            joined = self.lines.join(F.broadcast(header_ids), "order_id", "left_semi")
+        else:
+            joined = self.by_order.join(self.lines, self._orders_without_header(), "left_anti")
         return joined.selectExpr(*self.lines.columns, *order_columns)
 
     def order_totals(self, *measures: Column) -> DataFrame:
@@ -140,3 +144,10 @@ class Sales:
         """
         totals = self.lines.groupBy("order_id").agg(F.expr("sum(sale_amount) AS sales"), *measures)
         return join_grouped(totals, self.orders, "order_id")
+
+    def _orders_without_header(self) -> DataFrame:
+        """These are usually few enough to broadcast, and then the lines need no shuffle."""
+        headers = self.headers.selectExpr("order_id", "true AS is_header")
+        mentions = headers.union(self.by_order.table.selectExpr("order_id", "false"))
+        orders = mentions.groupBy("order_id").agg(F.expr("any(is_header) AS has_header"))
+        return measured(orders.where("NOT has_header").select("order_id"))

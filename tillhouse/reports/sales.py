@@ -22,23 +22,25 @@ TREND_MONTHS = 3
 
 def annual_sales(warehouse: Warehouse) -> DataFrame:
     """One row for each year, after a grand total that counts customers and products afresh."""
-    buyers = warehouse.totals("year", "customer_id", pounds=True)
-    sold = warehouse.product_totals("year").select("year", "product_id")
-    years = stack([buyers, sold]).rollup("year")
-    figures = {
-        "sales": money_sum("sales"),
-        "pounds": pounds_sum("pounds"),
-        "orders": F.sum("orders"),
-        "customers": F.count_distinct("customer_id"),
-        "products": F.count_distinct("product_id"),
-        "lines": F.sum("lines"),
-    }
+    is_total = F.expr("grouping(year) = 1 AS is_total")
+    buyers = warehouse.totals("year", "customer_id", pounds=True).rollup("year")
+    totals = buyers.agg(
+        is_total,
+        money_sum("sales").alias("sales"),
+        pounds_sum("pounds").alias("pounds"),
+        F.sum("orders").alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("lines").alias("lines"),
+    )
+    # Two distinct counts in one aggregation would triple its rows.
+    sold = warehouse.product_totals("year").rollup("year")
+    products = sold.agg(is_total, F.count_distinct("product_id").alias("products"))
+    figures = ("sales", "pounds", "orders", "customers", "products", "lines")
     return (
-        years.agg(
-            F.expr("grouping(year) = 1 AS is_total"),
-            *[figure.alias(name) for name, figure in figures.items()],
-        )
-        .select("is_total", "year", *figures, ratio("sales", "orders").alias("aov"))
+        stack([totals, products])
+        .groupBy("is_total", "year")
+        .agg(*[F.max(name).alias(name) for name in figures])
+        .withColumn("aov", ratio("sales", "orders"))
         .orderBy(F.desc("is_total"), "year")
     )
 

@@ -28,11 +28,17 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def scan_csv(
-    spark: SparkSession, paths: str | list[str], schema: StructType | str, line_end: str = "\n"
+    spark: SparkSession,
+    paths: str | list[str],
+    schema: StructType | str,
+    line_end: str | None = None,
 ) -> DataFrame:
-    """Read CSV files as one table; a heading or record that does not fit the schema fails."""
+    """Read CSV files as one table; a heading or record that does not fit the schema fails.
+
+    Without `line_end`, all records are taken to end as the first heading does.
+    """
     options = {
-        "lineSep": line_end,
+        "lineSep": line_end or _line_end(spark, paths),
         "multiLine": True,
         "mode": "FAILFAST",
         "enforceSchema": False,
@@ -40,3 +46,8 @@ def scan_csv(
         "nullValue": uuid.uuid4().hex,
     }
     return spark.read.schema(schema).options(**DIALECT | options).csv(paths)
+
+
+def _line_end(spark: SparkSession, paths: str | list[str]) -> str:
+    heading = spark.read.text(paths, lineSep="\n").first()
+    return "\r\n" if heading and heading.value.endswith("\r") else "\n"

@@ -16,13 +16,15 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
 
 
-def is_small(dimension: DataFrame) -> bool:
-    """Whether everything that a dimension is derived from is within the broadcast limit.
+def is_small(dimension: DataFrame, parts: int = 1) -> bool:
+    """Whether a dimension, or each of so many equal parts of it, is within the broadcast limit.
 
-    This bounds the dimension provided that deriving it multiplies no rows. Spark's own estimate
-    multiplies the sizes of joined tables, so it takes any joined dimension for large.
+    Either of two figures will do. Spark's estimate allows for the columns left out, but takes
+    any joined dimension for large, since it multiplies the sizes of joined tables. The sum of
+    the inputs bounds a dimension too, provided that deriving it multiplies no rows.
     """
-    return input_bytes(dimension) <= _settings(dimension).autoBroadcastJoinThreshold()
+    limit = _settings(dimension).autoBroadcastJoinThreshold() * parts
+    return limit >= 0 and (input_bytes(dimension) <= limit or _estimate(dimension) <= limit)
 
 
 def is_stored(rows: DataFrame) -> bool:
@@ -40,6 +42,10 @@ def planning_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(max(fraction, MIN_SAMPLE_FRACTION), seed=0)
 
 
+def _estimate(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _plan(rows: DataFrame):
     return rows._jdf.queryExecution().analyzed()
 

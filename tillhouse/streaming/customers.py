@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,8 +15,9 @@ from tillhouse.plans.catalog import Catalog
 from tillhouse.plans.customers import cohort_quarter, trade_purchases, trade_spend
 from tillhouse.plans.sales import Sales, clean_headers, clean_lines, is_known
 from tillhouse.policy import Policy
+from tillhouse.session import run_together
 from tillhouse.sources.raw import RawTables
-from tillhouse.sources.scratch import checkpoint, materialize
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Store, Update, by_id_range, by_month
 from tillhouse.streaming.runtime import Landing, exactly_once
 
@@ -92,25 +96,36 @@ def wholesale_alerts(landing: Landing, store: Store, raw: RawTables) -> DataStre
         # The batch's range of order ids lets the scan skip most of the headers.
         lowest, highest = lines.selectExpr("min(order_id)", "max(order_id)").first()
         in_range = F.col("order_id").between(lowest, highest)
-        purchases = trade_purchases(Sales.of(lines, headers.where(in_range)), trade_products)
-        # A stored sum has no line id, so it sorts first and opens its running sum.
-        entries = checkpoint(stack([purchases, update.read("trade_spend")]))
-        sums = with_total_before(entries, "sale_amount", ["line_id"], ["customer_id", "product_id"])
-        passed = sums.withColumn("running_sales", F.expr("total_before + sale_amount")).where(
-            F.isnotnull("line_id") & (F.col("running_sales") > raw.policy.wholesale_threshold)
-        )
-        alerts = (
-            passed.groupBy("customer_id")
-            .agg(F.expr("min(struct(line_id, product_id, running_sales)) AS first"))
-            .join(update.read("alerts"), "customer_id", "left_anti")
-        )
-        update.append("alerts", alerts.select("customer_id", "first.*"))
-        update.rewrite("trade_spend", trade_spend(entries))
+        sales = Sales.of(lines, headers.where(in_range))
+        purchases = materialize(trade_purchases(sales, trade_products))
+        earlier = update.read("trade_spend")
+        passing = _first_lines_past(raw.policy.wholesale_threshold, purchases, earlier)
+        alerts = passing.join(update.read("alerts"), "customer_id", "left_anti")
+        writes = [
+            partial(update.append, "alerts", alerts),
+            partial(update.rewrite, "trade_spend", trade_spend(stack([earlier, purchases]))),
+        ]
+        run_together(store.spark, writes)
 
     lines = clean_lines(landing.stream("pos_lines"))
     return exactly_once(lines.drop("quantity", "cost", "line_price_each"), store, apply_batch)
 
 
+def _first_lines_past(threshold: Decimal, purchases: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each customer's first purchase at which their running sum for a product is over the mark."""
+    pair = ["customer_id", "product_id"]
+    # A stored sum has no line id, so it sorts first and opens its running sum.
+    openings = earlier.join(purchases.select(*pair).distinct(), pair, "left_semi")
+    sums = with_total_before(stack([purchases, openings]), "sale_amount", ["line_id"], pair)
+    return (
+        sums.withColumn("running_sales", F.expr("total_before + sale_amount"))
+        .where(F.isnotnull("line_id") & (F.col("running_sales") > threshold))
+        .groupBy("customer_id")
+        .agg(F.expr("min(struct(line_id, product_id, running_sales)) AS first"))
+        .select("customer_id", "first.*")
+    )
+
+
 def _header_stream(landing: Landing, store: Store, policy: Policy, moment: str) -> DataFrame:
     headers = clean_headers(landing.stream("pos_orders"), policy)
     headers = headers.select("order_id", "customer_id", moment)
