@@ -40,6 +40,7 @@ def spark_at_mid_scale(spark) -> SparkSession:
     """A session in which sf0.01's hierarchy can be broadcast, but not its orders or products."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "12k")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
     return session
 
 

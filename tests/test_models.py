@@ -145,7 +145,7 @@ def test_later_and_undated_orders_have_no_influence(
         (jobs.customer_taste_segments, 0, 1),
         (jobs.recommend_products, 0, 0),
         (jobs.suggest_subcategory, 0, 1),
-        (jobs.loyalty_effect, 3, 3),
+        (jobs.loyalty_effect, 5, 5),
     ],
 )
 def test_models_cope_with_next_to_no_history(
@@ -267,5 +267,20 @@ def test_the_loyalty_range_compares_like_days(spark, tmp_path):
         ("order_value", 2, 116 / 3, 110 / 3, 0, 2, 0),
         ("return_rate", 2, 0.5, 0, 0, 0.5, 0.125**0.5),
         ("revenue_per_member", 2, 58, 30, 0, 28, None),
+        ("value_of_later_orders", 2, 52, 52, 0, 0, None),
+        ("widening_revenue", 2, 100, 100, 0, 0, None),
     ]
     assert_same(found, expected)
+
+
+def test_following_members_removes_both_who_takes_a_card_and_the_trend(spark, tmp_path):
+    # Members spend 20 or 40 more from the start, all orders rise by 5, and the card adds 2 or 4.
+    early, late = date(2021, 1, 1), date(2021, 2, 1)
+    orders = [(None, early, 10), ("A", early, 30), ("B", early, 50), ("C", early, 900)]
+    orders += [(None, late, 15), ("A", late, 37), ("B", late, 59)]
+    found = rows(jobs.loyalty_effect(spark, store_of(tmp_path, orders)))
+    expected = [
+        ("value_of_later_orders", 3, 48, 45, 0, 3, 1),
+        ("widening_revenue", 3, 31, 25, 0, 6, 2),
+    ]
+    assert_same([row[:7] for row in found[3:]], expected)

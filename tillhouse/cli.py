@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         options.command(options)
-    except UsageError as error:
+    except (UsageError, FileNotFoundError) as error:
         parser.error(str(error))
 
 
@@ -121,7 +121,9 @@ def _parser() -> ArgumentParser:
 
 
 def _setting(text: str) -> tuple[str, object]:
-    name, value = text.split("=", 1)
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
     try:
         return name, json.loads(value)
     except json.JSONDecodeError:

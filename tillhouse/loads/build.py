@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import starmap
 
@@ -38,7 +38,8 @@ def build_warehouse(raw: RawTables, store: Store, check: bool = True) -> None:
     """
     warehouse = DerivedWarehouse(raw)
     with store.update(**_provenance(raw)) as update:
-        _write_tables(warehouse, update, TABLES)
+        largest_first = (partial(_writer(warehouse, name), update) for name in reversed(TABLES))
+        run_together(raw.spark, largest_first)
         if check:
             _check_keys(update)
 
@@ -46,16 +47,14 @@ def build_warehouse(raw: RawTables, store: Store, check: bool = True) -> None:
 def resume_build(raw: RawTables, store: Store, tables: Sequence[str] = TABLES) -> list[str]:
     """Build whichever of `tables` the store lacks, and return their names.
 
-    Each table is published as soon as it is whole, so a stop loses at most the one under way.
+    Each table is published as soon as it and those before it are whole, and then survives a stop.
     """
     provenance = _provenance(raw)
     _require_same(store, **provenance)
     warehouse = DerivedWarehouse(raw)
     complete = store.tables()
     missing = [name for name in tables if name not in complete]
-    for name in missing:
-        with store.update(**provenance) as update:
-            _write_tables(warehouse, update, [name])
+    store.replace_in_turn((_writer(warehouse, name) for name in missing), **provenance)
     return missing
 
 
@@ -149,15 +148,13 @@ def _require_same(store: Store, **marks: str) -> None:
             raise ValueError(f"the warehouse at {store.root} was begun with a different {name}")
 
 
-def _write_tables(warehouse: DerivedWarehouse, update: Update, names: Sequence[str]) -> None:
-    def writer(name: str):
-        if name == "customers":
-            spend = warehouse.trade_spend
-            return partial(_write_customers, update, warehouse.headers, spend, warehouse.policy)
-        layout = by_year("order_date") if name == "orders" else None
-        return partial(update.replace, name, getattr(warehouse, name), layout)
-
-    run_together(update.spark, map(writer, reversed(names)))
+def _writer(warehouse: DerivedWarehouse, name: str) -> Callable[[Update], object]:
+    """Plan a table, and return what writes it."""
+    if name == "customers":
+        visits, spend = warehouse.headers, warehouse.trade_spend
+        return lambda update: _write_customers(update, visits, spend, warehouse.policy)
+    rows, layout = getattr(warehouse, name), by_year("order_date") if name == "orders" else None
+    return lambda update: update.replace(name, rows, layout)
 
 
 def _write_customers(update: Update, visits: DataFrame, spend: DataFrame, policy: Policy) -> None:

@@ -8,6 +8,10 @@ range for each measure, under two stated assumptions (Manski and Pepper, 2000):
 - those who take a card would have spent at least as much per order as those who do not, which
   makes the observed gap the upper end.
 
+That gap is mostly a matter of who takes a card, so a tighter range follows each member from
+their first visit, which the card cannot have changed yet. It assumes that, without the card,
+their orders would have grown at least as much as the anonymous ones did.
+
 If widening the programme does not pay even at the upper end, it does not pay. To learn that it
 does, offer the card to a random part of the shoppers.
 """
@@ -17,7 +21,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.edits import stack
@@ -67,13 +71,28 @@ MEASURES = (
         standard_error="double(NULL)",
         basis="first visits only, at the value of anonymous orders of the same day",
     ),
+    Measure(
+        "value_of_later_orders",
+        with_card="later_value",
+        without_card_at_least="later_value - growth",
+        standard_error="growth_error",
+        basis="the same members' first visits, moved on as anonymous orders moved",
+    ),
+    Measure(
+        "widening_revenue",
+        with_card="anonymous_sales + anonymous_orders * growth",
+        without_card_at_least="anonymous_sales",
+        standard_error="anonymous_orders * growth_error",
+        basis="all anonymous orders, had they grown as members' later orders did; no extra visits",
+    ),
 )
 
 
 def loyalty_effect(sales: Sales, policy: Policy, return_days: int = 90) -> DataFrame:
     """One row for each of `MEASURES`, with the range in which the programme's effect lies.
 
-    Where card holders do no better than the comparison, the range shrinks to zero.
+    Where card holders do no better than the comparison, the range shrinks to zero. Its upper end
+    is itself an estimate: add two standard errors before ruling an effect out.
     """
     is_shopper = ~F.col("customer_id").isin(*policy.house_accounts)
     visits = materialize(
@@ -83,8 +102,12 @@ def loyalty_effect(sales: Sales, policy: Policy, return_days: int = 90) -> DataF
         .agg(F.expr("count(*) AS orders"), F.expr("double(sum(sales)) AS sales"))
     )
     matched = _card_visits_at_anonymous_values(visits)
-    both = stack([_order_figures(matched), _member_figures(matched, policy.last_day, return_days)])
-    figures = both.select(*[F.max(name).alias(name) for name in both.columns])
+    anonymous = visits.where(~is_known()).selectExpr(
+        "sum(orders) AS anonymous_orders", "sum(sales) AS anonymous_sales"
+    )
+    members = _member_figures(matched, policy.last_day, return_days)
+    parts = stack([_order_figures(matched), members, anonymous])
+    figures = parts.select(*[F.max(name).alias(name) for name in parts.columns])
     measures = F.inline(F.array(*[measure.as_struct() for measure in MEASURES]))
     gap = "with_card - without_card_at_least"
     return figures.select("members", measures).selectExpr(
@@ -125,15 +148,31 @@ def _order_figures(visits: DataFrame) -> DataFrame:
 
 
 def _member_figures(visits: DataFrame, last_day: date, return_days: int) -> DataFrame:
-    # A customer has at most one visit a day, so the calendar bounds these lists.
-    members = visits.groupBy("customer_id").agg(
-        F.sort_array(F.collect_list("order_date")).alias("days"),
-        F.min_by("matched", "order_date").alias("matched_first"),
+    # A customer has at most one visit a day, so the calendar bounds this window.
+    first_day = F.min("order_date").over(Window.partitionBy("customer_id"))
+    is_later = F.col("order_date") > F.col("first_day")
+
+    def per_order(amount: str, where: Column) -> Column:
+        return F.sum(F.when(where, F.expr(amount))) / F.sum(F.when(where, F.col("orders")))
+
+    growth = per_order("sales - matched", is_later) - per_order("sales - matched", ~is_later)
+    members = (
+        visits.withColumn("first_day", first_day)
+        .groupBy("customer_id", "first_day")
+        .agg(
+            F.min(F.when(is_later, F.col("order_date"))).alias("second_day"),
+            F.min_by("matched", "order_date").alias("matched_first"),
+            per_order("sales", is_later).alias("later_value"),
+            growth.alias("growth"),
+        )
     )
-    had_time = f"days[0] <= DATE '{last_day - timedelta(return_days)}'"
+    had_time = f"first_day <= DATE '{last_day - timedelta(return_days)}'"
     return members.selectExpr(
         "nullifzero(count(*)) AS members",
         "sum(matched_first) AS matched_first_sales",
         f"nullifzero(count_if({had_time})) AS eligible",
-        f"count_if({had_time} AND datediff(get(days, 1), days[0]) <= {return_days}) AS returned",
+        f"count_if({had_time} AND datediff(second_day, first_day) <= {return_days}) AS returned",
+        "avg(later_value) AS later_value",
+        "avg(growth) AS growth",
+        "try_divide(stddev(growth), sqrt(count(growth))) AS growth_error",
     )

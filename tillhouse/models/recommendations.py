@@ -16,6 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.edits import stack
 from tillhouse.operators.joins import Lookup, lookup, measured
 from tillhouse.operators.ranking import top_per_group, with_rank
 from tillhouse.plans.sales import Sales, known_through
@@ -27,8 +28,8 @@ from tillhouse.sources.scratch import materialize
 PRIOR_WEIGHTS = (1, 2, 4, 8, 16, 32, 64, 128, 256, 512)
 # The name of the list of all products; the other lists are named for their subcategory.
 WHOLE_STORE = "all"
-# A customer who has to look further down a list than this has the work split among tasks.
-PAGE_SIZE = 10_000
+# Nearly every search ends on a list's first page. A deeper one is split among tasks by page.
+PAGE_SIZE = 1_000
 
 PLACE = ["list", "rank"]
 SCORE = "buyers * taste / all_tastes"
@@ -57,8 +58,16 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
 
     on_both_lists = products.selectExpr("*", f"explode(array(shelf, '{WHOLE_STORE}')) AS list")
     lists = materialize(with_rank(on_both_lists, [F.desc("buyers"), "product_id"], by=["list"]))
-    searches = materialize(_with_floor(_lists_to_search(tastes, count, prior, purchases), lists))
-    candidates = lookup(_places_to_look(searches), lists, PLACE, "customer_id", "inner")
+    first_pages = materialize(lists.where(F.col("rank") <= PAGE_SIZE))
+    searches = _lists_to_search(tastes, count, prior, purchases)
+    searches = materialize(_with_floor(searches, first_pages))
+    candidates = stack(
+        lookup(_places_on(pages), entries, PLACE, "customer_id", "inner")
+        for pages, entries in [
+            (searches.selectExpr("*", "1L AS page"), first_pages),
+            (_later_pages(searches), lists),
+        ]
+    )
     unbought = (
         candidates.where(f"floor IS NULL OR {SCORE} >= floor")
         .groupBy("customer_id", "product_id")
@@ -130,10 +139,13 @@ def _with_floor(searches: DataFrame, lists: DataFrame) -> DataFrame:
     return scored.selectExpr(*searches.columns, floor)
 
 
-def _places_to_look(searches: DataFrame) -> DataFrame:
+def _later_pages(searches: DataFrame) -> DataFrame:
+    """A row for each further `page` of a search, named by its first rank."""
+    deep = searches.where(F.col("depth") > PAGE_SIZE)
+    pages = f"explode(sequence({PAGE_SIZE + 1}L, depth, {PAGE_SIZE})) AS page"
+    return deep.selectExpr("*", pages).repartition("customer_id", "page")
+
+
+def _places_on(pages: DataFrame) -> DataFrame:
     ranks = f"sequence(page, least(page + {PAGE_SIZE - 1}, depth))"
-    return (
-        searches.selectExpr("*", f"explode(sequence(1L, depth, {PAGE_SIZE})) AS page")
-        .repartition("customer_id", "page")
-        .selectExpr("*", f"explode({ranks}) AS rank")
-    )
+    return pages.selectExpr("*", f"explode({ranks}) AS rank")

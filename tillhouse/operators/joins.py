@@ -20,6 +20,8 @@ from tillhouse.sources.scratch import materialize
 # Only the commonest keys are salted. Any further key holds under 1/2000 of the rows, and is
 # joined as it is.
 MAX_HOT_KEYS = 2_000
+# The hash tables of this many tasks must together be within the broadcast limit.
+TASKS_PER_EXECUTOR = 8
 
 
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
@@ -82,8 +84,8 @@ class Lookup:
         if sizes.is_small(sized_like):
             return facts.join(F.broadcast(dimension), self._key, how)
         # A hash join spares the facts a sort, but cannot spill its part of the dimension.
-        fits_in_parts = sizes.is_small(sized_like, sizes.shuffle_partitions(facts))
-        method = "shuffle_hash" if fits_in_parts else "merge"
+        parts = sizes.shuffle_partitions(facts) / TASKS_PER_EXECUTOR
+        method = "shuffle_hash" if sizes.is_small(sized_like, parts) else "merge"
         if not self._hot_hashes:
             return facts.join(dimension.hint(method), self._key, how)
         key = ", ".join(f"CAST({name} AS {self._key_types[name]})" for name in self._key)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -38,6 +39,14 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
 
     Small tables then use the executors that the tail of a large one leaves idle.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with started_together(spark, actions) as running:
         return [action.result() for action in running]
+
+
+@contextmanager
+def started_together(
+    spark: SparkSession, actions: Iterable[Callable[[], object]]
+) -> Iterator[list[Future]]:
+    """Start independent Spark actions side by side. The block ends once all of them have."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

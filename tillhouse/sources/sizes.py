@@ -16,7 +16,7 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
 
 
-def is_small(dimension: DataFrame, parts: int = 1) -> bool:
+def is_small(dimension: DataFrame, parts: float = 1) -> bool:
     """Whether a dimension, or each of so many equal parts of it, is within the broadcast limit.
 
     Either of two figures will do. Spark's estimate allows for the columns left out, but takes

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.session import run_together
+from tillhouse.session import run_together, started_together
 from tillhouse.sources import files, scratch
 from tillhouse.sources.literals import literal_table
 
@@ -93,6 +93,21 @@ class Store:
         with self.update() as update:
             update.replace_all(**tables)
 
+    def replace_in_turn(self, writers: Iterable[Callable[[Update], object]], **marks) -> None:
+        """Run writers of new tables side by side, and publish each one's work, in their order."""
+
+        def draft(write: Callable[[Update], object]) -> dict:
+            tables = {}
+            write(Update(self, tables))
+            return tables
+
+        state = self._current()
+        state["marks"].update(marks)
+        with started_together(self.spark, (partial(draft, write) for write in writers)) as drafts:
+            for finished in drafts:
+                state["tables"].update(finished.result())
+                self._publish(state)
+
     def compact(self) -> None:
         """Rewrite each partition that appends have spread over several folders, rows unchanged."""
         with self.update() as update:
