@@ -1,4 +1,4 @@
-"""Arithmetic on money and weight. Amounts stay exact decimals; only ratios become doubles."""
+"""Arithmetic on money and weight. Amounts are exact; only ratios are reported as doubles."""
 
 from __future__ import annotations
 
@@ -69,6 +69,7 @@ def relative_change(now: ColumnOrName, earlier: ColumnOrName) -> Column:
 def weight_from_price(amount: ColumnOrName, price_per_pound: ColumnOrName) -> Column:
     """The weight that an amount buys, halves rounded away from zero; null if impossible."""
     weight = F.rint(ratio(amount, price_per_pound) * (WEIGHT_UNITS * AWAY_FROM_ZERO))
+    # More than ten digits would not fit a line's pounds.
     return weight.cast("bigint").try_cast("decimal(10,0)").cast("bigint")
 
 

@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.sources import sizes
 from tillhouse.sources.scratch import materialize
@@ -88,17 +89,22 @@ class Lookup:
         method = "shuffle_hash" if sizes.is_small(sized_like, parts) else "merge"
         if not self._hot_hashes:
             return facts.join(dimension.hint(method), self._key, how)
-        key = ", ".join(f"CAST({name} AS {self._key_types[name]})" for name in self._key)
-        hot = F.expr(f"xxhash64({key}) IN ({', '.join(map(str, self._hot_hashes))})")
+        salted, copies = self._with_salt(facts, dimension)
+        return salted.join(copies.hint(method), [*self._key, "salt"], how).drop("salt")
+
+    def _with_salt(self, facts: DataFrame, dimension: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Give each fact on a hot key one of many salts, and copy its dimension row to them all."""
+        # Both sides must hash the key in the same type.
+        key = [f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._key_schema]
+        hot = F.expr(f"xxhash64({', '.join(key)}) IN ({', '.join(map(str, self._hot_hashes))})")
         one_salt = F.pmod(F.hash(self._spread_by), F.lit(self._salts))
         every_salt = F.sequence(F.lit(0), F.when(hot, self._salts - 1).otherwise(0))
         salted = facts.withColumn("salt", F.when(hot, one_salt).otherwise(0))
-        copies = dimension.withColumn("salt", F.explode(every_salt))
-        return salted.join(copies.hint(method), [*self._key, "salt"], how).drop("salt")
+        return salted, dimension.withColumn("salt", F.explode(every_salt))
 
     @cached_property
-    def _key_types(self) -> dict[str, str]:
-        return dict(self.table.select(*self._key).dtypes)
+    def _key_schema(self) -> StructType:
+        return self.table.select(*self._key).schema
 
     @cached_property
     def _salts(self) -> int:

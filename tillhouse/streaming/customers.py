@@ -75,8 +75,8 @@ def customer_visits(
             F.expr("count(*) AS orders"),
         )
         touched = _months_within_reach(orders, update, gap)
-        stretches = stack([update.read("visits", touched), new])
-        update.rewrite("visits", _join_stretches(stretches, gap), touched)
+        visits = _join_stretches(stack([update.read("visits", touched), new]), gap)
+        update.rewrite("visits", update.clustered("visits", visits), touched)
 
     return exactly_once(headers.where(is_known()).dropna(), store, apply_batch)
 
