@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.edits import latest, update_where
 from tillhouse.operators.joins import full_join
 from tillhouse.sources.product_list import listed_products
-from tillhouse.sources.sizes import is_small
 from tillhouse.sources.store import Store, Update, by_id_range
 
 PRICES = ("cost", "price_each")
@@ -69,9 +70,8 @@ def merge_corrections(corrections: DataFrame, update: Update) -> None:
             OR (new_changed_at, new_correction_id) > (changed_at, correction_id))"""
         )
         values = {name: F.col(f"new_{name}") for name in replaced}
-        merged = update_where(full_join(stored, newest, "line_id"), is_later, **values)
-        merged = merged.fillna({"imported": False})
-        return merged if is_small(newest) else update.clustered("lines", merged)
+        joined = full_join(stored, newest, "line_id", partial(update.clustered, "lines"))
+        return update_where(joined, is_later, **values).fillna({"imported": False})
 
     update.merge("lines", corrections, combine)
 

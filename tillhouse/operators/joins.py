@@ -8,7 +8,7 @@ and otherwise joined with the hot keys salted.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -45,17 +45,25 @@ def measured(selection: DataFrame) -> DataFrame:
     return selection if is_sized else materialize(selection)
 
 
-def full_join(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """A full outer join on a unique key that leaves the table in place if the changes are small.
+def full_join(
+    table: DataFrame,
+    changes: DataFrame,
+    key: str,
+    after_shuffle: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """A full outer join on a unique key, which leaves unchanged rows in place if it can.
 
-    Spark can only shuffle for a full join, so the changes that match no row are added apart.
+    Spark can only shuffle for a full join. If the changed keys can be broadcast, they split the
+    table instead, and only the changed rows are joined. If not, the whole table is shuffled, and
+    `after_shuffle` may restore its layout.
     """
-    if not sizes.is_small(changes):
-        return table.join(changes, key, "full")
-    matched = table.select(key).join(F.broadcast(changes), key, "left_semi")
-    added = changes.join(F.broadcast(matched), key, "left_anti")
-    kept = table.join(F.broadcast(changes), key, "left")
-    return kept.unionByName(added, allowMissingColumns=True)
+    keys = measured(changes.select(key))
+    if not sizes.is_small(keys):
+        shuffled = table.join(changes, key, "full")
+        return after_shuffle(shuffled) if after_shuffle else shuffled
+    unchanged = table.join(F.broadcast(keys), key, "left_anti")
+    changed = table.join(F.broadcast(keys), key, "left_semi").join(changes, key, "right")
+    return unchanged.unionByName(changed, allowMissingColumns=True)
 
 
 class Lookup:
