@@ -1,40 +1,127 @@
 """The corpus jobs. Each applies one operator to the tables of a folder.
 
 The folder holds `documents` (doc_id, text), `labels` (doc_id, quality, toxic) for some of them,
-`benchmark` (item_id, text) and `pages` (page_id, url, html), each as `<name>.parquet`.
+`benchmark` (item_id, text) and `pages` (page_id, url, html), each as `<name>.parquet`. The jobs
+that learn hold out one fold of the ids, so that their results can be judged on it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import line_dedup, quality_rules, substring_dedup
-from tillhouse.llm.corpus import read_table
+from tillhouse.llm.corpus import bind, in_fold, read_table, staged
+from tillhouse.llm.decontamination import find_contamination
+from tillhouse.llm.language_model import fit_language_model, score_texts
+from tillhouse.llm.line_dedup import remove_repeated_chunks
+from tillhouse.llm.near_dedup import Similarity, near_duplicate_groups
+from tillhouse.llm.packing import plan_batches
+from tillhouse.llm.quality_classifier import fit_quality, score_quality
+from tillhouse.llm.quality_rules import fit_log_ratios, judge
+from tillhouse.llm.substring_dedup import remove_repeated_passages
+from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
+from tillhouse.llm.warc_reader import read_archives
+from tillhouse.llm.warc_writer import base32, write_archives
+from tillhouse.operators.joins import lookup
+from tillhouse.sources.scratch import new_path
 
 
-def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's junk counts, and whether it reads enough like the well-rated ones to stay."""
-    docs = read_table(spark, folder, "documents")
-    log_ratios = quality_rules.fit_log_ratios(docs, trusted_documents(spark, folder))
-    return quality_rules.judge(docs, log_ratios)
+def archive_round_trip(
+    spark: SparkSession, folder: str, output_dir: str | None = None
+) -> DataFrame:
+    """Archive the pages, read them back, and list each one's payload and where it is stored."""
+    archives = output_dir or new_path(spark, "archives")
+    write_archives(read_table(spark, folder, "pages"), archives)
+    records = bind(read_archives(spark, archives), sha1=F.sha1("payload")).select(
+        F.col("headers")["page-id"].cast("long").alias("page_id"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        base32(F.col("sha1")).alias("payload_digest"),
+        "record_type",
+        F.coalesce("refers_to", "record_id").alias("stored_in"),
+    )
+    records = staged(records)
+    responses = records.where("record_type != 'revisit'")
+    revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
+    payloads = responses.drop("record_type").withColumnRenamed("page_id", "refers_to")
+    resolved = lookup(revisits, payloads, "stored_in", spread_by="page_id")
+    return responses.unionByName(resolved, allowMissingColumns=True).drop("stored_in")
 
 
-def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents that are labelled as being of good quality."""
-    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    return read_table(spark, folder, "documents").join(good, "doc_id", "left_semi")
+def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
+    """How likely each document is to be toxic, with the passages that make it so."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(3, 1)
+    model = fit_toxicity(docs, _labels(spark, folder, "toxic").where(~held_out))
+    return score_toxicity(docs, model).select(*_verdict(held_out, threshold), "passages")
 
 
-def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the runs of lines that came earlier in the corpus."""
-    return line_dedup.remove_repeated_chunks(read_table(spark, folder, "documents"))
+def length_bucket_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The training batch and the padded length of every sequence of the documents."""
+    return plan_batches(read_table(spark, folder, "documents"))
 
 
 def repeated_passage_removal(spark: SparkSession, folder: str, min_words: int = 20) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of those it keeps."""
     docs = read_table(spark, folder, "documents")
     kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return substring_dedup.remove_repeated_passages(docs, min_words).select(
+    return remove_repeated_passages(docs, min_words).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability under a neural model of the corpus, and under its unigrams."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(5, 1)
+    model = fit_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the runs of lines that came earlier in the corpus."""
+    return remove_repeated_chunks(read_table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str, shingle_words: int = 4) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one that stays."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"), Similarity(shingle_words))
+
+
+def quality_scores(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """How likely each document is to be rated as being of good quality."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(5, 0)
+    model = fit_quality(docs, _labels(spark, folder, "quality").where(~held_out))
+    return score_quality(docs, model).select(*_verdict(held_out, threshold))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Which benchmark items each document quotes, word for word or with other values."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's junk counts, and whether it reads enough like the well-rated ones to stay."""
+    docs = read_table(spark, folder, "documents")
+    return judge(docs, fit_log_ratios(docs, trusted_documents(spark, folder)))
+
+
+def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that are labelled as being of good quality."""
+    good = _labels(spark, folder, "quality").where("label = 1").select("doc_id")
+    return read_table(spark, folder, "documents").join(good, "doc_id", "left_semi")
+
+
+def _labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    return read_table(spark, folder, "labels").select("doc_id", F.col(column).alias("label"))
+
+
+def _verdict(held_out: Column, threshold: float) -> list[Column]:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return [F.col("doc_id"), held_out.alias("held_out"), F.col("score"), predicted]
