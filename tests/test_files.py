@@ -21,8 +21,10 @@ TEXTS = [
 ]
 
 
-def test_any_text_survives_a_round_trip(spark, tmp_path):
-    values = [(text, text) for text in TEXTS] + [(None, None), (None, ""), ("", None)]
+@pytest.mark.parametrize("line_feeds", [True, False])
+def test_any_text_survives_a_round_trip(spark, tmp_path, line_feeds):
+    texts = [text for text in TEXTS if line_feeds or "\n" not in (text or "")]
+    values = [(text, text) for text in texts] + [(None, None), (None, ""), ("", None)]
     table = literal_table(spark, values, "first string, last string")
     write_csv(table, str(tmp_path / "texts"))
     assert rows(scan_csv(spark, str(tmp_path / "texts"), table.schema)) == rows(table)
@@ -37,6 +39,17 @@ def test_a_file_that_does_not_fit_the_schema_fails(spark, tmp_path, content):
         scan_csv(spark, str(tmp_path), "id bigint, name string").collect()
 
 
+@pytest.mark.parametrize("name, tasks", [("1", 9), ('"a ""b"", c"', 9), ('"a\nb"', 1)])
+def test_one_file_is_split_among_tasks_unless_a_record_spans_lines(spark, tmp_path, name, tasks):
+    records = "".join(f"{key},{name}\n" for key in range(900))
+    size = (tmp_path / "one.csv").write_text(f"id,name\n{records}")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", size // 9 + 1)
+    table = scan_csv(session, str(tmp_path), "id bigint, name string")
+    assert table.rdd.getNumPartitions() == tasks
+    assert rows(table) == [(key, name.strip('"').replace('""', '"')) for key in range(900)]
+
+
 def test_windows_line_ends_are_read(spark, tmp_path):
     (tmp_path / "sheet.csv").write_bytes(b'id,name\r\n1,a\r\n2,"b\r\nc"\r\n')
     table = scan_csv(spark, str(tmp_path), "id bigint, name string", line_end="\r\n")

@@ -36,16 +36,8 @@ def load_flat_files(folder: str, store: Store) -> None:
 
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each column: rows, nulls, distinct values and, for text, its total length.
-
-    Every column is scanned and counted on its own, in its own type. In Parquet that reads no
-    more than one pass over the table would.
-    """
-    return stack(
-        _profile_column(name, table, field)
-        for name, table in tables.items()
-        for field in table.schema
-    )
+    """For each column: rows, nulls, distinct values and, for text, its total length."""
+    return stack(_profile_table(name, table) for name, table in tables.items())
 
 
 def import_sales_exports(export: DataFrame, store: Store) -> None:
@@ -115,15 +107,21 @@ def imported_products(store: Store) -> DataFrame:
     return named.select("product_id", "product_name", "cost", "price_each", *levels)
 
 
-def _profile_column(table_name: str, table: DataFrame, field: StructField) -> DataFrame:
-    is_text = isinstance(field.dataType, StringType)
-    length = "zeroifnull(sum(count * length(value)))" if is_text else "bigint(NULL)"
-    values = table.groupBy(F.col(field.name).alias("value")).count()
-    return values.selectExpr(
-        f"'{table_name}' AS table_name",
-        f"'{field.name}' AS column_name",
-        "zeroifnull(sum(count)) AS row_count",
-        "zeroifnull(sum(count) FILTER (WHERE value IS NULL)) AS null_count",
-        "count(value) AS distinct_count",
-        f"{length} AS text_length",
-    )
+def _profile_table(name: str, table: DataFrame) -> DataFrame:
+    """One scan and one shuffle count the values of all columns, each in its own type."""
+    columns = table.columns
+    place = F.array_position(F.array(*map(F.grouping, columns)), F.lit(0).cast("tinyint"))
+    values = table.groupingSets([[column] for column in columns], *columns)
+    values = values.agg(place.alias("place"), F.expr("count(*) AS times"))
+
+    def figures(place: int, field: StructField) -> str:
+        rows = f"zeroifnull(sum(times) FILTER (WHERE place = {place}))"
+        is_text = isinstance(field.dataType, StringType)
+        length = f"zeroifnull(sum(times * length({field.name})))" if is_text else "bigint(NULL)"
+        return f"""struct('{field.name}' AS column_name, {rows} AS row_count,
+            {rows} - zeroifnull(sum(nvl2({field.name}, times, 0))) AS null_count,
+            count({field.name}) AS distinct_count, {length} AS text_length)"""
+
+    by_column = ", ".join(figures(place, field) for place, field in enumerate(table.schema, 1))
+    found = values.selectExpr(f"array({by_column}) AS found")
+    return found.selectExpr(f"'{name}' AS table_name", "inline(found)")

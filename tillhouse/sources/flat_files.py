@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # RFC 4180 quoting. A fixed record separator keeps line breaks inside quotes as they are.
 DIALECT = {
@@ -35,11 +36,15 @@ def scan_csv(
 ) -> DataFrame:
     """Read CSV files as one table; a heading or record that does not fit the schema fails.
 
-    Without `line_end`, all records are taken to end as the first heading does.
+    Without `line_end`, all records are taken to end as the first heading does. A file is split
+    among tasks unless some record really does run over several lines.
     """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    line_end = line_end or _line_end(spark, paths)
+    has_text = any(isinstance(field.dataType, StringType) for field in schema)
     options = {
-        "lineSep": line_end or _line_end(spark, paths),
-        "multiLine": True,
+        "lineSep": line_end,
+        "multiLine": has_text and _has_open_quote(spark.read.text(paths, lineSep=line_end)),
         "mode": "FAILFAST",
         "enforceSchema": False,
         # Spark turns any text equal to this into null, so it is one that no file holds.
@@ -48,6 +53,11 @@ def scan_csv(
     return spark.read.schema(schema).options(**DIALECT | options).csv(paths)
 
 
+def _has_open_quote(lines: DataFrame) -> bool:
+    """Whether some line ends inside quotes, as it does if it has an odd number of them."""
+    return not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 def _line_end(spark: SparkSession, paths: str | list[str]) -> str:
     heading = spark.read.text(paths, lineSep="\n").first()
     return "\r\n" if heading and heading.value.endswith("\r") else "\n"
