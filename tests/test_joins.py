@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows
-from tillhouse.operators.joins import full_join, join_grouped, lookup, measured
+from tillhouse.operators.joins import Lookup, full_join, join_grouped, lookup, measured
 from tillhouse.sources.sizes import is_small
 
 FACTS = 6000
@@ -38,6 +40,18 @@ def test_a_hot_key_is_spread_over_the_partitions(spark_at_scale):
     assert largest_partition(lookup(left, right, "key", "id", "inner")) < FACTS / 2
 
 
+def test_salts_follow_each_keys_weight_on_a_very_large_cluster(spark, samples):
+    session, partitions = spark.newSession(), 20_000
+    lines = session.read.parquet(f"{samples}/sf0.01/pos_lines.parquet")
+    products = session.read.parquet(f"{samples}/sf0.01/pos_products.parquet")
+    with patch("tillhouse.sources.sizes.shuffle_partitions", return_value=partitions):
+        _, copies = Lookup(lines, "product_id", "line_id")._with_salt(lines, products)
+    salts = dict(rows(copies.groupBy("product_id").count()))
+    assert sum(salts.values()) <= len(salts) + 8 * partitions
+    # The jar deposit holds a tenth of the lines.
+    assert salts[17] >= partitions / 10
+
+
 def test_a_dimension_is_broadcast_only_within_the_limit(spark):
     small, large = dimension(spark), spark.range(10**9).toDF("key")
     assert "BroadcastHashJoin" in plan_of(

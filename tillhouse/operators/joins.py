@@ -8,6 +8,7 @@ and otherwise joined with the hot keys salted.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
@@ -18,9 +19,8 @@ from pyspark.sql.types import StructType
 from tillhouse.sources import sizes
 from tillhouse.sources.scratch import materialize
 
-# Only the commonest keys are salted. Any further key holds under 1/2000 of the rows, and is
-# joined as it is.
-MAX_HOT_KEYS = 2_000
+# A hot key is cut into pieces of at most this fraction of an average shuffle partition.
+PIECES_PER_PARTITION = 4
 # The hash tables of this many tasks must together be within the broadcast limit.
 TASKS_PER_EXECUTOR = 8
 
@@ -92,41 +92,47 @@ class Lookup:
         sized_like = dimension if sized_like is None else sized_like
         if sizes.is_small(sized_like):
             return facts.join(F.broadcast(dimension), self._key, how)
-        # A hash join spares the facts a sort, but cannot spill its part of the dimension.
+        # A hash join spares the facts a sort, but cannot spill its part of the dimension. Salting
+        # adds no more than a few rows to each part.
         parts = sizes.shuffle_partitions(facts) / TASKS_PER_EXECUTOR
         method = "shuffle_hash" if sizes.is_small(sized_like, parts) else "merge"
-        if not self._hot_hashes:
+        if not self._hot_keys:
             return facts.join(dimension.hint(method), self._key, how)
         salted, copies = self._with_salt(facts, dimension)
         return salted.join(copies.hint(method), [*self._key, "salt"], how).drop("salt")
 
     def _with_salt(self, facts: DataFrame, dimension: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Give each fact on a hot key one of many salts, and copy its dimension row to them all."""
+        """Give each fact one of its key's salts, and copy its dimension row to them all."""
         # Both sides must hash the key in the same type.
         key = [f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._key_schema]
-        hot = F.expr(f"xxhash64({', '.join(key)}) IN ({', '.join(map(str, self._hot_hashes))})")
-        one_salt = F.pmod(F.hash(self._spread_by), F.lit(self._salts))
-        every_salt = F.sequence(F.lit(0), F.when(hot, self._salts - 1).otherwise(0))
-        salted = facts.withColumn("salt", F.when(hot, one_salt).otherwise(0))
-        return salted, dimension.withColumn("salt", F.explode(every_salt))
+        cases = " ".join(
+            f"WHEN xxhash64({', '.join(key)}) IN ({', '.join(map(str, hashes))}) THEN {count}"
+            for count, hashes in self._hot_keys.items()
+        )
+        salts = F.expr(f"CASE {cases} ELSE 1 END")
+        salted = facts.withColumn("salt", F.pmod(F.hash(self._spread_by), salts))
+        return salted, dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
 
     @cached_property
     def _key_schema(self) -> StructType:
         return self.table.select(*self._key).schema
 
     @cached_property
-    def _salts(self) -> int:
-        """Several salts to a shuffle partition, so that hashing deals them out evenly."""
-        return 4 * sizes.shuffle_partitions(self.table)
+    def _hot_keys(self) -> dict[int, list[int]]:
+        """The hashes of the keys that are larger than a piece, by their number of salts.
 
-    @cached_property
-    def _hot_hashes(self) -> list[int]:
-        """The hashes of the keys that would fill more than a quarter of an average partition."""
+        A key gets a salt for each piece that it fills, rounded up to a power of two. All keys
+        together thus get at most twice as many salts as there are pieces.
+        """
+        pieces = PIECES_PER_PARTITION * sizes.shuffle_partitions(self.table)
         sample = sizes.planning_sample(self.table.select(F.xxhash64(*self._key).alias("key_hash")))
         counts = sample.rollup("key_hash").count().orderBy(F.desc("count"))
-        most_common = dict(counts.take(MAX_HOT_KEYS + 1))
-        sampled = most_common.pop(None, 0)
-        return [key for key, rows in most_common.items() if rows * self._salts > sampled]
+        most_common = dict(counts.take(pieces + 1))
+        sampled, hot = most_common.pop(None, 0), defaultdict(list)
+        for key, rows in most_common.items():
+            if overflow := (rows * pieces - 1) // sampled:
+                hot[1 << overflow.bit_length()].append(key)
+        return hot
 
 
 def lookup(

@@ -13,6 +13,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
+from tillhouse.sources.scratch import materialize
+
 # Up to this many rules become one expression, which costs no shuffle. More are joined.
 MAX_INLINE_RULES = 100
 
@@ -57,29 +60,32 @@ def _any_holds(rules: list[Row]) -> Column:
 
 
 def _matched_by_join(products: DataFrame, conditions: DataFrame) -> DataFrame:
-    """The ids of matching products. Only a product and a rule that share a key are compared."""
-    length = FRAGMENT_KEY_LENGTH
-    shifts = f"array{RANGE_SHIFTS}"
-    product_keys = f"""concat(
-        array('category ' || lower(category), 'subcategory ' || subcategory_id),
-        transform({shifts}, shift -> 'ids ' || shift || ' ' || shiftright(product_id, shift)),
-        array_distinct(flatten(transform(sequence(1, zeroifnull(length(name)) + 1), start ->
-            transform(sequence(0, {length}), size -> 'name ' || substr(name, start, size))))))"""
-    range_shift = f"""get(filter({shifts},
+    """The ids of matching products. Only a product and a rule that share a key are compared.
+
+    A product has keys only of the lengths and shifts that some rule uses, and hot ones are salted.
+    """
+    range_shift = f"""get(filter(array{RANGE_SHIFTS},
         shift -> shiftright(last_id, shift) <= shiftright(first_id, shift) + 1), 0)"""
-    rule_keys = f"""array(
+    rule_keys = """array_compact(array(
         'category ' || rule_category, 'subcategory ' || rule_subcategory,
         'ids ' || shift || ' ' || shiftright(first_id, shift),
         'ids ' || shift || ' ' || shiftright(last_id, shift),
-        'name ' || left(fragment, {length}))"""
+        'name ' || opening))"""
+    opening = f"left(fragment, {FRAGMENT_KEY_LENGTH}) AS opening"
+    rules = conditions.distinct().selectExpr("*", f"{range_shift} AS shift", opening)
+    keyed_rules = materialize(rules.selectExpr("*", f"explode(array_distinct({rule_keys})) AS key"))
+
+    in_use = keyed_rules.selectExpr("collect_set(shift)", "collect_set(length(opening))").first()
+    shifts, sizes = (f"CAST(array({', '.join(map(str, used))}) AS array<int>)" for used in in_use)
+    product_keys = f"""concat(
+        array_compact(array('category ' || lower(category), 'subcategory ' || subcategory_id)),
+        transform({shifts}, shift -> 'ids ' || shift || ' ' || shiftright(product_id, shift)),
+        array_distinct(flatten(transform(sequence(1, zeroifnull(length(name)) + 1), start ->
+            transform({sizes}, size -> 'name ' || substr(name, start, size))))))"""
     keyed_products = products.selectExpr(
         "product_id", "subcategory_id", "category", "lower(product_name) AS name"
     ).selectExpr("*", f"explode({product_keys}) AS key")
-    keyed_rules = (
-        conditions.distinct()
-        .selectExpr("*", f"{range_shift} AS shift")
-        .selectExpr("*", f"explode(array_distinct({rule_keys})) AS key")
-    )
     holds = """lower(category) = rule_category OR subcategory_id = rule_subcategory
         OR contains(name, fragment) OR product_id BETWEEN first_id AND last_id"""
-    return keyed_products.join(keyed_rules, "key").where(holds).select("product_id").distinct()
+    compared = lookup(keyed_products, keyed_rules, "key", "product_id", "inner")
+    return compared.where(holds).select("product_id").distinct()
