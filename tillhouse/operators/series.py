@@ -19,6 +19,11 @@ def timeline(period: str, by: Sequence[str | Column] = ()) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(period)
 
 
+def dated_timeline(period: str, by: Sequence[str | Column] = ()) -> WindowSpec:
+    """The same with the null period set apart, so that it does not pass for the earliest one."""
+    return timeline(period, [*by, F.isnull(period)])
+
+
 def lag_change(value: str, series: WindowSpec, rows_back: int) -> Column:
     """The relative change from an earlier row, to four places."""
     return relative_change(value, F.lag(value, rows_back).over(series))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from tillhouse.functions.numbers import MONEY, money_sum, relative_change
 from tillhouse.functions.text import is_any_of, mentions
 from tillhouse.operators.edits import delete_where, latest, update_from, update_where
 from tillhouse.operators.integrity import cascade_update
-from tillhouse.operators.joins import Lookup, lookup, measured
+from tillhouse.operators.joins import Lookup, broadcast_if_small, lookup, measured
 from tillhouse.plans.catalog import Catalog
 from tillhouse.plans.sales import Sales
+from tillhouse.plans.warehouse import DerivedWarehouse
 from tillhouse.policy import BY_PIECE, BY_WEIGHT
 from tillhouse.quality.keys import RAW_KEYS
 from tillhouse.sources.raw import RawTables
@@ -70,7 +73,8 @@ def duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def inactive_products_sold(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
     """Products that are marked inactive but were sold in the last `days` days."""
     raw = RawTables(spark, data_dir)
-    recently = F.datediff(F.lit(raw.policy.last_day), "order_date") < days
+    last_day = raw.policy.last_day
+    recently = F.col("order_date").between(last_day - timedelta(days - 1), last_day)
     sold = Sales.from_raw(raw).where_order(recently).counted().select("product_id").distinct()
     inactive = raw["pos_products"].where("NOT active").select("product_id", "product_name")
     return inactive.join(sold, "product_id", "left_semi")
@@ -110,16 +114,21 @@ def trade_size_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recategorised_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales that moving and merging subcategories shifts from one category to another."""
+    """The sales that the catalog edits shift from one category to another."""
     raw = RawTables(spark, data_dir)
-    filed = raw["pos_products"].select("product_id", "subcategory_id")
-    lines = Sales.from_raw(raw).with_products(filed).counted()
-    sold = lines.groupBy("subcategory_id").agg(F.expr("sum(sale_amount) AS sales"))
-    before = raw["pos_subcategories"].withColumnRenamed("category_id", "from_category_id")
-    after = Catalog(raw).subcategories.withColumnRenamed("category_id", "to_category_id")
+    warehouse = DerivedWarehouse(raw)
+    catalog = warehouse.catalog
+    filed = broadcast_if_small(catalog.moved(catalog.with_placeholder))
+    routes = warehouse.product_totals().join(filed, "product_id")
+    routes = routes.groupBy("imported_subcategory_id", "subcategory_id")
+    before = raw["pos_subcategories"].selectExpr(
+        "subcategory_id AS imported_subcategory_id", "category_id AS from_category_id"
+    )
+    after = catalog.subcategories.selectExpr("subcategory_id", "category_id AS to_category_id")
     return (
-        sold.join(before, "subcategory_id")
-        .join(after, "subcategory_id")
+        routes.agg(F.expr("sum(sales) AS sales"))
+        .join(before, "imported_subcategory_id", "left")
+        .join(after, "subcategory_id", "left")
         .where("NOT from_category_id <=> to_category_id")
         .groupBy("from_category_id", "to_category_id")
         .agg(money_sum("sales").alias("sales"))

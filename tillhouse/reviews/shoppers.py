@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_span, weekday_name
 from tillhouse.functions.numbers import money_sum, money_total, ratio
-from tillhouse.operators.series import moving_average, timeline
+from tillhouse.operators.series import dated_timeline, moving_average
 from tillhouse.plans.sales import is_known
 from tillhouse.plans.warehouse import DerivedWarehouse, open_warehouse
 from tillhouse.policy import WHOLESALE
@@ -51,7 +51,7 @@ def card_use_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The part of each month's orders that was made on a card, with its moving average."""
     months = open_warehouse(spark, data_dir).orders.groupBy(F.last_day("order_date").alias("month"))
     rates = months.agg(ratio(F.count_if(is_known()), F.count("*")).alias("card_rate"))
-    trend = moving_average("card_rate", timeline("month"), TREND_MONTHS)
+    trend = moving_average("card_rate", dated_timeline("month"), TREND_MONTHS)
     return rates.withColumn("moving_avg_card_rate", trend)
 
 
@@ -91,7 +91,7 @@ def wholesale_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_type_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly retail and wholesale sales, each with its own moving average."""
     months = open_warehouse(spark, data_dir).totals("customer_type", "month")
-    trend = moving_average("sales", timeline("month", by=["customer_type"]), TREND_MONTHS)
+    trend = moving_average("sales", dated_timeline("month", by=["customer_type"]), TREND_MONTHS)
     return months.select("customer_type", "month", "sales", trend.alias("moving_avg_sales"))
 
 

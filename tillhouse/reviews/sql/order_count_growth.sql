@@ -1,7 +1,7 @@
 WITH compared AS (
     SELECT month, orders, [lag(orders) OVER months, lag(orders, 12) OVER months] AS earlier
     FROM month_totals
-    WINDOW months AS (ORDER BY month NULLS FIRST)
+    WINDOW months AS (PARTITION BY month IS NULL ORDER BY month)
 ),
 changes AS (
     SELECT *, [

@@ -1,11 +1,14 @@
 WITH days AS (
     SELECT order_date, sum(total_price)::DECIMAL(18, 2) AS sales,
-           sum(sum(total_price)) OVER alike AS total, count(*) OVER alike AS days
+           median(sum(total_price)::DECIMAL(19, 3)) OVER other_days AS usual
     FROM counted_lines
     WHERE order_date IS NOT NULL
     GROUP BY order_date, month
-    WINDOW alike AS (PARTITION BY month, dayofweek(order_date))
+    WINDOW other_days AS (
+        PARTITION BY month, dayofweek(order_date) ORDER BY order_date
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
+    )
 )
-SELECT order_date, sales, total / days AS usual_sales
+SELECT order_date, sales, usual::DOUBLE AS usual_sales
 FROM days
-WHERE total > 0 AND 2 * sales * days NOT BETWEEN total AND 4 * total
+WHERE usual > 0 AND 2 * sales NOT BETWEEN usual AND 4 * usual

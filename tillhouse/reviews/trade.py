@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import quarter_label, weekday_name
 from tillhouse.functions.numbers import MONEY, money_sum, money_total, ratio, whole_quotient
 from tillhouse.functions.text import mentions
 from tillhouse.operators.joins import broadcast_if_small
-from tillhouse.operators.series import lag_change, moving_average, timeline
+from tillhouse.operators.series import dated_timeline, lag_change, moving_average
 from tillhouse.plans.warehouse import add_up, open_warehouse
 from tillhouse.reports.sales import TREND_MONTHS
 
@@ -49,21 +49,31 @@ def weekday_sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_days(spark: SparkSession, data_dir: str, factor: int = 2) -> DataFrame:
-    """Days with over `factor` times, or under that part of, the month's usual for the weekday."""
-    days = open_warehouse(spark, data_dir).totals("month", "order_date")
-    days = days.withColumn("weekday", F.dayofweek("order_date"))
-    usual = days.groupBy("month", "weekday").agg(
-        F.expr("sum(sales) AS total"), F.expr("count(*) AS days")
-    )
-    unusual = days.join(usual, ["month", "weekday"]).where(
-        f"total > 0 AND (sales * days > {factor} * total OR {factor} * sales * days < total)"
+    """Days with over `factor` times, or under that part of, the month's usual for the weekday.
+
+    The usual is the median of the month's other days of that weekday, so that a day neither sets
+    its own measure nor, by being extreme, that of the others.
+    """
+    days = open_warehouse(spark, data_dir).totals("month", "order_date").dropna()
+    alike = Window.partitionBy("month", F.dayofweek("order_date"))
+    by_sales = F.sort_array(F.collect_list(F.struct("sales", "order_date")).over(alike))
+    compared = (
+        days.withColumn("alike", by_sales)
+        .selectExpr("*", "filter(alike, day -> day.order_date != order_date).sales AS others")
+        .selectExpr(
+            "order_date",
+            "sales",
+            "(get(others, (size(others) - 1) >> 1) + get(others, size(others) >> 1)) / 2 AS usual",
+        )
     )
-    return unusual.select("order_date", "sales", ratio("total", "days").alias("usual_sales"))
+    far_off = f"sales > {factor} * usual OR {factor} * sales < usual"
+    unusual = compared.where("usual > 0").where(far_off)
+    return unusual.selectExpr("order_date", "sales", "double(usual) AS usual_sales")
 
 
 def order_count_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change in the number of orders over 1 and 12 months with sales."""
-    months = timeline("month")
+    months = dated_timeline("month")
     return (
         open_warehouse(spark, data_dir)
         .totals("month")
@@ -80,7 +90,7 @@ def order_count_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def weight_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pounds sold without packaging each month, with their moving average."""
     months = open_warehouse(spark, data_dir).totals("month", pounds=True)
-    trend = moving_average("pounds", timeline("month"), TREND_MONTHS)
+    trend = moving_average("pounds", dated_timeline("month"), TREND_MONTHS)
     return months.select("month", "pounds", trend.alias("moving_avg_pounds"))
 
 
@@ -146,11 +156,15 @@ def category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of distinct orders, customers and products in each revised category."""
     warehouse = open_warehouse(spark, data_dir)
     sales = warehouse.sales().with_products(warehouse.hierarchy.select("product_id", "category_id"))
+    by_order, by_product = ["category_id", "customer_id", "order_id"], ["category_id", "product_id"]
     lines = sales.counted("customer_id")
-    return lines.groupBy("category_id").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("product_id").alias("products"),
+    seen = lines.groupingSets([by_order, by_product], *by_order, "product_id")
+    members = seen.count().groupBy("category_id", "customer_id", "product_id")
+    categories = members.agg(F.expr("count(order_id) AS orders")).groupBy("category_id")
+    return categories.agg(
+        F.expr("sum(orders) AS orders"),
+        F.expr("count(customer_id) AS customers"),
+        F.expr("count(product_id) AS products"),
     )
 
 
