@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, plan_of
-from tillhouse.registry import all_jobs, expected_sql
+from tillhouse.registry import JOB_MODULES, all_jobs, expected_sql
 
 JOBS = {name: job for name, job in all_jobs().items() if expected_sql(job)}
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
@@ -24,11 +24,14 @@ def check(job, session, folder: str) -> None:
 
 @pytest.fixture(scope="module")
 def checks(request, spark, spark_at_scale, samples, awkward_dir, empty_dir):
-    """The selected checks, run a few at a time, since a single small job leaves most cores idle."""
+    """The selected checks, run a few at a time, since a single small job leaves most cores idle.
+
+    Each store has a session of its own, as some jobs leave views under fixed names.
+    """
     stores = {
-        "sample": (spark, str(samples / "sf0.01")),
+        "sample": (spark.newSession(), str(samples / "sf0.01")),
         "awkward": (spark_at_scale, awkward_dir),
-        "empty": (spark, empty_dir),
+        "empty": (spark.newSession(), empty_dir),
     }
     selected = [
         (item.callspec.params["name"], item.callspec.params["store"])
@@ -68,5 +71,6 @@ def test_the_comparison_notices_a_wrong_result(spark, awkward_dir, spoil):
 
 
 def test_every_statement_belongs_to_a_job():
-    statements = {path.stem for path in resources.files("tillhouse").glob("*/sql/*.sql")}
+    packages = {resources.files(f"tillhouse.{name.partition('.')[0]}") for name in JOB_MODULES}
+    statements = {path.stem for package in packages for path in package.glob("sql/*.sql")}
     assert statements == {*JOBS, "shared_relations"}

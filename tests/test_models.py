@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from tests import awkward
-from tests.support import assert_same, query, rows, write_tables
+from tests.support import assert_same, query, rows, store_of, write_tables
 from tillhouse.models import jobs, recommendations
 from tillhouse.registry import shared_relations
 from tillhouse.sources.store import Store
@@ -33,6 +33,9 @@ SPEND = """
     FROM imported_lines
     WHERE total_price > 0 AND customer_id <> 'Unknown' AND subcategory_id IS NOT NULL
     GROUP BY ALL"""
+RECENT = """
+    SELECT customer_id, sum(total_price) FROM counted_lines
+    WHERE order_date BETWEEN DATE '2020-10-01' AND DATE '2021-09-30' GROUP BY ALL"""
 DAILY_SALES = """
     SELECT category_id, order_date, sum(total_price) FROM imported_lines
     WHERE order_date IS NOT NULL GROUP BY ALL"""
@@ -47,13 +50,6 @@ def exact(folder: str, sql: str):
     return query(folder, shared_relations() + sql)
 
 
-def store_of(folder, orders: list[tuple], **tables) -> str:
-    """A store with one line on each order, from (customer, date, amount) tuples."""
-    headers = [(key, customer, day) for key, (customer, day, _) in enumerate(orders)]
-    lines = [(key, key, 1, 1, None, None, order[2]) for key, order in enumerate(orders)]
-    return write_tables(folder, pos_orders=headers, pos_lines=lines, **tables)
-
-
 def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
     hits, misses = outcomes.sum(), (~outcomes).sum()
     return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * misses)
@@ -115,6 +111,37 @@ def test_one_huge_order_sets_no_prediction(spark, tmp_path):
     assert forecast == pytest.approx([100] * 28, rel=0.1)
 
 
+def test_steady_large_buyers_are_predicted_in_full_and_a_one_off_is_not(spark, tmp_path):
+    months = [date(year, month, 15) for year in (2020, 2021) for month in range(1, 13)]
+    orders = [(key, day, 10_000 if key < 250 else 40) for key in range(5000) for day in months]
+    orders.append((4999, "2021-05-02", 900_000))
+    found = rows(jobs.predict_customer_revenue(spark, store_of(tmp_path, orders)))
+    assert len(found) == 5000
+    assert sum(row[3] for row in found) == pytest.approx(3 * (250 * 10_000 + 4750 * 40), rel=0.1)
+    assert all(0.5 < row[3] / float(row[2]) < 2 for row in found if row[0] != "4999")
+    assert all(row[3] < 1000 for row in found if row[0] == "4999")
+
+
+def test_the_campaign_pairs_those_most_at_risk_and_draws_fairly(spark, samples):
+    folder, store = str(samples / "sf0.01"), Store(spark)
+    campaign = jobs.publish_retention_campaign(spark, folder, store.root).toPandas()
+    campaign = campaign.sort_values(["revenue_at_risk", "customer_id"], ascending=[False, True])
+    assert list(campaign.priority) == list(range(1, len(campaign) + 1))
+
+    by_customer, recent = campaign.set_index("customer_id"), dict(rows(exact(folder, RECENT)))
+    assert sorted(by_customer.index) == [row[0] for row in rows(exact(folder, CUSTOMER_OUTCOMES))]
+    assert dict(by_customer.recent_revenue) == {k: recent.get(k, 0) for k in by_customer.index}
+    at_risk = campaign.churn_probability * campaign.recent_revenue.astype(float)
+    assert list(campaign.revenue_at_risk) == pytest.approx(list(at_risk))
+    offers = store.read("suggestions").where("suggestion_rank = 1")
+    assert dict(by_customer.product_id.dropna()) == {row[0]: row[2] for row in rows(offers)}
+
+    targeted, others = np.split(campaign.arm.to_numpy(), [len(campaign) // 10 * 2])
+    assert set(others) == {"none"}
+    assert {tuple(sorted(pair)) for pair in targeted.reshape(-1, 2)} == {("control", "offer")}
+    assert 0.3 < np.mean(targeted[::2] == "offer") < 0.7
+
+
 @pytest.mark.parametrize(
     "job, cutoff, learned",
     [
@@ -264,11 +291,11 @@ def test_the_loyalty_range_compares_like_days(spark, tmp_path):
     orders += [("A", cheap, 12), ("A", dear, 52), ("B", dear, 52)]
     found = [row[:7] for row in rows(jobs.loyalty_effect(spark, store_of(tmp_path, orders)))]
     expected = [
-        ("order_value", 2, 116 / 3, 110 / 3, 0, 2, 0),
-        ("return_rate", 2, 0.5, 0, 0, 0.5, 0.125**0.5),
-        ("revenue_per_member", 2, 58, 30, 0, 28, None),
-        ("value_of_later_orders", 2, 52, 52, 0, 0, None),
-        ("widening_revenue", 2, 100, 100, 0, 0, None),
+        ("order_value", 2, 116 / 3, 110 / 3, 2, 0, 2),
+        ("return_rate", 2, 0.5, 0, 0.5, 0.125**0.5, 0.5 + 0.5**0.5),
+        ("revenue_per_member", 2, 58, 30, 28, None, 28),
+        ("value_of_later_orders", 2, 52, 52, 0, None, 0),
+        ("widening_revenue", 2, 100, 100, 0, None, 0),
     ]
     assert_same(found, expected)
 
@@ -280,7 +307,16 @@ def test_following_members_removes_both_who_takes_a_card_and_the_trend(spark, tm
     orders += [(None, late, 15), ("A", late, 37), ("B", late, 59)]
     found = rows(jobs.loyalty_effect(spark, store_of(tmp_path, orders)))
     expected = [
-        ("value_of_later_orders", 3, 48, 45, 0, 3, 1),
-        ("widening_revenue", 3, 31, 25, 0, 6, 2),
+        ("value_of_later_orders", 3, 48, 45, 3, 1, 5),
+        ("widening_revenue", 3, 31, 25, 6, 2, 10),
     ]
     assert_same([row[:7] for row in found[3:]], expected)
+
+
+def test_shrinking_orders_give_a_flagged_negative_gap_and_an_honest_limit(spark, tmp_path):
+    early, late = date(2021, 1, 1), date(2021, 2, 1)
+    orders = [(None, early, 10), ("A", early, 30), ("B", early, 30)]
+    orders += [(None, late, 10), ("A", late, 34), ("B", late, 24)]
+    found = rows(jobs.loyalty_effect(spark, store_of(tmp_path, orders)))
+    assert_same([found[3][:8]], [("value_of_later_orders", 2, 29, 30, -1, 5, 9, True)])
+    assert not found[0][7]

@@ -12,6 +12,7 @@ from tillhouse.loads import jobs as loads
 from tillhouse.plans import jobs as plans
 from tillhouse.quality import jobs as quality
 from tillhouse.reports import jobs as reports
+from tillhouse.reviews import catalog
 
 
 @pytest.fixture
@@ -40,6 +41,21 @@ def test_a_top_list_with_shares_reads_the_lines_once_and_sorts_only_its_leaders(
     assert "TakeOrderedAndProject(limit=21" in text
 
 
+@pytest.mark.parametrize(
+    "job",
+    [reports.annual_sales, reports.retail_cohort_revenue, insights.wholesale_threshold_sensitivity],
+)
+def test_lines_and_headers_are_scanned_once_and_grouped_without_sorting(plan, job):
+    text = plan(job)
+    assert (text.count("pos_lines.parquet"), text.count("pos_orders.parquet")) == (1, 1)
+    assert "SortAggregate" not in text
+
+
+def test_lines_of_selected_orders_are_found_by_the_ids_that_are_kept(plan):
+    text = plan(catalog.inactive_products_sold)
+    assert "LeftAnti" not in text and re.search(r"Join \[order_id.*LeftSemi", text)
+
+
 @pytest.mark.parametrize(
     "job", [reports.annual_sales, reports.top_products, reports.loyalty_summary]
 )

@@ -2,13 +2,14 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import rows, stored
 from tillhouse.sources import scratch
-from tillhouse.sources.store import Store
+from tillhouse.sources.store import Store, by_id_range
 
 
 @pytest.fixture
@@ -69,6 +70,30 @@ def test_compacting_keeps_rows_and_marks_and_rewrites_only_scattered_partitions(
     assert store.folders("numbers", [2]) == untouched
 
 
+def test_consolidating_merges_small_new_folders_and_leaves_a_large_old_one(spark, store):
+    store.replace(flat=spark.range(100_000))
+    large = store.folders("flat")
+    with patch("tillhouse.sources.store.MAX_FOLDERS", 3), store.update() as update:
+        for _ in range(3):
+            update.append("flat", spark.range(-2, 0))
+            update.consolidate("flat", lambda entries: entries.distinct())
+    assert store.folders("flat")[:-1] == large
+    assert store.read("flat").count() == 100_002
+
+
+def test_id_ranges_ascend_with_the_ids_and_never_wrap(spark):
+    ranges = spark.range(-(2**63), 2**63 - 1, 2**53).union(spark.range(0, 2**30, 2**20))
+    found = [part for _, part in rows(ranges.distinct().selectExpr("id", by_id_range("id")))]
+    assert found == sorted(set(found))
+
+
+def test_a_new_reader_finds_the_latest_of_many_versions(spark, store):
+    for number in range(40):
+        with store.update(batch=number):
+            pass
+        assert Store(spark, store.root).mark("batch") == number
+
+
 def test_the_slower_of_two_writers_fails(spark, store):
     with pytest.raises(FileExistsError), store.update() as update:
         update.append("numbers", spark.range(10, 11))

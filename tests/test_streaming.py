@@ -7,12 +7,14 @@ from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import awkward
 from tests.support import assert_matches_sql, crash_after_writing, rows, write_table, write_tables
 from tillhouse.loads.merges import store_correctable_lines
 from tillhouse.policy import Policy
+from tillhouse.sources import scratch
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.store import Store
 from tillhouse.streaming import customers, jobs, sales
@@ -49,9 +51,7 @@ class Till:
                 drain(writer)
 
 
-def read(table: str):
-    return lambda store: store.read(table)
-
+VISITS = customers.visits_ledger()
 
 # For each job: how to start its stream, its inputs, a table that it writes, and its result.
 STREAMS = {
@@ -65,13 +65,13 @@ STREAMS = {
         lambda raw: sales.daily_sales,
         ["pos_lines", "pos_orders"],
         "daily_sales",
-        read("daily_sales"),
+        sales.DAILY_SALES.read,
     ),
     jobs.stream_product_totals: (
         lambda raw: partial(sales.product_totals, raw=raw),
         ["pos_lines"],
         "product_totals",
-        read("product_totals"),
+        lambda store: sales.PRODUCT_TOTALS.read(store).drop("batch"),
     ),
     jobs.stream_line_corrections: (
         lambda raw: sales.line_corrections,
@@ -83,19 +83,19 @@ STREAMS = {
         lambda raw: partial(customers.customer_dimension, policy=raw.policy),
         ["pos_orders"],
         "customers",
-        read("customers"),
+        customers.CUSTOMERS.read,
     ),
     jobs.stream_customer_visits: (
         lambda raw: partial(customers.customer_visits, policy=raw.policy),
         ["pos_orders"],
         "visits",
-        read("visits"),
+        VISITS.read,
     ),
     jobs.stream_wholesale_alerts: (
         lambda raw: partial(customers.wholesale_alerts, raw=raw),
         ["pos_lines"],
         "trade_spend",
-        read("alerts"),
+        lambda store: store.read("alerts"),
     ),
 }
 
@@ -123,21 +123,59 @@ def test_shuffled_deliveries_and_crashes_give_the_batch_result(spark, awkward_di
     assert_matches_sql(result(till.store), job, awkward_dir)
 
 
+def deliveries(keys: range) -> dict[str, list]:
+    """For each key an order, a customer, a product and a line of its own, and a correction."""
+    return {
+        "pos_orders": [(key, key, date.fromordinal(737_000 + key), "10:00:00") for key in keys],
+        "pos_lines": [(key, key, key, 1, 1, 1, 80) for key in keys],
+        "line_corrections": [(key, key * 7 % 50, "2021-01-01 10:00", True) for key in keys],
+    }
+
+
+@pytest.mark.parametrize("job", [job for job in STREAMS if job is not jobs.stream_export_ingest])
+def test_a_batch_writes_as_much_after_ten_times_the_history(spark, tmp_path, job):
+    start, inputs, _, _ = STREAMS[job]
+    catalog = {
+        "pos_categories": [(6, "Whls_Grocery")],
+        "pos_subcategories": [(1, "Sacks", 6)],
+        "pos_products": [(key, "Oats", None, 1, 2) for key in range(600)],
+    }
+    raw = RawTables(spark, write_tables(tmp_path / "raw", **catalog, **deliveries(range(600))))
+    till, written = Till(spark, tmp_path, start(raw)), []
+    if job is jobs.stream_line_corrections:
+        store_correctable_lines(raw["pos_lines"], till.store)
+    for keys in (range(50), range(50, 55), range(55, 550), range(550, 555)):
+        till.run(**{name: deliveries(keys)[name] for name in inputs})
+        files = Path(till.store.root).rglob("*.parquet")
+        written.append(sum(pq.read_metadata(file).num_rows for file in files))
+    assert written[3] - written[2] == written[1] - written[0] in (5, 10)
+
+
+def test_a_backlog_comes_in_limited_batches_that_leave_nothing_staged(spark, empty_dir, tmp_path):
+    staged = Path(scratch.shared_folder(spark).removeprefix("file:"), "tillhouse", "staged")
+    before, store = set(staged.glob("*")), Store(spark, tmp_path / "store")
+    for key in range(3):
+        write_table(tmp_path / "pos_orders" / f"{key}.parquet", "pos_orders", [(key, "A")])
+    found = jobs.stream_customer_dimension(spark, empty_dir, store.root, str(tmp_path), max_files=1)
+    assert (rows(found)[0][1], store.mark("batch")) == (3, 2)
+    assert set(staged.glob("*")) == before
+
+
 def test_a_line_waits_for_its_header(spark, tmp_path):
     till = Till(spark, tmp_path, sales.daily_sales)
     till.run(pos_lines=[{"line_id": 1, "order_id": 5, "total_price": 3}])
-    assert rows(till.store.read("daily_sales")) == []
+    assert rows(sales.DAILY_SALES.read(till.store)) == []
     till.run(pos_orders=[(5, None, "2021-01-01")] * 2)
-    assert rows(till.store.read("daily_sales")) == [(date(2021, 1, 1), 3, 1, 1, 3.0)]
+    assert rows(sales.DAILY_SALES.read(till.store)) == [(date(2021, 1, 1), 3, 1, 1, 3.0)]
 
 
 def test_a_late_order_joins_two_visits_across_the_turn_of_the_year(spark, tmp_path):
     till = Till(spark, tmp_path, partial(customers.customer_visits, policy=Policy()))
     moments = [("2020-12-31", "23:40:00"), ("2021-01-01", "00:40:00"), ("2021-01-01", "01:10:01")]
     till.run(pos_orders=[(key, "A", *moment) for key, moment in enumerate(moments)])
-    assert till.store.read("visits").count() == 3
+    assert VISITS.read(till.store).count() == 3
     till.run(pos_orders=[(9, "A", "2021-01-01", "00:10:00")])
-    assert rows(till.store.read("visits")) == [
+    assert rows(VISITS.read(till.store)) == [
         ("A", datetime(2020, 12, 31, 23, 40), datetime(2021, 1, 1, 0, 40), 3),
         ("A", datetime(2021, 1, 1, 1, 10, 1), datetime(2021, 1, 1, 1, 10, 1), 1),
     ]

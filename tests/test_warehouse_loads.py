@@ -5,11 +5,12 @@ from __future__ import annotations
 from decimal import Decimal
 from unittest.mock import patch
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, crash_after_writing, query, rows, stored
-from tillhouse.loads import build, jobs, publish
+from tillhouse.loads import build, dashboard, jobs, publish, upkeep
 from tillhouse.operators.integrity import IntegrityError
 from tillhouse.plans.warehouse import TABLES, DerivedWarehouse, StoredWarehouse
 from tillhouse.policy import Policy
@@ -74,7 +75,7 @@ def test_a_build_that_crashes_in_every_table_ends_up_whole(spark, raw, whole):
 
 def test_a_build_cannot_be_resumed_or_refreshed_under_other_rules(spark, built, awkward_dir):
     other = RawTables(spark, awkward_dir, Policy(wholesale_threshold=Decimal(1)))
-    for load in (build.resume_build, build.merge_orders):
+    for load in (build.resume_build, upkeep.merge_sales):
         with pytest.raises(ValueError, match="different policy"):
             load(other, built)
 
@@ -85,7 +86,7 @@ def test_a_refresh_equals_one_load_keeps_old_files_and_can_be_repeated(spark, ra
     build.build_warehouse(earlier, store, check=False)
     old_folders = {*store.folders("orders"), *store.folders("lines")}
     for _ in range(2):
-        build.merge_orders(raw, store)
+        upkeep.merge_sales(raw, store)
         assert stored(store) == whole
     assert old_folders < {*store.folders("orders"), *store.folders("lines")}
 
@@ -100,6 +101,17 @@ def test_published_reports_equal_those_from_the_raw_tables(spark, built, awkward
         assert (row_count, control_total) == (len(control), sum(filter(None, control)))
 
 
+def test_analyses_of_the_warehouse_equal_those_of_the_raw_tables(spark, built, awkward_dir):
+    store = Store(spark)
+    summary = rows(jobs.publish_warehouse_analyses(spark, built.root, store.root))
+    controls = {analysis.__name__: column for analysis, column in publish.ANALYSES.items()}
+    assert [row[0] for row in summary] == sorted(controls) and len(summary) == 18
+    for name, row_count, control_total in summary:
+        assert_matches_sql(store.read(name), JOBS[name], awkward_dir)
+        control = query(awkward_dir, expected_sql(JOBS[name]))[controls[name]]
+        assert (row_count, control_total) == (len(control), pc.sum(control).as_py())
+
+
 def test_empty_reports_are_published_too(spark, empty_dir):
     summary = rows(jobs.publish_exploration_reports(spark, empty_dir))
     assert [row[1:] for row in summary] == [(0, None)] * 17
@@ -125,11 +137,12 @@ def test_one_year_of_the_dashboard_extract_is_replaced_alone(spark, raw, built,
     extract = jobs.publish_dashboard_extract(spark, built.root, store.root)
     assert_matches_sql(extract, jobs.publish_dashboard_extract, awkward_dir)
 
-    that_year = set(store.folders(publish.DASHBOARD, [2020]))
-    other_years = set(store.folders(publish.DASHBOARD)) - that_year
+    that_year = set(store.folders(dashboard.TABLE, [2020]))
+    other_years = set(store.folders(dashboard.TABLE)) - that_year
     no_sales = DerivedWarehouse(raw.replacing(pos_lines=raw["pos_lines"].limit(0)))
-    publish.publish_dashboard_extract(no_sales, store, 2020)
-    assert set(store.folders(publish.DASHBOARD)) == other_years
+    with store.update() as update:
+        dashboard.write_extract(no_sales, update, [2020])
+    assert set(store.folders(dashboard.TABLE)) == other_years
     restored = jobs.publish_dashboard_extract(spark, built.root, store.root, 2020)
     assert rows(restored) == rows(extract)
 
@@ -141,5 +154,5 @@ def test_an_extract_that_loses_sales_is_not_published(spark, built):
     store = Store(spark)
     with patch.object(StoredWarehouse, "with_customer_type", losing_orders):
         with pytest.raises(IntegrityError):
-            publish.publish_dashboard_extract(StoredWarehouse(built), store)
+            jobs.publish_dashboard_extract(spark, built.root, store.root)
     assert store.tables() == []

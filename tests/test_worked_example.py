@@ -172,3 +172,39 @@ def test_orders_per_trading_day_are_cut_off(run):
 
 def test_lifetime_revenue_leaves_out_anonymous_and_wholesale_sales(run):
     assert_same(run(reports.retail_lifetime_revenue), [(3, Decimal("328.01"), 328.01 / 3)])
+
+
+def test_lifetime_revenue_by_cohort_and_for_wholesale(run):
+    cohorts = [("2019-Q1", 2, Decimal("148.01"), 74.005), ("2021-Q2", 1, 180, 180)]
+    assert_same(run(reports.retail_cohort_revenue), cohorts)
+    assert_same(run(reports.wholesale_lifetime_revenue), [(1, Decimal("75.01"), 75.01)])
+    assert_same(run(reports.wholesale_cohort_revenue), [("2020-Q1", 1, Decimal("75.01"), 75.01)])
+
+
+def test_top_lists_follow_the_edited_hierarchy_and_keep_namesake_subcategories_apart(run):
+    assert run(reports.top_months, "sales") == decimals("192.01 135 75.01 5")
+    assert run(reports.category_sales, "category") == [(None,), ("Trade",), ("Pantry",)]
+    assert run(reports.category_sales, "sales") == decimals("407.02 380.01 27.01")
+    assert run(reports.top_subcategories, "sales") == decimals("300.01 80 12.01 6 5 4")
+    names = run(reports.top_subcategories, "subcategory", "category")
+    assert (names[1], names[4]) == (("Flour", "Trade"), ("Flour", "Pantry"))
+
+
+def test_only_weighed_products_are_ranked_by_weight(run):
+    assert run(reports.top_products_by_weight, "product_id") == decimals("5 3 1 4 8 7")
+    assert_same(run(reports.top_products_by_weight, "pounds_share")[:1], [(10 / 17.5015,)])
+
+
+def test_moving_order_value_weighs_every_month_alike(run):
+    everyone = [(5, 5), (45, 25), (75.01, 125.01 / 3), (96.005, 216.015 / 3)]
+    assert_same(run(reports.monthly_aov, "aov", "moving_avg_aov"), everyone)
+    retail = [(5, 5), (45, 25), (96.005, 146.005 / 3)]
+    assert_same(run(reports.retail_monthly_aov, "aov", "moving_avg_aov"), retail)
+
+
+def test_type_shares_are_of_all_sales_and_loyalty_shares_of_retail_sales(run):
+    figures = "sales_share", "orders", "customers"
+    by_type = [("Retail", 332.01 / 407.02, 6, 4), ("Wholesale", 75.01 / 407.02, 1, 1)]
+    assert_same(sorted(run(reports.customer_type_summary, "customer_type", *figures)), by_type)
+    by_card = [("Anonymous", 4 / 332.01, 1, 1), ("CustomerIDs", 328.01 / 332.01, 5, 3)]
+    assert_same(sorted(run(reports.loyalty_summary, "loyalty_type", *figures)), by_card)

@@ -9,18 +9,19 @@ from tillhouse.functions.numbers import ratio
 from tillhouse.operators.baskets import PAIR, frequent_pairs, frequent_products, frequent_sets
 from tillhouse.operators.graphs import page_rank
 from tillhouse.operators.joins import Lookup, measured
-from tillhouse.plans.sales import Sales
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.scratch import materialize
 
 
-def basket_items(sales: Sales) -> DataFrame:
+def basket_items(warehouse: Warehouse) -> DataFrame:
     """The distinct products that were paid for on each order, stored for repeated reading."""
-    paid = sales.where_line("product_id IS NOT NULL AND sale_amount > 0").counted()
+    paid = warehouse.rung_up.where_line("product_id IS NOT NULL AND sale_amount > 0").counted()
     return materialize(paid.select("order_id", "product_id").distinct())
 
 
-def basket_pairs(items: DataFrame, min_baskets: int = 5) -> DataFrame:
+def basket_pairs(warehouse: Warehouse, min_baskets: int = 5) -> DataFrame:
     """Pairs that share enough baskets, with the confidence in each direction and their lift."""
+    items = basket_items(warehouse)
     products = frequent_products(items, min_baskets)
     pairs = supported = measured(frequent_pairs(items, products, min_baskets))
     for side, other in (PAIR, PAIR[::-1]):
@@ -35,8 +36,9 @@ def basket_pairs(items: DataFrame, min_baskets: int = 5) -> DataFrame:
     )
 
 
-def frequent_baskets(items: DataFrame, min_baskets: int = 10, one_in: int = 1000) -> DataFrame:
+def frequent_baskets(warehouse: Warehouse, min_baskets: int = 10, one_in: int = 1000) -> DataFrame:
     """Sets of any size that are in `min_baskets` baskets and in one of every `one_in`."""
+    items = basket_items(warehouse)
     baskets = _count_baskets(items)
     sets = frequent_sets(items, max(min_baskets, -(-baskets // one_in)))
     return sets.select(
@@ -47,8 +49,9 @@ def frequent_baskets(items: DataFrame, min_baskets: int = 10, one_in: int = 1000
     )
 
 
-def anchor_products(items: DataFrame, min_baskets: int = 2) -> DataFrame:
+def anchor_products(warehouse: Warehouse, min_baskets: int = 2) -> DataFrame:
     """PageRank over the products, linked by the number of baskets that they share."""
+    items = basket_items(warehouse)
     pairs = frequent_pairs(items, frequent_products(items, min_baskets), min_baskets)
     ranked = page_rank(pairs.toDF("source", "target", "weight"))
     return ranked.withColumnRenamed("node", "product_id")

@@ -1,12 +1,10 @@
 """How the range earns its money: margins, best sellers, prices and volumes.
 
-`categories` gives the `category_id` of each product. Lines that reach none form a null category.
+Products count under the category of their import. Lines that reach none form a null category.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,12 +12,11 @@ from tillhouse.functions.numbers import money_sum, money_total, or_zero, ratio
 from tillhouse.operators.joins import Lookup, broadcast_if_small, measured
 from tillhouse.operators.ranking import top_per_group, with_total_before
 from tillhouse.operators.series import timeline
-from tillhouse.plans.sales import Sales
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.scratch import checkpoint, materialize
 
 
-def category_margin(sales: Sales, categories: DataFrame) -> DataFrame:
+def category_margin(warehouse: Warehouse) -> DataFrame:
     """Sales and gross margin by category and year, with subtotals. Margin needs a line's cost."""
     amounts = {
         "sales": "sale_amount",
@@ -27,13 +24,13 @@ def category_margin(sales: Sales, categories: DataFrame) -> DataFrame:
         "margin": "sale_amount - cost",
     }
     products = (
-        sales.counted("order_date")
+        warehouse.rung_up.counted("order_date")
         .groupBy("product_id", F.year("order_date").alias("year"))
         .agg(*[F.expr(f"sum({amount}) AS {name}") for name, amount in amounts.items()])
     )
     level = "elt(int(grouping_id()) + 1, 'category_year', 'category', 'year', 'total') AS level"
     return (
-        products.join(broadcast_if_small(categories), "product_id", "left")
+        products.join(broadcast_if_small(warehouse.imported_categories), "product_id", "left")
         .cube("category_id", "year")
         .agg(F.expr(level), *[money_total(name).alias(name) for name in amounts])
         .select("level", "category_id", "year", *amounts)
@@ -41,12 +38,14 @@ def category_margin(sales: Sales, categories: DataFrame) -> DataFrame:
     )
 
 
-def price_volume_bridge(sales: Sales, categories: DataFrame, years: Sequence[int]) -> DataFrame:
+def price_volume_bridge(warehouse: Warehouse) -> DataFrame:
     """Split each year's change on the year before into new and dropped products, volume and price.
 
     Over the products sold in both years, the volume index values the later quantities at the
     earlier prices (Laspeyres), and the price index explains the rest (Paasche).
     """
+    policy, sales = warehouse.policy, warehouse.rung_up
+    years = range(policy.first_day.year + 1, policy.last_day.year + 1)
     lines = sales.where_line("product_id IS NOT NULL AND quantity > 0").counted("order_date")
     yearly = lines.groupBy("product_id", F.year("order_date").alias("sold_in")).agg(
         F.expr("sum(sale_amount) AS amount"), F.expr("sum(quantity) AS units")
@@ -67,7 +66,7 @@ def price_volume_bridge(sales: Sales, categories: DataFrame, years: Sequence[int
     continuing_later = F.expr("sum(later) FILTER (WHERE growth IS NOT NULL)")
     at_earlier_prices = F.expr("sum(earlier * growth)")
     return (
-        products.join(broadcast_if_small(categories), "product_id", "left")
+        products.join(broadcast_if_small(warehouse.imported_categories), "product_id", "left")
         .groupBy("category_id", "year")
         .agg(
             money_total("earlier").alias("previous_sales"),
@@ -81,13 +80,13 @@ def price_volume_bridge(sales: Sales, categories: DataFrame, years: Sequence[int
 
 
 def product_abc_classes(
-    sales: Sales, products: DataFrame, a_percent: int = 80, b_percent: int = 95
+    warehouse: Warehouse, a_percent: int = 80, b_percent: int = 95
 ) -> DataFrame:
     """Class each product by the share of sales that better sellers take; D if it earns nothing."""
-    sold = sales.counted("order_date").groupBy("product_id")
+    sold = warehouse.rung_up.counted("order_date").groupBy("product_id")
     totals = sold.agg(F.expr("sum(sale_amount) AS sales"), F.expr("max(order_date) AS last_sold"))
     catalog = checkpoint(
-        products.join(totals, "product_id", "left").select(
+        warehouse.imported_products.join(totals, "product_id", "left").select(
             "product_id", or_zero("sales").alias("sales"), "last_sold"
         )
     )
@@ -106,18 +105,18 @@ def product_abc_classes(
     return catalog.withColumn("abc_class", abc_class.otherwise("C"))
 
 
-def category_best_sellers(sales: Sales, categories: DataFrame, count: int = 3) -> DataFrame:
+def category_best_sellers(warehouse: Warehouse, count: int = 3) -> DataFrame:
     """Each category's best sellers of each month, with their rank in the month before.
 
     No category is ever ranked in full: an earlier rank is one more than the number of products
     that beat the leader then, and those are counted in parallel.
     """
     group = ["category_id", "month"]
-    dated = sales.where_order("order_date IS NOT NULL").counted("order_date")
+    dated = warehouse.rung_up.where_order("order_date IS NOT NULL").counted("order_date")
     monthly = materialize(
         dated.groupBy("product_id", F.last_day("order_date").alias("month"))
         .agg(money_sum("sale_amount").alias("sales"))
-        .join(broadcast_if_small(categories.dropna()), "product_id")
+        .join(broadcast_if_small(warehouse.imported_categories.dropna()), "product_id")
     )
     leaders = measured(top_per_group(monthly, group, [F.desc("sales"), "product_id"], count))
     a_month_back = leaders.selectExpr("product_id", "last_day(add_months(month, -1)) AS month")
@@ -140,9 +139,9 @@ def category_best_sellers(sales: Sales, categories: DataFrame, count: int = 3) -
     )
 
 
-def product_price_history(sales: Sales) -> DataFrame:
+def product_price_history(warehouse: Warehouse) -> DataFrame:
     """Each product's periods at one price. A day's price is the one on most of its lines."""
-    lines = sales.where_line("product_id IS NOT NULL AND line_price_each IS NOT NULL")
+    lines = warehouse.rung_up.where_line("product_id IS NOT NULL AND line_price_each IS NOT NULL")
     daily = (
         lines.where_order("order_date IS NOT NULL")
         .counted("order_date")

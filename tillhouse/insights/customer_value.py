@@ -6,17 +6,17 @@ distinct values are ranked in parallel.
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import money_sum, ratio
+from tillhouse.functions.numbers import money_sum, money_total, ratio
 from tillhouse.operators.ranking import share_of_total, with_total_before
 from tillhouse.operators.series import timeline, trailing_sum
-from tillhouse.plans.sales import Sales, is_known, known_through
+from tillhouse.plans.customers import card_spend, spend_by_customer
+from tillhouse.plans.sales import is_known, known_through
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.policy import Policy
 from tillhouse.sources.scratch import checkpoint
 
 # Each score with the figure that it grades, signed so that more is better.
@@ -27,8 +27,9 @@ RFM_MEASURES = {
 }
 
 
-def rfm_scores(sales: Sales, policy: Policy, levels: int = 5) -> DataFrame:
+def rfm_scores(warehouse: Warehouse, levels: int = 5) -> DataFrame:
     """Grade customers from 1 to `levels` by the share of customers who do strictly worse."""
+    policy, sales = warehouse.policy, warehouse.rung_up.narrowed("customer_id", "order_date")
     in_scope = known_through(policy.last_day, *policy.house_accounts)
     orders = sales.where_order(in_scope).order_totals()
     customers = checkpoint(
@@ -89,11 +90,29 @@ def revenue_concentration(warehouse: Warehouse) -> DataFrame:
     return deciles.withColumns(shares).orderBy("customer_type", "decile")
 
 
+def threshold_sensitivity(warehouse: Warehouse, thresholds: Sequence[int]) -> DataFrame:
+    """How many customers would be wholesale at each threshold, and their share of all sales."""
+
+    def at(threshold: int) -> Column:
+        is_wholesale = is_known() & (F.col("top_trade_spend") > threshold)
+        sales = money_total("sales", where=is_wholesale)
+        return F.struct(
+            F.lit(threshold).alias("threshold"),
+            F.count_if(is_wholesale).alias("wholesale_customers"),
+            sales.alias("wholesale_sales"),
+            ratio(sales, F.sum("sales")).alias("sales_share"),
+        )
+
+    customers = spend_by_customer(card_spend(warehouse.rung_up, warehouse.trade_products))
+    return customers.agg(F.array(*map(at, thresholds)).alias("rows")).select(F.inline("rows"))
+
+
 def win_back_list(
-    sales: Sales, today: date, min_visits: int = 3, min_days_away: int = 90, gaps_missed: int = 3
+    warehouse: Warehouse, min_visits: int = 3, min_days_away: int = 90, gaps_missed: int = 3
 ) -> DataFrame:
     """Regulars who have been away for more than `gaps_missed` times their usual gap."""
-    lines = sales.where_order(known_through(today)).counted("customer_id", "order_date")
+    today = warehouse.policy.last_day
+    lines = warehouse.rung_up.where_order(known_through(today)).counted("customer_id", "order_date")
     # One pass gives a row for each of a customer's days and one for each of their products.
     by_day, by_product = ["customer_id", "order_date"], ["customer_id", "product_id"]
     spend = lines.groupingSets([by_day, by_product], *by_day, "product_id").agg(

@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import money_sum, ratio
 from tillhouse.operators.edits import stack
 from tillhouse.operators.graphs import connected_components
-from tillhouse.operators.joins import lookup
-from tillhouse.plans.customers import usable_replacements
+from tillhouse.operators.joins import lookup, measured
+from tillhouse.plans.customers import card_spend, classified, spend_by_customer, usable_replacements
 from tillhouse.plans.sales import is_known
+from tillhouse.plans.warehouse import Warehouse
+from tillhouse.policy import RETAIL, WHOLESALE
+from tillhouse.sources.literals import literal_table
 from tillhouse.sources.scratch import materialize
 
 
 def resolve_identities(orders: DataFrame, replacements: DataFrame) -> DataFrame:
     """Each card with its identity, named by its lowest card, and that identity's order history."""
-    links = usable_replacements(replacements).selectExpr(
-        "old_customer_id AS source", "new_customer_id AS target"
-    )
+    links = _links(replacements)
     mentions = [
         orders.where(is_known()).select("customer_id", "order_id", "order_date"),
         links.where("source = target").selectExpr("source AS customer_id"),
@@ -40,3 +42,47 @@ def resolve_identities(orders: DataFrame, replacements: DataFrame) -> DataFrame:
     )
     members = cards.select("customer_id", "component")
     return lookup(members, identities, "component", "customer_id", "inner").drop("component")
+
+
+def lifetime_revenue_by_identity(warehouse: Warehouse, replacements: DataFrame) -> DataFrame:
+    """Revenue per shopper by type and cohort, and for each type under the cohort 'All'.
+
+    A shopper's type and cohort follow from all their cards together. A retail shopper who holds a
+    house account is left out.
+    """
+    shoppers = classified(_shoppers(warehouse, replacements), warehouse.policy)
+    counted = shoppers.where((F.col("customer_type") == WHOLESALE) | F.isnull("house_cards"))
+    entries = counted.selectExpr(
+        "customer_type", "explode(array(cohort_quarter, 'All')) AS cohort_quarter", "cards", "sales"
+    )
+    both_types = [(RETAIL, "All"), (WHOLESALE, "All")]
+    always = literal_table(entries.sparkSession, both_types, entries.schema[:2])
+    cohorts = stack([entries, always]).groupBy(always.columns)
+    return cohorts.agg(
+        F.expr("count(sales) AS shoppers"),
+        F.expr("zeroifnull(sum(cards)) AS cards"),
+        money_sum("sales").alias("revenue"),
+    ).withColumn("revenue_per_shopper", ratio("revenue", "shoppers"))
+
+
+def _shoppers(warehouse: Warehouse, replacements: DataFrame) -> DataFrame:
+    """The `spend_by_customer` of identities, with their `cards` that bought and `house_cards`."""
+    known = warehouse.rung_up.where_order(is_known())
+    spend = materialize(card_spend(known, warehouse.trade_products))
+    buying = spend.where("sales IS NOT NULL").selectExpr("customer_id", "1 AS cards").distinct()
+    house = [(card, 1) for card in warehouse.policy.house_accounts]
+    house = literal_table(spend.sparkSession, house, "customer_id string, house_cards int")
+
+    linked = measured(connected_components(_links(replacements)).toDF("customer_id", "component"))
+    cards = lookup(stack([spend, buying, house]), linked, "customer_id", "trade_product_id")
+    identity = F.coalesce("component", "customer_id").alias("customer_id")
+    counts = [F.sum(name).alias(name) for name in ("cards", "house_cards")]
+    pooled = cards.groupBy(identity, "trade_product_id").agg(
+        F.expr("sum(sales) AS sales"), F.expr("min(first_order) AS first_order"), *counts
+    )
+    return spend_by_customer(pooled, *counts)
+
+
+def _links(replacements: DataFrame) -> DataFrame:
+    usable = usable_replacements(replacements)
+    return usable.selectExpr("old_customer_id AS source", "new_customer_id AS target")

@@ -1,13 +1,24 @@
-"""Retention, customer value, range, basket and traffic analyses of a folder of raw tables."""
+"""Retention, customer value, range, basket and traffic analyses.
+
+`data_dir` holds either the raw tables or a built warehouse. The two jobs on identities need the
+raw `card_replacements` in it.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.insights import affinity, assortment, customer_value, estimates, retention, traffic
-from tillhouse.insights.identities import resolve_identities
-from tillhouse.plans.catalog import Catalog
-from tillhouse.plans.sales import Sales, clean_headers
+from tillhouse.insights import (
+    affinity,
+    assortment,
+    customer_value,
+    estimates,
+    identities,
+    retention,
+    traffic,
+)
 from tillhouse.plans.warehouse import open_warehouse
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.store import Store
@@ -15,43 +26,37 @@ from tillhouse.sources.store import Store
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each quarterly cohort that orders again in each later quarter."""
-    raw = RawTables(spark, data_dir)
-    return retention.cohort_retention(clean_headers(raw["pos_orders"], raw.policy))
+    return retention.cohort_retention(open_warehouse(spark, data_dir))
 
 
 def cohort_revenue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per customer by age of the monthly cohort, so that cohorts compare at equal age."""
-    raw = RawTables(spark, data_dir)
-    return retention.cohort_revenue_curve(Sales.from_raw(raw), raw.policy)
+    return retention.cohort_revenue_curve(open_warehouse(spark, data_dir))
 
 
 def monthly_customer_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's change in sales, by new, retained, returned and lapsed customers."""
-    raw = RawTables(spark, data_dir)
-    return retention.monthly_customer_flow(Sales.from_raw(raw), raw.policy)
+    return retention.monthly_customer_flow(open_warehouse(spark, data_dir))
 
 
 def second_visit_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each cohort takes to come a second time, allowing for those not back yet."""
-    raw = RawTables(spark, data_dir)
-    return retention.second_visit_survival(clean_headers(raw["pos_orders"], raw.policy), raw.policy)
+    return retention.second_visit_survival(open_warehouse(spark, data_dir))
 
 
 def first_basket_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which subcategories in a first purchase go with coming back within 90 days."""
-    raw = RawTables(spark, data_dir)
-    return retention.first_basket_retention(Sales.from_raw(raw), raw["pos_products"], raw.policy)
+    return retention.first_basket_retention(open_warehouse(spark, data_dir))
 
 
 def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon customers buy each product again, to time refill reminders."""
-    return retention.repurchase_intervals(Sales.from_raw(RawTables(spark, data_dir)))
+    return retention.repurchase_intervals(open_warehouse(spark, data_dir))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known customer's scores, from 1 to 5, for recency, frequency and spend."""
-    raw = RawTables(spark, data_dir)
-    return customer_value.rfm_scores(Sales.from_raw(raw), raw.policy)
+    return customer_value.rfm_scores(open_warehouse(spark, data_dir))
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,46 +66,52 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def win_back_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regulars who have stayed away unusually long, each with their favourite product."""
-    raw = RawTables(spark, data_dir)
-    return customer_value.win_back_list(Sales.from_raw(raw), raw.policy.last_day)
+    return customer_value.win_back_list(open_warehouse(spark, data_dir))
 
 
 def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loyalty cards grouped into shoppers, so that a new card is not taken for a new customer."""
-    raw = RawTables(spark, data_dir)
-    orders = clean_headers(raw["pos_orders"], raw.policy).dropDuplicates(["order_id"])
-    return resolve_identities(orders, raw["card_replacements"])
+    headers = open_warehouse(spark, data_dir).headers
+    orders = headers.select("order_id", "customer_id", "order_date").distinct()
+    return identities.resolve_identities(orders, RawTables(spark, data_dir)["card_replacements"])
+
+
+def lifetime_revenue_by_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohorts and lifetime revenue per shopper rather than per card."""
+    replacements = RawTables(spark, data_dir)["card_replacements"]
+    return identities.lifetime_revenue_by_identity(open_warehouse(spark, data_dir), replacements)
+
+
+def wholesale_threshold_sensitivity(
+    spark: SparkSession, data_dir: str, thresholds: Sequence[int] = range(0, 501, 25)
+) -> DataFrame:
+    """How the number of wholesale customers and their share of sales move with the threshold."""
+    return customer_value.threshold_sensitivity(open_warehouse(spark, data_dir), thresholds)
 
 
 def category_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and gross margin by category and year, with every subtotal."""
-    raw = RawTables(spark, data_dir)
-    return assortment.category_margin(Sales.from_raw(raw), Catalog(raw).imported_category_ids)
+    return assortment.category_margin(open_warehouse(spark, data_dir))
 
 
 def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's yearly change in sales, by volume, price, new and dropped products."""
-    raw = RawTables(spark, data_dir)
-    years = range(raw.policy.first_day.year + 1, raw.policy.last_day.year + 1)
-    categories = Catalog(raw).imported_category_ids
-    return assortment.price_volume_bridge(Sales.from_raw(raw), categories, years)
+    return assortment.price_volume_bridge(open_warehouse(spark, data_dir))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalog in classes A to C by contribution to sales, and D for none."""
-    raw = RawTables(spark, data_dir)
-    return assortment.product_abc_classes(Sales.from_raw(raw), raw["pos_products"])
+    return assortment.product_abc_classes(open_warehouse(spark, data_dir))
 
 
 def category_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's three best sellers of each month, and their rank a month earlier."""
-    raw = RawTables(spark, data_dir)
-    return assortment.category_best_sellers(Sales.from_raw(raw), Catalog(raw).imported_category_ids)
+    return assortment.category_best_sellers(open_warehouse(spark, data_dir))
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price history that the catalog overwrites, rebuilt as periods from the till's prices."""
-    return assortment.product_price_history(Sales.from_raw(RawTables(spark, data_dir)))
+    return assortment.product_price_history(open_warehouse(spark, data_dir))
 
 
 def local_product_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,38 +121,32 @@ def local_product_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that share at least five baskets, with confidence and lift."""
-    return affinity.basket_pairs(_basket_items(spark, data_dir))
+    return affinity.basket_pairs(open_warehouse(spark, data_dir))
 
 
 def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of products that are often bought together, as candidates for bundles."""
-    return affinity.frequent_baskets(_basket_items(spark, data_dir))
+    return affinity.frequent_baskets(open_warehouse(spark, data_dir))
 
 
 def anchor_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each product is to what is bought together, to decide what stays in stock."""
-    return affinity.anchor_products(_basket_items(spark, data_dir))
+    return affinity.anchor_products(open_warehouse(spark, data_dir))
 
 
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and sales by site, weekday and hour, for staffing and opening times."""
-    return traffic.hourly_traffic(Sales.from_raw(RawTables(spark, data_dir)))
+    return traffic.hourly_traffic(open_warehouse(spark, data_dir))
 
 
 def relocation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who followed the store in its latest move, and their spending 90 days before and after."""
-    raw = RawTables(spark, data_dir)
-    if len(raw.policy.sites) < 2:
-        raise ValueError("the policy has only one site, so there is no move to measure")
-    return traffic.relocation_impact(Sales.from_raw(raw), raw.policy.sites[-2].last_day)
+    return traffic.relocation_impact(open_warehouse(spark, data_dir))
 
 
 def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free daily series for each category, with trailing and year-to-date sums."""
-    raw = RawTables(spark, data_dir)
-    categories = Catalog(raw).imported_category_ids
-    period = raw.policy.first_day, raw.policy.last_day
-    return traffic.daily_sales_calendar(Sales.from_raw(raw), categories, *period)
+    return traffic.daily_sales_calendar(open_warehouse(spark, data_dir))
 
 
 def approx_distinct_rollup(
@@ -155,15 +160,11 @@ def approx_distinct_rollup(
 
 def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper percentiles of order value by month, which the average hides."""
-    return estimates.order_value_percentiles(Sales.from_raw(RawTables(spark, data_dir)))
+    return estimates.order_value_percentiles(open_warehouse(spark, data_dir).rung_up)
 
 
 def approx_rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, about how many customers ordered in the last 30 and 90 days."""
-    raw = RawTables(spark, data_dir)
-    headers = clean_headers(raw["pos_orders"], raw.policy)
-    return estimates.rolling_active_customers(headers, raw.policy.first_day, raw.policy.last_day)
-
-
-def _basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return affinity.basket_items(Sales.from_raw(RawTables(spark, data_dir)))
+    warehouse = open_warehouse(spark, data_dir)
+    period = warehouse.policy.first_day, warehouse.policy.last_day
+    return estimates.rolling_active_customers(warehouse.headers, *period)

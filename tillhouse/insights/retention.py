@@ -15,13 +15,13 @@ from tillhouse.functions.dates import months_apart, quarter_label, quarter_numbe
 from tillhouse.functions.numbers import money_total, ratio
 from tillhouse.operators.joins import measured
 from tillhouse.operators.series import fill_gaps, timeline, trailing_sum
-from tillhouse.plans.sales import Sales, is_known, known_through
-from tillhouse.policy import Policy
+from tillhouse.plans.sales import is_known, known_through
+from tillhouse.plans.warehouse import Warehouse
 
 
-def cohort_retention(headers: DataFrame) -> DataFrame:
+def cohort_retention(warehouse: Warehouse) -> DataFrame:
     """The share of each quarterly cohort that orders in each later quarter."""
-    dated = headers.where(is_known() & F.isnotnull("order_date"))
+    dated = warehouse.headers.where(is_known() & F.isnotnull("order_date"))
     quarters = _calendar_of_each_customer(dated, F.trunc("order_date", "quarter"))
     active = (
         quarters.selectExpr("days[0] AS first", "explode(days) AS quarter")
@@ -39,8 +39,9 @@ def cohort_retention(headers: DataFrame) -> DataFrame:
     )
 
 
-def cohort_revenue_curve(sales: Sales, policy: Policy) -> DataFrame:
+def cohort_revenue_curve(warehouse: Warehouse) -> DataFrame:
     """Each monthly cohort's revenue at every age it has reached, in total and per member."""
+    policy, sales = warehouse.policy, warehouse.rung_up.narrowed("customer_id", "order_date")
     sales = sales.where_order(known_through(policy.last_day, *policy.house_accounts))
     totals = sales.lines.groupBy("order_id").agg(F.expr("sum(sale_amount) AS revenue"))
     customer_months = (
@@ -68,8 +69,9 @@ def cohort_revenue_curve(sales: Sales, policy: Policy) -> DataFrame:
     )
 
 
-def monthly_customer_flow(sales: Sales, policy: Policy) -> DataFrame:
+def monthly_customer_flow(warehouse: Warehouse) -> DataFrame:
     """Each month's new, retained, returned and lapsed customers, with sales then and before."""
+    policy, sales = warehouse.policy, warehouse.rung_up.narrowed("customer_id", "order_date")
     active = (
         sales.where_order(known_through(policy.last_day))
         .order_totals()
@@ -106,12 +108,13 @@ def monthly_customer_flow(sales: Sales, policy: Policy) -> DataFrame:
     )
 
 
-def second_visit_survival(headers: DataFrame, policy: Policy) -> DataFrame:
+def second_visit_survival(warehouse: Warehouse) -> DataFrame:
     """Kaplan-Meier curves of the wait for a second visit, one for each quarterly cohort.
 
     Those who have not come back count as waiting until the last day, not as lost.
     """
-    visits = _calendar_of_each_customer(headers.where(known_through(policy.last_day)))
+    policy = warehouse.policy
+    visits = _calendar_of_each_customer(warehouse.headers.where(known_through(policy.last_day)))
     first, second = F.get("days", 0), F.get("days", 1)
     waits = visits.groupBy(
         quarter_label(first).alias("cohort_quarter"),
@@ -127,13 +130,12 @@ def second_visit_survival(headers: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def first_basket_retention(
-    sales: Sales, products: DataFrame, policy: Policy, within_days: int = 90
-) -> DataFrame:
+def first_basket_retention(warehouse: Warehouse, within_days: int = 90) -> DataFrame:
     """For each subcategory, how many who bought it on their first day came back in time.
 
     Only customers who have had the full `within_days` to come back are counted.
     """
+    sales = warehouse.rung_up.narrowed("customer_id", "order_date")
     sales = sales.where_order(is_known() & F.isnotnull("order_date"))
     eligible = measured(
         _calendar_of_each_customer(sales.order_totals())
@@ -142,9 +144,9 @@ def first_basket_retention(
             "days[0] AS first_day",
             f"coalesce(datediff(get(days, 1), days[0]) <= {within_days}, false) AS returned",
         )
-        .where(F.col("first_day") <= policy.last_day - timedelta(within_days))
+        .where(F.col("first_day") <= warehouse.policy.last_day - timedelta(within_days))
     )
-    filed = products.select("product_id", "subcategory_id").dropna()
+    filed = warehouse.imported_products.dropna()
     first_baskets = (
         sales.with_customers(eligible, "inner")
         .where_order("order_date = first_day")
@@ -162,10 +164,10 @@ def first_basket_retention(
     return subcategories.withColumn("lift", ratio("return_rate", overall_rate))
 
 
-def repurchase_intervals(sales: Sales) -> DataFrame:
+def repurchase_intervals(warehouse: Warehouse) -> DataFrame:
     """For each product, the days that pass before the same customer buys it again."""
     purchases = (
-        sales.where_line("product_id IS NOT NULL AND sale_amount > 0")
+        warehouse.rung_up.where_line("product_id IS NOT NULL AND sale_amount > 0")
         .where_order(is_known() & F.isnotnull("order_date"))
         .counted("customer_id", "order_date")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import money_sum, money_total, ratio
 from tillhouse.operators.series import fill_gaps, timeline, trailing_sum
 from tillhouse.plans.sales import Sales, is_known
+from tillhouse.plans.warehouse import Warehouse
 
 
-def hourly_traffic(sales: Sales) -> DataFrame:
+def hourly_traffic(warehouse: Warehouse) -> DataFrame:
     """Orders and sales by site, weekday (Sunday is 1) and hour, per day that the site traded."""
     hours = (
-        sales.where_order("order_datetime IS NOT NULL")
+        warehouse.rung_up.where_order("order_datetime IS NOT NULL")
         .order_totals()
         .groupBy("location_id", "order_date", F.hour("order_datetime").alias("hour"))
         .agg(F.expr("count(*) AS orders"), F.expr("sum(sales) AS sales"))
@@ -35,14 +36,18 @@ def hourly_traffic(sales: Sales) -> DataFrame:
     )
 
 
-def relocation_impact(sales: Sales, last_day_at_old_site: date, days: int = 90) -> DataFrame:
-    """Customers who followed, were lost or were gained in equal periods around a move."""
+def relocation_impact(warehouse: Warehouse, days: int = 90) -> DataFrame:
+    """Customers who followed, were lost or were gained in equal periods around the latest move."""
+    if len(warehouse.policy.sites) < 2:
+        raise ValueError("the policy has only one site, so there is no move to measure")
+    last_day_at_old_site = warehouse.policy.sites[-2].last_day
     period = F.col("order_date").between(
         last_day_at_old_site - timedelta(days - 1), last_day_at_old_site + timedelta(days)
     )
     before = F.col("order_date") <= last_day_at_old_site
     customers = (
-        sales.where_order(period)
+        warehouse.rung_up.where_order(period)
+        .narrowed("customer_id", "order_date")
         .order_totals()
         .groupBy("customer_id")
         .agg(
@@ -73,10 +78,11 @@ def daily_category_sales(sales: Sales, categories: DataFrame) -> DataFrame:
     return days.agg(money_sum("sale_amount").alias("sales"))
 
 
-def daily_sales_calendar(sales: Sales, categories: DataFrame, first: date, last: date) -> DataFrame:
+def daily_sales_calendar(warehouse: Warehouse) -> DataFrame:
     """Every day of the period for each category. A year ago is 364 days: the same weekday."""
-    in_period = sales.where_order(F.col("order_date").between(first, last))
-    sold = daily_category_sales(in_period, categories)
+    first, last = warehouse.policy.first_day, warehouse.policy.last_day
+    in_period = warehouse.rung_up.where_order(F.col("order_date").between(first, last))
+    sold = daily_category_sales(in_period, warehouse.imported_categories)
     days = timeline("day", by=["category_id"])
     return fill_gaps(sold, ["category_id"], "day", "sales", F.lit(first), F.lit(last)).withColumns(
         {

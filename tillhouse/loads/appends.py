@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
-from tillhouse.operators.edits import stack
+from tillhouse.operators.edits import free_id_shift
 from tillhouse.operators.joins import lookup, measured
 from tillhouse.plans.sales import Sales, clean_headers, clean_lines
 from tillhouse.policy import Policy
 from tillhouse.sources import till_export
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.store import Store
-
-MIN_ID, MAX_ID = -(2**63), 2**63 - 1
+from tillhouse.sources.store import Store, Update
 
 
 def store_sales(sales: Sales, store: Store) -> None:
@@ -29,18 +27,30 @@ def append_export(export: DataFrame, store: Store, policy: Policy) -> None:
     lines or not at all, which is what makes it safe to skip the orders that are already there.
     """
     records = materialize(till_export.read_records(export))
-    accepted, rejected = till_export.accepted(records), till_export.rejected(records)
-    store.declare("quarantine", rejected.schema.toDDL())
-
+    accepted = till_export.accepted(records)
     unseen = till_export.order_headers(accepted).join(store.read("orders"), "order_id", "left_anti")
     orders = measured(clean_headers(unseen, policy).withColumn("origin", F.lit("export")))
-    shift = _id_shift(store.read("lines"), accepted)
-    lines = lookup(accepted, orders.select("order_id"), "order_id", "row_id", "left_semi")
-    lines = clean_lines(lines.selectExpr("*", f"bigint(row_id + {shift}BD) AS line_id"))
-    same_text = ["file_name", "row_id", "raw_line"]
     with store.update() as update:
-        quarantine = rejected.join(update.read("quarantine"), same_text, "left_anti")
-        update.append_all(orders=orders, lines=lines, quarantine=quarantine)
+        quarantine_once(till_export.rejected(records), update)
+        update.append_all(orders=orders, lines=export_lines(accepted, orders, update.read("lines")))
+
+
+def export_lines(records: DataFrame, orders: DataFrame, stored_lines: DataFrame) -> DataFrame:
+    """The cleaned lines of some exported orders, under ids that no stored line has.
+
+    These are negative where possible, so that they also stay clear of the till's later lines.
+    """
+    shift = free_id_shift(stored_lines.select("line_id"), records.select("row_id"), negative=True)
+    lines = lookup(records, orders.select("order_id"), "order_id", "row_id", "left_semi")
+    return clean_lines(lines.selectExpr("*", f"bigint(row_id + {shift}BD) AS line_id"))
+
+
+def quarantine_once(rejected: DataFrame, update: Update) -> None:
+    """Add the rejected records to the `quarantine`, unless they are there already."""
+    if "quarantine" not in update.tables():
+        update.create("quarantine", rejected.schema.toNullable().toDDL())
+    same_text = ["file_name", "row_id", "raw_line"]
+    update.append("quarantine", rejected.join(update.read("quarantine"), same_text, "left_anti"))
 
 
 def stored_order_totals(store: Store) -> DataFrame:
@@ -51,18 +61,3 @@ def stored_order_totals(store: Store) -> DataFrame:
     return orders.join(totals, "order_id", "left").withColumns(
         {"lines": F.zeroifnull("lines"), "sales": or_zero("sales")}
     )
-
-
-def _id_shift(stored: DataFrame, records: DataFrame) -> int:
-    """What to add to the records' row ids to put them all outside the stored line ids."""
-    ids = stack([stored.select("line_id"), records.select("row_id")])
-    lowest, highest, first_row, last_row = ids.selectExpr(
-        "min(line_id)", "max(line_id)", "min(row_id)", "max(row_id)"
-    ).first()
-    if highest is None or first_row is None:
-        return 0
-    if highest + (last_row - first_row) < MAX_ID:
-        return highest + 1 - first_row
-    if lowest - (last_row - first_row) > MIN_ID:
-        return lowest - 1 - last_row
-    raise OverflowError("no free line ids are left above or below the stored ones")

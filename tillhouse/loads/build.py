@@ -1,24 +1,25 @@
-"""Storing the warehouse, resuming a build that stopped, and merging new orders into it."""
+"""Storing the warehouse, and resuming a build that stopped."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import starmap
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.numbers import money_sum
-from tillhouse.operators.edits import stack
-from tillhouse.operators.integrity import IntegrityError, count_keys, count_violations
-from tillhouse.operators.joins import measured
+from tillhouse.loads import dashboard
+from tillhouse.operators.integrity import IntegrityError, count_violations
 from tillhouse.plans import customers
-from tillhouse.plans.warehouse import TABLES, WAREHOUSE_KEYS, DerivedWarehouse, Warehouse
+from tillhouse.plans.warehouse import (
+    TABLES,
+    WAREHOUSE_KEYS,
+    YEARLY_TABLES,
+    DerivedWarehouse,
+    StoredWarehouse,
+)
 from tillhouse.policy import Policy
 from tillhouse.session import run_together
-from tillhouse.sources.literals import literal_table
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.store import Store, Update, by_year
 
@@ -27,6 +28,12 @@ log = logging.getLogger(__name__)
 # Kept beside the customers, so that a later load can revise their types without the old lines.
 TRADE_SPEND = "trade_spend"
 CONSTRAINTS = "constraints"
+# Each line that was ever corrected, with the correction that it last took and the two amounts
+# that no correction carries. A voided line can thus come back whole, and no refresh revives it.
+CORRECTED_LINES = "corrected_lines"
+CORRECTED_LINES_SCHEMA = """
+    line_id bigint, changed_at timestamp_ntz, correction_id bigint,
+    cost decimal(8,2), product_price decimal(8,2)"""
 
 
 def build_warehouse(raw: RawTables, store: Store, check: bool = True) -> None:
@@ -36,12 +43,10 @@ def build_warehouse(raw: RawTables, store: Store, check: bool = True) -> None:
     catalog lacks are only reported, since dropping their lines would lose sales. A broken
     primary key would multiply sales in every join, so it raises and nothing is published.
     """
-    warehouse = DerivedWarehouse(raw)
-    with store.update(**_provenance(raw)) as update:
-        largest_first = (partial(_writer(warehouse, name), update) for name in reversed(TABLES))
-        run_together(raw.spark, largest_first)
+    with store.update(**provenance(raw)) as update:
+        write_tables(raw, update)
         if check:
-            _check_keys(update)
+            check_keys(update)
 
 
 def resume_build(raw: RawTables, store: Store, tables: Sequence[str] = TABLES) -> list[str]:
@@ -49,100 +54,64 @@ def resume_build(raw: RawTables, store: Store, tables: Sequence[str] = TABLES) -
 
     Each table is published as soon as it and those before it are whole, and then survives a stop.
     """
-    provenance = _provenance(raw)
-    _require_same(store, **provenance)
+    require_same(store, **provenance(raw))
     warehouse = DerivedWarehouse(raw)
     complete = store.tables()
     missing = [name for name in tables if name not in complete]
-    store.replace_in_turn((_writer(warehouse, name) for name in missing), **provenance)
+    store.replace_in_turn((_writer(warehouse, name) for name in missing), **provenance(raw))
     return missing
 
 
-def merge_orders(raw: RawTables, store: Store) -> None:
-    """Add the raw orders that are not stored yet, with their lines, and upsert the customers.
+def stored_source(spark: SparkSession, data_dir: str, results: Store) -> Store:
+    """The warehouse in `data_dir`, or else one that is built from it beside the results."""
+    source = Store(spark, data_dir)
+    if not source.tables():
+        source = Store(spark, f"{results.root}/warehouse")
+        build_warehouse(RawTables(spark, data_dir), source, check=False)
+    return source
 
-    Stored orders and lines are not rewritten, and stored lines are not even read.
-    """
-    _require_same(store, policy=raw.policy.to_json())
-    unseen = (
-        raw["pos_orders"]
-        .dropDuplicates(["order_id"])
-        .join(store.read("orders"), "order_id", "left_anti")
-    )
-    new = DerivedWarehouse(raw.replacing(pos_orders=measured(unseen)))
-    # A cohort month stands in for the first order: it lies in the same month and quarter.
-    first_orders = store.read("customers").selectExpr("customer_id", "cohort_month AS order_date")
-    visits = stack([first_orders, new.headers])
-    spend = customers.trade_spend(stack([store.read(TRADE_SPEND), new.trade_spend]))
-    with store.update() as update:
-        writes = [
-            partial(update.append, "orders", new.orders),
-            partial(update.append, "lines", new.lines),
-            partial(_write_customers, update, visits, spend, raw.policy),
-        ]
-        run_together(raw.spark, writes)
-
-
-def flat_sales(warehouse: Warehouse) -> DataFrame:
-    """Every line with its order, its customer and its place in the hierarchy."""
-    hierarchy = warehouse.hierarchy.select("product_id", "subcategory_id", "category_id")
-    sales = warehouse.sales(pounds=True).with_products(hierarchy)
-    sales = sales.with_customers(warehouse.customers)
-    order = ["order_date", "location_id", "customer_id", "customer_type", "cohort_month"]
-    return sales.counted(*order).select(
-        "line_id", "order_id", *order, *hierarchy.columns, "sale_amount", "pounds_sold"
-    )
-
-
-def table_counts(warehouse: Warehouse) -> DataFrame:
-    """Each table's rows and distinct keys, and for the lines their money, to reconcile a build."""
-
-    def blocks(name: str, table: DataFrame) -> DataFrame:
-        money = [F.expr("sum(sale_amount) AS sales")] if name == "lines" else []
-        counts = count_keys(table, WAREHOUSE_KEYS.primary[name], *money)
-        return counts.drop("block").withColumn("table_name", F.lit(name))
-
-    tables = warehouse.tables()
-    every_table = literal_table(warehouse.lines.sparkSession, zip(tables), "table_name string")
-    return (
-        stack([every_table, *starmap(blocks, tables.items())])
-        .groupBy("table_name")
-        .agg(
-            F.expr("zeroifnull(sum(row_count)) AS row_count"),
-            F.expr("zeroifnull(sum(key_count)) AS key_count"),
-            money_sum("sales").alias("sales"),
-        )
-    )
-
-
-def customer_changes(before: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Each customer's type before and after a load, with their cohort and number of orders."""
-    earlier = before.selectExpr("customer_id", "customer_type AS previous_type")
-    orders = warehouse.orders.groupBy("customer_id").agg(F.expr("count(*) AS orders"))
-    return (
-        warehouse.customers.join(earlier, "customer_id", "left")
-        .join(orders, "customer_id", "left")
-        .select("customer_id", "previous_type", "customer_type", "cohort_month", "orders")
-        .fillna({"orders": 0})
-    )
-
-
-def _check_keys(update: Update) -> None:
-    written = {name: update.read(name) for name in TABLES}
-    report = update.replace(CONSTRAINTS, count_violations(written, WAREHOUSE_KEYS))
+
+def plain_store(spark: SparkSession, folder: str | None) -> Store:
+    """The store of a job whose `orders`, `lines` and the like are not the warehouse's."""
+    store = Store(spark, folder)
+    if store.mark("policy") is not None:
+        raise ValueError(f"{store.root} holds a warehouse, whose tables this job would damage")
+    return store
+
+
+def write_tables(raw: RawTables, update: Update) -> None:
+    """Write the seven tables, and the dashboard extract anew if the store has one."""
+    warehouse = DerivedWarehouse(raw)
+    largest_first = (partial(_writer(warehouse, name), update) for name in reversed(TABLES))
+    run_together(raw.spark, largest_first)
+    if dashboard.TABLE in update.tables():
+        dashboard.write_extract(StoredWarehouse(update), update)
+
+
+def write_customers(update: Update, visits: DataFrame, spend: DataFrame, policy: Policy) -> None:
+    spend = update.replace(TRADE_SPEND, spend.where("sale_amount != 0"))
+    wholesale = customers.wholesale_customers(spend, policy)
+    update.replace("customers", customers.customer_dimension(visits, wholesale))
+
+
+def check_keys(update: Update) -> dict[str, int]:
+    """Store and return the violations of each constraint; raises if a primary key has any."""
+    report = update.replace(CONSTRAINTS, count_violations(update.read_all(TABLES), WAREHOUSE_KEYS))
     # The report has one row for each constraint.
-    for broken in report.where("violations > 0").collect():
-        message = f"{broken.violations} rows break {broken.constraint_name}"
-        if broken.constraint_name.startswith("pk_"):
-            raise IntegrityError(message)
-        log.warning(message)
+    violations = dict(report.select("constraint_name", "violations").collect())
+    for constraint, rows in violations.items():
+        if rows and constraint.startswith("pk_"):
+            raise IntegrityError(f"{rows} rows break {constraint}")
+        if rows:
+            log.warning("%d rows break %s", rows, constraint)
+    return violations
 
 
-def _provenance(raw: RawTables) -> dict[str, str]:
+def provenance(raw: RawTables) -> dict[str, str]:
     return {"source": raw.folder, "policy": raw.policy.to_json()}
 
 
-def _require_same(store: Store, **marks: str) -> None:
+def require_same(store: Store, **marks: str) -> None:
     for name, value in marks.items():
         if store.mark(name, value) != value:
             raise ValueError(f"the warehouse at {store.root} was begun with a different {name}")
@@ -152,11 +121,12 @@ def _writer(warehouse: DerivedWarehouse, name: str) -> Callable[[Update], object
     """Plan a table, and return what writes it."""
     if name == "customers":
         visits, spend = warehouse.headers, warehouse.trade_spend
-        return lambda update: _write_customers(update, visits, spend, warehouse.policy)
-    rows, layout = getattr(warehouse, name), by_year("order_date") if name == "orders" else None
-    return lambda update: update.replace(name, rows, layout)
+        return lambda update: write_customers(update, visits, spend, warehouse.policy)
+    rows = getattr(warehouse, name)
 
+    def write(update: Update) -> None:
+        update.replace(name, rows, by_year("order_date") if name in YEARLY_TABLES else None)
+        if name == "lines":
+            update.create(CORRECTED_LINES, CORRECTED_LINES_SCHEMA)
 
-def _write_customers(update: Update, visits: DataFrame, spend: DataFrame, policy: Policy) -> None:
-    wholesale = customers.wholesale_customers(update.replace(TRADE_SPEND, spend), policy)
-    update.replace("customers", customers.customer_dimension(visits, wholesale))
+    return write

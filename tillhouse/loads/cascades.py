@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_any_of
+from tillhouse.loads import build, dashboard
 from tillhouse.operators.edits import latest, stack
-from tillhouse.operators.integrity import Keys, cascade_delete, cascade_update, require_sound
+from tillhouse.operators.integrity import (
+    IntegrityError,
+    Keys,
+    cascade_delete,
+    cascade_update,
+    count_violations,
+    require_sound,
+)
 from tillhouse.operators.joins import measured
 from tillhouse.plans.customers import usable_replacements
+from tillhouse.plans.warehouse import TABLES, WAREHOUSE_KEYS, StoredWarehouse
+from tillhouse.policy import Policy
 from tillhouse.quality.keys import RAW_KEYS
 from tillhouse.sources.raw import RawTables
-from tillhouse.sources.store import Store
+from tillhouse.sources.store import Store, Update
 
 CUSTOMER_KEYS = Keys({"customers": "customer_id", "orders": "order_id"}, (("orders", "customers"),))
 
@@ -37,10 +48,95 @@ def delete_members(
 
 def replace_cards(orders: DataFrame, replacements: DataFrame, store: Store) -> None:
     """Store `orders` and `customers` with each card changed to the last one issued for it."""
-    newest = latest(usable_replacements(replacements), ["old_customer_id"], ["replacement_id"])
-    changes = newest.selectExpr("old_customer_id AS customer_id", "new_customer_id AS new_key")
     orders = measured(orders).withColumn("previous_customer_id", F.col("customer_id"))
     tables = {"orders": orders, "customers": orders.select("customer_id").distinct()}
     with store.update() as update:
-        update.replace_all(**cascade_update(tables, CUSTOMER_KEYS, "customers", changes))
-        require_sound({name: update.read(name) for name in tables}, CUSTOMER_KEYS)
+        update.replace_all(**_with_new_cards(tables, replacements))
+        require_sound(update.read_all(tables), CUSTOMER_KEYS)
+
+
+def change_warehouse(
+    store: Store,
+    deletions: Mapping[str, Sequence],
+    replacements: DataFrame,
+    key_changes: Mapping[str, Iterable[Sequence]],
+) -> None:
+    """Delete rows, merge replaced cards, derive the customers anew, and then change keys.
+
+    `deletions` lists keys by table. `key_changes` lists pairs of an old and a new key, where an old
+    key of None means the lowest one. A change is made only if the old key exists and the new one
+    does not. Nothing is published if a primary key breaks or a foreign key gains an orphan.
+    """
+    if unknown := {*deletions, *key_changes} - set(TABLES):
+        raise ValueError(f"the warehouse has no table {', '.join(sorted(unknown))}")
+    with store.update() as update:
+        before = StoredWarehouse(update)
+        keys = WAREHOUSE_KEYS.primary
+        doomed = {name: F.col(keys[name]).isin(list(ids)) for name, ids in deletions.items()}
+        tables, _ = cascade_delete(before.tables(), WAREHOUSE_KEYS, doomed)
+        tables["customers"] = tables["customers"].select("customer_id")
+        tables |= _with_new_cards(tables, replacements)
+        customer_ids = tables.pop("customers")
+        update.rewrite_all(**tables)
+
+        left = StoredWarehouse(update)
+        visits = stack([customer_ids, left.orders])
+        build.write_customers(update, visits, left.trade_spend, left.policy)
+        _change_keys(update, key_changes, left.policy)
+
+        earlier = count_violations(before.tables(), WAREHOUSE_KEYS)
+        allowed = dict(earlier.select("constraint_name", "violations").collect())
+        for constraint, violations in build.check_keys(update).items():
+            if violations > allowed[constraint]:
+                raise IntegrityError(f"the changes would leave new orphans under {constraint}")
+        if dashboard.TABLE in update.tables():
+            dashboard.write_extract(StoredWarehouse(update), update)
+
+
+def _with_new_cards(tables: Mapping[str, DataFrame], replacements: DataFrame) -> dict:
+    newest = latest(usable_replacements(replacements), ["old_customer_id"], ["replacement_id"])
+    changes = newest.select("old_customer_id", "new_customer_id")
+    return cascade_update(tables, CUSTOMER_KEYS, "customers", changes)
+
+
+def _change_keys(update: Update, wanted: Mapping[str, Iterable[Sequence]], policy: Policy) -> None:
+    """Recode keys wherever they occur, which moves no row, and in the stored policy too."""
+    changed, made = {}, {}
+    for parent, pairs in wanted.items():
+        key = WAREHOUSE_KEYS.primary[parent]
+        made[parent] = _possible_changes(update.read(parent), key, list(pairs))
+        new_keys = [F.when(F.col(key) == old, new) for old, new in made[parent].items()]
+        for name in (parent, *WAREHOUSE_KEYS.children_of(parent), build.TRADE_SPEND):
+            table = changed[name] if name in changed else update.read(name)
+            if new_keys and key in table.columns:
+                changed[name] = table.withColumn(key, F.coalesce(*new_keys, key))
+    update.rewrite_all(**changed)
+    update.set_mark("policy", _rekeyed(policy, made).to_json())
+
+
+def _possible_changes(table: DataFrame, key: str, pairs: list[Sequence]) -> dict:
+    named = F.col(key).isin([value for pair in pairs for value in pair])
+    lowest, present = table.select(F.min(key), F.collect_set(F.when(named, F.col(key)))).first()
+    present, changes = {lowest, *present} - {None}, {}
+    for old, new in pairs:
+        old = lowest if old is None else old
+        if old in present and new not in present and new not in changes.values():
+            changes[old] = new
+    return changes
+
+
+def _rekeyed(policy: Policy, changes: Mapping[str, dict]) -> Policy:
+    def new(table: str, key):
+        return changes.get(table, {}).get(key, key)
+
+    sites = [replace(site, location_id=new("locations", site.location_id)) for site in policy.sites]
+    exempt = [new("products", product) for product in policy.wholesale_exempt_products]
+    return replace(
+        policy,
+        sites=tuple(sites),
+        wholesale_exempt_products=tuple(exempt),
+        placeholder_product_id=new("products", policy.placeholder_product_id),
+        placeholder_subcategory_id=new("subcategories", policy.placeholder_subcategory_id),
+        local_category_id=new("categories", policy.local_category_id),
+        house_accounts=tuple(new("customers", card) for card in policy.house_accounts),
+    )

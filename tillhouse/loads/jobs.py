@@ -1,16 +1,28 @@
 """Jobs that publish tables to `output_dir`, by default a new folder in the shared folder.
 
-Each returns rows read back from what it stored.
+Each returns rows read back from what it stored. The jobs that change a warehouse first build it if
+`output_dir` is empty. Those that keep plain tables of their own refuse a warehouse's folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.loads import appends, build, cascades, imports, merges, publish
+from tillhouse.loads import (
+    appends,
+    build,
+    cascades,
+    dashboard,
+    exports,
+    imports,
+    merges,
+    publish,
+    upkeep,
+    views,
+)
 from tillhouse.operators.edits import delete_where
 from tillhouse.plans.sales import Sales
 from tillhouse.plans.warehouse import (
@@ -28,6 +40,17 @@ from tillhouse.sources.store import Store
 
 # The categories that are not goods on a shelf.
 NON_MERCHANDISE = ("Events", "Gift Card")
+# The store's housekeeping by table: keys to delete, and pairs of an old key (None for the lowest)
+# and its new one.
+DELETIONS = {"locations": [2], "customers": ["100000001"], "categories": [16]}
+KEY_CHANGES = {
+    "locations": [(1, 11)],
+    "categories": [(3, 103)],
+    "subcategories": [(1, 201)],
+    "products": [(17, 0)],
+    "orders": [(None, 0)],
+}
+RULE_TABLES = ("product_rules", "catalog_edits")
 
 
 def load_flat_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,7 +58,7 @@ def load_flat_files(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Tables that came as Parquet are first exported to CSV, which tries out the whole exchange.
     """
-    store, csv_folder = Store(spark, output_dir), data_dir
+    store, csv_folder = build.plain_store(spark, output_dir), data_dir
     if not all(files.exists(spark, f"{data_dir}/{name}.csv") for name in POS_TABLES):
         csv_folder = new_path(spark, "flat-files")
         imports.export_flat_files(RawTables(spark, data_dir), csv_folder)
@@ -47,7 +70,7 @@ def import_sales_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Validate the yearly till exports and split them into orders, lines and a quarantine."""
-    store = Store(spark, output_dir)
+    store = build.plain_store(spark, output_dir)
     imports.import_sales_exports(RawTables(spark, data_dir)["sales_export"], store)
     return imports.imported_records(store)
 
@@ -61,7 +84,7 @@ def import_product_list(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn the flat product list into product, subcategory and category dimensions."""
-    store = Store(spark, output_dir)
+    store = build.plain_store(spark, output_dir)
     imports.import_product_list(RawTables(spark, data_dir)["product_export"], store)
     return imports.imported_products(store)
 
@@ -70,7 +93,17 @@ def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Build, check and publish the seven-table warehouse; returns its tables joined."""
     store = Store(spark, output_dir)
     build.build_warehouse(RawTables(spark, data_dir), store)
-    return build.flat_sales(StoredWarehouse(store))
+    return views.flat_sales(StoredWarehouse(store))
+
+
+def build_warehouse_from_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build the warehouse from the yearly till exports and the flat product list, in one job."""
+    store = Store(spark, output_dir)
+    exports.build_from_exports(RawTables(spark, data_dir), store)
+    flat = views.flat_sales(StoredWarehouse(store), levels=["subcategory", "category"])
+    return flat.withColumnRenamed("line_id", "row_id")
 
 
 def resume_warehouse_build(
@@ -87,7 +120,7 @@ def resume_warehouse_build(
     root = Store(spark, output_dir).root
     for tables in (TABLES[: TABLES.index(stop_before)], TABLES):
         build.resume_build(RawTables(spark, data_dir), Store(spark, root), tables)
-    return build.table_counts(StoredWarehouse(Store(spark, root)))
+    return views.table_counts(StoredWarehouse(Store(spark, root)))
 
 
 def refresh_warehouse_year(
@@ -95,23 +128,74 @@ def refresh_warehouse_year(
 ) -> DataFrame:
     """Merge a new year's orders into the warehouse, and show what that did to the customers.
 
-    `year` is by default the policy's last. An empty `output_dir` first gets the earlier years.
+    `year` is by default the policy's last. An empty `output_dir` first gets the earlier years. Late
+    orders and lines of any year come in too. The rule tables may be absent, unless the warehouse
+    was built with them.
     """
     raw, store = RawTables(spark, data_dir), Store(spark, output_dir)
-    is_new = F.year("order_date") >= (year or raw.policy.last_day.year)
+    absent = [name for name in RULE_TABLES if not raw.has(name)]
+    raw = raw.replacing(**{name: raw.empty(name) for name in absent})
     if not store.tables():
+        is_new = F.year("order_date") >= (year or raw.policy.last_day.year)
         earlier = raw.replacing(pos_orders=delete_where(raw["pos_orders"], is_new))
-        build.build_warehouse(earlier, store, check=False)
+        with store.update(**build.provenance(raw), built_without=absent) as update:
+            build.write_tables(earlier, update)
+    if needed := set(absent) - set(store.mark("built_without", [])):
+        raise FileNotFoundError(f"{data_dir} lacks {', '.join(sorted(needed))}")
     before = store.read("customers")
-    build.merge_orders(raw.replacing(pos_orders=raw["pos_orders"].where(is_new)), store)
-    return build.customer_changes(before, StoredWarehouse(store))
+    upkeep.merge_sales(raw, store)
+    return views.customer_changes(before, StoredWarehouse(store))
+
+
+def merge_exports_into_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Bring the warehouse up to date from a new product list and till export, or from either."""
+    raw, store = RawTables(spark, data_dir), Store(spark, output_dir)
+    loads = {"product_export": upkeep.merge_product_list, "sales_export": upkeep.merge_sales_export}
+    if not any(map(raw.has, loads)):
+        raise FileNotFoundError(f"{data_dir} has neither {' nor '.join(loads)}")
+    if not store.tables():
+        build.build_warehouse(raw, store, check=False)
+    for export in filter(raw.has, loads):
+        loads[export](raw, store)
+    return views.order_items(StoredWarehouse(store))
+
+
+def refresh_after_corrections(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Carry voids and fixes into the warehouse's weights, customer types and dashboard extract."""
+    raw, store = RawTables(spark, data_dir), Store(spark, output_dir)
+    if not store.tables():
+        build.build_warehouse(raw, store, check=False)
+    if dashboard.TABLE not in store.tables():
+        with store.update() as update:
+            dashboard.write_extract(StoredWarehouse(update), update)
+    upkeep.merge_corrections(raw, store)
+    return store.read(dashboard.TABLE)
+
+
+def cascade_warehouse_changes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deletions: Mapping[str, Sequence] = DELETIONS,
+    key_changes: Mapping[str, Sequence[Sequence]] = KEY_CHANGES,
+) -> DataFrame:
+    """Delete rows, merge replaced cards and change keys in the warehouse; returns all its keys."""
+    raw, store = RawTables(spark, data_dir), Store(spark, output_dir)
+    if not store.tables():
+        build.build_warehouse(raw, store, check=False)
+    cascades.change_warehouse(store, deletions, raw["card_replacements"], key_changes)
+    return views.keyed_rows(StoredWarehouse(store))
 
 
 def append_sales_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append the export's new orders to the stored ones, which start as the till's."""
-    raw, store = RawTables(spark, data_dir), Store(spark, output_dir)
+    raw, store = RawTables(spark, data_dir), build.plain_store(spark, output_dir)
     if not store.tables():
         appends.store_sales(Sales.from_raw(raw), store)
     appends.append_export(raw["sales_export"], store, raw.policy)
@@ -122,7 +206,7 @@ def upsert_product_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the newer product list into the stored catalog, which starts as the till's."""
-    raw, store = RawTables(spark, data_dir), Store(spark, output_dir)
+    raw, store = RawTables(spark, data_dir), build.plain_store(spark, output_dir)
     if not store.tables():
         store.replace(products=raw["pos_products"])
     return merges.upsert_prices(raw["product_export"], store)
@@ -132,12 +216,12 @@ def apply_line_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge voids, fixes and missed lines into the stored lines, which start as the till's."""
-    raw, store = RawTables(spark, data_dir), Store(spark, output_dir)
+    raw, store = RawTables(spark, data_dir), build.plain_store(spark, output_dir)
     if not store.tables():
         merges.store_correctable_lines(raw["pos_lines"], store)
     with store.update() as update:
         merges.merge_corrections(raw["line_corrections"], update)
-    return merges.corrected_lines(store)
+    return merges.corrected_lines(store.read("lines"))
 
 
 def cascade_delete(
@@ -151,7 +235,7 @@ def cascade_delete(
 
     The customers are by default the house accounts.
     """
-    raw, store = RawTables(spark, data_dir), Store(spark, output_dir)
+    raw, store = RawTables(spark, data_dir), build.plain_store(spark, output_dir)
     customers = raw.policy.house_accounts if customers is None else customers
     cascades.delete_members(raw, store, categories, customers)
     return store.read("deleted")
@@ -161,7 +245,7 @@ def cascade_update_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Give customers their replacement card's id, and carry the change through to their orders."""
-    raw, store = RawTables(spark, data_dir), Store(spark, output_dir)
+    raw, store = RawTables(spark, data_dir), build.plain_store(spark, output_dir)
     cascades.replace_cards(DerivedWarehouse(raw).orders, raw["card_replacements"], store)
     return store.read("orders").select("order_id", "previous_customer_id", "customer_id")
 
@@ -173,11 +257,21 @@ def publish_exploration_reports(
 
     If `data_dir` holds raw tables, the warehouse is first built in `output_dir`.
     """
-    store, source = Store(spark, output_dir), Store(spark, data_dir)
-    if not source.tables():
-        source = Store(spark, f"{store.root}/warehouse")
-        build.build_warehouse(RawTables(spark, data_dir), source, check=False)
-    return publish.publish_exploration_reports(SummarisedWarehouse(source), store)
+    store = Store(spark, output_dir)
+    warehouse = SummarisedWarehouse(build.stored_source(spark, data_dir, store))
+    return publish.publish_set(warehouse, store, publish.EXPLORATION_REPORTS, "decimal(20,4)")
+
+
+def publish_warehouse_analyses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the 18 analyses of retention, value, range and traffic from one stored warehouse.
+
+    If `data_dir` holds raw tables, the warehouse is first built in `output_dir`.
+    """
+    store = Store(spark, output_dir)
+    warehouse = StoredWarehouse(build.stored_source(spark, data_dir, store))
+    return publish.publish_set(warehouse, store, publish.ANALYSES, "decimal(24,2)")
 
 
 def publish_lifetime_revenue(
@@ -199,5 +293,7 @@ def publish_dashboard_extract(
 ) -> DataFrame:
     """Publish the daily summary that feeds the sales dashboard, whole or for one `year`."""
     store = Store(spark, output_dir)
-    publish.publish_dashboard_extract(open_warehouse(spark, data_dir), store, year)
-    return store.read(publish.DASHBOARD)
+    years = None if year is None else [year]
+    with store.update() as update:
+        dashboard.write_extract(open_warehouse(spark, data_dir, years), update, years)
+    return store.read(dashboard.TABLE)

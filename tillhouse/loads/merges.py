@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.edits import latest, update_where
+from tillhouse.operators.edits import latest, stack, update_where
 from tillhouse.operators.joins import full_join
 from tillhouse.sources.product_list import listed_products
+from tillhouse.sources.schemas import SCHEMAS
 from tillhouse.sources.store import Store, Update, by_id_range
 
 PRICES = ("cost", "price_each")
 # What a correction replaces, and what decides which of a line's corrections is the latest.
 CORRECTED = ("order_id", "product_id", "quantity", "total_price")
 VERSION = ("changed_at", "correction_id")
+CORRECTABLE_LINES = f"""{SCHEMAS["pos_lines"]},
+    imported boolean, voided boolean, changed_at timestamp_ntz, correction_id bigint"""
 
 
 def upsert_prices(export: DataFrame, store: Store) -> DataFrame:
@@ -43,41 +47,43 @@ def upsert_prices(export: DataFrame, store: Store) -> DataFrame:
 
 def store_correctable_lines(lines: DataFrame, store: Store) -> None:
     """Store raw lines by ranges of their id, so that a merge rewrites only what it touches."""
-    tracked = lines.selectExpr(
-        "*",
-        "true AS imported",
-        "false AS voided",
-        "CAST(NULL AS timestamp_ntz) AS changed_at",
-        "CAST(NULL AS bigint) AS correction_id",
-    )
+    tracked = lines.selectExpr("*", "true AS imported", "false AS voided")
     with store.update() as update:
-        update.replace("lines", tracked, by_id_range("line_id"))
+        update.create("lines", CORRECTABLE_LINES, by_id_range("line_id"))
+        update.append("lines", stack([update.read("lines"), tracked]))
 
 
 def merge_corrections(corrections: DataFrame, update: Update) -> None:
-    """Apply each line's latest correction, unless the stored line already has a later one.
-
-    A line remembers the correction that it last took, and a voided line stays as a marker. So
-    corrections may come in any order and any number of times, and the table ends up the same.
-    """
-    replaced = (*CORRECTED, *VERSION, "voided")
+    """Work corrections into the stored lines, rewriting the id ranges that they touch."""
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        newest = latest(changes, ["line_id"], VERSION)
-        newest = newest.selectExpr("line_id", *[f"{name} AS new_{name}" for name in replaced])
-        is_later = F.expr(
-            """new_correction_id IS NOT NULL AND (correction_id IS NULL
-            OR (new_changed_at, new_correction_id) > (changed_at, correction_id))"""
-        )
-        values = {name: F.col(f"new_{name}") for name in replaced}
-        joined = full_join(stored, newest, "line_id", partial(update.clustered, "lines"))
-        return update_where(joined, is_later, **values).fillna({"imported": False})
+        return settled_lines(stack([stored, changes]), partial(update.clustered, "lines"))
 
     update.merge("lines", corrections, combine)
 
 
-def corrected_lines(store: Store) -> DataFrame:
-    """The stored lines that are not voided, each with what corrections did to it."""
-    outcome = """CASE WHEN NOT imported THEN 'inserted'
+def settled_lines(
+    rows: DataFrame, after_shuffle: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """One row for each line, out of `imported` lines and any number of corrections.
+
+    A line remembers the correction that it last took, and a voided line stays as a marker. So
+    corrections may come in any order and any number of times, and the lines end up the same.
+    """
+    replaced = (*CORRECTED, *VERSION, "voided")
+    newest = latest(rows.where("imported IS NULL"), ["line_id"], VERSION)
+    newest = newest.selectExpr("line_id", *[f"{name} AS new_{name}" for name in replaced])
+    is_later = F.expr(
+        """new_correction_id IS NOT NULL AND (correction_id IS NULL
+        OR (new_changed_at, new_correction_id) > (changed_at, correction_id))"""
+    )
+    values = {name: F.col(f"new_{name}") for name in replaced}
+    joined = full_join(rows.where("imported"), newest, "line_id", after_shuffle)
+    return update_where(joined, is_later, **values).select(rows.columns)
+
+
+def corrected_lines(settled: DataFrame) -> DataFrame:
+    """The lines that are not voided, each with what corrections did to it."""
+    outcome = """CASE WHEN imported IS NULL THEN 'inserted'
         WHEN correction_id IS NOT NULL THEN 'updated' ELSE 'untouched' END AS outcome"""
-    return store.read("lines").where("NOT voided").selectExpr("line_id", *CORRECTED, outcome)
+    return settled.where("NOT voided").selectExpr("line_id", *CORRECTED, outcome)

@@ -1,23 +1,24 @@
-"""Publishing sets of reports, and the table that feeds the sales dashboard."""
+"""Publishing sets of reports and analyses, each set from one version of the warehouse."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from decimal import Decimal
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.insights import affinity, assortment, customer_value, retention, traffic
 from tillhouse.operators.edits import stack
-from tillhouse.operators.integrity import IntegrityError
-from tillhouse.plans.warehouse import Warehouse, add_up
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.policy import RETAIL, WHOLESALE
 from tillhouse.reports import customers, products, sales
 from tillhouse.reports.lifetime import customer_revenue, lifetime_revenue
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import checkpoint
-from tillhouse.sources.store import Store, by_year
+from tillhouse.sources.store import Store
+
+Report = Callable[[Warehouse], DataFrame]
 
 # Each report of the exploration set, with the column whose sum is its control total.
 EXPLORATION_REPORTS = {
@@ -48,24 +49,43 @@ LIFETIME_REPORTS = {
     "wholesale_cohort_revenue": (WHOLESALE, "cohort_quarter"),
 }
 
-DASHBOARD = "daily_sales"
+# The analyses of retention, customer value, range and traffic, likewise with their control column.
+ANALYSES = {
+    retention.cohort_retention: "active_customers",
+    retention.cohort_revenue_curve: "cumulative_revenue",
+    retention.monthly_customer_flow: "customers",
+    retention.repurchase_intervals: "gaps",
+    retention.second_visit_survival: "at_risk",
+    retention.first_basket_retention: "came_back",
+    customer_value.rfm_scores: "monetary_score",
+    customer_value.win_back_list: "revenue",
+    customer_value.revenue_concentration: "revenue",
+    assortment.price_volume_bridge: "new_sales",
+    assortment.category_margin: "margin",
+    assortment.product_abc_classes: "sales",
+    assortment.category_best_sellers: "sales",
+    assortment.local_product_share: "local_sales",
+    affinity.basket_pairs: "baskets",
+    traffic.hourly_traffic: "orders",
+    traffic.relocation_impact: "sales_after",
+    traffic.daily_sales_calendar: "sales_28d",
+}
 
 
-def publish_exploration_reports(warehouse: Warehouse, store: Store) -> DataFrame:
+def publish_set(
+    warehouse: Warehouse, store: Store, reports: Mapping[Report, str], total_type: str
+) -> DataFrame:
     """Store each report under its name; returns their stored row counts and control totals."""
-    reports = {report.__name__: report for report in EXPLORATION_REPORTS}
     with store.update() as update:
-        # A generator, so that each report is planned while the earlier ones run.
-        writes = (partial(update.replace, name, run(warehouse)) for name, run in reports.items())
-        run_together(store.spark, writes)
-    return stack(
-        stored.selectExpr(
-            f"'{name}' AS report",
-            "count(*) AS row_count",
-            f"CAST(sum({EXPLORATION_REPORTS[reports[name]]}) AS decimal(20,4)) AS control_total",
-        )
-        for name, stored in store.read_all(reports).items()
-    )
+
+        def write(report: Report) -> DataFrame:
+            return update.replace(report.__name__, report(warehouse)).selectExpr(
+                f"'{report.__name__}' AS report",
+                "count(*) AS row_count",
+                f"CAST(sum({reports[report]}) AS {total_type}) AS control_total",
+            )
+
+        return stack(run_together(store.spark, (partial(write, report) for report in reports)))
 
 
 def publish_lifetime_revenue(
@@ -82,46 +102,3 @@ def publish_lifetime_revenue(
     return stacked.fillna({"cohort_quarter": "All"}).select(
         "customer_type", "cohort_quarter", "customers", "revenue", "revenue_per_customer"
     )
-
-
-def publish_dashboard_extract(warehouse: Warehouse, store: Store, year: int | None = None) -> None:
-    """Store sales by day, customer type and subcategory, one partition for each year.
-
-    With `year`, only that year is computed and replaced. Nothing is published unless the
-    extract's sales equal the warehouse's.
-    """
-    in_scope = F.lit(True) if year is None else F.year("order_date") == year
-    extract = _dashboard_extract(warehouse, in_scope)
-    orders = warehouse.sales().where_order(in_scope).order_totals()
-    with store.update() as update:
-        if year is None or DASHBOARD not in store.tables():
-            write = partial(update.replace, DASHBOARD, extract, by_year("order_date"))
-        else:
-            write = partial(update.rewrite, DASHBOARD, extract, [year])
-        written, expected = run_together(store.spark, [write, partial(_total_sales, orders)])
-        if (found := _total_sales(written)) != expected:
-            raise IntegrityError(f"the extract has sales of {found}, the warehouse of {expected}")
-
-
-def _dashboard_extract(warehouse: Warehouse, in_scope: Column) -> DataFrame:
-    levels, order = ["subcategory_id", "category_id"], ["order_date", "customer_id"]
-    subtotals = (
-        warehouse.sales(pounds=True)
-        .where_order(in_scope)
-        .with_products(warehouse.hierarchy.select("product_id", *levels))
-        .counted(*order)
-        .groupBy("order_id", *order, *levels)
-        .agg(
-            F.expr("sum(sale_amount) AS sales"),
-            F.expr("sum(weight) AS weight"),
-            F.expr("count(*) AS lines"),
-            F.expr("1 AS orders"),
-        )
-    )
-    keys = ["order_date", "customer_type", *levels]
-    extract = add_up(warehouse.with_customer_type(subtotals), keys)
-    return extract.select(*keys, "sales", "pounds", "lines", "orders")
-
-
-def _total_sales(rows: DataFrame) -> Decimal | None:
-    return rows.select(F.sum("sales")).first()[0]

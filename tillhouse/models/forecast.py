@@ -13,20 +13,21 @@ from tillhouse.sources.scratch import checkpoint
 # The days in which the weight of a day's sales halves, for the level and the weekday pattern.
 LEVEL_HALF_LIFE = 21
 PATTERN_HALF_LIFE = 180
-# A day counts for at most this many times the median of the weeks around it.
-EXCEPTIONAL_DAY = 3
 
 
-def forecast_daily_sales(daily: DataFrame, cutoff: date, days: int) -> DataFrame:
+def forecast_daily_sales(
+    daily: DataFrame, cutoff: date, days: int, exceptional_day: float
+) -> DataFrame:
     """The `days` after the cutoff, with actual `sales` and a `forecast` from the days before.
 
     `daily` has `sales` by `category_id` and `day`. A single category's days are too noisy to
-    show a weekly pattern, so that and the holidays are learned from the whole store.
+    show a weekly pattern, so that and the holidays are learned from the whole store. A day counts
+    for at most `exceptional_day` times the median of the weeks around it.
     """
     daily = checkpoint(daily)
     history = daily.where(F.col("day") <= cutoff)
     # These two have at most one row for each calendar day.
-    open_days = F.broadcast(checkpoint(_open_days(history)))
+    open_days = F.broadcast(checkpoint(_open_days(history, exceptional_day)))
     holidays = F.broadcast(_holidays(open_days))
 
     effort = open_days.selectExpr("sum(recency * pattern)").scalar()
@@ -49,9 +50,9 @@ def forecast_daily_sales(daily: DataFrame, cutoff: date, days: int) -> DataFrame
     return both.select("category_id", "day", or_zero("sales").alias("sales"), F.expr(forecast))
 
 
-def _open_days(history: DataFrame) -> DataFrame:
+def _open_days(history: DataFrame, exceptional_day: float) -> DataFrame:
     """Each day with sales: its weight in the level, its `damping` and its weekday's usual sales."""
-    ceiling = f"""{EXCEPTIONAL_DAY} * percentile(abs(store_sales), 0.5)
+    ceiling = f"""{exceptional_day} * percentile(abs(store_sales), 0.5)
         OVER (ORDER BY day ROWS BETWEEN 14 PRECEDING AND 14 FOLLOWING)"""
     days = (
         history.groupBy("day")

@@ -1,4 +1,4 @@
-"""Predictions and estimates from a folder of raw tables.
+"""Predictions and estimates from a folder of raw tables or, mostly, a built warehouse.
 
 A prediction is made at a cutoff some days before the policy's last day, from the orders up to
 that cutoff. It comes with what really happened, so that its quality can be read off.
@@ -6,15 +6,15 @@ that cutoff. It comes with what really happened, so that its quality can be read
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.insights.traffic import daily_category_sales
-from tillhouse.models import elasticity, filing, forecast, loyalty, outlook, segments
+from tillhouse.loads.build import stored_source
+from tillhouse.models import campaign, elasticity, filing, forecast, loyalty, outlook, segments
 from tillhouse.models.recommendations import purchase_history, recommend
-from tillhouse.plans.catalog import Catalog
-from tillhouse.plans.sales import Sales
+from tillhouse.plans.warehouse import StoredWarehouse, open_warehouse
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.store import Store
 
@@ -35,19 +35,25 @@ def predict_customer_revenue(
     return outlook.predicted_revenue(_snapshots(spark, data_dir, days), Store(spark, output_dir))
 
 
-def forecast_daily_sales(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
-    """Four weeks of daily sales for every category."""
-    raw = RawTables(spark, data_dir)
-    daily = daily_category_sales(Sales.from_raw(raw), Catalog(raw).imported_category_ids)
-    return forecast.forecast_daily_sales(daily, raw.policy.last_day - timedelta(days), days)
+def forecast_daily_sales(
+    spark: SparkSession, data_dir: str, days: int = 28, exceptional_day: float = 3
+) -> DataFrame:
+    """Four weeks of daily sales for every category.
+
+    A past day counts for at most `exceptional_day` times the median of the weeks around it.
+    """
+    warehouse = open_warehouse(spark, data_dir)
+    daily = daily_category_sales(warehouse.rung_up, warehouse.imported_categories)
+    cutoff = warehouse.policy.last_day - timedelta(days)
+    return forecast.forecast_daily_sales(daily, cutoff, days, exceptional_day)
 
 
 def customer_taste_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = 6
 ) -> DataFrame:
     """Six groups of customers who buy similar kinds of goods; also stores each group's profile."""
-    raw, store = RawTables(spark, data_dir), Store(spark, output_dir)
-    segments.taste_segments(Sales.from_raw(raw), raw["pos_products"], store, count)
+    warehouse, store = open_warehouse(spark, data_dir), Store(spark, output_dir)
+    segments.taste_segments(warehouse.rung_up, warehouse.imported_products, store, count)
     return store.read("segments")
 
 
@@ -55,13 +61,35 @@ def recommend_products(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = QUARTER_DAYS
 ) -> DataFrame:
     """Ten products for each known customer that they have not bought yet."""
-    raw, store = RawTables(spark, data_dir), Store(spark, output_dir)
-    cutoff = raw.policy.last_day - timedelta(days)
-    history = purchase_history(Sales.from_raw(raw), raw["pos_products"], raw.policy, cutoff)
+    warehouse, store = open_warehouse(spark, data_dir), Store(spark, output_dir)
+    policy, products = warehouse.policy, warehouse.imported_products
+    cutoff = policy.last_day - timedelta(days)
+    history = purchase_history(warehouse.rung_up, products, policy, cutoff)
     store.replace(suggestions=recommend(history))
     return store.read("suggestions")
 
 
+def publish_retention_campaign(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: str | None = None,
+    share: float = 0.2,
+    seed: int = 0,
+) -> DataFrame:
+    """Whom to contact and with which product, and a random control group to judge the offer by.
+
+    `cutoff` is a date, by default a quarter before the policy's last day. If `data_dir` holds raw
+    tables, the warehouse is first built in `output_dir`.
+    """
+    store = Store(spark, output_dir)
+    warehouse = StoredWarehouse(stored_source(spark, data_dir, store))
+    usual_cutoff = warehouse.policy.last_day - timedelta(QUARTER_DAYS)
+    day = date.fromisoformat(cutoff) if cutoff else usual_cutoff
+    campaign.publish_campaign(warehouse, store, day, share, seed)
+    return store.read("campaign")
+
+
 def suggest_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
     """A subcategory for each product from its name, to place unfiled and spot misfiled ones."""
     raw = RawTables(spark, data_dir)
@@ -70,16 +98,17 @@ def suggest_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly the quantity bought responds to price in each subcategory."""
-    raw = RawTables(spark, data_dir)
-    return elasticity.price_elasticity(Sales.from_raw(raw), raw["pos_products"])
+    warehouse = open_warehouse(spark, data_dir)
+    return elasticity.price_elasticity(warehouse.rung_up, warehouse.imported_products)
 
 
 def loyalty_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range in which the loyalty programme's effect on revenue and retention can lie."""
-    raw = RawTables(spark, data_dir)
-    return loyalty.loyalty_effect(Sales.from_raw(raw), raw.policy)
+    warehouse = open_warehouse(spark, data_dir)
+    return loyalty.loyalty_effect(warehouse.rung_up, warehouse.policy)
 
 
 def _snapshots(spark: SparkSession, data_dir: str, days: int) -> DataFrame:
-    raw = RawTables(spark, data_dir)
-    return outlook.snapshots(Sales.from_raw(raw), raw.policy, raw.policy.last_day - timedelta(days))
+    warehouse = open_warehouse(spark, data_dir)
+    policy = warehouse.policy
+    return outlook.snapshots(warehouse.rung_up, policy, policy.last_day - timedelta(days))

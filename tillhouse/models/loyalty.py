@@ -89,10 +89,10 @@ MEASURES = (
 
 
 def loyalty_effect(sales: Sales, policy: Policy, return_days: int = 90) -> DataFrame:
-    """One row for each of `MEASURES`, with the range in which the programme's effect lies.
+    """One row for each of `MEASURES`, with the signed `gap` that bounds the programme's effect.
 
-    Where card holders do no better than the comparison, the range shrinks to zero. Its upper end
-    is itself an estimate: add two standard errors before ruling an effect out.
+    The gap is itself an estimate, so `effect_at_most` adds two standard errors where there is one.
+    A negative gap is flagged as `against_assumptions`: it is either chance, or they do not hold.
     """
     is_shopper = ~F.col("customer_id").isin(*policy.house_accounts)
     visits = materialize(
@@ -115,9 +115,10 @@ def loyalty_effect(sales: Sales, policy: Policy, return_days: int = 90) -> DataF
         "zeroifnull(members) AS members",
         "with_card",
         "without_card_at_least",
-        "nvl2(with_card, 0D, NULL) AS effect_at_least",
-        f"if({gap} < 0, 0D, {gap}) AS effect_at_most",
+        f"{gap} AS gap",
         "standard_error",
+        f"{gap} + 2 * zeroifnull(standard_error) AS effect_at_most",
+        f"round({gap}, 9) < 0 AS against_assumptions",
         "basis",
     )
 

@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import cents, in_money, or_zero
@@ -23,8 +23,6 @@ from tillhouse.policy import Policy
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Store
 
-# How many periods before the cutoff supply training examples.
-TRAINING_PERIODS = 4
 # Recent visits and spend are summed with weights that halve in each of these numbers of days.
 HALF_LIVES = (15, 60, 240)
 
@@ -38,40 +36,59 @@ CHURN_FEATURES = (
     "ln(1 + days_away * visits / (30 + days_known - days_away))",
     *[f"ln(1 + visits_{days})" for days in HALF_LIVES],
 )
-REVENUE_FEATURES = tuple(f"{name}_{days}" for name in ("visits", "spend") for days in HALF_LIVES)
+REVENUE_FEATURES = (
+    *[f"{name}_{days}" for name in ("visits", "repeat_spend") for days in HALF_LIVES],
+    # What was spent just once says something, but far less than in proportion.
+    f"visits_{HALF_LIVES[1]} * ln(1 + largest_visit)",
+)
+# An outcome of over this many times a customer's usual spend gets less weight in training.
+ONE_OFF = 20
 
 
 def snapshots(sales: Sales, policy: Policy, cutoff: date) -> DataFrame:
     """Each customer at the cutoff (`periods_back` 0) and at earlier ones, a period apart.
 
-    A period is as long as the time from the cutoff to the policy's last day. `next_revenue` is
-    what the customer spent in the period after the snapshot, and null if they did not come.
+    A period is as long as the time from the cutoff to the policy's last day, and the snapshots go
+    back to its first day. `next_revenue` is what the customer spent in the period after one, and
+    null if they did not come. `repeat_spend` takes a customer's largest visit at the size of their
+    second largest, which tells a regular large buyer from one who made a single large purchase.
     """
     period = (policy.last_day - cutoff).days
     if period < 1:
         raise ValueError("the cutoff must be before the policy's last day")
-    value, limit = cents("sales"), F.lit(100 * policy.largest_usual_order)
-    usual_value = F.greatest(-limit, F.least(limit, value))
+    earlier_cutoffs = max((cutoff - policy.first_day).days // period, 0)
     days = (
         sales.where_order(is_known(*policy.house_accounts))
+        .narrowed("customer_id", "order_date")
         .order_totals()
         .groupBy("customer_id", "order_date")
-        .agg(F.sum(value).alias("cents"), (F.sum(usual_value) / 100).alias("usual_sales"))
+        .agg(F.sum(cents("sales")).alias("cents"))
         # A customer's days are brought together first, so that their copies need no shuffle.
         .repartition("customer_id")
-        .selectExpr("*", f"explode(sequence(0, {TRAINING_PERIODS})) AS periods_back")
+        .selectExpr("*", f"explode(sequence(0, {earlier_cutoffs})) AS periods_back")
         .selectExpr("*", f"datediff(DATE '{cutoff}', order_date) - {period} * periods_back AS age")
         .where(f"age >= -{period}")
+        .withColumn("size", F.expr("if(age >= 0, abs(cents) / 100, NULL)"))
     )
-    past = {"days_away": "min(age)", "days_known": "max(age)", "visits": "count(*)"}
+    # A customer has at most one visit a day, so the calendar bounds this window.
+    by_size = Window.partitionBy("customer_id", "periods_back").orderBy(F.desc("size"))
+    is_largest, next_size = F.row_number().over(by_size) == 1, F.lead("size").over(by_size)
+    repeated = F.when(is_largest, F.zeroifnull(next_size)).otherwise(F.col("size"))
+    days = days.withColumn("repeated", F.signum("cents") * repeated)
+
+    past = {
+        "days_away": "min(age)",
+        "days_known": "max(age)",
+        "visits": "count(*)",
+        "largest_visit": "max(size)",
+    }
     for half_life in HALF_LIVES:
         past[f"visits_{half_life}"] = f"sum(pow(0.5, age / {half_life}))"
-        past[f"spend_{half_life}"] = f"sum(pow(0.5, age / {half_life}) * usual_sales)"
+        past[f"repeat_spend_{half_life}"] = f"sum(pow(0.5, age / {half_life}) * repeated)"
     customers = days.groupBy("customer_id", "periods_back").agg(
         *[F.expr(f"{figure} FILTER (WHERE age >= 0) AS {name}") for name, figure in past.items()],
         in_money(F.expr("sum(cents) FILTER (WHERE age >= 0)")).alias("revenue_to_date"),
         in_money(F.expr("sum(cents) FILTER (WHERE age < 0)")).alias("next_revenue"),
-        F.expr("sum(if(age < 0, usual_sales, 0)) AS next_usual_revenue"),
     )
     return materialize(customers.where("visits > 0"))
 
@@ -91,11 +108,13 @@ def churn_scores(customers: DataFrame, store: Store) -> DataFrame:
 def predicted_revenue(customers: DataFrame, store: Store) -> DataFrame:
     """Expected spend in the period, by linear regression on recent visits and spend.
 
-    Big spenders vary the most, so they get less weight; otherwise a few would set the model.
+    It is fitted to the true amounts. Big spenders vary the most, so they get less weight, and so
+    does an outcome far beyond a customer's habits; otherwise a few would set the model.
     """
     customers = customers.withColumn("actual_revenue", or_zero("next_revenue"))
-    weight = f"100 / (100 + abs(spend_{HALF_LIVES[1]}))"
-    examples = _examples(customers, REVENUE_FEATURES, label="next_usual_revenue", weight=weight)
+    usual = f"(100 + abs(repeat_spend_{HALF_LIVES[1]}))"
+    weight = f"100 / greatest({usual}, abs(actual_revenue) / {ONE_OFF})"
+    examples = _examples(customers, REVENUE_FEATURES, label="actual_revenue", weight=weight)
     learner = LinearRegression(regParam=1e-3, weightCol="weight", solver="normal")
     model = _saved(learner.fit(examples), store, "revenue_model")
     return _score(model, customers, REVENUE_FEATURES).selectExpr(

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import Lookup
 from tillhouse.sources.literals import literal_table
 
+MIN_ID, MAX_ID = -(2**63), 2**63 - 1
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, repeats included. A column that a table lacks is null."""
@@ -57,6 +59,29 @@ def remap_values(table: DataFrame, column: str, mapping: DataFrame, spread_by: s
     return update_from(table, changes, by_value, **{column: F.col("new_value")})
 
 
+def upsert(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The given rows, and those of the table whose key they lack."""
+    return rows.unionByName(table.join(rows.select(key), key, "left_anti"))
+
+
+def free_id_shift(used: DataFrame, wanted: DataFrame, negative: bool = False) -> int:
+    """What to add to all `wanted` ids to put them beyond the `used` ones; both have one column.
+
+    They go above them, or with `negative` below them and below zero, if there is room that way.
+    """
+    ids = stack([used.toDF("used"), wanted.toDF("wanted")])
+    lowest, highest, first, last = ids.selectExpr(
+        "least(min(used), 0)", "greatest(max(used), 0)", "min(wanted)", "max(wanted)"
+    ).first()
+    if first is None:
+        return 0
+    above, below = highest + 1 - first, lowest - 1 - last
+    for shift in (below, above) if negative else (above, below):
+        if MIN_ID <= first + shift and last + shift <= MAX_ID:
+            return shift
+    raise OverflowError("no free ids are left above or below those in use")
+
+
 def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """For each key, its row with the greatest version.
 

@@ -75,9 +75,7 @@ class Catalog:
     @cached_property
     def trade_products(self) -> DataFrame:
         """The ids of the products that can make a customer wholesale."""
-        in_category = is_any_of("category", self._policy.wholesale_categories)
-        exempt = F.col("product_id").isin(*self._policy.wholesale_exempt_products)
-        return self.imported.where(in_category & ~exempt).select("product_id")
+        return self.imported.where(self._is_trade).select("product_id")
 
     def listing(self, fragment: str) -> DataFrame:
         """The categorised products with a fragment in their name, as imported, by subcategory."""
@@ -122,15 +120,22 @@ class Catalog:
 
     @cached_property
     def products(self) -> DataFrame:
-        """The product dimension: revised subcategory, pricing type and local flag."""
+        """The product dimension: revised subcategory, flags, and where each was imported."""
         flagged = flag_products(self.priced, self._raw["product_rules"], "local")
         local = self._unmerged_subcategories.where(
             F.col("category_id") == self._policy.local_category_id
         ).selectExpr("subcategory_id", "true AS filed_as_local")
-        return lookup(self.moved(flagged), local, "subcategory_id", "product_id").selectExpr(
+        origin = F.struct("subcategory_id", "category_id", self._is_trade.alias("trade"))
+        origins = self.imported.select("product_id", origin.alias("origin"))
+        filed = lookup(self.moved(flagged), local, "subcategory_id", "product_id")
+        return filed.join(broadcast_if_small(origins), "product_id", "left").selectExpr(
             *self.with_placeholder.columns,
             "pricing_type",
             "matches_local OR filed_as_local IS NOT NULL AS local_product",
+            "origin.trade <=> true AS trade_product",
+            "origin IS NOT NULL AS imported",
+            "origin.subcategory_id AS imported_subcategory_id",
+            "origin.category_id AS imported_category_id",
         )
 
     @cached_property
@@ -180,6 +185,11 @@ class Catalog:
             )
         )
 
+    @cached_property
+    def _is_trade(self) -> Column:
+        exempt = F.col("product_id").isin(*self._policy.wholesale_exempt_products)
+        return is_any_of("category", self._policy.wholesale_categories) & ~exempt
+
     @cached_property
     def _is_placeholder(self) -> Column:
         return F.col("product_id") == self._policy.placeholder_product_id

@@ -31,6 +31,41 @@ def wholesale_customers(spend: DataFrame, policy: Policy) -> DataFrame:
     return above.select("customer_id").distinct().withColumn("customer_type", F.lit(WHOLESALE))
 
 
+def card_spend(sales: Sales, trade_products: DataFrame) -> DataFrame:
+    """Each customer's `sales` and `first_order` for each `trade_product_id`, in a single pass.
+
+    All their other lines, and their orders without any, fall under a null product.
+    """
+    marks = trade_products.selectExpr("product_id", "product_id AS trade_product_id")
+    lines = sales.with_products(marks).lines.groupBy("order_id", "trade_product_id")
+    subtotals = lines.agg(F.expr("sum(sale_amount) AS sales"))
+    orders = sales.narrowed("customer_id", "order_date").orders.join(subtotals, "order_id", "left")
+    return orders.groupBy("customer_id", "trade_product_id").agg(
+        money_sum("sales").alias("sales"), F.expr("min(order_date) AS first_order")
+    )
+
+
+def spend_by_customer(spend: DataFrame, *measures: Column) -> DataFrame:
+    """Add up a `card_spend`. `top_trade_spend` is the most that went on any one trade product."""
+    return spend.groupBy("customer_id").agg(
+        money_sum("sales").alias("sales"),
+        F.expr("min(first_order) AS first_order"),
+        F.expr("max(nvl2(trade_product_id, sales, NULL)) AS top_trade_spend"),
+        *measures,
+    )
+
+
+def classified(totals: DataFrame, policy: Policy) -> DataFrame:
+    """Those in a `spend_by_customer` who have bought something, with their type and cohort."""
+    is_wholesale = F.col("top_trade_spend") > policy.wholesale_threshold
+    return totals.where("sales IS NOT NULL").withColumns(
+        {
+            "customer_type": F.when(is_wholesale, WHOLESALE).otherwise(RETAIL),
+            "cohort_quarter": cohort_quarter("first_order"),
+        }
+    )
+
+
 def cohort_quarter(first_order: str) -> Column:
     """The label of a customer's cohort; anonymous shoppers belong to none."""
     return F.when(is_known(), F.coalesce(quarter_label(first_order), F.lit(NO_COHORT)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import date
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tillhouse.operators.joins import Lookup, join_grouped, measured
 from tillhouse.policy import UNKNOWN_CUSTOMER, Policy
 from tillhouse.sources.literals import literal_table
 from tillhouse.sources.raw import RawTables
-from tillhouse.sources.sizes import is_small
+from tillhouse.sources.sizes import is_small, is_stored
 
 LINE_RENAMES = {"product_price": "line_price_each", "total_price": "sale_amount"}
 
@@ -70,6 +71,14 @@ def known_through(day: date, *left_out: str) -> Column:
     return is_known(*left_out) & (F.col("order_date") <= day)
 
 
+class Matched(Enum):
+    """How many of the lines have a header. This decides how the others are left out."""
+
+    ALL = "all, as in a stored warehouse"
+    MOST = "all but a few strays"
+    SOME = "perhaps few, since the headers are a selection"
+
+
 @dataclass(frozen=True)
 class Sales:
     """Cleaned lines and headers that have not been joined yet.
@@ -82,16 +91,24 @@ class Sales:
     lines: DataFrame
     headers: DataFrame
     headers_repeat: bool
+    matched: Matched
     by_order: Lookup
     by_product: Lookup
     by_customer: Lookup
 
     @classmethod
-    def of(cls, lines: DataFrame, headers: DataFrame, headers_repeat: bool = True) -> Sales:
+    def of(
+        cls,
+        lines: DataFrame,
+        headers: DataFrame,
+        headers_repeat: bool = True,
+        matched: Matched = Matched.SOME,
+    ) -> Sales:
         return cls(
             lines,
             headers,
             headers_repeat,
+            matched,
             by_order=Lookup(lines, "order_id", spread_by="line_id"),
             by_product=Lookup(lines, "product_id", spread_by="line_id"),
             by_customer=Lookup(headers, "customer_id", spread_by="order_id"),
@@ -100,15 +117,32 @@ class Sales:
     @classmethod
     def from_raw(cls, raw: RawTables) -> Sales:
         """The sales as rung up: a line without a product keeps its null."""
-        return cls.of(clean_lines(raw["pos_lines"]), clean_headers(raw["pos_orders"], raw.policy))
+        lines, headers = clean_lines(raw["pos_lines"]), clean_headers(raw["pos_orders"], raw.policy)
+        matched = Matched.MOST if is_stored(raw["pos_orders"]) else Matched.SOME
+        return cls.of(lines, headers, matched=matched)
 
     @property
     def orders(self) -> DataFrame:
         """One row for each order. Headers that share an id are copies, so any one will do."""
         return self.headers.dropDuplicates(["order_id"]) if self.headers_repeat else self.headers
 
+    def narrowed(self, *order_columns: str) -> Sales:
+        """One row for each order, with only these columns, found by hashing and not by sorting.
+
+        Grouping by the id alone leaves the orders ready for a join, but Spark sorts to carry text.
+        """
+        narrow = replace(self, headers=self.headers.select("order_id", *order_columns))
+        has_text = "string" in dict(narrow.headers.dtypes).values()
+        orders = narrow.headers.distinct() if self.headers_repeat and has_text else narrow.orders
+        return replace(self, headers=orders, headers_repeat=False)
+
+    def filled(self, policy: Policy) -> Sales:
+        """The same sales with the lines that have no product booked on the placeholder."""
+        by_product = Lookup(fill_products(self.by_product.table, policy), "product_id", "line_id")
+        return replace(self, lines=fill_products(self.lines, policy), by_product=by_product)
+
     def where_order(self, condition: Column | str) -> Sales:
-        return replace(self, headers=self.headers.where(condition))
+        return replace(self, headers=self.headers.where(condition), matched=Matched.SOME)
 
     def where_line(self, condition: Column | str) -> Sales:
         return self.with_lines(self.lines.where(condition))
@@ -123,16 +157,19 @@ class Sales:
     def with_customers(self, customers: DataFrame, how: str = "left") -> Sales:
         """Join each order to its row in a table of customers."""
         orders = self.by_customer.join(self.orders, customers, how)
-        return replace(self, headers=orders, headers_repeat=False)
+        return replace(self, headers=orders, headers_repeat=False, matched=Matched.SOME)
 
     def counted(self, *order_columns: str) -> DataFrame:
         """The lines that count, with the named columns of their order."""
-        header_ids = self.headers.select("order_id")
+        header_ids, orders = self.headers.select("order_id"), self.narrowed(*order_columns).orders
         if order_columns:
-            orders = self.orders.select("order_id", *order_columns)
             joined = self.by_order.join(self.lines, orders, "inner")
+        elif self.matched is Matched.ALL:
+            joined = self.lines
         elif is_small(header_ids):
             joined = self.lines.join(F.broadcast(header_ids), "order_id", "left_semi")
+        elif self.matched is Matched.SOME:
+            joined = self.by_order.join(self.lines, measured(orders), "left_semi")
         else:
             joined = self.by_order.join(self.lines, self._orders_without_header(), "left_anti")
         return joined.selectExpr(*self.lines.columns, *order_columns)

@@ -7,7 +7,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import in_pounds, money_sum, pounds_sum, weight_from_pounds
 from tillhouse.operators.integrity import Keys
-from tillhouse.operators.joins import join_grouped, measured
+from tillhouse.operators.joins import broadcast_if_small, join_grouped, measured
 from tillhouse.plans import customers
 from tillhouse.plans.catalog import Catalog, with_hierarchy, with_pounds
-from tillhouse.plans.sales import Sales, clean_headers, clean_lines, fill_products, locations
+from tillhouse.plans.sales import Matched, Sales, clean_headers, is_known, locations
 from tillhouse.policy import RETAIL, WHOLESALE, Policy
 from tillhouse.session import run_together
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.store import Store
+from tillhouse.sources.store import Store, Version
 
 WAREHOUSE_KEYS = Keys(
     primary={
@@ -45,6 +45,8 @@ WAREHOUSE_KEYS = Keys(
     ),
 )
 TABLES = tuple(WAREHOUSE_KEYS.primary)
+# The tables that are stored in one partition for each year of `order_date`.
+YEARLY_TABLES = ("orders", "lines")
 
 # A month is labelled by its last day.
 PERIODS = {"year": "year(order_date)", "month": "last_day(order_date)"}
@@ -71,6 +73,15 @@ class Warehouse(ABC):
     lines: DataFrame
     weighed_lines: DataFrame
     wholesale_customers: DataFrame
+    # The orders with any repeats left in, which is cheaper where repeats change nothing.
+    headers: DataFrame
+    # The sales as rung up: a line without a product keeps its null.
+    rung_up: Sales
+    # The catalog before any edit, without the placeholder: each product with its `subcategory_id`,
+    # each with its `category_id`, and the ids of those that can make a customer wholesale.
+    imported_products: DataFrame
+    imported_categories: DataFrame
+    trade_products: DataFrame
 
     @abstractmethod
     def sales(self, pounds: bool = False) -> Sales:
@@ -79,6 +90,10 @@ class Warehouse(ABC):
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLES}
 
+    def key_columns(self) -> dict[str, DataFrame]:
+        """The tables, perhaps with no more than their primary and foreign keys."""
+        return self.tables()
+
     def create_views(self, prefix: str = "") -> None:
         """Create or replace a temporary view of each table, for use in Spark SQL."""
         for name, table in self.tables().items():
@@ -98,6 +113,10 @@ class Warehouse(ABC):
     def _filed_products(self) -> DataFrame:
         return self.products
 
+    @cached_property
+    def trade_spend(self) -> DataFrame:
+        return customers.trade_spend(customers.trade_purchases(self.rung_up, self.trade_products))
+
     def with_customer_type(self, rows: DataFrame) -> DataFrame:
         """Add `customer_type` to rows that have an `order_id` and its `customer_id`."""
         typed = self.sales().by_customer.join(rows, measured(self.wholesale_customers))
@@ -111,7 +130,9 @@ class Warehouse(ABC):
         """
         weight = ["sum(weight) AS weight"] if pounds else []
         measures = map(F.expr, ["1 AS orders", "count(*) AS lines", *weight])
-        orders = self.sales(pounds).order_totals(*measures)
+        sources = dict.fromkeys(PERIODS, "order_date") | {"customer_type": "customer_id"}
+        columns = dict.fromkeys(sources.get(key, key) for key in keys)
+        orders = self.sales(pounds).narrowed(*columns).order_totals(*measures)
         return add_up(self.with_customer_type(orders) if "customer_type" in keys else orders, keys)
 
     def customer_totals(self) -> DataFrame:
@@ -120,15 +141,44 @@ class Warehouse(ABC):
         typed = join_grouped(buyers, self.wholesale_customers, "customer_id", "left")
         return typed.fillna({"customer_type": RETAIL})
 
+    def known_buyers(self) -> DataFrame:
+        """Each known customer with lines: their `sales`, `customer_type` and `cohort_quarter`."""
+        buyers = self.totals("customer_id").where(is_known())
+        return join_grouped(buyers, self.customers, "customer_id")
+
     def product_totals(self, *periods: str, pounds: bool = False) -> DataFrame:
         """`sales` and, if asked, `pounds` by product, and by `year` or `month` if named."""
         if periods:
-            lines = self.sales(pounds).counted("order_date")
+            lines = self._dated_lines(pounds)
         else:
             lines = self.weighed_lines if pounds else self.sales().counted()
         lines = lines.withColumnRenamed("sale_amount", "sales")
         return add_up(lines if pounds else lines.drop("weight"), ["product_id", *periods])
 
+    def monthly_sales_of(self, products: DataFrame, by: str) -> DataFrame:
+        """The `sales` of some products by `month` and by one of their columns."""
+        lines = self.sales().with_products(products.select("product_id", by), "inner")
+        dated = lines.counted("order_date").withColumnRenamed("sale_amount", "sales")
+        return add_up(dated, [by, "month"])
+
+    def yearly_subtotals(self) -> DataFrame:
+        """Parts of the `totals` by `year` and `customer_id`, and a row for each `product_id` sold.
+
+        A row names a customer or a product, never both. The lines are read and dated only once.
+        """
+        lines = self.sales(pounds=True).counted("order_date", "customer_id")
+        by_order, by_product = ["year", "customer_id", "order_id"], ["year", "product_id"]
+        dated = lines.withColumn("year", F.year("order_date"))
+        return dated.groupingSets([by_order, by_product], *by_order, "product_id").agg(
+            F.expr("sum(sale_amount) AS sales"),
+            F.expr("sum(weight) AS weight"),
+            F.expr("1 AS orders"),
+            F.expr("count(*) AS lines"),
+        )
+
+    def _dated_lines(self, pounds: bool) -> DataFrame:
+        return self.sales(pounds).counted("order_date")
+
 
 class DerivedWarehouse(Warehouse):
     """The warehouse as lazy plans over the raw tables: what a build stores."""
@@ -141,6 +191,22 @@ class DerivedWarehouse(Warehouse):
     def sales(self, pounds: bool = False) -> Sales:
         return self._weighed_sales if pounds else self._filled_sales
 
+    def key_columns(self) -> dict[str, DataFrame]:
+        lines = self.sales().counted().select("line_id", "order_id", "product_id")
+        return {
+            "locations": self.locations,
+            "categories": self.categories,
+            "subcategories": self.subcategories,
+            "products": self._filed_products,
+            "customers": customers.cohorts(self.headers),
+            "orders": self.rung_up.narrowed("customer_id", "location_id").orders,
+            "lines": materialize(lines),
+        }
+
+    def known_buyers(self) -> DataFrame:
+        spend = customers.card_spend(self.rung_up.where_order(is_known()), self.trade_products)
+        return customers.classified(customers.spend_by_customer(spend), self.policy)
+
     @property
     def locations(self) -> DataFrame:
         return locations(self._raw.spark, self.policy)
@@ -167,11 +233,11 @@ class DerivedWarehouse(Warehouse):
 
     @cached_property
     def orders(self) -> DataFrame:
-        return self.headers.dropDuplicates(["order_id"])
+        return self.headers.distinct()
 
-    @property
+    @cached_property
     def lines(self) -> DataFrame:
-        return self.weighed_lines.drop("weight")
+        return warehouse_lines(self.rung_up, self.prices, self.policy)
 
     @cached_property
     def weighed_lines(self) -> DataFrame:
@@ -185,10 +251,20 @@ class DerivedWarehouse(Warehouse):
         return clean_headers(self._raw["pos_orders"], self.policy)
 
     @cached_property
-    def trade_spend(self) -> DataFrame:
-        as_rung_up = Sales.of(self._clean_lines, self.headers)
-        purchases = customers.trade_purchases(as_rung_up, self.catalog.trade_products)
-        return customers.trade_spend(purchases)
+    def rung_up(self) -> Sales:
+        return Sales.from_raw(self._raw)
+
+    @property
+    def imported_products(self) -> DataFrame:
+        return self._raw["pos_products"].select("product_id", "subcategory_id")
+
+    @property
+    def imported_categories(self) -> DataFrame:
+        return self.catalog.imported_category_ids
+
+    @property
+    def trade_products(self) -> DataFrame:
+        return self.catalog.trade_products
 
     @cached_property
     def wholesale_customers(self) -> DataFrame:
@@ -198,13 +274,9 @@ class DerivedWarehouse(Warehouse):
     def _filed_products(self) -> DataFrame:
         return self.catalog.moved(self.catalog.with_placeholder)
 
-    @cached_property
-    def _clean_lines(self) -> DataFrame:
-        return clean_lines(self._raw["pos_lines"])
-
     @cached_property
     def _filled_sales(self) -> Sales:
-        return Sales.of(fill_products(self._clean_lines, self.policy), self.headers)
+        return self.rung_up.filled(self.policy)
 
     @cached_property
     def _weighed_sales(self) -> Sales:
@@ -213,21 +285,39 @@ class DerivedWarehouse(Warehouse):
 
 
 class StoredWarehouse(Warehouse):
-    """A warehouse that a build has published, with the policy that it was built under."""
+    """A warehouse that a build has published, with the policy that it was built under.
 
-    def __init__(self, store: Store):
-        missing = sorted(set(TABLES) - set(store.tables()))
+    With `years`, only the orders and lines of those years are read.
+    """
+
+    def __init__(self, store: Store | Version, years: Iterable | None = None):
+        version = store.current()
+        missing = sorted(set(TABLES) - set(version.tables()))
         if missing:
             raise FileNotFoundError(f"the warehouse at {store.root} lacks {', '.join(missing)}")
-        self.policy = Policy.from_json(store.mark("policy"))
-        for name, table in store.read_all(TABLES).items():
-            setattr(self, name, table)
-        self.weighed_lines = self.lines.withColumn("weight", weight_from_pounds("pounds_sold"))
-        self._sales = Sales.of(self.weighed_lines, self.orders, headers_repeat=False)
+        self.policy = Policy.from_json(version.mark("policy"))
+        for name in TABLES:
+            setattr(self, name, version.read(name, years if name in YEARLY_TABLES else None))
+
+        self.headers = self.orders
+        self.weighed_lines = self._dated_lines(pounds=True).drop("order_date")
+        self._sales = Sales.of(self.weighed_lines, self.orders, False, Matched.ALL)
+        self.rung_up = Sales.of(as_rung_up(self.lines), self.orders, False, Matched.ALL)
+
+        imported = self.products.where("imported")
+        self.imported_products, self.imported_categories = (
+            imported.selectExpr("product_id", f"imported_{key} AS {key}")
+            for key in ("subcategory_id", "category_id")
+        )
+        self.trade_products = self.products.where("trade_product").select("product_id")
 
     def sales(self, pounds: bool = False) -> Sales:
         return self._sales
 
+    def _dated_lines(self, pounds: bool) -> DataFrame:
+        lines = self.lines.drop("has_product")
+        return lines.withColumn("weight", weight_from_pounds("pounds_sold"))
+
     @cached_property
     def wholesale_customers(self) -> DataFrame:
         wholesale = self.customers.where(F.col("customer_type") == WHOLESALE)
@@ -257,11 +347,38 @@ class SummarisedWarehouse(StoredWarehouse):
         summary = self._by_product if pounds else self._by_product.drop("pounds")
         return add_up(summary, ["product_id", *periods])
 
+    def monthly_sales_of(self, products: DataFrame, by: str) -> DataFrame:
+        sold = self.product_totals("month").join(broadcast_if_small(products), "product_id")
+        return add_up(sold, [by, "month"])
+
+    def yearly_subtotals(self) -> DataFrame:
+        buyers = self.totals("year", "customer_id", pounds=True)
+        return buyers.unionByName(self.product_totals("year"), allowMissingColumns=True)
+
+
+def open_warehouse(spark: SparkSession, folder: str, years: Iterable | None = None) -> Warehouse:
+    """The warehouse stored in a folder, or else the one derived from its raw tables.
+
+    A job that needs only some `years` can name them, and a stored warehouse then skips the rest.
+    """
+    version = Store(spark, folder).current()
+    if version.tables():
+        return StoredWarehouse(version, years)
+    return DerivedWarehouse(RawTables(spark, folder))
+
+
+def warehouse_lines(rung_up: Sales, prices: DataFrame, policy: Policy) -> DataFrame:
+    """The lines that count, as they are stored: dated, booked on a product and weighed."""
+    dated = rung_up.counted("order_date").withColumn("has_product", F.isnotnull("product_id"))
+    priced = rung_up.with_lines(dated).filled(policy).with_products(prices)
+    weighed = with_pounds(priced.lines)
+    return weighed.selectExpr(*rung_up.lines.columns, "pounds_sold", "order_date", "has_product")
+
 
-def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The warehouse stored in a folder, or else the one derived from its raw tables."""
-    store = Store(spark, folder)
-    return StoredWarehouse(store) if store.tables() else DerivedWarehouse(RawTables(spark, folder))
+def as_rung_up(lines: DataFrame) -> DataFrame:
+    """The reverse of `warehouse_lines`."""
+    unfilled = lines.withColumn("product_id", F.expr("if(has_product, product_id, NULL)"))
+    return unfilled.drop("pounds_sold", "order_date", "has_product")
 
 
 def add_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -48,7 +48,7 @@ class Policy:
     # The product that stands in on lines rung up without one.
     placeholder_product_id: int = 2000
     placeholder_product_name: str = "No Product"
-    placeholder_subcategory_id: int = 26
+    placeholder_subcategory_id: int | None = 26
 
     # The category whose products are made nearby.
     local_category_id: int = 8
@@ -59,9 +59,6 @@ class Policy:
     # The store's own cards, which would distort figures per customer.
     house_accounts: tuple[str, ...] = ("100000001",)
 
-    # Models count a larger order as only this much, so that no one-off can set a prediction.
-    largest_usual_order: int = 2500
-
     # The period under analysis. Recency is measured from its last day.
     first_day: date = date(2019, 1, 1)
     last_day: date = date(2021, 12, 31)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.integrity import count_violations
 from tillhouse.plans.sales import Sales
 from tillhouse.plans.warehouse import WAREHOUSE_KEYS, open_warehouse
-from tillhouse.quality import audits, keys
+from tillhouse.quality import audits, keys, pricing
 from tillhouse.sources.raw import RawTables
+from tillhouse.sources.store import Store
 
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's seven primary and six foreign keys, with the rows that break each."""
-    return count_violations(open_warehouse(spark, data_dir).tables(), WAREHOUSE_KEYS)
+    return count_violations(open_warehouse(spark, data_dir).key_columns(), WAREHOUSE_KEYS)
 
 
 def reconcile_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +50,14 @@ def repeated_scans(spark: SparkSession, data_dir: str) -> DataFrame:
 def weight_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products whose weight, derived from the catalog price, is over 5% off the till's."""
     return audits.weight_drift(RawTables(spark, data_dir))
+
+
+def propose_pricing_rules(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_lines: int = 5
+) -> DataFrame:
+    """Products that the till sells otherwise than the rules say; also drafts the missing rules."""
+    raw, store = RawTables(spark, data_dir), Store(spark, output_dir)
+    with store.update() as update:
+        doubtful = update.replace("doubtful_pricing", pricing.doubtful_pricing(raw, min_lines))
+        update.replace("drafted_rules", pricing.drafted_rules(doubtful, raw["product_rules"]))
+    return doubtful

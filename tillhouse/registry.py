@@ -45,13 +45,15 @@ def summary(job: Job) -> str:
 def expected_sql(job: Job) -> str | None:
     """The job's result in plain DuckDB SQL over the raw tables, if SQL can state it.
 
-    It lies in `sql/<job>.sql` beside the job, and may use the `shared_relations`. Tests compare
-    the two; no job runs it.
+    It lies in `sql/<job>.sql` beside the job, and may use the `shared_relations`. A statement
+    that first changes the raw tables gets them anew where it says `$shared_relations`. Tests
+    compare the two; no job runs it.
     """
     statement = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
     if not statement.is_file():
         return None
-    return f"{shared_relations()}SELECT * FROM (\n{statement.read_text()})"
+    text = statement.read_text().replace("$shared_relations", shared_relations())
+    return f"{shared_relations()}SELECT * FROM (\n{text})"
 
 
 def shared_relations() -> str:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_sum, ratio
-from tillhouse.operators.joins import join_grouped
 from tillhouse.plans.sales import is_known
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.policy import WHOLESALE
@@ -21,9 +20,8 @@ def customer_revenue(warehouse: Warehouse, excluded: Sequence[str] | None = None
     wholesale stays in.
     """
     excluded = warehouse.policy.house_accounts if excluded is None else excluded
-    buyers = warehouse.totals("customer_id").where(is_known())
-    typed = join_grouped(buyers, warehouse.customers, "customer_id")
-    return typed.where((F.col("customer_type") == WHOLESALE) | is_known(*excluded))
+    buyers = warehouse.known_buyers()
+    return buyers.where((F.col("customer_type") == WHOLESALE) | is_known(*excluded))
 
 
 def lifetime_revenue(customers: DataFrame, customer_type: str, *by: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tillhouse.functions.text import is_any_of
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.ranking import top_with_shares
 from tillhouse.operators.series import moving_average, timeline
-from tillhouse.plans.warehouse import Warehouse, add_up
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.policy import BY_WEIGHT
 from tillhouse.reports.sales import TREND_MONTHS
 
@@ -25,9 +25,8 @@ FIGURES = ("sales", "sales_share", "pounds", "pounds_share")
 def category_moving_average(warehouse: Warehouse, months: int = TREND_MONTHS) -> DataFrame:
     """Monthly sales of the policy's trend categories, each with its own moving average."""
     chosen = warehouse.hierarchy.where(is_any_of("category", warehouse.policy.trend_categories))
-    sold = warehouse.product_totals("month").join(broadcast_if_small(chosen), "product_id")
     trend = moving_average("sales", timeline("month", by=["category"]), months)
-    monthly = add_up(sold, ["category", "month"])
+    monthly = warehouse.monthly_sales_of(chosen, by="category")
     return monthly.withColumn("moving_avg_sales", trend).orderBy("category", "month")
 
 

@@ -6,14 +6,13 @@ a lag or a moving average reaches across them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_span, days_in_month, weekday_name
 from tillhouse.functions.numbers import MONEY, money_sum, pounds_sum, ratio, whole_quotient
-from tillhouse.operators.edits import stack
 from tillhouse.operators.series import lag_change, moving_average, timeline
-from tillhouse.plans.warehouse import Warehouse
+from tillhouse.plans.warehouse import Warehouse, add_up
 from tillhouse.policy import RETAIL
 
 DAYS_IN_YEAR = 365
@@ -22,24 +21,24 @@ TREND_MONTHS = 3
 
 def annual_sales(warehouse: Warehouse) -> DataFrame:
     """One row for each year, after a grand total that counts customers and products afresh."""
-    is_total = F.expr("grouping(year) = 1 AS is_total")
-    buyers = warehouse.totals("year", "customer_id", pounds=True).rollup("year")
-    totals = buyers.agg(
-        is_total,
-        money_sum("sales").alias("sales"),
-        pounds_sum("pounds").alias("pounds"),
-        F.sum("orders").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.sum("lines").alias("lines"),
-    )
-    # Two distinct counts in one aggregation would triple its rows.
-    sold = warehouse.product_totals("year").rollup("year")
-    products = sold.agg(is_total, F.count_distinct("product_id").alias("products"))
-    figures = ("sales", "pounds", "orders", "customers", "products", "lines")
+    members = ["customer_id", "product_id"]
+    subtotals = warehouse.yearly_subtotals().selectExpr("*", "explode(array(false, true)) is_total")
+    subtotals = subtotals.withColumn("year", F.expr("if(is_total, NULL, year)"))
+
+    def of_customers(measure: str) -> Column:
+        return F.when(F.isnotnull("customer_id"), F.col(measure))
+
     return (
-        stack([totals, products])
+        add_up(subtotals, ["is_total", "year", *members])
         .groupBy("is_total", "year")
-        .agg(*[F.max(name).alias(name) for name in figures])
+        .agg(
+            money_sum(of_customers("sales")).alias("sales"),
+            pounds_sum(of_customers("pounds")).alias("pounds"),
+            F.sum(of_customers("orders")).alias("orders"),
+            F.count("customer_id").alias("customers"),
+            F.count("product_id").alias("products"),
+            F.sum(of_customers("lines")).alias("lines"),
+        )
         .withColumn("aov", ratio("sales", "orders"))
         .orderBy(F.desc("is_total"), "year")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -48,5 +49,6 @@ def started_together(
     spark: SparkSession, actions: Iterable[Callable[[], object]]
 ) -> Iterator[list[Future]]:
     """Start independent Spark actions side by side. The block ends once all of them have."""
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        yield [pool.submit(copy_context().run, inheriting(action)) for action in actions]

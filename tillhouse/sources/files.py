@@ -14,12 +14,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the files and folders that match a glob, in ascending order."""
-    return [status.getPath().getName() for status in _glob(spark, pattern)]
+    file_system, location = _resolve(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(location) or []]
 
 
-def last_name_matching(spark: SparkSession, pattern: str) -> str | None:
-    matches = _glob(spark, pattern)
-    return matches[len(matches) - 1].getPath().getName() if len(matches) else None
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -55,18 +57,18 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def create_folder_for_session(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder that is removed when the application ends."""
-    path = f"{parent}/{uuid.uuid4().hex}"
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class SessionFolder:
+    """A new, uniquely named folder that is removed when the application ends, if not before."""
 
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/{uuid.uuid4().hex}"
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
 
-def _glob(spark: SparkSession, pattern: str):
-    file_system, location = _resolve(spark, pattern)
-    return file_system.globStatus(location) or []
+    def remove(self) -> None:
+        self._file_system.cancelDeleteOnExit(self._location)
+        self._file_system.delete(self._location, True)
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.policy import Policy
 from tillhouse.sources import files
 from tillhouse.sources.flat_files import scan_csv
+from tillhouse.sources.literals import literal_table
 from tillhouse.sources.schemas import SCHEMAS
 from tillhouse.sources.till_export import scan_export_files
 
@@ -49,6 +50,16 @@ class RawTables:
     def replacing(self, **tables: DataFrame) -> RawTables:
         return RawTables(self.spark, self.folder, self.policy, **(self._tables | tables))
 
+    def empty(self, name: str) -> DataFrame:
+        return literal_table(self.spark, [], SCHEMAS[name])
+
+    def has(self, name: str) -> bool:
+        try:
+            self[name]
+        except FileNotFoundError:
+            return False
+        return True
+
     def _open(self, name: str) -> DataFrame:
         path = f"{self.folder}/{name}"
         if files.exists(self.spark, f"{path}.parquet"):

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,11 +17,14 @@ from tillhouse.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset, and then gets a temporary folder that lasts
+    as long as the process.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -25,7 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tillhouse-")
+        temporary = tempfile.TemporaryDirectory(prefix="tillhouse-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        folder = temporary.name
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -39,9 +48,19 @@ def new_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute the rows once, as Parquet, so that later steps prune columns and know their size."""
     spark = rows.sparkSession
-    folder = files.create_folder_for_session(spark, f"{shared_folder(spark)}/tillhouse/staged")
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(read_as or rows.schema).parquet(f"{folder}/rows")
+    folder = files.SessionFolder(spark, f"{shared_folder(spark)}/tillhouse/staged")
+    if releases := _releases.get():
+        releases.callback(folder.remove)
+    rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(read_as or rows.schema).parquet(f"{folder.path}/rows")
+
+
+@contextmanager
+def released_afterwards() -> Iterator[None]:
+    """Remove what `materialize` stores within the block as soon as the block ends."""
+    with ExitStack() as releases:
+        releases.callback(_releases.reset, _releases.set(releases))
+        yield
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

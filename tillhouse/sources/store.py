@@ -30,62 +30,102 @@ log = logging.getLogger(__name__)
 WHOLE_TABLE = "all"
 # What Spark calls the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A partition with more folders than this has its newest ones merged by `Update.consolidate`.
+MAX_FOLDERS = 16
 
 
 def by_year(date_column: str) -> str:
     return f"year({date_column})"
 
 
-def by_month(date_column: str) -> str:
-    return f"year({date_column}) * 100 + month({date_column})"
+def by_id_range(id_column: str) -> str:
+    """Keep neighbouring ids together, in ranges of about a million that new ids never re-enter.
 
+    Beyond four billion a range is a fixed fraction of its ids, which bounds their number.
+    """
+    shift = f"greatest(20, int(log2(abs(double({id_column})))) - 11)"
+    return f"shiftleft(shiftright({id_column}, {shift}), {shift})"
 
-def by_id_range(id_column: str, width: int = 1 << 20, partitions: int = 256) -> str:
-    """Keep neighbouring ids together, in a bounded number of partitions whatever the ids are."""
-    return f"pmod({id_column} div {width}, {partitions})"
+
+class Version:
+    """The tables of a store as they stood at one moment."""
+
+    def __init__(self, spark: SparkSession, root: str, state: dict):
+        self.spark, self.root = spark, root
+        self._tables, self._marks = state["tables"], state["marks"]
+
+    def current(self) -> Version:
+        return self
+
+    def tables(self) -> list[str]:
+        return sorted(self._tables)
+
+    def mark(self, name: str, default=None):
+        """A value that was published along with the tables, such as the last batch applied."""
+        return self._marks.get(name, default)
+
+    def folders(self, name: str, partitions: Iterable | None = None) -> list[str]:
+        """The Parquet folders that hold a table, for tools that read the files directly."""
+        held = self._tables[name]["folders"]
+        wanted = held if partitions is None else sorted(set(map(_partition_name, partitions)))
+        return [f"{self.root}/{path}" for partition in wanted for path in held.get(partition, [])]
+
+    def read(self, name: str, partitions: Iterable | None = None) -> DataFrame:
+        """A table, or some of its partitions. Later updates do not affect the DataFrame."""
+        return self._scan(name, self.folders(name, partitions))
+
+    def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        return {name: self.read(name) for name in names}
+
+    def _scan(self, name: str, folders: list[str]) -> DataFrame:
+        schema = self._tables[name]["schema"]
+        if not folders:
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
 
 class Store:
-    """A folder of published tables, with one writer at a time and any number of readers."""
+    """A folder of published tables, with one writer at a time and any number of readers.
+
+    Each of its reading methods is that of the `current` version.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         """Open the store at `root`, or a new one in the cluster's shared folder."""
         self.spark = spark
         self.root = str(root or scratch.new_path(spark, "output")).rstrip("/")
+        self._last_seen = 0
+
+    def current(self) -> Version:
+        return Version(self.spark, self.root, self._current())
 
     def tables(self) -> list[str]:
-        return sorted(self._current()["tables"])
+        return self.current().tables()
 
     def mark(self, name: str, default=None):
-        """A value that was published along with the tables, such as the last batch applied."""
-        return self._current()["marks"].get(name, default)
+        return self.current().mark(name, default)
 
     def folders(self, name: str, partitions: Iterable | None = None) -> list[str]:
-        """The Parquet folders that hold a table now, for tools that read the files directly."""
-        return self._folders(self._current()["tables"][name], partitions)
+        return self.current().folders(name, partitions)
 
     def read(self, name: str, partitions: Iterable | None = None) -> DataFrame:
-        """A table, or some of its partitions. Later updates do not affect the DataFrame."""
-        return self._scan(self._current()["tables"][name], partitions)
+        return self.current().read(name, partitions)
 
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
-        """Several tables as they stood at one moment."""
-        tables = self._current()["tables"]
-        return {name: self._scan(tables[name]) for name in names}
+        return self.current().read_all(names)
 
     def declare(self, name: str, schema: str, partition_by: str | None = None) -> None:
         """Publish an empty table unless one of that name exists."""
-        state = self._current()
-        if name not in state["tables"]:
-            state["tables"][name] = {"schema": schema, "partition_by": partition_by, "folders": {}}
-            self._publish(state)
+        if name not in self.tables():
+            with self.update() as update:
+                update.create(name, schema, partition_by)
 
     @contextmanager
     def update(self, **marks) -> Iterator[Update]:
         """Publish all writes in the block together with `marks`, or nothing if it raises."""
         state = self._current()
-        yield Update(self, state["tables"])
         state["marks"].update(marks)
+        yield Update(self.spark, self.root, state)
         self._publish(state)
 
     def replace(self, **tables: DataFrame) -> None:
@@ -98,7 +138,7 @@ class Store:
 
         def draft(write: Callable[[Update], object]) -> dict:
             tables = {}
-            write(Update(self, tables))
+            write(Update(self.spark, self.root, {"tables": tables, "marks": marks}))
             return tables
 
         state = self._current()
@@ -127,40 +167,33 @@ class Store:
         return unused
 
     def _current(self) -> dict:
-        latest = files.last_name_matching(self.spark, f"{self.root}/_versions/*.json")
-        if latest is None:
+        """The latest state. Versions are numbered without gaps, so none has to be listed."""
+        latest, stride = self._last_seen, 1
+        while stride:
+            if files.exists(self.spark, self._version_file(latest + stride)):
+                latest, stride = latest + stride, 2 * stride
+            else:
+                stride //= 2
+        self._last_seen = latest
+        if not latest:
             return {"version": 0, "marks": {}, "tables": {}}
-        return json.loads(files.read_text(self.spark, f"{self.root}/_versions/{latest}"))
+        return json.loads(files.read_text(self.spark, self._version_file(latest)))
 
     def _publish(self, state: dict) -> None:
         state["version"] += 1
-        path = f"{self.root}/_versions/{state['version']:010d}.json"
+        path = self._version_file(state["version"])
         files.create_text(self.spark, path, json.dumps(state, indent=1))
         log.info("published version %d of %s", state["version"], self.root)
 
-    def _folders(self, table: dict, partitions: Iterable | None) -> list[str]:
-        held = table["folders"]
-        wanted = held if partitions is None else sorted(set(map(_partition_name, partitions)))
-        return [f"{self.root}/{path}" for partition in wanted for path in held.get(partition, [])]
-
-    def _scan(self, table: dict, partitions: Iterable | None = None) -> DataFrame:
-        folders = self._folders(table, partitions)
-        if not folders:
-            return literal_table(self.spark, [], table["schema"])
-        return self.spark.read.schema(table["schema"]).parquet(*folders)
+    def _version_file(self, number: int) -> str:
+        return f"{self.root}/_versions/{number:010d}.json"
 
 
-class Update:
-    """Writes that stay invisible to readers until `Store.update` publishes them."""
+class Update(Version):
+    """Writes that stay invisible to others until `Store.update` publishes them."""
 
-    def __init__(self, store: Store, tables: dict):
-        self.spark = store.spark
-        self._store = store
-        self._tables = tables
-
-    def read(self, name: str, partitions: Iterable | None = None) -> DataFrame:
-        """A table as this update has left it so far."""
-        return self._store._scan(self._tables[name], partitions)
+    def set_mark(self, name: str, value) -> None:
+        self._marks[name] = value
 
     def partitions_of(self, name: str, rows: DataFrame) -> list[str]:
         """The partitions of a table in which the given rows belong."""
@@ -175,10 +208,12 @@ class Update:
             return rows.hint("rebalance")
         return rows.select("*", self._partition(name)).hint("rebalance", "part").drop("part")
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Create a table anew. `partition_by` is SQL that gives a small set of whole numbers."""
-        schema = rows.schema.toNullable().toDDL()
+    def create(self, name: str, schema: str, partition_by: str | None = None) -> None:
+        """Begin a table anew. `partition_by` is SQL that gives a small set of whole numbers."""
         self._tables[name] = {"schema": schema, "partition_by": partition_by, "folders": {}}
+
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        self.create(name, rows.schema.toNullable().toDDL(), partition_by)
         return self._write(name, rows)
 
     def replace_all(self, **tables: DataFrame) -> None:
@@ -200,6 +235,27 @@ class Update:
             held.pop(_partition_name(partition), None)
         return self.append(name, rows)
 
+    def rewrite_all(self, **tables: DataFrame) -> None:
+        run_together(self.spark, [partial(self.rewrite, *item) for item in tables.items()])
+
+    def consolidate(self, name: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Put `combine(rows)` in place of the newest folders of each partition that has too many.
+
+        A folder is taken only once the newer ones are together as large as it is, so a row is
+        rewritten a logarithmic number of times, however long the table grows.
+        """
+        taken = []
+        for folders in self._tables[name]["folders"].values():
+            if len(folders) > MAX_FOLDERS:
+                paths = [f"{self.root}/{folder}" for folder in folders]
+                sizes = [files.size_of(self.spark, path) for path in paths]
+                outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+                first = next(outgrown, len(sizes))
+                taken += paths[first:]
+                del folders[first:]
+        if taken:
+            self.append(name, self.clustered(name, combine(self._scan(name, taken))))
+
     def merge(
         self, name: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> tuple[DataFrame, DataFrame]:
@@ -217,18 +273,18 @@ class Update:
     def _write(self, name: str, rows: DataFrame) -> DataFrame:
         table = self._tables[name]
         folder = f"{name}/{uuid.uuid4().hex}"
-        path = f"{self._store.root}/{folder}"
+        path = f"{self.root}/{folder}"
         log.info("writing %s", path)
         if table["partition_by"]:
             rows.select("*", self._partition(name)).write.partitionBy("part").parquet(path)
             parts = files.names_matching(self.spark, f"{path}/part=*")
-            written = {part.removeprefix("part="): [f"{folder}/{part}"] for part in parts}
+            written = {part.removeprefix("part="): f"{folder}/{part}" for part in parts}
         else:
             rows.write.parquet(path)
-            written = {WHOLE_TABLE: [folder]}
-        for partition, folders in written.items():
-            table["folders"].setdefault(partition, []).extend(folders)
-        return self._store._scan(table | {"folders": written})
+            written = {WHOLE_TABLE: folder}
+        for partition, new in written.items():
+            table["folders"].setdefault(partition, []).append(new)
+        return self._scan(name, [f"{self.root}/{new}" for new in written.values()])
 
 
 def _partition_name(value) -> str:

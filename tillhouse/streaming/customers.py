@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.edits import stack
+from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.ranking import with_total_before
 from tillhouse.plans.catalog import Catalog
 from tillhouse.plans.customers import cohort_quarter, trade_purchases, trade_spend
@@ -18,65 +19,78 @@ from tillhouse.policy import Policy
 from tillhouse.session import run_together
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.store import Store, Update, by_id_range, by_month
+from tillhouse.sources.store import Store, Update, by_id_range
+from tillhouse.streaming.ledger import Ledger
 from tillhouse.streaming.runtime import Landing, exactly_once
 
-CUSTOMERS = """
-    customer_id string, orders bigint, first_order date, last_order date, cohort_quarter string"""
-VISITS = "customer_id string, visit_start timestamp_ntz, visit_end timestamp_ntz, orders bigint"
-TRADE_SPEND = "customer_id string, product_id bigint, sale_amount decimal(18,2)"
 ALERTS = "customer_id string, line_id bigint, product_id bigint, running_sales decimal(18,2)"
-
 VISIT_GAP_SECONDS = 1800
 
 
+def _by_customer(entries: DataFrame) -> DataFrame:
+    customers = entries.groupBy("customer_id").agg(
+        F.expr("sum(orders) AS orders"),
+        F.expr("min(first_order) AS first_order"),
+        F.expr("max(last_order) AS last_order"),
+    )
+    return customers.withColumn("cohort_quarter", cohort_quarter("first_order"))
+
+
+CUSTOMERS = Ledger(
+    "customers",
+    "customer_id string, orders bigint, first_order date, last_order date",
+    _by_customer,
+)
+TRADE_SPEND = Ledger(
+    "trade_spend", "customer_id string, product_id bigint, sale_amount decimal(18,2)", trade_spend
+)
+# The orders that have been counted, so that a header which is sent again is not.
+SEEN_ORDERS = Ledger(
+    "orders",
+    "order_id bigint, customer_id string, order_date date, order_datetime timestamp_ntz",
+    lambda orders: orders,
+    by_id_range("order_id"),
+)
+
+
+def visits_ledger(gap_seconds: int = VISIT_GAP_SECONDS) -> Ledger:
+    """Its entries are stretches of time, so a late order that bridges two visits joins them."""
+    schema = "customer_id string, visit_start timestamp_ntz, visit_end timestamp_ntz, orders bigint"
+    return Ledger("visits", schema, partial(_join_stretches, gap=f"INTERVAL {gap_seconds} SECONDS"))
+
+
 def customer_dimension(landing: Landing, store: Store, policy: Policy) -> DataStreamWriter:
-    """Upsert `customers` from headers. A late order can move a customer to an earlier cohort."""
-    store.declare("customers", CUSTOMERS)
-    headers = _header_stream(landing, store, policy, "order_date")
+    """Upsert `CUSTOMERS` from headers. A late order can move a customer to an earlier cohort."""
+    CUSTOMERS.declare(store)
 
-    def combine(stored: DataFrame, orders: DataFrame) -> DataFrame:
-        new = orders.selectExpr(
+    def apply_batch(batch: DataFrame, update: Update) -> None:
+        entries = _record_new_orders(batch, update).selectExpr(
             "customer_id", "1L AS orders", "order_date AS first_order", "order_date AS last_order"
         )
-        return (
-            stack([stored, new])
-            .groupBy("customer_id")
-            .agg(
-                F.expr("sum(orders) AS orders"),
-                F.expr("min(first_order) AS first_order"),
-                F.expr("max(last_order) AS last_order"),
-            )
-            .withColumn("cohort_quarter", cohort_quarter("first_order"))
-        )
+        CUSTOMERS.post(update, entries)
 
-    def apply_batch(batch: DataFrame, update: Update) -> None:
-        update.merge("customers", _record_new_orders(batch, update), combine)
-
-    return exactly_once(headers, store, apply_batch)
+    return exactly_once(_header_stream(landing, store, policy, "order_date"), store, apply_batch)
 
 
 def customer_visits(
     landing: Landing, store: Store, policy: Policy, gap_seconds: int = VISIT_GAP_SECONDS
 ) -> DataStreamWriter:
-    """Keep `visits` current. A late order that bridges two stored visits joins them."""
-    store.declare("visits", VISITS, by_month("visit_start"))
+    """Keep the `visits_ledger` current from the headers of known customers."""
+    visits = visits_ledger(gap_seconds)
+    visits.declare(store)
     headers = _header_stream(landing, store, policy, "order_datetime")
-    gap = f"INTERVAL {gap_seconds} SECONDS"
 
     def apply_batch(batch: DataFrame, update: Update) -> None:
         orders = _record_new_orders(batch, update)
         # Orders within one slot of the gap's length always share a visit. Merging them first
         # leaves a customer with a number of rows that the calendar bounds.
         second = "timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01', order_datetime)"
-        new = orders.groupBy("customer_id", F.expr(f"{second} div {gap_seconds}")).agg(
+        slots = orders.groupBy("customer_id", F.expr(f"{second} div {gap_seconds} AS slot")).agg(
             F.expr("min(order_datetime) AS visit_start"),
             F.expr("max(order_datetime) AS visit_end"),
             F.expr("count(*) AS orders"),
         )
-        touched = _months_within_reach(orders, update, gap)
-        visits = _join_stretches(stack([update.read("visits", touched), new]), gap)
-        update.rewrite("visits", update.clustered("visits", visits), touched)
+        visits.post(update, slots)
 
     return exactly_once(headers.where(is_known()).dropna(), store, apply_batch)
 
@@ -85,9 +99,9 @@ def wholesale_alerts(landing: Landing, store: Store, raw: RawTables) -> DataStre
     """Append to `alerts` the line with which a customer first passes the wholesale threshold.
 
     Batches must come in ascending line id. `raw` supplies the headers and the catalog, and
-    `trade_spend` carries the running sums from one batch to the next.
+    `TRADE_SPEND` carries the running sums from one batch to the next.
     """
-    store.declare("trade_spend", TRADE_SPEND)
+    TRADE_SPEND.declare(store)
     store.declare("alerts", ALERTS)
     trade_products = materialize(Catalog(raw).trade_products)
     headers = clean_headers(raw["pos_orders"], raw.policy)
@@ -98,12 +112,12 @@ def wholesale_alerts(landing: Landing, store: Store, raw: RawTables) -> DataStre
         in_range = F.col("order_id").between(lowest, highest)
         sales = Sales.of(lines, headers.where(in_range))
         purchases = materialize(trade_purchases(sales, trade_products))
-        earlier = update.read("trade_spend")
+        earlier = update.read(TRADE_SPEND.name)
         passing = _first_lines_past(raw.policy.wholesale_threshold, purchases, earlier)
         alerts = passing.join(update.read("alerts"), "customer_id", "left_anti")
         writes = [
             partial(update.append, "alerts", alerts),
-            partial(update.rewrite, "trade_spend", trade_spend(stack([earlier, purchases]))),
+            partial(TRADE_SPEND.post, update, purchases),
         ]
         run_together(store.spark, writes)
 
@@ -115,7 +129,8 @@ def _first_lines_past(threshold: Decimal, purchases: DataFrame, earlier: DataFra
     """Each customer's first purchase at which their running sum for a product is over the mark."""
     pair = ["customer_id", "product_id"]
     # A stored sum has no line id, so it sorts first and opens its running sum.
-    openings = earlier.join(purchases.select(*pair).distinct(), pair, "left_semi")
+    bought = broadcast_if_small(purchases.select(*pair).distinct())
+    openings = trade_spend(earlier.join(bought, pair, "left_semi"))
     sums = with_total_before(stack([purchases, openings]), "sale_amount", ["line_id"], pair)
     return (
         sums.withColumn("running_sales", F.expr("total_before + sale_amount"))
@@ -127,30 +142,16 @@ def _first_lines_past(threshold: Decimal, purchases: DataFrame, earlier: DataFra
 
 
 def _header_stream(landing: Landing, store: Store, policy: Policy, moment: str) -> DataFrame:
+    SEEN_ORDERS.declare(store)
     headers = clean_headers(landing.stream("pos_orders"), policy)
-    headers = headers.select("order_id", "customer_id", moment)
-    store.declare("orders", headers.schema.toDDL(), by_id_range("order_id"))
-    return headers
+    return headers.select("order_id", "customer_id", moment)
 
 
 def _record_new_orders(headers: DataFrame, update: Update) -> DataFrame:
-    """Append the orders that no batch has brought before to `orders`, and return them."""
-    seen = update.read("orders", update.partitions_of("orders", headers))
-    new = headers.dropDuplicates(["order_id"]).join(seen, "order_id", "left_anti")
-    return update.append("orders", update.clustered("orders", new))
-
-
-def _months_within_reach(orders: DataFrame, update: Update, gap: str) -> list[str]:
-    """The orders' months, and those of the stored visits that come within the gap of one."""
-    months = update.partitions_of("visits", orders.selectExpr("order_datetime AS visit_start"))
-    if not months:
-        return []
-    starts = [f"TIMESTAMP_NTZ '{month[:-2]:0>4}-{month[-2:]}-01'" for month in months]
-    near = " OR ".join(
-        f"(visit_end >= {start} - {gap} AND visit_start < {start} + INTERVAL 1 MONTH + {gap})"
-        for start in starts
-    )
-    return sorted({*months, *update.partitions_of("visits", update.read("visits").where(near))})
+    """Post the orders that no batch has brought before to `SEEN_ORDERS`, and return them."""
+    orders = materialize(headers.distinct())
+    seen = SEEN_ORDERS.entries_for(update, orders.select("order_id"))
+    return SEEN_ORDERS.post(update, orders.join(seen, "order_id", "left_anti"))
 
 
 def _join_stretches(stretches: DataFrame, gap: str) -> DataFrame:
@@ -166,4 +167,5 @@ def _join_stretches(stretches: DataFrame, gap: str) -> DataFrame:
             F.expr("max(visit_end) AS visit_end"),
             F.expr("sum(orders) AS orders"),
         )
+        .drop("visit")
     )

@@ -1,8 +1,8 @@
 """Each stream job, run until it has caught up. The result is read from the tables that it keeps.
 
 With `landing`, a job takes in the files that have landed there since its last run on the
-same `output_dir`. Without, it is backfilled from the raw tables, of which only the columns that
-it reads are delivered.
+same `output_dir`, at most `max_files` in a batch. Without, it is backfilled from the raw tables,
+of which only the columns that it reads are delivered.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.loads.build import plain_store
 from tillhouse.loads.merges import store_correctable_lines
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.store import Store
@@ -22,80 +23,115 @@ from tillhouse.streaming.runtime import Landing, StreamJob, drain
 LINE = ("line_id", "order_id", "product_id", "total_price")
 HEADER = ("order_id", "customer_id", "order_date", "order_time")
 WHOLE_ROW = ("*",)
+MAX_FILES = 1000
 
 
 def stream_export_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing: str | None = None,
+    max_files: int = MAX_FILES,
 ) -> DataFrame:
     """Ingest till exports as they land, storing good records and quarantining the rest."""
-    raw, store = RawTables(spark, data_dir), Store(spark, output_dir)
-    _catch_up(sales.ingest_exports, raw, store, landing, sales_export=WHOLE_ROW)
+    raw, store = RawTables(spark, data_dir), plain_store(spark, output_dir)
+    _catch_up(sales.ingest_exports, raw, store, landing, max_files, sales_export=WHOLE_ROW)
     return sales.ingest_summary(store)
 
 
 def stream_daily_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing: str | None = None,
+    max_files: int = MAX_FILES,
 ) -> DataFrame:
     """Keep daily sales current from separate streams of lines and headers."""
-    raw, store = RawTables(spark, data_dir), Store(spark, output_dir)
-    _catch_up(sales.daily_sales, raw, store, landing, pos_lines=LINE, pos_orders=HEADER)
-    return store.read("daily_sales")
+    raw, store = RawTables(spark, data_dir), plain_store(spark, output_dir)
+    _catch_up(sales.daily_sales, raw, store, landing, max_files, pos_lines=LINE, pos_orders=HEADER)
+    return sales.DAILY_SALES.read(store)
 
 
 def stream_product_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing: str | None = None,
+    max_files: int = MAX_FILES,
 ) -> DataFrame:
     """Keep each product's sales and weight current as lines come from the tills."""
-    raw, store = RawTables(spark, data_dir), Store(spark, output_dir)
-    _catch_up(partial(sales.product_totals, raw=raw), raw, store, landing, pos_lines=LINE)
-    return store.read("product_totals")
+    raw, store = RawTables(spark, data_dir), plain_store(spark, output_dir)
+    job = partial(sales.product_totals, raw=raw)
+    _catch_up(job, raw, store, landing, max_files, pos_lines=LINE)
+    return sales.PRODUCT_TOTALS.read(store).drop("batch")
 
 
 def stream_line_corrections(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing: str | None = None,
+    max_files: int = MAX_FILES,
 ) -> DataFrame:
     """Apply voids and fixes that arrive out of order to the stored lines; returns order totals."""
-    raw, store = RawTables(spark, data_dir), Store(spark, output_dir)
+    raw, store = RawTables(spark, data_dir), plain_store(spark, output_dir)
     if not store.tables():
         store_correctable_lines(raw["pos_lines"], store)
-    _catch_up(sales.line_corrections, raw, store, landing, line_corrections=WHOLE_ROW)
+    _catch_up(sales.line_corrections, raw, store, landing, max_files, line_corrections=WHOLE_ROW)
     return sales.corrected_order_totals(store)
 
 
 def stream_customer_dimension(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing: str | None = None,
+    max_files: int = MAX_FILES,
 ) -> DataFrame:
     """Maintain customers and their cohorts from headers that come late and repeat."""
-    raw, store = RawTables(spark, data_dir), Store(spark, output_dir)
+    raw, store = RawTables(spark, data_dir), plain_store(spark, output_dir)
     job = partial(customers.customer_dimension, policy=raw.policy)
-    _catch_up(job, raw, store, landing, pos_orders=HEADER)
-    return store.read("customers")
+    _catch_up(job, raw, store, landing, max_files, pos_orders=HEADER)
+    return customers.CUSTOMERS.read(store)
 
 
 def stream_customer_visits(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing: str | None = None,
+    max_files: int = MAX_FILES,
 ) -> DataFrame:
     """Group each customer's checkouts that are at most half an hour apart into visits."""
-    raw, store = RawTables(spark, data_dir), Store(spark, output_dir)
+    raw, store = RawTables(spark, data_dir), plain_store(spark, output_dir)
     job = partial(customers.customer_visits, policy=raw.policy)
-    _catch_up(job, raw, store, landing, pos_orders=HEADER)
-    return store.read("visits")
+    _catch_up(job, raw, store, landing, max_files, pos_orders=HEADER)
+    return customers.visits_ledger().read(store)
 
 
 def stream_wholesale_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing: str | None = None,
+    max_files: int = MAX_FILES,
 ) -> DataFrame:
     """Raise one alert for each customer, at the line that takes them past the wholesale mark."""
-    raw, store = RawTables(spark, data_dir), Store(spark, output_dir)
+    raw, store = RawTables(spark, data_dir), plain_store(spark, output_dir)
     job = partial(customers.wholesale_alerts, raw=raw)
-    _catch_up(job, raw, store, landing, pos_lines=LINE)
+    _catch_up(job, raw, store, landing, max_files, pos_lines=LINE)
     return store.read("alerts")
 
 
 def _catch_up(
-    job: StreamJob, raw: RawTables, store: Store, landing: str | None, **inputs: Sequence[str]
+    job: StreamJob,
+    raw: RawTables,
+    store: Store,
+    landing: str | None,
+    max_files: int,
+    **inputs: Sequence[str],
 ) -> None:
     if landing:
-        drain(job(Landing(raw.spark, landing), store))
+        drain(job(Landing(raw.spark, landing, max_files), store))
     else:
         backfill(job, store, {name: raw[name].select(*columns) for name, columns in inputs.items()})

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.sources import files
 from tillhouse.sources.schemas import SCHEMAS
+from tillhouse.sources.scratch import released_afterwards
 from tillhouse.sources.store import Store, Update
 
 log = logging.getLogger(__name__)
@@ -58,7 +59,7 @@ def exactly_once(
         if number <= store.mark("batch", -1):
             log.info("skipping batch %d, which %s already holds", number, store.root)
             return
-        with store.update(batch=number) as update:
+        with released_afterwards(), store.update(batch=number) as update:
             apply_batch(batch, update)
 
     progress = f"{store.root}/_stream"

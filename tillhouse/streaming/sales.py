@@ -2,29 +2,67 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.numbers import money_sum, ratio
-from tillhouse.loads.merges import corrected_lines, merge_corrections
+from tillhouse.functions.numbers import money_sum, pounds_sum, ratio
+from tillhouse.loads.merges import CORRECTABLE_LINES, corrected_lines, settled_lines
 from tillhouse.operators.edits import stack
 from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.plans.catalog import Catalog, with_pounds
 from tillhouse.plans.sales import clean_lines, fill_products
 from tillhouse.plans.warehouse import add_up
+from tillhouse.session import run_together
 from tillhouse.sources import till_export
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Store, Update, by_id_range
+from tillhouse.streaming.ledger import Ledger
 from tillhouse.streaming.runtime import Landing, exactly_once
 
-ORDER_LEDGER = """
-    order_id bigint, has_header boolean, order_date date, sales decimal(18,2), lines bigint"""
-DAILY_SALES = "order_date date, sales decimal(18,2), lines bigint, orders bigint, aov double"
-PRODUCT_TOTALS = """
-    product_id bigint, product_name string, lines bigint, sales decimal(18,2),
-    pounds decimal(20,4)"""
+
+def _by_order(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("order_id").agg(
+        *[F.max(name).alias(name) for name in ("has_header", "order_date")],
+        *[F.sum(name).alias(name) for name in ("sales", "lines")],
+    )
+
+
+def _by_day(entries: DataFrame) -> DataFrame:
+    days = add_up(entries, ["order_date"]).select("order_date", "sales", "lines", "orders")
+    return days.withColumn("aov", ratio("sales", "orders"))
+
+
+def _by_product(entries: DataFrame) -> DataFrame:
+    """A product has the name that the catalog gave it in the last batch that sold it."""
+    return entries.groupBy("product_id").agg(
+        F.expr("max_by(product_name, batch) AS product_name"),
+        F.expr("sum(lines) AS lines"),
+        money_sum("sales").alias("sales"),
+        pounds_sum("pounds").alias("pounds"),
+        F.expr("max(batch) AS batch"),
+    )
+
+
+ORDER_TOTALS = Ledger(
+    "order_totals",
+    "order_id bigint, has_header boolean, order_date date, sales decimal(18,2), lines bigint",
+    _by_order,
+    by_id_range("order_id"),
+)
+DAILY_SALES = Ledger(
+    "daily_sales", "order_date date, sales decimal(18,2), lines bigint, orders bigint", _by_day
+)
+PRODUCT_TOTALS = Ledger(
+    "product_totals",
+    """product_id bigint, product_name string, lines bigint, sales decimal(18,2),
+    pounds decimal(20,4), batch bigint""",
+    _by_product,
+)
+LINES = Ledger("lines", CORRECTABLE_LINES, settled_lines, by_id_range("line_id"))
 
 
 def ingest_exports(landing: Landing, store: Store) -> DataStreamWriter:
@@ -55,13 +93,13 @@ def ingest_summary(store: Store) -> DataFrame:
 
 
 def daily_sales(landing: Landing, store: Store) -> DataStreamWriter:
-    """Keep `daily_sales` current from lines and headers that arrive in any order.
+    """Keep `DAILY_SALES` current from lines and headers that arrive in any order.
 
-    `order_ledger` holds each order's totals, and its header once that has come; until then the
-    lines wait there. A batch changes a day by what it changed in the ledger.
+    `ORDER_TOTALS` holds each order's totals, and its header once that has come; until then the
+    lines wait there. A batch changes a day by what it changed in those orders.
     """
-    store.declare("order_ledger", ORDER_LEDGER, by_id_range("order_id"))
-    store.declare("daily_sales", DAILY_SALES)
+    ORDER_TOTALS.declare(store)
+    DAILY_SALES.declare(store)
     lines = clean_lines(landing.stream("pos_lines"))
     headers = landing.stream("pos_orders").where("order_id IS NOT NULL")
     entries = [
@@ -70,20 +108,19 @@ def daily_sales(landing: Landing, store: Store) -> DataStreamWriter:
     ]
 
     def apply_batch(batch: DataFrame, update: Update) -> None:
-        def post(ledger: DataFrame, arrivals: DataFrame) -> DataFrame:
-            return update.clustered("order_ledger", _by_order(stack([ledger, arrivals])))
-
-        before, after = update.merge("order_ledger", batch, post)
-        changes = [update.read("daily_sales"), _counted(before, "-"), _counted(after, "+")]
-        days = add_up(stack(changes), ["order_date"]).withColumn("aov", ratio("sales", "orders"))
-        update.rewrite("daily_sales", days)
+        arrivals = materialize(_by_order(batch))
+        before = _by_order(ORDER_TOTALS.entries_for(update, arrivals.select("order_id")))
+        after = _by_order(stack([before, arrivals]))
+        changes = stack([_counted(before, "-"), _counted(after, "+")])
+        posts = {ORDER_TOTALS: arrivals, DAILY_SALES: changes}
+        run_together(store.spark, [partial(to.post, update, rows) for to, rows in posts.items()])
 
     return exactly_once(stack(entries), store, apply_batch)
 
 
 def product_totals(landing: Landing, store: Store, raw: RawTables) -> DataStreamWriter:
-    """Keep `product_totals` current. Headers are not awaited, and `raw` supplies the catalog."""
-    store.declare("product_totals", PRODUCT_TOTALS)
+    """Keep `PRODUCT_TOTALS` current. Headers are not awaited, and `raw` supplies the catalog."""
+    PRODUCT_TOTALS.declare(store)
     prices = ["product_id", "pricing_type", "price_each"]
     products = materialize(Catalog(raw).priced.select(*prices, "product_name"))
     names = broadcast_if_small(products.select("product_id", "product_name"))
@@ -91,9 +128,8 @@ def product_totals(landing: Landing, store: Store, raw: RawTables) -> DataStream
     def apply_batch(lines: DataFrame, update: Update) -> None:
         weighed = with_pounds(lookup(lines, products.select(*prices), "product_id", "line_id"))
         sold = weighed.selectExpr("product_id", "1 AS lines", "sale_amount AS sales", "weight")
-        sold = add_up(sold, ["product_id"])
-        totals = add_up(stack([update.read("product_totals"), sold]), ["product_id"])
-        update.rewrite("product_totals", totals.join(names, "product_id", "left"))
+        named = add_up(sold, ["product_id"]).join(names, "product_id", "left")
+        PRODUCT_TOTALS.post(update, named.withColumn("batch", F.lit(update.mark("batch"))))
 
     lines = fill_products(clean_lines(landing.stream("pos_lines")), raw.policy)
     return exactly_once(lines.select("line_id", "product_id", "sale_amount"), store, apply_batch)
@@ -101,12 +137,14 @@ def product_totals(landing: Landing, store: Store, raw: RawTables) -> DataStream
 
 def line_corrections(landing: Landing, store: Store) -> DataStreamWriter:
     """Merge corrections into lines that `store_correctable_lines` has stored."""
-    return exactly_once(landing.stream("line_corrections"), store, merge_corrections)
+    LINES.declare(store)
+    corrections = landing.stream("line_corrections")
+    return exactly_once(corrections, store, lambda batch, update: LINES.post(update, batch))
 
 
 def corrected_order_totals(store: Store) -> DataFrame:
     """Each order's lines and sales after the corrections so far."""
-    orders = corrected_lines(store).where("order_id IS NOT NULL").groupBy("order_id")
+    orders = corrected_lines(LINES.read(store)).where("order_id IS NOT NULL").groupBy("order_id")
     return orders.agg(
         F.expr("count(*) AS lines"),
         F.expr("count_if(outcome != 'untouched') AS corrected_lines"),
@@ -114,13 +152,6 @@ def corrected_order_totals(store: Store) -> DataFrame:
     )
 
 
-def _by_order(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("order_id").agg(
-        *[F.max(name).alias(name) for name in ("has_header", "order_date")],
-        *[F.sum(name).alias(name) for name in ("sales", "lines")],
-    )
-
-
 def _counted(ledger: DataFrame, sign: str) -> DataFrame:
     """What the ledger's complete orders add to their days, or take from them."""
     return ledger.where("has_header AND lines > 0").selectExpr(
