@@ -65,6 +65,17 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     return staged(ranked.groupBy(key).agg(F.max_by("row", "rank").alias("row")).select("row.*"))
 
 
+def bounded_labels(labels: DataFrame, max_rows: int) -> DataFrame:
+    """At most `max_rows` ids with their `label`, chosen by a hash and marked for broadcast.
+
+    Labels other than 0 and 1 and null ids are ignored, and an id with both labels counts as 1.
+    The bound is what allows the broadcast, so that finding their texts shuffles none.
+    """
+    usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
+    merged = usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+    return F.broadcast(staged(merged.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)))
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
     """`doc_id` and `text` of `one_per_id`, without the other columns."""
     return one_per_id(texts(docs))

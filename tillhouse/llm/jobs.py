@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import bind, in_fold, read_table, staged
+from tillhouse.llm.corpus import bind, bounded_labels, in_fold, read_table, staged
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.language_model import fit_language_model, score_texts
 from tillhouse.llm.line_dedup import remove_repeated_chunks
@@ -112,9 +112,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge(docs, fit_log_ratios(docs, trusted_documents(spark, folder)))
 
 
-def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents that are labelled as being of good quality."""
-    good = _labels(spark, folder, "quality").where("label = 1").select("doc_id")
+def trusted_documents(spark: SparkSession, folder: str, max_examples: int = 200_000) -> DataFrame:
+    """The documents that are labelled as being of good quality, up to `max_examples` of them."""
+    good = bounded_labels(_labels(spark, folder, "quality").where("label = 1"), max_examples)
     return read_table(spark, folder, "documents").join(good, "doc_id", "left_semi")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Batches, offsets_of, slices
-from tillhouse.llm.corpus import one_per_id, staged, texts
+from tillhouse.llm.corpus import bounded_labels, one_per_id, staged, texts
 from tillhouse.llm.sketches import ShingleSets
 
 # Texts whose smallest shingle of this many words is the same count as copies of one another.
@@ -16,17 +16,12 @@ FAMILY_WORDS = 5
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """`doc_id`, `text` and `label` of at most `max_examples` documents, chosen by a hash of the id.
+    """`doc_id`, `text` and `label` of at most `max_examples` documents; see `bounded_labels`.
 
-    `labels` has `doc_id` and a `label` of 0 or 1. Other labels and null ids are ignored, and an
-    id with both labels counts as 1. Of copies and most near copies only one is taken, or a page
-    that was crawled a thousand times would teach its every word. The bound is what allows the
-    labels to be broadcast, so that no text is shuffled.
+    Of copies and most near copies only one is taken, or a page that was crawled a thousand times
+    would teach its every word.
     """
-    usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
-    merged = usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-    chosen = staged(merged.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    candidates = texts(docs).join(F.broadcast(chosen), "doc_id")
+    candidates = texts(docs).join(bounded_labels(labels, max_examples), "doc_id")
     families = candidates.mapInArrow(_families, "doc_id long, label int, family long")
     firsts = families.groupBy("family", "label").agg(F.min("doc_id").alias("doc_id"))
     firsts = staged(firsts.select("doc_id", "label").distinct())
