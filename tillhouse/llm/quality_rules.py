@@ -14,6 +14,8 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,11 +90,12 @@ def _judged(rows: DataFrame, log_ratios: Sequence[float], rules: QualityRules) -
     measured = bind(
         rows,
         words=words(text),
-        windows=_sorted_windows(F.col("words")),
-        repeats=_repeated_starts(F.col("windows")),
+        start_mask=F.expr("shiftleft(2L, int(log2(size(words) + 1))) - 1"),
+        windows=_sorted_windows(F.col("words"), F.col("start_mask")),
+        repeats=_repeated_starts(F.col("words"), F.col("windows"), F.col("start_mask")),
         n_repeat_words=_words_covered(F.col("repeats")),
-        lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
         log_ratio=_mean_log_ratio(F.col("words"), log_ratios),
+        lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
     )
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     failed = (n_words < rules.min_words) | repetitive
@@ -111,21 +114,16 @@ def _judged(rows: DataFrame, log_ratios: Sequence[float], rules: QualityRules) -
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
     split = bind(docs.select("text"), words=words("text"))
-    pairs = split.select(F.explode(_word_pairs(F.col("words"))).alias("pair"))
-    hashed = pairs.select(F.explode(F.array(*_ngram_buckets(F.col("pair"), buckets))))
-    counts = dict(hashed.groupBy("col").count().collect())
+    following = F.slice("words", 2, F.size("words"))
+    pairs = split.select(F.inline(F.arrays_zip("words", following)).alias("word", "next"))
+    hashed = F.array(*_ngram_buckets(F.col("word"), F.col("next"), buckets))
+    counts = dict(pairs.select(F.explode(hashed).alias("bucket")).groupBy("bucket").count().collect())
     return [counts.get(bucket, 0) for bucket in range(buckets)]
 
 
-def _word_pairs(tokens: Column) -> Column:
-    """Each word with the next one, which is null after the last."""
-    return F.arrays_zip(tokens.alias("word"), F.slice(tokens, 2, F.size(tokens)).alias("next"))
-
-
-def _ngram_buckets(pair: Column, buckets: int) -> list[Column]:
+def _ngram_buckets(word: Column, following: Column, buckets: int) -> list[Column]:
     """The word, the word pair, and the word's last two characters, which show stuck-on signs."""
-    ngrams = [pair["word"]], [pair["word"], pair["next"]], [F.substring(pair["word"], -2, 2)]
-    hashes = [F.hash(F.lit(kind), *parts) for kind, parts in enumerate(ngrams)]
+    hashes = F.hash(word), F.hash(word, following), F.hash(F.substring(word, -2, 2))
     return [F.pmod(value, F.lit(buckets)) for value in hashes]
 
 
@@ -133,29 +131,40 @@ def _mean_log_ratio(tokens: Column, log_ratios: Sequence[float]) -> Column:
     # One literal that the optimiser folds into an array; `F.lit` would send each number alone.
     table = F.from_json(F.lit(json.dumps([round(x, 5) for x in log_ratios])), "array<double>")
 
-    def add_word(total: Column, pair: Column) -> Column:
-        ratios = [table[bucket] for bucket in _ngram_buckets(pair, len(log_ratios))]
-        return total + sum(ratios[1:], ratios[0]) / len(ratios)
+    def at_word(word: Column, place: Column) -> Column:
+        buckets = _ngram_buckets(word, F.get(tokens, place + 1), len(log_ratios))
+        return reduce(add, (table[bucket] for bucket in buckets)) / len(buckets)
 
-    total = F.aggregate(_word_pairs(tokens), F.lit(0.0), add_word)
+    total = F.aggregate(F.transform(tokens, at_word), F.lit(0.0), lambda so_far, x: so_far + x)
     return total / F.greatest(F.size(tokens), F.lit(1))
 
 
-def _sorted_windows(tokens: Column) -> Column:
-    """Every window with its start, sorted so that equal windows are neighbours."""
+def _window_at(tokens: Column, start: Column) -> list[Column]:
+    return [F.get(tokens, start + step if step else start) for step in range(REPEAT_WINDOW)]
+
+
+def _sorted_windows(tokens: Column, start_mask: Column) -> Column:
+    """Each window as one number, its hash above its start, sorted so that equal ones adjoin."""
+
+    def packed(_: Column, start: Column) -> Column:
+        hashed = F.xxhash64(*_window_at(tokens, start))
+        return hashed.bitwiseAND(F.bitwise_not(start_mask)).bitwiseOR(start)
+
     count = F.greatest(F.size(tokens) - (REPEAT_WINDOW - 1), F.lit(0))
-    window = F.arrays_zip(*(F.slice(tokens, step + 1, count) for step in range(REPEAT_WINDOW)))
-    start = F.slice(F.sequence(F.lit(0), count), 1, count)
-    return F.sort_array(F.arrays_zip(window.alias("window"), start.alias("start")))
-
-
-def _repeated_starts(windows: Column) -> Column:
-    """The starts, ascending, of the windows that equal a neighbour."""
-    later = F.slice(windows, 2, F.size(windows))
-    neighbours = F.arrays_zip(windows.alias("one"), later.alias("next"))
-    equal = F.filter(neighbours, lambda pair: pair["one"]["window"] == pair["next"]["window"])
-    starts = F.transform(equal, lambda pair: F.array(pair["one"]["start"], pair["next"]["start"]))
-    return F.sort_array(F.flatten(starts))
+    return F.sort_array(F.slice(F.transform(tokens, packed), 1, count))
+
+
+def _repeated_starts(tokens: Column, windows: Column, start_mask: Column) -> Column:
+    """The starts, ascending, of the windows that have the same words as a neighbour."""
+
+    def with_next(window: Column, place: Column) -> Column:
+        following = F.get(windows, place + 1)
+        starts = [packed.bitwiseAND(start_mask).cast("int") for packed in (window, following)]
+        ours, theirs = (F.array(*_window_at(tokens, start)) for start in starts)
+        same_hash = following <= window.bitwiseOR(start_mask)
+        return F.when(same_hash & (ours == theirs), F.array(*starts))
+
+    return F.sort_array(F.flatten(F.array_compact(F.transform(windows, with_next))))
 
 
 def _words_covered(starts: Column) -> Column:
