@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import string
+import zlib
 from importlib import resources
 from pathlib import Path
 
@@ -52,6 +53,10 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def fold_of(doc_id: int, folds: int) -> int:
+    return zlib.crc32(str(doc_id).encode()) % folds
+
+
 def assert_matches_sql(job, spark: SparkSession, folder: Path) -> None:
     """Compare a job with the SQL of its name, on the columns that this states."""
     sql = (resources.files("tillhouse.llm") / "sql" / f"{job.__name__}.sql").read_text()

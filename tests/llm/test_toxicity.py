@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import zlib
 from itertools import accumulate
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.support import cluttered, sentence, table
+from tests.llm.support import cluttered, fold_of, sentence, table
 from tests.support import rows
 from tillhouse.llm import jobs
 from tillhouse.llm.corpus import read_table
@@ -34,13 +33,17 @@ def best_first(scores: list[int], start: int, stop: int) -> list[tuple[int, int]
 def test_the_scan_finds_all_maximal_segments(scores):
     totals, hits = [0, *accumulate(scores)], [at for at, score in enumerate(scores) if score > 0]
     found = maximal_segments([totals[at] for at in hits], [totals[at + 1] for at in hits])
-    assert [(hits[first], hits[last]) for first, last in found] == best_first(scores, 0, len(scores))
+    segments = [(hits[first], hits[last]) for first, last in found]
+    assert segments == best_first(scores, 0, len(scores))
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     labels = [(key, int(key % 5 == 0)) for key in range(400)]
-    docs = [(key, f"{sentence(50, key)} {TIRADE * toxic} {sentence(50, 1000 + key)}") for key, toxic in labels]
+    docs = [
+        (key, f"{sentence(50, key)} {TIRADE * toxic} {sentence(50, 1000 + key)}")
+        for key, toxic in labels
+    ]
     return fit_toxicity(table(spark, docs), table(spark, labels, LABEL))
 
 
@@ -60,6 +63,11 @@ def test_inflected_forms_count_and_long_clean_text_does_not(spark, model):
     assert inflected[1] > 0.7 and clean[1] < 0.1 and clean[3] == []
 
 
+def test_a_stutter_is_no_more_evidence_than_the_word(spark, model):
+    once, often = rows(score_toxicity(table(spark, enumerate(["utter", "utter " * 50])), model))
+    assert often[1] <= once[1]
+
+
 def test_odd_rows(spark, model):
     docs = cluttered(table(spark, [(None, TIRADE), (1, None), (2, ""), (3, TIRADE), (3, TIRADE)]))
     scores = [row[1] for row in rows(score_toxicity(docs, model).drop("passages"))]
@@ -85,7 +93,7 @@ def test_the_job_is_accurate_on_the_held_out_fold(spark, samples):
     folder = str(samples / "sf0.1")
     scored = jobs.toxicity_scores(spark, folder).drop("passages")
     scored = scored.join(read_table(spark, folder, "labels"), "doc_id", "left").toPandas()
-    assert list(scored.held_out) == [zlib.crc32(str(key).encode()) % 3 == 1 for key in scored.doc_id]
+    assert list(scored.held_out) == [fold_of(key, 3) == 1 for key in scored.doc_id]
     assert (scored.predicted == (scored.score >= 0.7)).all()
     rates = scored[scored.held_out].groupby("toxic").predicted.mean()
-    assert rates[0] < 0.01 and rates[1] > 0.75
+    assert rates[0] < 0.01 and rates[1] > 0.8

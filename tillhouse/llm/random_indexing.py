@@ -36,20 +36,27 @@ class WordVectors:
 
     @property
     def n_features(self) -> int:
-        return 2 * self.table.shape[1] + len(RUN_LENGTHS) + 1
+        return 2 * self.table.shape[1] + len(RUN_LENGTHS) + 2
 
     def pooled(self, text: pa.Array) -> np.ndarray:
-        """For each text: its mean word and outline vectors, their coherence and its log length."""
+        """For each text: its mean word and outline vectors, their coherence and its log length.
+
+        Its echo, the mean product of neighbouring index vectors, is taken without their noise: as
+        the share of words that repeat the one before.
+        """
         split = Words.of(text)
-        rows, hashes, counts = split.rows(), split.hashes(), split.counts
+        rows, hashes, counts = split.rows(), split.hashes(), np.maximum(split.counts, 1)
         terms = _terms(split, hashes, len(self.table) // 2)
-        means = [self._sums(rows, kind, len(text)) / np.maximum(counts, 1)[:, None] for kind in terms]
+        means = [self._sums(kind, split.offsets) / counts[:, None] for kind in terms]
         coherence = [self._coherence(split, rows, hashes, length) for length in RUN_LENGTHS]
-        return np.column_stack([*means, *coherence, np.log1p(counts)]).astype(np.float32)
-
-    def _sums(self, rows: np.ndarray, terms: np.ndarray, n_rows: int) -> np.ndarray:
-        sums = np.zeros((n_rows, self.table.shape[1]))
-        for row, (start, stop) in enumerate(pairwise(np.searchsorted(rows, range(n_rows + 1)))):
+        left = split.window_starts(2)
+        echo = np.bincount(rows[left[hashes[left] == hashes[left + 1]]], minlength=len(text))
+        features = [*means, *coherence, echo / counts, np.log1p(split.counts)]
+        return np.column_stack(features).astype(np.float32)
+
+    def _sums(self, terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(offsets) - 1, self.table.shape[1]))
+        for row, (start, stop) in enumerate(pairwise(offsets)):
             for first in range(start, stop, POOLING_CHUNK):
                 chunk = terms[first : min(first + POOLING_CHUNK, stop)]
                 sums[row] += np.ones(len(chunk), np.float32) @ self.table.take(chunk, axis=0)

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Batches, lists, sigmoid, slices
+from tillhouse.llm.arrays import Batches, lists, positions_in, sigmoid, slices
 from tillhouse.llm.corpus import staged, texts
 from tillhouse.llm.learning import labelled_examples
 from tillhouse.llm.words import Words, alphanumeric
@@ -29,8 +29,9 @@ from tillhouse.llm.words import Words, alphanumeric
 STEM_LENGTHS = (4, 6)
 # The Dirichlet prior gives each token this many sightings, split like all tokens' sightings.
 PRIOR_COUNT = 1.0
-# A token scores its log-odds less this many standard deviations, so chance finds score nothing.
-CAUTION = 2.5
+# A token counts if its log-odds are this many standard deviations above zero. It scores them less
+# `CAUTION` deviations, since the best of many tokens are partly so by luck.
+MIN_DEVIATIONS, CAUTION = 2.0, 1.5
 # All other tokens score the log-odds of their pooled count, but no more than this.
 MAX_BACKGROUND = -0.01
 # A passage is significant if clean text of the same length has one as strong this rarely.
@@ -176,10 +177,14 @@ def _forms(split: Words) -> tuple[pa.Array, np.ndarray]:
 
 
 def _looked_up(split: Words, tokens: pa.Array, *tables: np.ndarray) -> list[np.ndarray]:
-    """By each table of scores for `tokens`, the best score of each token's forms, or zero."""
+    """By each table of scores for `tokens`, the best score of each token's forms, or zero.
+
+    A token that only repeats the one before it is no new evidence, and gets zero too.
+    """
     forms, places = _forms(split)
+    is_new = (places[0] != np.roll(places[0], 1)) | (positions_in(split.counts) == 0)
     entries = pc.index_in(forms, tokens).fill_null(-1).to_numpy()
-    return [np.append(table, 0)[entries][places].max(axis=0) for table in tables]
+    return [np.append(table, 0)[entries][places].max(axis=0) * is_new for table in tables]
 
 
 def _segments(split: Words, log_odds: np.ndarray, background: float) -> Segments:
@@ -237,7 +242,9 @@ def _lexicon(examples: DataFrame, max_tokens: int) -> tuple[pa.Table, float]:
         clean = F.greatest(clean, F.lit(0)) + PRIOR_COUNT * (1 - toxic_share)
         toxic = F.greatest(toxic, F.lit(0)) + PRIOR_COUNT * toxic_share
         difference = F.log(toxic / (all_toxic - toxic)) - F.log(clean / (all_clean - clean))
-        return difference - CAUTION * F.sqrt(1 / toxic + 1 / clean)
+        deviation = F.sqrt(1 / toxic + 1 / clean)
+        is_telling = difference > MIN_DEVIATIONS * deviation
+        return F.when(is_telling, difference - CAUTION * deviation).otherwise(0.0)
 
     clean, toxic = F.col("clean"), F.col("toxic")
     scores = {
@@ -268,7 +275,7 @@ def _sightings(batches: Batches) -> Batches:
 
 
 def _fit_law(clean_trials: DataFrame) -> ExtremeValueLaw:
-    """Fit by maximum likelihood, with one more segment of score 1, as theory has it for log-odds."""
+    """Fit by maximum likelihood, with one more segment of score 1, the mean in theory."""
     total_score = F.aggregate("scores", F.lit(0.0), lambda total, score: total + score)
     sums = clean_trials.agg(F.sum("n_tokens"), F.sum(F.size("scores")), F.sum(total_score)).first()
     tokens, segments, score = ((total or 0) + 1 for total in sums)
