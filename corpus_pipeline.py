@@ -1,21 +1,28 @@
 """From raw documents to training batches: filter, deduplicate, decontaminate and pack.
 
-Each stage takes the documents that the one before it kept. Its result is stored as Parquet in the
-cluster's shared folder, so a lost executor costs at most part of one stage.
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+
+Each stage takes the documents that the one before it kept, and its result is stored as Parquet. A
+lost executor or a restart therefore costs at most one stage.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import read_table, staged
+from tillhouse.llm.corpus import read_table
 from tillhouse.llm.decontamination import drop_contaminated
 from tillhouse.llm.jobs import trusted_documents
 from tillhouse.llm.line_dedup import strip_documents
 from tillhouse.llm.near_dedup import drop_near_duplicates
 from tillhouse.llm.packing import plan_batches
 from tillhouse.llm.quality_rules import fit_log_ratios, keep_good
+from tillhouse.session import get_session
+from tillhouse.sources.scratch import released_afterwards
+from tillhouse.sources.store import Store
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,14 +62,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """The batch plan of the folder's `documents`, after all the stages.
 
+    Every stage is published as a table of the `Store` at `output_dir`, by default a new one in the
+    cluster's shared folder. A run on the same store goes on after the last stage that it holds.
+
     Null and empty texts go in the first stage. Rows without an id go in the second, which also
     keeps one row for each id. Further columns pass through to the last stage, and an empty table
     gives an empty plan.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    docs, store = read_table(spark, sf_dir, "documents"), Store(spark, output_dir)
+    if store.mark("source", str(sf_dir)) != str(sf_dir):
+        raise ValueError(f"{store.root} holds the results for {store.mark('source')}")
+    for name, stage in STAGES:
+        if name not in store.tables():
+            with released_afterwards(), store.update(source=str(sf_dir)) as update:
+                update.replace(name, stage(spark, docs, sf_dir))
+        docs = store.read(name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("sf_dir", metavar="DATA_DIR")
+    parser.add_argument("output_dir", metavar="OUTPUT_DIR")
+    run(get_session(), **vars(parser.parse_args()))

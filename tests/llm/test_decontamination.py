@@ -61,7 +61,8 @@ def test_an_item_is_found_just_where_its_template_and_slots_fit(found, case):
 def test_odd_rows(spark):
     values = [(1, None), (2, ""), (3, "why do owls"), (4, "hunt at night"), (5, ITEMS[-1][1])]
     values += [(6, f"{sentence(200_000, 1)} {ITEMS[2][1]}"), (2, ""), (None, ITEMS[0][1])]
-    docs, benchmark = cluttered(table(spark, values)).coalesce(1), cluttered(table(spark, ITEMS, ITEM))
+    docs = cluttered(table(spark, values)).coalesce(1)
+    benchmark = cluttered(table(spark, ITEMS, ITEM))
     assert [row[:3] for row in rows(find_contamination(docs, benchmark))] == [
         *[(key, False, []) for key in (1, 2, 3, 4)],
         (5, True, []),
@@ -79,7 +80,8 @@ def test_the_job_finds_what_a_plain_search_for_ten_words_does(spark, samples):
         return {tuple(tokens[start : start + 10]) for start in range(len(tokens) - 9)}
 
     folder = str(samples / "sf0.01")
-    items = set().union(*(windows(text) for _, text in rows(read_table(spark, folder, "benchmark"))))
+    benchmark = rows(read_table(spark, folder, "benchmark"))
+    items = set().union(*(windows(text) for _, text in benchmark))
     docs = rows(read_table(spark, folder, "documents").select("doc_id", "text"))
     expected = [(doc_id, bool(windows(text) & items)) for doc_id, text in docs]
     assert any(leaks for _, leaks in expected)

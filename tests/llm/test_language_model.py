@@ -2,14 +2,13 @@ from __future__ import annotations
 
 import math
 import random
-import zlib
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from tests.llm.support import LOWER_ASCII, cluttered, table, words_of
+from tests.llm.support import LOWER_ASCII, cluttered, fold_of, table, words_of
 from tests.support import assert_same, rows
 from tillhouse.llm import jobs
 from tillhouse.llm.corpus import read_table
@@ -89,7 +88,8 @@ def test_the_model_learns_word_order(spark_at_scale, model):
 
 
 def test_odd_rows_get_exact_counts_from_the_head_and_the_tail(spark_at_scale, model, training):
-    values = [(None, "RARE é É"), (1, None), (2, " "), *[(3, "Winter\tnew")] * 2, (4, "été x " * 100_000)]
+    values = [(None, "RARE é É"), (1, None), (2, " "), *[(3, "Winter\tnew")] * 2]
+    values.append((4, "été x " * 100_000))
     docs = cluttered(table(spark_at_scale, values))
     found = rows(score_texts(docs, model))
     assert_same([row[:4] for row in found], unigram_scores(training, values))
@@ -105,7 +105,7 @@ def test_a_model_of_nothing_is_uniform(spark):
 def test_the_job_counts_exactly_and_beats_unigrams_on_the_held_out_fold(spark, samples):
     folder = str(samples / "sf0.01")
     docs = rows(read_table(spark, folder, "documents").select("doc_id", "text"))
-    held_out = [zlib.crc32(str(doc_id).encode()) % 5 == 1 for doc_id, _ in docs]
+    held_out = [fold_of(doc_id, 5) == 1 for doc_id, _ in docs]
     training = [text for (_, text), out in zip(docs, held_out) if not out]
 
     found = rows(jobs.language_model_scores(spark, folder))

@@ -41,8 +41,8 @@ def brute_force(texts: dict[int, str]) -> list[tuple]:
 
 def test_later_chunks_go_as_in_brute_force_and_without_python(spark_at_scale):
     draw, lines = random.Random(3), ["", " ", "é", "é\r", "É", *BLOCK[:4]]
-    texts = {key: "\n".join(draw.choices(lines, k=draw.randrange(40))) for key in range(50, -50, -1)}
-    result = remove_repeated_chunks(table(spark_at_scale, texts.items()))
+    texts = {key: "\n".join(draw.choices(lines, k=draw.randrange(40))) for key in range(-50, 50)}
+    result = remove_repeated_chunks(table(spark_at_scale, reversed(texts.items())))
     assert rows(result) == brute_force(texts)
     assert sum(row[5] for row in brute_force(texts)) > 50
     assert not re.search("Python|Arrow|Pandas", plan_of(result))

@@ -64,7 +64,8 @@ def test_chains_and_crowds_around_the_threshold_match_brute_force(spark_at_scale
     texts = dict(zip(draw.sample(range(-500, 500), len(texts)), texts))
     expected = brute_force(texts, 4)
     assert 10 < sum(row[3] for row in expected) < 100
-    assert rows(near_duplicate_groups(table(spark_at_scale, texts.items()), Similarity(4))) == expected
+    docs = table(spark_at_scale, texts.items())
+    assert rows(near_duplicate_groups(docs, Similarity(4))) == expected
 
 
 def test_large_groups_and_shared_passages_cost_comparisons_in_proportion(spark):

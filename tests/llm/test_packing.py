@@ -14,13 +14,14 @@ from tests.support import rows
 from tillhouse.llm.packing import Batching, assemble_batches, optimal_buckets, plan_batches
 
 SMALL = Batching(max_length=40, buckets=4, token_budget=100)
+HISTOGRAMS = st.dictionaries(st.integers(1, 30), st.integers(1, 10**12), min_size=1, max_size=9)
 
 
 def padding(histogram: dict[int, int], limits) -> int:
     return sum(n * (min(x for x in limits if x >= size) - size) for size, n in histogram.items())
 
 
-@given(st.dictionaries(st.integers(1, 30), st.integers(1, 10**12), min_size=1, max_size=9), st.integers(1, 5))
+@given(HISTOGRAMS, st.integers(1, 5))
 def test_no_choice_of_buckets_pads_less(histogram, buckets):
     *shorter, longest = sorted(histogram)
     choices = combinations(shorter, min(buckets - 1, len(shorter)))
@@ -36,7 +37,11 @@ def test_batches_are_full_within_budget_and_the_same_however_partitioned(spark,
     found = rows(plan_batches(table(spark, values), SMALL))
     assert found == rows(plan_batches(table(spark_at_scale, values[::-1]), SMALL))
 
-    pieces = [(k, at // 40, at, min(40, n - at)) for k, n in enumerate(lengths) for at in range(0, n, 40)]
+    pieces = [
+        (key, first // 40, first, min(40, length - first))
+        for key, length in enumerate(lengths)
+        for first in range(0, length, 40)
+    ]
     assert [row[:4] for row in found] == pieces
     histogram = Counter(piece[3] for piece in pieces)
     assert sum(row[5] for row in found) == padding(histogram, optimal_buckets(histogram, 4))

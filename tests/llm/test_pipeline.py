@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import cluttered, prose, sentence, table
-from tests.support import rows
+from tests.support import crash_after_writing, rows
 from tillhouse.llm import jobs
+from tillhouse.llm.__main__ import main
 from tillhouse.llm.corpus import in_fold, read_table, staged
 
 FOOTER = "\n".join(sentence(8, seed) for seed in range(500, 520))
@@ -52,15 +53,30 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert 300 <= tokens[104] < 400
 
 
-def test_an_empty_corpus_gives_an_empty_plan(spark, tmp_path):
-    assert rows(corpus_pipeline.run(spark, corpus(spark, tmp_path, []))) == []
+def test_an_empty_corpus_gives_an_empty_plan_also_across_a_restart(spark, tmp_path):
+    folder, store = corpus(spark, tmp_path, []), Store(spark)
+    with crash_after_writing("near_dedup"):
+        corpus_pipeline.run(spark, folder, store.root)
+    finished = store.folders("line_dedup")
+    assert rows(corpus_pipeline.run(spark, folder, store.root)) == []
+    assert store.folders("line_dedup") == finished
+    with pytest.raises(ValueError, match="holds the results for"):
+        corpus_pipeline.run(spark, corpus(spark, tmp_path / "other", []), store.root)
 
 
-@pytest.mark.parametrize("job, fold", [(jobs.toxicity_scores, (3, 1)), (jobs.quality_scores, (5, 0))])
+def test_the_command_line_writes_a_jobs_result(spark, samples, tmp_path):
+    folder, output = str(samples / "sf0.001"), str(tmp_path / "plan")
+    main(["length_bucket_batches", folder, output])
+    assert rows(spark.read.parquet(output)) == rows(jobs.length_bucket_batches(spark, folder))
+
+
+@pytest.mark.parametrize(
+    "job, fold", [(jobs.toxicity_scores, (3, 1)), (jobs.quality_scores, (5, 0))]
+)
 def test_held_out_labels_and_other_columns_reach_no_score(spark, samples, tmp_path, job, fold):
     folder = str(samples / "sf0.001")
     labels, docs = (read_table(spark, folder, name) for name in ("labels", "documents"))
-    flipped = {x: F.when(in_fold(*fold), 1 - F.col(x)).otherwise(F.col(x)) for x in ("toxic", "quality")}
+    flipped = {x: F.col(x).bitwiseXOR(in_fold(*fold).cast("int")) for x in ("toxic", "quality")}
     labels.withColumns(flipped).write.parquet(f"{tmp_path}/labels.parquet")
     docs.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
     before, after = (rows(job(spark, x).select("doc_id", "score")) for x in (folder, str(tmp_path)))

@@ -1,13 +1,12 @@
 from __future__ import annotations
 
-import zlib
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import cluttered, prose, sentence, table
+from tests.llm.support import cluttered, fold_of, prose, sentence, table
 from tests.support import rows
 from tillhouse.llm import jobs
 from tillhouse.llm.arrays import sigmoid
@@ -55,7 +54,8 @@ def test_the_temperature_undoes_overconfidence():
 def test_odd_rows(spark):
     labels = [(key, key % 2) for key in range(200)]
     values = [(key, (" " if good else "!! ").join(prose(40 + key, key))) for key, good in labels]
-    odd = [(None, sentence(90, 900)), (900, None), (901, ""), *[(902, "!! ".join(prose(90, 902)))] * 2]
+    odd = [(None, sentence(90, 900)), (900, None), (901, "")]
+    odd += [(902, "!! ".join(prose(90, 902)))] * 2
     labels += [(None, 1), (900, None), (901, 7), (0, 0)]
     model = fit_quality(cluttered(table(spark, values + odd)), table(spark, labels, LABEL))
 
@@ -75,7 +75,7 @@ def test_the_job_is_accurate_and_calibrated_on_the_held_out_fold(spark, samples)
     folder = str(samples / "sf0.1")
     scored = jobs.quality_scores(spark, folder)
     scored = scored.join(read_table(spark, folder, "labels"), "doc_id", "left").toPandas()
-    assert list(scored.held_out) == [zlib.crc32(str(key).encode()) % 5 == 0 for key in scored.doc_id]
+    assert list(scored.held_out) == [fold_of(key, 5) == 0 for key in scored.doc_id]
     assert (scored.predicted == (scored.score >= 0.3)).all()
     held_out = scored[scored.held_out].dropna()
     assert (held_out.predicted == held_out.quality).mean() > 0.97

@@ -45,7 +45,8 @@ def test_text_unlike_the_target_goes_whatever_its_length(spark):
     clean = [sentence(60 + 10 * seed, seed) for seed in range(100)]
     junk = ["$$$ ".join(prose(length, 200 + length)) for length in (60, 300, 3000)]
     docs = cluttered(table(spark, enumerate(clean + junk)))
-    kept = keep_good(docs, fit_log_ratios(docs, docs.where("doc_id < 100 AND doc_id % 2 = 0"), 1024))
+    trusted = docs.where("doc_id < 100 AND doc_id % 2 = 0")
+    kept = keep_good(docs, fit_log_ratios(docs, trusted, 1024))
     assert kept.columns == docs.columns
     assert [row[1] for row in rows(kept)] == clean
     assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(kept))

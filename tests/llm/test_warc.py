@@ -19,8 +19,8 @@ PAGE = "page_id long, url string, html string"
 
 
 def record(payload: bytes, extra: bytes = b"") -> bytes:
-    head = b"WARC/1.0\r\nWARC-Type: resource\r\n%scontent-length: %d\r\n\r\n" % (extra, len(payload))
-    return head + payload + b"\r\n\r\n"
+    head = b"WARC/1.0\r\nWARC-Type: resource\r\n%scontent-length: %d\r\n\r\n"
+    return head % (extra, len(payload)) + payload + b"\r\n\r\n"
 
 
 def stored_member(content: bytes) -> bytes:
@@ -32,7 +32,8 @@ def stored_member(content: bytes) -> bytes:
 def test_records_inside_payloads_are_not_taken_for_records(spark, tmp_path, pack, range_bytes):
     inner = b"".join(pack(record(b"inner %d" % number)) for number in range(12))
     # The last inner record of the third payload ends just where the true record does.
-    payloads = [b"", inner, inner[:-4], b"WARC/1.1\r\nContent-Length: 99999\r\n\r\n", bytes(range(256))]
+    payloads = [b"", inner, inner[:-4], b"WARC/1.1\r\nContent-Length: 99999\r\n\r\n"]
+    payloads.append(bytes(range(256)))
     records = [pack(record(payload)) for payload in payloads]
     records.append(pack(record(b"last", b"Note: " + b"long " * 1200 + b"\r\n folded\r\n")))
     folder = tmp_path / "a folder 100%"
@@ -46,7 +47,12 @@ def test_records_inside_payloads_are_not_taken_for_records(spark, tmp_path, pack
 
 def test_the_rest_of_a_broken_file_is_reported_and_not_guessed(spark, tmp_path):
     good = record(b"x" * 45)
-    files = {"cut": good + good[:-9], "garbled": good + b"junk" + good * 3, "wrong": b"?" + good, "empty": b""}
+    files = {
+        "cut": good + good[:-9],
+        "garbled": good + b"junk" + good * 3,
+        "wrong": b"?" + good,
+        "empty": b"",
+    }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     found = read_archives(spark, str(tmp_path), range_bytes=len(good))
@@ -61,8 +67,8 @@ def test_the_rest_of_a_broken_file_is_reported_and_not_guessed(spark, tmp_path):
 
 def test_odd_pages_survive_the_round_trip(spark_at_scale, tmp_path):
     nested, long = record(b"\r\n\r\n").decode(), "é🌾\0" * 500_000
-    values = [(1, None, None), (2, "", ""), (3, "http://a/\r\nWARC-Type: x", nested), (4, "u", long)]
-    values += [(-5, "v", long), (4, "u", long), (None, "w", "lost")]
+    values = [(1, None, None), (2, "", ""), (3, "http://a/\r\nWARC-Type: x", nested)]
+    values += [(4, "u", long), (-5, "v", long), (4, "u", long), (None, "w", "lost")]
     folder = str(tmp_path / "archives")
     write_archives(cluttered(table(spark_at_scale, values, PAGE)), folder, min_revisit_bytes=1)
 
@@ -91,8 +97,8 @@ def test_the_job_matches_its_sql(spark, samples):
 
 
 def test_revisits_of_one_hot_payload_report_it_in_full(spark_at_scale, tmp_path):
-    pages = table(spark_at_scale, [(key, "u", "same" if key % 2 else None) for key in range(100)], PAGE)
-    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    pages = [(key, "u", "same" if key % 2 else None) for key in range(100)]
+    table(spark_at_scale, pages, PAGE).write.parquet(str(tmp_path / "pages.parquet"))
     found = rows(jobs.archive_round_trip(spark_at_scale, str(tmp_path)).drop("payload_digest"))
     revisits = [(key, 4 * (key % 2), "revisit", 98 + key % 2) for key in range(98)]
     assert found == [*revisits, (98, 0, "response", None), (99, 4, "response", None)]

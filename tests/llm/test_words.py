@@ -53,7 +53,8 @@ def test_the_native_split_agrees(spark):
 
 
 def test_one_row_stands_for_each_id(spark):
-    docs = cluttered(table(spark, [(1, "a"), (1, "b"), (1, None), (2, None), (2, None), (None, "c")]))
+    values = [(1, "a"), (1, "b"), (1, None), (2, None), (2, None), (None, "c")]
+    docs = cluttered(table(spark, values))
     assert one_per_id(docs).columns == docs.columns
     assert rows(one_per_id(docs).select("doc_id", "text")) == [(1, "b"), (2, None)]
 

@@ -69,7 +69,7 @@ def repeated_passage_removal(spark: SparkSession, folder: str, min_words: int =
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's log probability under a neural model of the corpus, and under its unigrams."""
+    """Each document's log probability under a neural model of the corpus, and under unigrams."""
     docs, held_out = read_table(spark, folder, "documents"), in_fold(5, 1)
     model = fit_language_model(docs.where(~held_out))
     return score_texts(docs, model).select(
@@ -112,6 +112,20 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge(docs, fit_log_ratios(docs, trusted_documents(spark, folder)))
 
 
+JOBS = (
+    archive_round_trip,
+    toxicity_scores,
+    length_bucket_batches,
+    repeated_passage_removal,
+    language_model_scores,
+    deduplicated_lines,
+    near_duplicates,
+    quality_scores,
+    benchmark_contamination,
+    quality_verdicts,
+)
+
+
 def trusted_documents(spark: SparkSession, folder: str, max_examples: int = 200_000) -> DataFrame:
     """The documents that are labelled as being of good quality, up to `max_examples` of them."""
     good = bounded_labels(_labels(spark, folder, "quality").where("label = 1"), max_examples)

@@ -66,7 +66,7 @@ class LogBilinear:
         return cls(noise, dimensions, flattened(contexts, turns, rest))
 
     def gradient(self, trigrams: Trigrams, drawn: np.ndarray) -> np.ndarray:
-        """The gradient of the mean contrastive loss, with one row of `drawn` for each noise sample."""
+        """The gradient of the mean contrastive loss, given one row of `drawn` per noise sample."""
         contexts, turns, targets, _ = self._parts()
         size, predicted = len(self.noise), contexts @ turns
         symbols = np.vstack([trigrams.target, drawn])

@@ -116,8 +116,8 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
     split = bind(docs.select("text"), words=words("text"))
     following = F.slice("words", 2, F.size("words"))
     pairs = split.select(F.inline(F.arrays_zip("words", following)).alias("word", "next"))
-    hashed = F.array(*_ngram_buckets(F.col("word"), F.col("next"), buckets))
-    counts = dict(pairs.select(F.explode(hashed).alias("bucket")).groupBy("bucket").count().collect())
+    hashed = F.explode(F.array(*_ngram_buckets(F.col("word"), F.col("next"), buckets)))
+    counts = dict(pairs.select(hashed.alias("bucket")).groupBy("bucket").count().collect())
     return [counts.get(bucket, 0) for bucket in range(buckets)]
 
 
