@@ -27,7 +27,7 @@ from tillhouse.sources.store import Store
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short, too repetitive or too unlike the well-rated documents."""
-    return keep_good(docs, fit_log_ratios(docs, trusted_documents(spark, sf_dir)))
+    return keep_good(docs, fit_log_ratios(docs, trusted_documents(docs, sf_dir)))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,18 +6,13 @@ import random
 import re
 import string
 import zlib
-from importlib import resources
-from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tests.support import assert_same, rows
-
 DOCUMENT = "doc_id long, text string"
 SYLLABLES = [first + last for first in "bdfgklmnprstv" for last in "aeiou"]
 LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -55,15 +50,3 @@ def words_of(text: str | None) -> list[str]:
 
 def fold_of(doc_id: int, folds: int) -> int:
     return zlib.crc32(str(doc_id).encode()) % folds
-
-
-def assert_matches_sql(job, spark: SparkSession, folder: Path) -> None:
-    """Compare a job with the SQL of its name, on the columns that this states."""
-    sql = (resources.files("tillhouse.llm") / "sql" / f"{job.__name__}.sql").read_text()
-    with duckdb.connect() as connection:
-        for name in ("documents", "pages"):
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        expected = pa.table(connection.sql(sql))
-    found = job(spark, str(folder)).toArrow()
-    assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
-    assert_same(rows(found), rows(expected))

@@ -7,16 +7,8 @@ from unittest.mock import patch
 import numpy as np
 import pyarrow as pa
 
-from tests.llm.support import (
-    LOWER_ASCII,
-    assert_matches_sql,
-    cluttered,
-    prose,
-    sentence,
-    table,
-    words_of,
-)
-from tests.support import rows
+from tests.llm.support import LOWER_ASCII, cluttered, prose, sentence, table, words_of
+from tests.support import assert_matches_sql, rows
 from tillhouse.llm import jobs, near_dedup
 from tillhouse.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from tillhouse.llm.sketches import EMPTY_BIN, ShingleSets
@@ -100,4 +92,5 @@ def test_an_empty_table_has_no_groups(spark):
 
 
 def test_the_job_matches_its_sql(spark, samples):
-    assert_matches_sql(jobs.near_duplicates, spark, samples / "sf0.01")
+    job, folder = jobs.near_duplicates, str(samples / "sf0.01")
+    assert_matches_sql(job(spark, folder), job, folder)

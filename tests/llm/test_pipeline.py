@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +10,14 @@ from tests.support import crash_after_writing, rows
 from tillhouse.llm import jobs
 from tillhouse.llm.__main__ import main
 from tillhouse.llm.corpus import in_fold, read_table, staged
+from tillhouse.sources.store import Store
 
+SCHEMAS = {
+    "documents": "doc_id long, text string",
+    "labels": "doc_id long, quality int, toxic int",
+    "benchmark": "item_id long, text string",
+    "pages": "page_id long, url string, html string",
+}
 FOOTER = "\n".join(sentence(8, seed) for seed in range(500, 520))
 QUESTION = sentence(15, 600)
 CLEAN = {key: sentence(1500, key) for key in range(40)}
@@ -29,8 +37,8 @@ def corpus(spark, folder, values) -> str:
     docs = cluttered(table(spark, values)).withColumn("n_chars", F.length("text").cast("long"))
     tables = {
         "documents": docs,
-        "labels": table(spark, [(key, 1) for key in CLEAN], "doc_id long, quality int"),
-        "benchmark": table(spark, [(1, QUESTION)], "item_id long, text string"),
+        "labels": table(spark, [(key, 1) for key in CLEAN], SCHEMAS["labels"]),
+        "benchmark": table(spark, [(1, QUESTION)], SCHEMAS["benchmark"]),
     }
     for name, content in tables.items():
         content.write.parquet(f"{folder}/{name}.parquet")
@@ -64,6 +72,13 @@ def test_an_empty_corpus_gives_an_empty_plan_also_across_a_restart(spark, tmp_pa
         corpus_pipeline.run(spark, corpus(spark, tmp_path / "other", []), store.root)
 
 
+@pytest.mark.parametrize("job", jobs.JOBS)
+def test_a_job_on_empty_tables_has_no_rows(spark, tmp_path, job):
+    for name, schema in SCHEMAS.items():
+        pq.write_table(table(spark, [], schema).toArrow(), tmp_path / f"{name}.parquet")
+    assert job(spark, str(tmp_path)).isEmpty()
+
+
 def test_the_command_line_writes_a_jobs_result(spark, samples, tmp_path):
     folder, output = str(samples / "sf0.001"), str(tmp_path / "plan")
     main(["length_bucket_batches", folder, output])

@@ -11,7 +11,7 @@ from tests.llm.support import cluttered, prose, sentence, table, words_of
 from tests.support import plan_of, rows
 from tillhouse.llm import jobs
 from tillhouse.llm.corpus import read_table
-from tillhouse.llm.quality_rules import QualityRules, fit_log_ratios, judge, keep_good
+from tillhouse.llm.quality_rules import QualityRules, assess, fit_log_ratios, keep_good
 
 
 def brute_force(text: str | None) -> tuple:
@@ -36,7 +36,7 @@ def test_the_counts_match_brute_force_on_odd_rows(spark):
     texts += [None, "", "a a a", "a a a a", sentence(49, 1), sentence(50, 1), half_repeated]
     texts += [f"{sentence(100_000, 3)}\n" * 2]
     values = [*enumerate(texts), (0, texts[0]), (None, "a b")]
-    found = rows(judge(cluttered(table(spark, values)), [0.0]))
+    found = rows(assess(cluttered(table(spark, values)), [0.0]))
     assert Counter(row[:7] for row in found) == Counter((k, *brute_force(x)) for k, x in values)
     assert all(kept != failed and log_ratio == 0 for *_, failed, kept, log_ratio in found)
 
@@ -55,14 +55,14 @@ def test_text_unlike_the_target_goes_whatever_its_length(spark):
 def test_the_score_is_the_mean_over_the_ngrams_and_passes_on_the_threshold(spark):
     docs = table(spark, [(1, sentence(64, 1)), (2, sentence(4096, 2))])
     for threshold, kept in ((-0.25, True), (-0.24, False)):
-        judged = judge(docs, [-0.25] * 8, QualityRules(min_log_ratio=threshold))
-        assert rows(judged.select("kept", "log_ratio")) == [(kept, -0.25)] * 2
+        verdicts = assess(docs, [-0.25] * 8, QualityRules(min_log_ratio=threshold))
+        assert rows(verdicts.select("kept", "log_ratio")) == [(kept, -0.25)] * 2
 
 
 def test_an_empty_target_or_corpus_rejects_nothing(spark):
     docs = table(spark, [(1, sentence(60, 1)), (2, None)])
     assert fit_log_ratios(docs, docs.limit(0), 64) == pytest.approx([0] * 64)
-    assert rows(judge(docs.limit(0), fit_log_ratios(docs.limit(0), docs, 64))) == []
+    assert rows(assess(docs.limit(0), fit_log_ratios(docs.limit(0), docs, 64))) == []
 
 
 def test_the_job_keeps_the_well_rated_documents_and_few_others(spark, samples):

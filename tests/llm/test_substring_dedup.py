@@ -5,8 +5,8 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.llm.support import assert_matches_sql, cluttered, sentence, table, words_of
-from tests.support import rows
+from tests.llm.support import cluttered, sentence, table, words_of
+from tests.support import assert_matches_sql, rows
 from tillhouse.llm import jobs, substring_dedup
 from tillhouse.llm.substring_dedup import remove_repeated_passages
 
@@ -68,4 +68,5 @@ def test_odd_rows(spark):
 
 
 def test_the_job_matches_its_sql(spark, samples):
-    assert_matches_sql(jobs.repeated_passage_removal, spark, samples / "sf0.01")
+    job, folder = jobs.repeated_passage_removal, str(samples / "sf0.01")
+    assert_matches_sql(job(spark, folder), job, folder)

@@ -75,6 +75,12 @@ def test_odd_rows(spark, model):
     assert rows(score_toxicity(docs.limit(0), model)) == []
 
 
+def test_bytes_that_are_not_utf8_do_no_harm(spark, model):
+    # The broken bytes are made up for the test.
+    docs = spark.range(1).selectExpr("id AS doc_id", f"string(X'FFC3') || ' {TIRADE}' AS text")
+    assert rows(score_toxicity(docs, model))[0][1] > 0.9
+
+
 @pytest.mark.parametrize("labels, expected", [([], 0.5), ([(1, 0), (2, None), (None, 1)], 1 / 3)])
 def test_too_few_labels_give_one_score_to_all(spark, labels, expected):
     docs = cluttered(table(spark, [(1, "a b"), (2, TIRADE), (3, None)]))

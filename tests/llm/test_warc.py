@@ -9,8 +9,8 @@ from itertools import accumulate
 
 import pytest
 
-from tests.llm.support import assert_matches_sql, cluttered, table
-from tests.support import rows
+from tests.llm.support import cluttered, table
+from tests.support import assert_matches_sql, rows
 from tillhouse.llm import jobs
 from tillhouse.llm.warc_reader import read_archives
 from tillhouse.llm.warc_writer import write_archives
@@ -51,6 +51,7 @@ def test_the_rest_of_a_broken_file_is_reported_and_not_guessed(spark, tmp_path):
         "cut": good + good[:-9],
         "garbled": good + b"junk" + good * 3,
         "wrong": b"?" + good,
+        "zipped whole": stored_member(good * 99),
         "empty": b"",
     }
     for name, content in files.items():
@@ -62,6 +63,7 @@ def test_the_rest_of_a_broken_file_is_reported_and_not_guessed(spark, tmp_path):
         ("garbled", 0, len(good), "resource"),
         ("garbled", len(good), 3 * len(good) + 4, "unreadable"),
         ("wrong", 0, len(good) + 1, "unreadable"),
+        ("zipped whole", 0, len(files["zipped whole"]), "unreadable"),
     ]
 
 
@@ -93,7 +95,8 @@ def test_no_pages_give_no_records(spark, tmp_path):
 
 
 def test_the_job_matches_its_sql(spark, samples):
-    assert_matches_sql(jobs.archive_round_trip, spark, samples / "sf0.01")
+    job, folder = jobs.archive_round_trip, str(samples / "sf0.01")
+    assert_matches_sql(job(spark, folder), job, folder)
 
 
 def test_revisits_of_one_hot_payload_report_it_in_full(spark_at_scale, tmp_path):

@@ -19,8 +19,8 @@ Batches = Iterable[pa.RecordBatch]
 SLICE_BYTES = 2 << 20
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 256
-# The arrays of all tasks are added up in pieces of this many numbers.
-PIECE_SIZE = 1 << 14
+# The arrays of all tasks are added up in pieces of this many numbers, so many tasks at a time.
+PIECE_SIZE, TASKS_PER_SUM = 1 << 14, 1024
 
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -80,7 +80,7 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """Add up the array of `size` numbers that `compute` makes of each partition.
 
-    Spark sums the arrays piece by piece, so only the total reaches the application.
+    Spark sums the arrays piece by piece in two steps, so only the total reaches the application.
     """
 
     def pieces(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -88,7 +88,9 @@ def sum_over_tasks(
         values = lists(compute(batches).astype(np.float64).ravel(), np.diff(starts, append=size))
         yield pa.record_batch({"start": starts, "values": values})
 
-    summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("values"))))
-    by_piece = rows.mapInArrow(pieces, "start long, values array<double>").groupBy("start")
-    totals = by_piece.agg(summed.alias("values")).toArrow().sort_by("start")
+    summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("values")))).alias("values")
+    computed = rows.mapInArrow(pieces, "start long, values array<double>")
+    grouped = computed.withColumn("tasks", F.floor(F.spark_partition_id() / TASKS_PER_SUM))
+    subtotals = grouped.groupBy("start", "tasks").agg(summed)
+    totals = subtotals.groupBy("start").agg(summed).toArrow().sort_by("start")
     return pc.list_flatten(totals["values"]).to_numpy() if len(totals) else np.zeros(size)

@@ -82,5 +82,9 @@ def identified_texts(docs: DataFrame) -> DataFrame:
 
 
 def texts(docs: DataFrame) -> DataFrame:
-    """`doc_id` and `text` of every row, so that no other column can clash with a working one."""
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    """`doc_id` and `text` of every row, so that no other column can clash with a working one.
+
+    Bytes that are not UTF-8, which crawled pages do contain, become replacement characters.
+    """
+    text = F.make_valid_utf8(F.col("text").cast("string"))
+    return docs.select(F.col("doc_id").cast("long"), text.alias("text"))

@@ -2,7 +2,7 @@
 
 The folder holds `documents` (doc_id, text), `labels` (doc_id, quality, toxic) for some of them,
 `benchmark` (item_id, text) and `pages` (page_id, url, html), each as `<name>.parquet`. The jobs
-that learn hold out one fold of the ids, so that their results can be judged on it.
+that learn hold out one fold of the ids, so that their results can be measured on it.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from tillhouse.llm.line_dedup import remove_repeated_chunks
 from tillhouse.llm.near_dedup import Similarity, near_duplicate_groups
 from tillhouse.llm.packing import plan_batches
 from tillhouse.llm.quality_classifier import fit_quality, score_quality
-from tillhouse.llm.quality_rules import fit_log_ratios, judge
+from tillhouse.llm.quality_rules import assess, fit_log_ratios
 from tillhouse.llm.substring_dedup import remove_repeated_passages
 from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tillhouse.llm.warc_reader import read_archives
@@ -109,7 +109,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's junk counts, and whether it reads enough like the well-rated ones to stay."""
     docs = read_table(spark, folder, "documents")
-    return judge(docs, fit_log_ratios(docs, trusted_documents(spark, folder)))
+    return assess(docs, fit_log_ratios(docs, trusted_documents(docs, folder)))
 
 
 JOBS = (
@@ -126,10 +126,10 @@ JOBS = (
 )
 
 
-def trusted_documents(spark: SparkSession, folder: str, max_examples: int = 200_000) -> DataFrame:
-    """The documents that are labelled as being of good quality, up to `max_examples` of them."""
-    good = bounded_labels(_labels(spark, folder, "quality").where("label = 1"), max_examples)
-    return read_table(spark, folder, "documents").join(good, "doc_id", "left_semi")
+def trusted_documents(docs: DataFrame, folder: str, max_examples: int = 200_000) -> DataFrame:
+    """Those of `docs` that the folder's labels rate as good, up to `max_examples` of them."""
+    good = _labels(docs.sparkSession, folder, "quality").where("label = 1")
+    return docs.join(bounded_labels(good, max_examples), "doc_id", "left_semi")
 
 
 def _labels(spark: SparkSession, folder: str, column: str) -> DataFrame:

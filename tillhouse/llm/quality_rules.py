@@ -5,7 +5,7 @@ al., "Data Selection for Language Models via Importance Resampling", 2023). A do
 the mean log ratio of its n-grams reaches a fixed threshold; nothing is drawn at random.
 
 Everything here is a built-in Spark expression. Fitting shuffles one count for each bucket and
-task, and judging shuffles nothing.
+task, and assessing shuffles nothing.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def fit_log_ratios(
     ]
 
 
-def judge(
+def assess(
     docs: DataFrame, log_ratios: Sequence[float], rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """One row for each row of `docs`, with its `doc_id`, its measures and the verdict.
@@ -69,21 +69,21 @@ def judge(
     - `kept`: whether it passes those rules, and its `log_ratio` reaches the threshold.
 
     A null or empty text has no words and a `log_ratio` of zero. Rows with a null or repeated id
-    are judged like any other, a score on the threshold passes, and other columns are ignored. The
+    are assessed like any other, a score on the threshold passes, and other columns are ignored. The
     work on a text grows as n log n, however long and repetitive it is.
     """
-    return _judged(docs.select("doc_id", "text"), log_ratios, rules)
+    return _assessed(docs.select("doc_id", "text"), log_ratios, rules)
 
 
 def keep_good(
     docs: DataFrame, log_ratios: Sequence[float], rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The rows that `judge` keeps, with all their columns, whatever these are called."""
+    """The rows that `assess` keeps, with all their columns, whatever these are called."""
     packed = docs.select(F.struct("*").alias("row"), "text")
-    return _judged(packed, log_ratios, rules).where("kept").select("row.*")
+    return _assessed(packed, log_ratios, rules).where("kept").select("row.*")
 
 
-def _judged(rows: DataFrame, log_ratios: Sequence[float], rules: QualityRules) -> DataFrame:
+def _assessed(rows: DataFrame, log_ratios: Sequence[float], rules: QualityRules) -> DataFrame:
     """Replace `text` by the measures and the verdict."""
     carried = rows.drop("text").columns
     text, n_words = F.coalesce("text", F.lit("")), F.size("words").cast("long")

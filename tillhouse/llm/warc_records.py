@@ -15,8 +15,16 @@ HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[\w-]+:[^\r\n]*\r\n(?:[ \t][^\r\n]*\r
 READ_BYTES = 1 << 12
 
 
+class Header(NamedTuple):
+    """The fields by lower-case name, the header's size, and that of the record it announces."""
+
+    fields: dict[str, str]
+    size: int
+    record_size: int
+
+
 class Record(NamedTuple):
-    """A record's header fields, by lower-case name, and the offset that follows it.
+    """A record's header fields, and the offset that follows it.
 
     The content block lies in the file from `block_start` on, unless it had to be inflated.
     """
@@ -56,29 +64,28 @@ class Archive:
             head = self._read(offset, 2 * len(head))
         if not (header := _parse_header(head)):
             return None
-        fields, header_size, block_size = header
-        block_end = offset + header_size + block_size
-        if self._read(block_end, len(BLANK_LINE)) != BLANK_LINE:
+        end = offset + header.record_size
+        if self._read(end - len(BLANK_LINE), len(BLANK_LINE)) != BLANK_LINE:
             return None
-        return Record(fields, block_end + len(BLANK_LINE), offset + header_size)
+        return Record(header.fields, end, offset + header.size)
 
     def _gzipped_record(self, offset: int) -> Record | None:
+        """Inflating stops at the first sign that the member is not one single record."""
         inflater, content, end = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS), bytearray(), offset
         while not inflater.eof:
-            chunk = self._read(end, max(READ_BYTES, end - offset))
+            chunk = self._read(end, READ_BYTES)
             try:
                 content += inflater.decompress(chunk)
             except zlib.error:
                 return None
-            if not chunk or not MAGIC.startswith(content[: len(MAGIC)]):
+            header = _parse_header(content)
+            is_plausible = len(content) <= header.record_size if header else _may_go_on(content)
+            if not (chunk and is_plausible):
                 return None
             end += len(chunk) - len(inflater.unused_data)
-        if not (header := _parse_header(content)):
-            return None
-        fields, header_size, block_size = header
-        if content[header_size + block_size :] != BLANK_LINE:
+        if not header or len(content) < header.record_size or not content.endswith(BLANK_LINE):
             return None
-        return Record(fields, end, offset, bytes(content[header_size : header_size + block_size]))
+        return Record(header.fields, end, offset, bytes(content[header.size : -len(BLANK_LINE)]))
 
     def _read(self, offset: int, size: int) -> bytes:
         size, skip = min(size, self.size - offset), offset - self._start
@@ -101,13 +108,14 @@ def _may_go_on(head: bytes) -> bool:
     return bool(match) and head.find(b"\n", match.end()) < 0
 
 
-def _parse_header(head: bytes) -> tuple[dict[str, str], int, int] | None:
-    """The fields, the size of the header and that of the block which it announces."""
+def _parse_header(head: bytes) -> Header | None:
     match = HEADER.match(head)
     if not match or not head.startswith(b"\r\n", match.end()):
         return None
     unfolded = re.sub(r"\r\n[ \t]+", " ", match[1].decode(errors="replace"))
     lines = (line.partition(":") for line in unfolded.split("\r\n")[:-1])
     fields = {name.lower(): value.strip(" \t") for name, _, value in lines}
-    length = fields.get("content-length", "")
-    return (fields, match.end() + 2, int(length)) if re.fullmatch("[0-9]{1,18}", length) else None
+    size, block_size = match.end() + 2, fields.get("content-length", "")
+    if not re.fullmatch("[0-9]{1,18}", block_size):
+        return None
+    return Header(fields, size, size + int(block_size) + len(BLANK_LINE))
