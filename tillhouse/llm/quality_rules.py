@@ -24,6 +24,7 @@ from tillhouse.llm.corpus import bind, words
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 3
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 @dataclass(frozen=True)
@@ -84,28 +85,36 @@ def keep_good(
 
 
 def _assessed(rows: DataFrame, log_ratios: Sequence[float], rules: QualityRules) -> DataFrame:
-    """Replace `text` by the measures and the verdict."""
-    carried = rows.drop("text").columns
-    text, n_words = F.coalesce("text", F.lit("")), F.size("words").cast("long")
+    """Replace `text` by the measures and the verdict.
+
+    Each step copies the columns that later ones need, so the text and its words are used up early.
+    """
+    text, tokens, start_mask = F.coalesce("text", F.lit("")), F.col("words"), F.col("start_mask")
     measured = bind(
         rows,
-        words=words(text),
-        start_mask=F.expr("shiftleft(2L, int(log2(size(words) + 1))) - 1"),
-        windows=_sorted_windows(F.col("words"), F.col("start_mask")),
-        repeats=_repeated_starts(F.col("words"), F.col("windows"), F.col("start_mask")),
-        n_repeat_words=_words_covered(F.col("repeats")),
-        log_ratio=_mean_log_ratio(F.col("words"), log_ratios),
         lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
-    )
-    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
-    failed = (n_words < rules.min_words) | repetitive
+        of_text=F.struct(
+            F.regexp_count(text, F.lit(SYMBOLS)).alias("n_symbols"),
+            (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
+        ),
+        # Enough low bits to number the words, of which there is at most one in two bytes.
+        start_mask=F.expr("shiftleft(1L, int(log2(zeroifnull(octet_length(text)) + 1))) - 1"),
+        words=words(text),
+        windows=_sorted_windows(tokens, start_mask),
+        of_words=F.struct(
+            F.size(tokens).cast("long").alias("n_words"),
+            F.length(F.concat_ws("", tokens)).alias("word_chars"),
+            _mean_log_ratio(tokens, log_ratios).alias("log_ratio"),
+            _repeated_starts(tokens, F.col("windows"), start_mask).alias("repeats"),
+        ),
+        n_repeat_words=_words_covered(F.col("of_words.repeats")),
+    ).select("*", "of_text.*", "of_words.*")
+
+    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    failed = (F.col("n_words") < rules.min_words) | repetitive
     return measured.select(
-        *carried,
-        n_words.alias("n_words"),
-        F.length(F.concat_ws("", "words")).cast("long").alias("word_chars"),
-        F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        "n_repeat_words",
+        *rows.drop("text").columns,
+        *[F.col(name).cast("long") for name in COUNTS],
         failed.alias("base_failed"),
         (~failed & (F.col("log_ratio") >= rules.min_log_ratio)).alias("kept"),
         "log_ratio",
@@ -139,30 +148,28 @@ def _mean_log_ratio(tokens: Column, log_ratios: Sequence[float]) -> Column:
     return total / F.greatest(F.size(tokens), F.lit(1))
 
 
-def _window_at(tokens: Column, start: Column) -> list[Column]:
-    return [F.get(tokens, start + step if step else start) for step in range(REPEAT_WINDOW)]
-
-
 def _sorted_windows(tokens: Column, start_mask: Column) -> Column:
     """Each window as one number, its hash above its start, sorted so that equal ones adjoin."""
 
-    def packed(_: Column, start: Column) -> Column:
-        hashed = F.xxhash64(*_window_at(tokens, start))
-        return hashed.bitwiseAND(F.bitwise_not(start_mask)).bitwiseOR(start)
+    def packed(window: Column, start: Column) -> Column:
+        return F.xxhash64(window).bitwiseAND(F.bitwise_not(start_mask)).bitwiseOR(start)
 
     count = F.greatest(F.size(tokens) - (REPEAT_WINDOW - 1), F.lit(0))
-    return F.sort_array(F.slice(F.transform(tokens, packed), 1, count))
+    windows = F.arrays_zip(*(F.slice(tokens, step + 1, count) for step in range(REPEAT_WINDOW)))
+    return F.sort_array(F.transform(windows, packed))
 
 
 def _repeated_starts(tokens: Column, windows: Column, start_mask: Column) -> Column:
     """The starts, ascending, of the windows that have the same words as a neighbour."""
 
+    def words_at(start: Column) -> Column:
+        return F.array(*(F.get(tokens, start + step) for step in range(REPEAT_WINDOW)))
+
     def with_next(window: Column, place: Column) -> Column:
         following = F.get(windows, place + 1)
         starts = [packed.bitwiseAND(start_mask).cast("int") for packed in (window, following)]
-        ours, theirs = (F.array(*_window_at(tokens, start)) for start in starts)
         same_hash = following <= window.bitwiseOR(start_mask)
-        return F.when(same_hash & (ours == theirs), F.array(*starts))
+        return F.when(same_hash & (words_at(starts[0]) == words_at(starts[1])), F.array(*starts))
 
     return F.sort_array(F.flatten(F.array_compact(F.transform(windows, with_next))))
 
