@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module, resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -49,7 +50,7 @@ def expected_sql(job: Job) -> str | None:
     that first changes the raw tables gets them anew where it says `$shared_relations`. Tests
     compare the two; no job runs it.
     """
-    statement = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     if not statement.is_file():
         return None
     text = statement.read_text().replace("$shared_relations", shared_relations())
