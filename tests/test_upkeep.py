@@ -19,6 +19,7 @@ from tillhouse.loads import build, dashboard, jobs, merges, upkeep
 from tillhouse.plans.warehouse import TABLES, StoredWarehouse
 from tillhouse.quality import jobs as quality
 from tillhouse.reports import jobs as reports
+from tillhouse.reviews import deliveries
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.schemas import POS_TABLES
 from tillhouse.sources.store import Store
@@ -130,9 +131,10 @@ def test_exports_merge_one_at_a_time_and_only_once(spark, raw, fresh, tmp_path):
     assert stored(store) == before and before["quarantine"]
 
 
-def test_a_warehouse_built_from_exports_serves_the_reports(spark, raw):
+def test_a_warehouse_built_from_exports_serves_the_reports_and_later_loads(spark, raw, tmp_path):
+    folder = folder_of(tmp_path, "sales_export", "product_export", "product_rules")
     store = Store(spark)
-    jobs.build_warehouse_from_exports(spark, raw.folder, store.root)
+    jobs.build_warehouse_from_exports(spark, folder, store.root)
     records = jobs.import_sales_exports(spark, raw.folder)
     total = reports.annual_sales(spark, store.root).where("is_total").select("sales")
     assert rows(total) == rows(records.where("status = 'ok'").groupBy().sum("total_price"))
@@ -141,6 +143,12 @@ def test_a_warehouse_built_from_exports_serves_the_reports(spark, raw):
     violations = dict(rows(store.read(build.CONSTRAINTS).select("constraint_name", "violations")))
     assert violations["fk_lines_orders"] == 0
 
+    write_table(tmp_path / "sales_export.parquet", "sales_export", [(1, "n", ",,555,N,777,,,,80")])
+    listed = [(1, 777, None, None, "Lentils", "1", "$4")]
+    write_table(tmp_path / "product_export.parquet", "product_export", listed)
+    merged = jobs.merge_exports_into_warehouse(spark, folder, store.root).where("order_id = 555")
+    assert rows(merged.select("customer_id", "product_id", "pounds")) == [("N", 777, 20)]
+
 
 def test_a_cascade_runs_down_every_foreign_key_and_the_reports_follow(spark, fresh, tmp_path):
     sold = [(1, 1), (2, 1), (2, 2), (3, 1)]
@@ -180,6 +188,7 @@ def test_a_cascade_runs_down_every_foreign_key_and_the_reports_follow(spark, fre
         jobs.cascade_update_customers,
         jobs.import_sales_exports,
         jobs.import_product_list,
+        deliveries.archive_orders,
         streams.stream_customer_dimension,
     ],
 )

@@ -108,13 +108,16 @@ def check_keys(update: Update) -> dict[str, int]:
 
 
 def provenance(raw: RawTables) -> dict[str, str]:
-    return {"source": raw.folder, "policy": raw.policy.to_json()}
+    """The marks of a build. The `policy` in effect starts as the declared one, and follows keys."""
+    policy = raw.policy.to_json()
+    return {"source": raw.folder, "policy": policy, "declared_policy": policy}
 
 
 def require_same(store: Store, **marks: str) -> None:
     for name, value in marks.items():
         if store.mark(name, value) != value:
-            raise ValueError(f"the warehouse at {store.root} was begun with a different {name}")
+            what = name.removeprefix("declared_")
+            raise ValueError(f"the warehouse at {store.root} was begun with a different {what}")
 
 
 def _writer(warehouse: DerivedWarehouse, name: str) -> Callable[[Update], object]:

@@ -33,7 +33,8 @@ def build_from_exports(raw: RawTables, store: Store) -> None:
     )
     accepted = till_export.accepted(records)
     tables = _as_till_tables(raw, accepted, listed)
-    with store.update(**build.provenance(tables)) as update:
+    with store.update(**build.provenance(raw)) as update:
+        update.set_mark("policy", tables.policy.to_json())
         build.write_tables(tables, update)
         update.replace_all(
             quarantine=till_export.rejected(records),

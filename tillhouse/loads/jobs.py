@@ -134,7 +134,7 @@ def refresh_warehouse_year(
     """
     raw, store = RawTables(spark, data_dir), Store(spark, output_dir)
     absent = [name for name in RULE_TABLES if not raw.has(name)]
-    raw = raw.replacing(**{name: raw.empty(name) for name in absent})
+    raw = raw.with_optional(*absent)
     if not store.tables():
         is_new = F.year("order_date") >= (year or raw.policy.last_day.year)
         earlier = raw.replacing(pos_orders=delete_where(raw["pos_orders"], is_new))

@@ -25,9 +25,9 @@ from tillhouse.sources.store import Store, Update
 
 
 @contextmanager
-def revising(store: Store, policy: Policy) -> Iterator[Revision]:
+def revising(store: Store, declared: Policy) -> Iterator[Revision]:
     """Publish the block's changes together with all that follows from them, or nothing."""
-    build.require_same(store, policy=policy.to_json())
+    build.require_same(store, declared_policy=declared.to_json())
     with store.update() as update:
         revision = Revision(update)
         yield revision
@@ -38,6 +38,7 @@ class Revision:
     def __init__(self, update: Update):
         self.update = update
         self._before = StoredWarehouse(update)
+        self.policy = self._before.policy
         self._spend = update.read(build.TRADE_SPEND)
         self._new_orders: list[DataFrame] = []
         self._changed_years: set[str] = set()
@@ -57,7 +58,7 @@ class Revision:
         """Append those of the cleaned lines whose order is stored. Their ids must be unused."""
         warehouse = self.warehouse
         sales = Sales.of(measured(lines), warehouse.orders, headers_repeat=False)
-        rows = warehouse_lines(sales, warehouse.prices, warehouse.policy)
+        rows = warehouse_lines(sales, warehouse.prices, self.policy)
         self._account_for(self.update.append("lines", rows), sign=1)
 
     def remove_lines(self, line_ids: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ class Revision:
         # A cohort month stands in for the first order: it lies in the same month and quarter.
         firsts = self._before.customers.selectExpr("customer_id", "cohort_month AS order_date")
         visits = stack([firsts, *self._new_orders])
-        build.write_customers(self.update, visits, trade_spend(self._spend), self._before.policy)
+        build.write_customers(self.update, visits, trade_spend(self._spend), self.policy)
         if dashboard.TABLE in self.update.tables():
             years = sorted(self._changed_years | self._regrouped_years())
             dashboard.write_extract(StoredWarehouse(self.update, years), self.update, years)

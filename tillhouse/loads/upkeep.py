@@ -28,9 +28,8 @@ def merge_sales(raw: RawTables, store: Store) -> None:
 
     Stored years are rewritten only if a changed price or rule alters a weight in them.
     """
-    catalog = Catalog(raw)
     with revising(store, raw.policy) as revision:
-        stored = revision.warehouse
+        stored, catalog = revision.warehouse, Catalog(raw.under(revision.policy))
         revision.replace_catalog(
             **{
                 name: upsert(getattr(stored, name), measured(getattr(catalog, name)), key)
@@ -38,7 +37,7 @@ def merge_sales(raw: RawTables, store: Store) -> None:
                 if name in ("products", "subcategories", "categories")
             }
         )
-        revision.add_orders(clean_headers(raw["pos_orders"], raw.policy))
+        revision.add_orders(clean_headers(raw["pos_orders"], revision.policy))
 
         # Only the ids are compared, so that the lines which are stored already stay where they are.
         lines = clean_lines(raw["pos_lines"])
@@ -52,9 +51,10 @@ def merge_product_list(raw: RawTables, store: Store) -> None:
 
     A known product keeps its name and its place, and any amount that the list leaves unreadable.
     """
-    is_real = F.col("product_id") != raw.policy.placeholder_product_id
-    listed = materialize(listed_products(raw["product_export"]).where(is_real))
+    raw = raw.with_optional("pos_subcategories", "pos_categories", "catalog_edits")
     with revising(store, raw.policy) as revision:
+        is_real = F.col("product_id") != revision.policy.placeholder_product_id
+        listed = materialize(listed_products(raw["product_export"]).where(is_real))
         stored = revision.warehouse.products
         amounts = listed.selectExpr("product_id", *[f"{name} AS new_{name}" for name in PRICES])
         repriced = stored.join(amounts, "product_id", "left").withColumns(
@@ -62,7 +62,7 @@ def merge_product_list(raw: RawTables, store: Store) -> None:
         )
         unknown = listed.join(stored, "product_id", "left_anti").drop("subcategory", "category")
         imported = raw.replacing(pos_products=stack([raw.empty("pos_products"), measured(unknown)]))
-        added = Catalog(imported).products.where(is_real)
+        added = Catalog(imported.under(revision.policy)).products.where(is_real)
         revision.replace_catalog(products=stack([repriced, added]))
 
 
@@ -72,15 +72,18 @@ def merge_sales_export(raw: RawTables, store: Store) -> None:
     accepted = till_export.accepted(records)
     with revising(store, raw.policy) as revision:
         quarantine_once(till_export.rejected(records), revision.update)
-        orders = revision.add_orders(clean_headers(till_export.order_headers(accepted), raw.policy))
+        headers = clean_headers(till_export.order_headers(accepted), revision.policy)
+        orders = revision.add_orders(headers)
         revision.add_lines(export_lines(accepted, orders, revision.warehouse.lines))
 
 
 def merge_corrections(raw: RawTables, store: Store) -> None:
     """Apply each line's latest correction, unless the warehouse has taken that or a later one.
 
-    A corrected line is cleaned and weighed anew, so it can leave the warehouse or enter it.
+    A corrected line is cleaned and weighed anew, so it can leave the warehouse or enter it. One
+    that cleaning had dropped takes its cost and unit price from `pos_lines`, if that is at hand.
     """
+    raw = raw.with_optional("pos_lines")
     with revising(store, raw.policy) as revision:
         taken = revision.update.read(CORRECTED_LINES)
         version = f"struct({', '.join(VERSION)})"

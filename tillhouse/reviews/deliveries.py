@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_sum, money_total
 from tillhouse.functions.text import read_money, tidy
+from tillhouse.loads.build import plain_store
 from tillhouse.loads.merges import PRICES, VERSION
 from tillhouse.operators.edits import latest, stack
 from tillhouse.operators.integrity import Keys, bad_keys, orphans
@@ -15,7 +16,7 @@ from tillhouse.sources import till_export
 from tillhouse.sources.product_list import listed_products, split_product_list
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.schemas import SCHEMAS
-from tillhouse.sources.store import Store, by_year
+from tillhouse.sources.store import by_year
 
 
 def input_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +44,9 @@ def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each order once, by year, with the tender and till that the warehouse leaves out."""
     headers = RawTables(spark, data_dir)["pos_orders"].where("order_id IS NOT NULL")
-    store = Store(spark, output_dir)
+    store = plain_store(spark, output_dir)
     with store.update() as update:
-        update.replace("orders", headers.dropDuplicates(["order_id"]), by_year("order_date"))
+        update.replace("orders", headers.distinct(), by_year("order_date"))
     return store.read("orders")
 
 

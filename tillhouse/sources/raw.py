@@ -50,6 +50,13 @@ class RawTables:
     def replacing(self, **tables: DataFrame) -> RawTables:
         return RawTables(self.spark, self.folder, self.policy, **(self._tables | tables))
 
+    def under(self, policy: Policy) -> RawTables:
+        return RawTables(self.spark, self.folder, policy, **self._tables)
+
+    def with_optional(self, *names: str) -> RawTables:
+        """The same tables, where any of the named ones that is absent counts as empty."""
+        return self.replacing(**{name: self.empty(name) for name in names if not self.has(name)})
+
     def empty(self, name: str) -> DataFrame:
         return literal_table(self.spark, [], SCHEMAS[name])
 
