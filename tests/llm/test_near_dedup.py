@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import chain, combinations, product
 from unittest.mock import patch
 
 import numpy as np
@@ -60,10 +60,8 @@ def test_chains_and_crowds_around_the_threshold_match_brute_force(spark_at_scale
     assert rows(near_duplicate_groups(docs, Similarity(4))) == expected
 
 
-def test_large_groups_and_shared_passages_cost_comparisons_in_proportion(spark):
-    draw, original, compared = random.Random(1), prose(200, 0), []
-    texts = [edited(original, 3, draw) for _ in range(400)] + [" ".join(original)]
-    texts += [f"{sentence(150, 1)} {sentence(50, seed)}" for seed in range(2, 402)]
+def components_and_comparisons(spark, texts: list[str]) -> tuple[list[int], int]:
+    compared = []
 
     def counting(pairs, *rest, confirm=near_dedup._confirmed):
         compared.append(pairs.count())
@@ -71,8 +69,26 @@ def test_large_groups_and_shared_passages_cost_comparisons_in_proportion(spark):
 
     with patch.object(near_dedup, "_confirmed", counting):
         found = rows(near_duplicate_groups(table(spark, enumerate(texts))))
-    assert [row[2] for row in found] == [0] * 401 + list(range(401, 801))
-    assert sum(compared) < 10 * len(texts)
+    return [row[2] for row in found], sum(compared)
+
+
+def test_large_groups_and_shared_passages_cost_comparisons_in_proportion(spark):
+    draw, original = random.Random(1), prose(200, 0)
+    texts = [edited(original, 3, draw) for _ in range(400)] + [" ".join(original)]
+    texts += [f"{sentence(150, 1)} {sentence(50, seed)}" for seed in range(2, 402)]
+    components, comparisons = components_and_comparisons(spark, texts)
+    assert components == [0] * 401 + list(range(401, 801))
+    assert comparisons < 10 * len(texts)
+
+
+def test_a_large_group_that_no_pivot_spans_is_not_expanded_into_all_pairs(spark):
+    # Each text has one of two words in each of ten places. Those that differ in up to two link.
+    frame = [sentence(9, seed) for seed in range(11)]
+    fillings = product(["this", "that"], repeat=10)
+    texts = [" ".join(chain(*zip(frame, filling), frame[-1:])) for filling in fillings]
+    components, comparisons = components_and_comparisons(spark, texts)
+    assert components == [0] * 1024
+    assert comparisons < 100 * len(texts)
 
 
 def test_odd_rows_and_the_threshold_itself(spark):

@@ -5,7 +5,8 @@
 3. Each member of a bucket is compared with one pivot, on the full sets. That is linear in the
    bucket's size, and settles it if it shows all the other members to be connected.
 4. The members of the remaining buckets are matched exactly by their rarest shingles (the prefix
-   and position filters of Xiao et al., 2008), so no bucket is capped or expanded into all pairs.
+   and position filters of Xiao et al., 2008). They take turns, and those known to be connected by
+   then are not compared, so no bucket is capped or expanded into all its pairs.
 5. The groups are the connected components of the confirmed links.
 """
 
@@ -24,6 +25,9 @@ from tillhouse.llm.sketches import ShingleSets, band_keys
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import lookup
 
+# So many holders of a shingle take their turn at first, and then this many times more each time.
+FIRST_TURNS, TURN_GROWTH = 32, 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -68,13 +72,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     links = staged(_confirmed(to_pivot.distinct(), sets, similarity))
     clusters = staged(_clusters(sets, links))
 
-    unsettled = staged(_unsettled(seats, clusters))
-    links = links.select("source", "target")
-    if not unsettled.isEmpty():
-        pairs = _prefix_pairs(sets.join(unsettled, "doc_id"), similarity)
-        links = links.union(staged(_confirmed(pairs, sets, similarity)).select(links.columns))
-
-    groups = staged(_components(clusters, links).toDF("original", "component_id"))
+    unsettled = staged(sets.join(staged(_unsettled(seats, clusters)), "doc_id"))
+    groups = _settled(unsettled, clusters, links.drop("pull"), similarity)
+    groups = groups.toDF("original", "component_id")
     members = lookup(sketched.drop("buckets"), originals, "digest", spread_by="doc_id")
     component = F.coalesce("component_id", "original", "doc_id")
     return members.join(groups, "original", "left").select(
@@ -164,46 +164,74 @@ def _unsettled(seats: DataFrame, clusters: DataFrame) -> DataFrame:
     members = seats.where("doc_id != pivot.doc_id").join(clusters, "doc_id")
     mixed = members.groupBy("bucket").agg((F.min("cluster") != F.max("cluster")).alias("mixed"))
     mixed = staged(mixed.where("mixed").select("bucket"))
-    return members.join(mixed, "bucket").select("doc_id", "cluster").distinct()
+    return members.join(mixed, "bucket").select("doc_id").distinct()
+
+
+def _settled(
+    sets: DataFrame, clusters: DataFrame, links: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The clusters once `links`, and every link among the documents of `sets`, have merged them."""
+    waiting, turns = staged(_prefixes(sets, similarity)), FIRST_TURNS
+    while True:
+        meeting = staged(_meeting(waiting.join(clusters, "doc_id"), similarity))
+        found = _confirmed(_pairs(meeting, turns, similarity), sets, similarity)
+        links = staged(links.union(found))
+        clusters = staged(_merged(clusters, links))
+        waiting = meeting.where(F.col("turn") >= turns).select(waiting.columns)
+        if waiting.isEmpty():
+            return clusters
+        turns *= TURN_GROWTH
 
 
-def _prefix_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of `source` and `target` from different clusters, among them all that are linked.
+def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document's rarest shingles, of which it shares one with any document it is linked to.
 
     With each set ordered from its rarest shingle to its commonest, two sets can share no more
     than the `rest` that either has from their first common shingle on. A passage that many
-    documents quote comes last in each of them, and so brings no pair together.
+    documents quote comes last in each of them, and so brings no pair together. `turn` numbers the
+    holders of a shingle, roughly, in the order of a hash.
     """
-    size = F.size("shingles").cast("long").alias("size")
-    held = sets.select("doc_id", "cluster", size, "shingles")
-    held = held.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    size, rest = F.size("shingles").cast("long").alias("size"), F.col("rest")
+    held = sets.select("doc_id", size, "shingles").withColumn("shingle", F.explode("shingles"))
     common = staged(held.groupBy("shingle").count().where("count > 1"))
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
     ranked = held.join(common, "shingle").withColumn("rest", F.row_number().over(commonest_first))
-    rest = F.col("rest")
-    prefixes = staged(ranked.where(similarity.reached(rest, F.col("size"), rest)).drop("count"))
+    turn = F.shiftrightunsigned(F.xxhash64("doc_id"), 32) / 2**32 * F.col("count")
+    prefixes = ranked.where(similarity.reached(rest, F.col("size"), rest))
+    return prefixes.select("doc_id", "size", "shingle", "rest", turn.alias("turn"))
 
+
+def _meeting(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The prefixes that might still link two clusters. `is_main` marks a shingle's largest one."""
     by_cluster = prefixes.groupBy("shingle", "cluster").agg(
         F.count("*").alias("members"), F.min("size").alias("smallest")
     )
-    meetings = by_cluster.groupBy("shingle").agg(
+    shingles = by_cluster.groupBy("shingle").agg(
         F.count("*").alias("clusters"),
         F.min("smallest").alias("smallest"),
         F.max(F.struct("members", "cluster"))["cluster"].alias("main_cluster"),
     )
-    hopeful = prefixes.join(staged(meetings.where("clusters > 1")), "shingle")
-    hopeful = staged(hopeful.where(similarity.reached(rest, F.col("size"), F.col("smallest"))))
+    mixed = prefixes.join(staged(shingles.where("clusters > 1")), "shingle")
+    hopeful = mixed.where(similarity.reached(F.col("rest"), F.col("size"), F.col("smallest")))
+    return hopeful.selectExpr(*prefixes.columns, "cluster = main_cluster AS is_main")
+
 
-    # Leaving the largest cluster off one side keeps a group of copies from meeting itself.
-    one, other = hopeful.where("cluster != main_cluster").alias("one"), hopeful.alias("other")
+def _pairs(meeting: DataFrame, turns: int, similarity: Similarity) -> DataFrame:
+    """Pair the holders whose turn has come with those of other clusters that pass the filters.
+
+    The main cluster is joined only to the others, so that a group of copies never meets itself.
+    """
+    meets = F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("is_main"))))
+    due = meeting.where(F.col("turn") < turns).withColumn("is_main", meets)
+    pairs = due.alias("one").join(meeting.alias("other"), ["shingle", "is_main"])
     at_most = F.least("one.rest", "other.rest")
-    pairs = one.join(other, "shingle").where("one.cluster != other.cluster")
     pairs = pairs.where(similarity.reached(at_most, F.col("one.size"), F.col("other.size")))
     ids = "one.doc_id", "other.doc_id"
-    return pairs.select(F.greatest(*ids).alias("source"), F.least(*ids).alias("target")).distinct()
+    ends = F.greatest(*ids).alias("source"), F.least(*ids).alias("target")
+    return pairs.where("one.cluster != other.cluster").select(*ends).distinct()
 
 
-def _components(clusters: DataFrame, links: DataFrame) -> DataFrame:
+def _merged(clusters: DataFrame, links: DataFrame) -> DataFrame:
     """Each `doc_id` with the smallest id connected to it. Only links between clusters iterate."""
     for end in ("source", "target"):
         renamed = links.join(clusters.toDF(end, "cluster"), end)
@@ -211,5 +239,5 @@ def _components(clusters: DataFrame, links: DataFrame) -> DataFrame:
     merged = staged(connected_components(links).toDF("cluster", "component"))
     members = clusters.join(merged, "cluster", "left")
     members = members.select("doc_id", F.coalesce("component", "cluster").alias("component"))
-    smallest = staged(members.groupBy("component").agg(F.min("doc_id").alias("component_id")))
-    return members.join(smallest, "component").select("doc_id", "component_id")
+    smallest = staged(members.groupBy("component").agg(F.min("doc_id").alias("cluster")))
+    return members.join(smallest, "component").select("doc_id", "cluster")
