@@ -41,6 +41,27 @@ def test_the_counts_match_brute_force_on_odd_rows(spark):
     assert all(kept != failed and log_ratio == 0 for *_, failed, kept, log_ratio in found)
 
 
+def test_a_repeat_is_counted_once_wherever_it_lies_and_however_often_the_row_occurs(spark):
+    texts = [f"{sentence(lead, 1)} a b c d e {sentence(53, 2)} a b c d e" for lead in range(130)]
+    values = [(None, text) for text in texts * 3] + [(None, None), (None, ""), (None, None)]
+    found = rows(assess(table(spark, values).coalesce(1), [0.5]))
+    assert Counter(row[1:7] for row in found) == Counter(brute_force(x) for _, x in values)
+    assert {row[-1] for row in found if row[1]} == {0.5}
+
+
+def test_the_filter_keeps_just_what_the_report_does(spark):
+    draw, parts = random.Random(7), ["a ", "b\n", "c ", "dé ", "e$ "]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(200))) for _ in range(300)]
+    docs, ratios = table(spark, enumerate([*texts, None])), [draw.gauss(0, 1) for _ in range(50)]
+    median = sorted(row[-1] for row in rows(assess(docs, ratios)))[len(texts) // 2]
+    rules = QualityRules(min_words=5, max_repeat_percent=80, min_log_ratio=median)
+    report = assess(docs, ratios, rules)
+    kept = rows(report.where("kept").select("doc_id"))
+    assert 30 < len(kept) < 120
+    assert rows(keep_good(docs, ratios, rules).select("doc_id")) == kept
+    assert not re.search("Python|Arrow|Pandas", plan_of(report))
+
+
 def test_text_unlike_the_target_goes_whatever_its_length(spark):
     clean = [sentence(60 + 10 * seed, seed) for seed in range(100)]
     junk = ["$$$ ".join(prose(length, 200 + length)) for length in (60, 300, 3000)]

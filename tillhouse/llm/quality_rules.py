@@ -5,14 +5,16 @@ al., "Data Selection for Language Models via Importance Resampling", 2023). A do
 the mean log ratio of its n-grams reaches a fixed threshold; nothing is drawn at random.
 
 Everything here is a built-in Spark expression. Fitting shuffles one count for each bucket and
-task, and assessing shuffles nothing.
+task. Spark interprets array lambdas, so `assess` gives each word a row of its own, which runs in
+generated code, and shuffles a few sums for each text. `keep_good` must pass whole rows on, so it
+takes the same measures within each row, at more cost in CPU, and shuffles nothing.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -24,6 +26,11 @@ from tillhouse.llm.corpus import bind, words
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 3
+NGRAMS_PER_WORD = 3
+# Log ratios are added up as whole numbers, so that no verdict depends on the order of a sum.
+UNITS_PER_NAT = 100_000
+# So many window starts share one bit mask. Its last window runs on into the two bits above them.
+CELL_WORDS = 60
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -73,90 +80,146 @@ def assess(
     are assessed like any other, a score on the threshold passes, and other columns are ignored. The
     work on a text grows as n log n, however long and repetitive it is.
     """
-    return _assessed(docs.select("doc_id", "text"), log_ratios, rules)
+    # Rows need no numbers, which a task that is run again might deal differently: equal rows of a
+    # partition are summed together, and repeated at the end.
+    identity = F.xxhash64("text", F.spark_partition_id()).alias("identity")
+    counted = _counted(docs.select("doc_id", identity, "text"))
+    keys = counted.drop("words").columns
+    start, repeated = F.col("start"), F.col("repeated")
+    ratio = _word_units(log_ratios)(F.col("word"), F.col("next"))
+    covered = F.expr(f"shiftleft({2**REPEAT_WINDOW - 1}L, start % {CELL_WORDS})")
+    cell = F.when(repeated, start - start % CELL_WORDS).alias("cell")
+
+    cells = _word_rows(counted).groupBy(*keys, cell).agg(
+        F.count_if(start.isNull()).alias("copies"),
+        F.sum(F.when(start.isNotNull(), ratio).otherwise(0)).alias("units"),
+        F.bit_or(F.when(repeated, covered)).alias("mask"),
+    )
+    marked = F.when(F.col("cell").isNotNull(), F.struct("cell", "mask"))
+    summed = cells.groupBy(*keys).agg(
+        F.sum("copies").alias("copies"),
+        F.expr("sum(units) div sum(copies) AS units"),
+        _bits_covered(F.collect_list(marked)).alias("n_repeat_words"),
+    )
+    each_row = summed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return each_row.select("doc_id", *_verdict(rules))
 
 
 def keep_good(
     docs: DataFrame, log_ratios: Sequence[float], rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows that `assess` keeps, with all their columns, whatever these are called."""
-    packed = docs.select(F.struct("*").alias("row"), "text")
-    return _assessed(packed, log_ratios, rules).where("kept").select("row.*")
-
+    tokens, start_mask = F.col("words"), F.col("start_mask")
+    measured = bind(
+        _counted(docs.select(F.struct("*").alias("row"), "text")),
+        # Enough low bits to number the words.
+        start_mask=F.expr("shiftleft(2L, int(log2(n_words + 1))) - 1"),
+        windows=_sorted_windows(tokens, start_mask),
+        repeats=_repeated_starts(tokens, F.col("windows"), start_mask),
+        units=_total(F.zip_with(tokens, _without_first(tokens), _word_units(log_ratios))),
+        n_repeat_words=_words_covered(F.col("repeats")),
+    )
+    return measured.select("row", *_verdict(rules)).where("kept").select("row.*")
 
-def _assessed(rows: DataFrame, log_ratios: Sequence[float], rules: QualityRules) -> DataFrame:
-    """Replace `text` by the measures and the verdict.
 
-    Each step copies the columns that later ones need, so the text and its words are used up early.
-    """
-    text, tokens, start_mask = F.coalesce("text", F.lit("")), F.col("words"), F.col("start_mask")
-    measured = bind(
+def _counted(rows: DataFrame) -> DataFrame:
+    """Replace `text` by its `words` and by the counts that need no look at each word."""
+    text = F.coalesce("text", F.lit(""))
+    split = bind(
         rows,
         lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
         of_text=F.struct(
             F.regexp_count(text, F.lit(SYMBOLS)).alias("n_symbols"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         ),
-        # Enough low bits to number the words, of which there is at most one in two bytes.
-        start_mask=F.expr("shiftleft(1L, int(log2(zeroifnull(octet_length(text)) + 1))) - 1"),
         words=words(text),
-        windows=_sorted_windows(tokens, start_mask),
-        of_words=F.struct(
-            F.size(tokens).cast("long").alias("n_words"),
-            F.length(F.concat_ws("", tokens)).alias("word_chars"),
-            _mean_log_ratio(tokens, log_ratios).alias("log_ratio"),
-            _repeated_starts(tokens, F.col("windows"), start_mask).alias("repeats"),
-        ),
-        n_repeat_words=_words_covered(F.col("of_words.repeats")),
-    ).select("*", "of_text.*", "of_words.*")
+        n_words=F.size("words").cast("long"),
+        word_chars=F.length(F.concat_ws("", "words")),
+    )
+    return split.select("*", "of_text.*").drop("text", "lines", "of_text")
 
-    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    failed = (F.col("n_words") < rules.min_words) | repetitive
-    return measured.select(
-        *rows.drop("text").columns,
+
+def _verdict(rules: QualityRules) -> list[Column]:
+    n_words = F.col("n_words")
+    log_ratio = F.col("units") / (UNITS_PER_NAT * NGRAMS_PER_WORD * F.greatest(n_words, F.lit(1)))
+    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
+    failed = (n_words < rules.min_words) | repetitive
+    return [
         *[F.col(name).cast("long") for name in COUNTS],
         failed.alias("base_failed"),
-        (~failed & (F.col("log_ratio") >= rules.min_log_ratio)).alias("kept"),
-        "log_ratio",
-    )
+        (~failed & (log_ratio >= rules.min_log_ratio)).alias("kept"),
+        log_ratio.alias("log_ratio"),
+    ]
+
+
+def _word_rows(counted: DataFrame) -> DataFrame:
+    """Each `word` with the `next`, its `start`, and whether the window from it on is `repeated`.
+
+    Sorting a text's windows makes equal ones adjoin. Every text also gets one row without a start.
+    """
+    tokens, fields = F.col("words"), ("word", "next", "third")
+    shifted = [_without_first(tokens, step).alias(name) for step, name in enumerate(fields)]
+    starts = F.slice(F.sequence(F.lit(0), F.size(tokens)), 1, F.size(tokens)).alias("start")
+    rows = bind(counted, here=F.sort_array(F.arrays_zip(*shifted, starts)))
+    before, after = F.array_prepend("here", None), _without_first(F.col("here"))
+    keys = counted.drop("words").columns
+    rows = rows.select(*keys, F.inline(F.arrays_zip("here", before, after)).alias("here", "a", "b"))
+    same = (" AND ".join(f"here.{name} = {side}.{name}" for name in fields) for side in "ab")
+    return rows.select(*keys, "here.*", F.expr(" OR ".join(same)).alias("repeated"))
+
+
+def _bits_covered(cells: Column) -> Column:
+    """How many words the masks of these cells cover together."""
+
+    def added(before: Column, here: Column) -> Column:
+        adjoins = before["cell"] + CELL_WORDS == here["cell"]
+        counted = F.when(adjoins, F.shiftright(before["mask"], CELL_WORDS)).otherwise(0)
+        return F.zeroifnull(F.bit_count(here["mask"].bitwiseAND(F.bitwise_not(counted))))
+
+    in_order = F.sort_array(cells)
+    return _total(F.zip_with(F.array_prepend(in_order, None), in_order, added))
 
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
     split = bind(docs.select("text"), words=words("text"))
-    following = F.slice("words", 2, F.size("words"))
+    following = _without_first(F.col("words"))
     pairs = split.select(F.inline(F.arrays_zip("words", following)).alias("word", "next"))
     hashed = F.explode(F.array(*_ngram_buckets(F.col("word"), F.col("next"), buckets)))
     counts = dict(pairs.select(hashed.alias("bucket")).groupBy("bucket").count().collect())
     return [counts.get(bucket, 0) for bucket in range(buckets)]
 
 
+def _without_first(values: Column, count: int = 1) -> Column:
+    return F.slice(values, count + 1, F.size(values))
+
+
 def _ngram_buckets(word: Column, following: Column, buckets: int) -> list[Column]:
     """The word, the word pair, and the word's last two characters, which show stuck-on signs."""
     hashes = F.hash(word), F.hash(word, following), F.hash(F.substring(word, -2, 2))
     return [F.pmod(value, F.lit(buckets)) for value in hashes]
 
 
-def _mean_log_ratio(tokens: Column, log_ratios: Sequence[float]) -> Column:
+def _word_units(log_ratios: Sequence[float]) -> Callable[[Column, Column], Column]:
+    """The summed log ratios of the n-grams at a word, given that word and the following one."""
+    units = [round(ratio * UNITS_PER_NAT) for ratio in log_ratios]
     # One literal that the optimiser folds into an array; `F.lit` would send each number alone.
-    table = F.from_json(F.lit(json.dumps([round(x, 5) for x in log_ratios])), "array<double>")
+    table = F.from_json(F.lit(json.dumps(units)), "array<long>")
 
-    def at_word(word: Column, place: Column) -> Column:
-        buckets = _ngram_buckets(word, F.get(tokens, place + 1), len(log_ratios))
-        return reduce(add, (table[bucket] for bucket in buckets)) / len(buckets)
+    def at_word(word: Column, following: Column) -> Column:
+        buckets = _ngram_buckets(word, following, len(units))
+        return reduce(add, (F.get(table, bucket) for bucket in buckets))
 
-    total = F.aggregate(F.transform(tokens, at_word), F.lit(0.0), lambda so_far, x: so_far + x)
-    return total / F.greatest(F.size(tokens), F.lit(1))
+    return at_word
 
 
 def _sorted_windows(tokens: Column, start_mask: Column) -> Column:
     """Each window as one number, its hash above its start, sorted so that equal ones adjoin."""
 
-    def packed(window: Column, start: Column) -> Column:
-        return F.xxhash64(window).bitwiseAND(F.bitwise_not(start_mask)).bitwiseOR(start)
+    def packed(third: Column, start: Column) -> Column:
+        window = F.xxhash64(F.get(tokens, start), F.get(tokens, start + 1), third)
+        return window.bitwiseAND(F.bitwise_not(start_mask)).bitwiseOR(start)
 
-    count = F.greatest(F.size(tokens) - (REPEAT_WINDOW - 1), F.lit(0))
-    windows = F.arrays_zip(*(F.slice(tokens, step + 1, count) for step in range(REPEAT_WINDOW)))
-    return F.sort_array(F.transform(windows, packed))
+    return F.sort_array(F.transform(_without_first(tokens, REPEAT_WINDOW - 1), packed))
 
 
 def _repeated_starts(tokens: Column, windows: Column, start_mask: Column) -> Column:
@@ -165,17 +228,21 @@ def _repeated_starts(tokens: Column, windows: Column, start_mask: Column) -> Col
     def words_at(start: Column) -> Column:
         return F.array(*(F.get(tokens, start + step) for step in range(REPEAT_WINDOW)))
 
-    def with_next(window: Column, place: Column) -> Column:
-        following = F.get(windows, place + 1)
+    def with_next(window: Column, following: Column) -> Column:
         starts = [packed.bitwiseAND(start_mask).cast("int") for packed in (window, following)]
         same_hash = following <= window.bitwiseOR(start_mask)
         return F.when(same_hash & (words_at(starts[0]) == words_at(starts[1])), F.array(*starts))
 
-    return F.sort_array(F.flatten(F.array_compact(F.transform(windows, with_next))))
+    equal_pairs = F.array_compact(F.zip_with(windows, _without_first(windows), with_next))
+    return F.sort_array(F.flatten(equal_pairs))
 
 
 def _words_covered(starts: Column) -> Column:
     """How many words the windows at these ascending starts cover together."""
     width = F.lit(REPEAT_WINDOW)
     added = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), width))
-    return F.aggregate(added, F.lit(0).cast("long"), lambda total, more: total + more)
+    return _total(added)
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0).cast("long"), lambda total, more: total + more)
