@@ -2,35 +2,39 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import pairwise
 
+import pytest
 import xxhash
 
 from tests.llm.support import cluttered, sentence, table
 from tests.support import plan_of, rows
-from tillhouse.llm.line_dedup import remove_repeated_chunks, strip_documents
+from tillhouse.llm.line_dedup import Chunking, remove_repeated_chunks, strip_documents
 
 BLOCK = [sentence(6, seed) for seed in range(40)]
 
 
-def chunks_of(text: str) -> list[list[str]]:
-    """The default chunking, with Spark's seed for the line hashes."""
-    chunks, previous = [[]], 0
-    for line in text.split("\n"):
-        current = xxhash.xxh64_intdigest(line.encode(), seed=42)
-        rolling = current ^ (previous << 1 | previous >> 63) % 2**64
-        chunks[-1].append(line)
-        if (rolling - (rolling >> 63 << 64)) % 3 == 0:
-            chunks.append([])
-        previous = current
-    return [chunk for chunk in chunks if chunk]
+def chunks_of(text: str, min_lines: int = 2) -> list[list[str]]:
+    """The chunking with the default window, and with Spark's seed for the line hashes."""
+    lines = text.split("\n")
+    filled = [number for number, line in enumerate(lines, 1) if line.strip()]
+    hashes = [xxhash.xxh64_intdigest(lines[number - 1].encode(), seed=42) for number in filled]
+    unsigned = [new ^ (old << 1 | old >> 63) % 2**64 for old, new in pairwise([0, *hashes])]
+    rolling = [value - (value >> 63 << 64) for value in unsigned]
+    ends = [
+        filled[at]
+        for at in range(min_lines - 1, len(filled) - min_lines)
+        if all(rolling[at] > max(rolling[at - by], rolling[at + by]) for by in range(1, min_lines))
+    ]
+    return [lines[start:stop] for start, stop in pairwise([0, *ends, len(lines)])]
 
 
-def brute_force(texts: dict[int, str]) -> list[tuple]:
+def brute_force(texts: dict[int, str], min_lines: int = 2) -> list[tuple]:
     seen, result = set(), []
     for doc_id, text in sorted(texts.items()):
-        chunks, kept = chunks_of(text), []
+        chunks, kept = chunks_of(text, min_lines), []
         for chunk in chunks:
-            if sum(bool(line.strip()) for line in chunk) < 2 or tuple(chunk) not in seen:
+            if sum(bool(line.strip()) for line in chunk) < min_lines or tuple(chunk) not in seen:
                 kept.append(chunk)
             seen.add(tuple(chunk))
         lines, n_lines = [line for chunk in kept for line in chunk], text.count("\n") + 1
@@ -56,16 +60,25 @@ def test_a_pasted_block_is_found_at_any_offset(spark):
         assert text.count("own") == key and n_removed_lines >= 30
 
 
+@pytest.mark.parametrize("min_lines", [1, 2, 4])
+def test_a_copy_goes_whole_and_a_pasted_block_leaves_no_stray_lines_inside(spark, min_lines):
+    texts = dict(enumerate(map("\n\n".join, [BLOCK, BLOCK, ["head", *BLOCK, "foot"]])))
+    found = rows(remove_repeated_chunks(table(spark, texts.items()), Chunking(min_lines=min_lines)))
+    assert found == brute_force(texts, min_lines)
+    assert found[1][1] == ""
+    gone = [number for number, line in enumerate(BLOCK) if line not in found[2][1]]
+    assert gone == list(range(gone[0], gone[-1] + 1))
+
+
 def test_a_single_repeated_line_stays(spark):
     texts = [f"{sentence(5, key)}\nRead more\n{sentence(5, -key - 100)}" for key in range(20)]
+    texts += ["\nRead more\n"] * 2
     found = rows(remove_repeated_chunks(table(spark, enumerate(texts))))
     assert [row[1] for row in found] == texts
 
 
 def test_odd_rows(spark):
-    chunk = "\n".join(next(chunk for chunk in chunks_of("\n".join(BLOCK)) if len(chunk) > 1))
-    whole = next("\n".join(p) for p in zip(BLOCK, BLOCK[1:]) if len(chunks_of("\n".join(p))) == 1)
-    long = "\n".join([chunk] * 20_000)
+    whole, long = "\n".join(BLOCK[:2]), "\n".join(BLOCK[2:5] * 20_000)
     values = [(1, None), (2, ""), (3, whole), (3, whole), (None, whole), (4, whole), (5, long)]
     docs = cluttered(table(spark, values))
     expected = brute_force({2: "", 3: whole, 4: whole, 5: long})

@@ -1,8 +1,9 @@
 """Removing runs of lines that repeat across the corpus, found by content-defined chunking.
 
-A chunk ends where a rolling hash over the last few line hashes is divisible by the mean chunk
-length. Boundaries thus depend on nearby lines alone: wherever a block of lines is pasted, it is
-cut in the same places, and its inner chunks come out equal.
+A chunk ends where a rolling hash over the last few line hashes is greater than at the lines around
+it (Bjørner, Blass and Gurevich, 2010). Boundaries thus depend on nearby lines alone: wherever a
+block of lines is pasted, it is cut in the same places, and its inner chunks come out equal. Two
+such peaks cannot adjoin, so every chunk has several lines, and no stray ones stay behind in a copy.
 
 Everything here is a built-in Spark expression. Equal chunks are merged in each task before the
 shuffle, and nothing is joined on a chunk, so one that is in every document overloads no task.
@@ -21,15 +22,19 @@ from tillhouse.llm.corpus import bind, one_per_id, staged
 
 @dataclass(frozen=True)
 class Chunking:
-    """`window` lines decide a boundary, and a chunk has `mean_lines` lines on average.
+    """The hash rolls over `window` lines, and a chunk has at least `min_lines`.
 
-    Only chunks with at least `min_lines` lines that are not blank can be removed.
+    Blank lines count for neither. A chunk has `2 * min_lines - 1` lines on average. A text with
+    fewer than `min_lines` is one chunk, which is never removed.
     """
 
     window: int = 2
-    mean_lines: int = 3
     min_lines: int = 2
 
+    def __post_init__(self):
+        if self.window < 1 or self.min_lines < 1:
+            raise ValueError("a window and a chunk must each have a line")
+
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Each document without the chunks whose exact bytes occur as an earlier chunk.
@@ -60,10 +65,10 @@ def _deduplicated(docs: DataFrame, chunking: Chunking) -> DataFrame:
     firsts = staged(_first_occurrences(docs.select("doc_id", "text"), chunking))
     joined = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "left")
 
-    minor = F.filter("chunks", lambda chunk: ~_is_removable(chunk, chunking))
+    first_here = F.sort_array(F.coalesce("firsts", F.array()))
     rows = bind(
         _chunked(joined.withColumn("text", F.col("row.text")), chunking),
-        kept_chunks=F.sort_array(F.concat(minor, F.coalesce("firsts", F.array()))),
+        kept_chunks=F.when(F.col("too_short"), F.col("chunks")).otherwise(first_here),
         kept_lines=F.flatten(F.transform("kept_chunks", _lines_of)),
     )
     return rows.select(
@@ -78,29 +83,40 @@ def _deduplicated(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
 
 def _first_occurrences(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """For each document, the removable chunks that it is the first to hold.
+    """For each document with enough lines, the chunks that it is the first to hold.
 
     The fingerprint brings candidates together, and grouping on the bytes too compares them.
     """
-    removable = F.filter("chunks", lambda chunk: _is_removable(chunk, chunking))
     contents = F.transform(
-        removable,
+        "chunks",
         lambda chunk: F.struct(
             chunk.alias("chunk"), F.array_join(_lines_of(chunk), "\n").alias("content")
         ),
     )
-    chunks = _chunked(docs, chunking).select("doc_id", F.inline(contents))
+    chunks = _chunked(docs, chunking).where("NOT too_short").select("doc_id", F.inline(contents))
     equal = chunks.groupBy(F.xxhash64("content").alias("fingerprint"), "content")
     firsts = equal.agg(F.min(F.struct("doc_id", "chunk")).alias("first")).select("first.*")
     return firsts.groupBy("doc_id").agg(F.collect_list("chunk").alias("firsts"))
 
 
 def _chunked(rows: DataFrame, chunking: Chunking) -> DataFrame:
-    """Add the `lines` of `text`, and its `chunks`, each a start (from one) and a length."""
+    """Add the `lines` of `text`, its `chunks`, and whether it is `too_short` to lose any.
+
+    A chunk is a start, from one, and a length. Blank lines go with the line that follows them.
+    """
+
+    def number_if_filled(line: Column, index: Column) -> Column:
+        return F.when(_has_word(line), index + 1)
 
-    def ends_chunk(line: Column) -> Column:
-        rolling = _rolling_hash(F.col("line_hashes"), line - 1, chunking.window)
-        return (rolling % chunking.mean_lines == 0) | (line == F.size("lines"))
+    def rolled(_: Column, index: Column) -> Column:
+        return _rolling_hash(F.col("line_hashes"), index, chunking.window)
+
+    def is_peak(_: Column, index: Column) -> Column:
+        peak = (index + 1).between(chunking.min_lines, F.size("filled") - chunking.min_lines)
+        for step in range(1, chunking.min_lines):
+            around = F.greatest(F.get("rolling", index - step), F.get("rolling", index + step))
+            peak &= F.get("rolling", index) > around
+        return peak
 
     def chunk_up_to(end: Column, index: Column) -> Column:
         before = F.coalesce(F.get("ends", index - 1), F.lit(0))
@@ -109,10 +125,12 @@ def _chunked(rows: DataFrame, chunking: Chunking) -> DataFrame:
     return bind(
         rows,
         lines=F.coalesce(F.split("text", "\n"), F.array()),
-        line_hashes=F.transform("lines", lambda line: F.xxhash64(line)),
-        ends=F.filter(F.transform("lines", lambda _, index: index + 1), ends_chunk),
+        filled=F.array_compact(F.transform("lines", number_if_filled)),
+        line_hashes=F.transform("filled", lambda line: F.xxhash64(F.get("lines", line - 1))),
+        rolling=F.transform("line_hashes", rolled),
+        ends=F.array_remove(F.array_append(F.filter("filled", is_peak), F.size("lines")), 0),
         chunks=F.transform("ends", chunk_up_to),
-    )
+    ).withColumn("too_short", F.size("filled") < chunking.min_lines)
 
 
 def _rolling_hash(hashes: Column, last: Column, window: int) -> Column:
@@ -129,10 +147,6 @@ def _lines_of(chunk: Column) -> Column:
     return F.slice("lines", chunk["start"], chunk["length"])
 
 
-def _is_removable(chunk: Column, chunking: Chunking) -> Column:
-    return F.size(F.filter(_lines_of(chunk), _has_word)) >= chunking.min_lines
-
-
 def _has_word(text: Column) -> Column:
     return text.rlike(r"[^\x20\x09-\x0D]")
 
