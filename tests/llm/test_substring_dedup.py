@@ -6,7 +6,7 @@ from unittest.mock import patch
 import pytest
 
 from tests.llm.support import cluttered, sentence, table, words_of
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, plan_of, rows
 from tillhouse.llm import jobs, substring_dedup
 from tillhouse.llm.substring_dedup import remove_repeated_passages
 
@@ -50,8 +50,9 @@ def test_a_window_across_the_end_of_a_factor_is_found(spark):
 
 def test_a_passage_in_every_document_stays_in_the_first(spark_at_scale):
     texts = {key: f"own{key} {sentence(60, 0)} end{key}" for key in range(300, 0, -1)}
-    found = rows(remove_repeated_passages(table(spark_at_scale, texts.items())))
-    assert [row[3] for row in found] == [0] + [60] * 299
+    result = remove_repeated_passages(table(spark_at_scale, texts.items()))
+    assert [row[3] for row in rows(result)] == [0] + [60] * 299
+    assert "salt" in plan_of(result)
 
 
 def test_odd_rows(spark):

@@ -7,7 +7,7 @@ greedily into the longest factors that occur earlier in those blocks, and factor
 1. Every block is indexed by the hashes of its windows of `min_words` words. The index tells each
    document which blocks hold an earlier copy of one of its windows. No other block could add a
    word to its spans, so this equals parsing against every block, at a cost linear in the corpus.
-2. Those blocks are cut out and sent to the documents that need them.
+2. Those blocks are cut out and sent to the documents that need them, a popular one by many tasks.
 3. The parse compares the words themselves, so a hash collision cannot remove anything.
 """
 
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import Batches, lists, mix, positions_in, slices, window_hashes
 from tillhouse.llm.corpus import bind, identified_texts, staged, words
 from tillhouse.llm.words import Words
+from tillhouse.operators.joins import lookup
 from tillhouse.sources import sizes
 
 # A shard of the index holds the windows of about this much text, which bounds a task's memory.
@@ -66,8 +67,9 @@ def remove_repeated_passages(
     links = staged(_blocks_to_consult(docs, min_words, block_words))
     blocks = staged(_cut_blocks(docs, links, min_words, block_words))
     block = F.struct("source_id", "first_word", "text")
-    references = links.join(blocks, ["source_id", "block"]).groupBy("doc_id")
-    references = references.agg(F.sort_array(F.collect_list(block)).alias("blocks"))
+    # Adaptive execution weighs a key by its narrow links, not by the copies of its block.
+    sent = lookup(links, blocks, ["source_id", "block"], spread_by="doc_id", how="inner")
+    references = sent.groupBy("doc_id").agg(F.sort_array(F.collect_list(block)).alias("blocks"))
 
     def parse(batches: Batches) -> Batches:
         return (_parse(batch, min_words) for batch in slices(batches, max_bytes=1 << 20))
