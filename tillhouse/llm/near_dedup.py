@@ -23,7 +23,7 @@ from tillhouse.llm.arrays import Batches, lists, slices
 from tillhouse.llm.corpus import identified_texts, one_per_id, staged
 from tillhouse.llm.sketches import ShingleSets, band_keys
 from tillhouse.operators.graphs import connected_components
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import Lookup, lookup
 
 # So many holders of a shingle take their turn at first, and then this many times more each time.
 FIRST_TURNS, TURN_GROWTH = 32, 16
@@ -74,10 +74,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     unsettled = staged(sets.join(staged(_unsettled(seats, clusters)), "doc_id"))
     groups = _settled(unsettled, clusters, links.drop("pull"), similarity)
-    groups = groups.toDF("original", "component_id")
-    members = lookup(sketched.drop("buckets"), originals, "digest", spread_by="doc_id")
+    grouped = staged(originals.join(groups.toDF("original", "component_id"), "original", "left"))
+    members = lookup(sketched.drop("buckets"), grouped, "digest", spread_by="doc_id")
     component = F.coalesce("component_id", "original", "doc_id")
-    return members.join(groups, "original", "left").select(
+    return members.select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -140,9 +140,14 @@ def _bucket_seats(sketched: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of `source` and `target` whose full sets are similar enough."""
-    both = pairs.join(sets.toDF("target", "theirs"), "target")
-    both = both.join(sets.toDF("source", "ours"), "source")
+    """The pairs of `source` and `target` whose full sets are similar enough.
+
+    A document in very many pairs is salted. Adaptive execution would weigh it by those narrow
+    pairs, not by the copies of its set that one task would have to write.
+    """
+    pairs = both = staged(pairs)
+    for end, other, shingles in (("target", "source", "theirs"), ("source", "target", "ours")):
+        both = Lookup(pairs, end, spread_by=other).join(both, sets.toDF(end, shingles), "inner")
     shared = F.size(F.array_intersect("ours", "theirs"))
     linked = similarity.reached(shared, F.size("ours").cast("long"), F.size("theirs"))
     return both.where(linked).select(pairs.columns)
