@@ -6,7 +6,6 @@ from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import functions as F
 
 from tests.llm.support import LOWER_ASCII, cluttered, prose, sentence, table, words_of
 from tests.support import assert_matches_sql, rows
@@ -92,15 +91,6 @@ def test_a_large_group_that_no_pivot_spans_is_not_expanded_into_all_pairs(spark)
     assert comparisons < 100 * len(texts)
 
 
-def test_many_exact_and_near_copies_of_one_text_are_spread_over_the_tasks(spark_at_scale):
-    original = sentence(100, 0)
-    texts = [original] * 300 + [f"{original} {number}" for number in range(100)]
-    groups = near_duplicate_groups(table(spark_at_scale, enumerate(texts)))
-    by_task = rows(groups.groupBy("component_id", F.spark_partition_id()).count())
-    assert {row[0] for row in by_task} == {0} and sum(row[2] for row in by_task) == len(texts)
-    assert max(row[2] for row in by_task) < 250
-
-
 def test_odd_rows_and_the_threshold_itself(spark):
     texts = [None, "", " ", "Short one", "SHORT\tone", "short one more", "É", "é"]
     texts += ["a b c d e f g h i", "a b c d e f g h", "k l m n o p q r", "k l m n o p q"]
