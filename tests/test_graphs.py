@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.support import query, rows
+from tests.support import plan_of, query, rows
 from tillhouse.insights.jobs import anchor_products
 from tillhouse.operators.graphs import connected_components, page_rank
+from tillhouse.sources.scratch import checkpoint
 
 SHARED_BASKETS = """
     WITH items AS (
@@ -56,6 +58,15 @@ def test_page_rank_on_the_shapes_that_converge_worst(spark_at_scale):
     assert_solves_page_rank(rows(page_rank(as_links(spark_at_scale, links))), links)
 
 
+def test_page_rank_never_broadcasts_its_scores(spark):
+    links = [(key, key + 1, 2 + key) for key in range(20)]
+    with patch("tillhouse.operators.graphs.checkpoint", wraps=checkpoint) as saved:
+        ranked = page_rank(as_links(spark, links))
+    assert_solves_page_rank(rows(ranked), links)
+    steps = [call.args[0] for call in saved.call_args_list]
+    assert steps and not any("Broadcast" in plan_of(scores) for scores in [*steps, ranked])
+
+
 def test_anchor_products_solve_the_linear_system(spark, samples, awkward_dir):
     for folder in (str(samples / "sf0.01"), awkward_dir):
         links = rows(query(folder, SHARED_BASKETS))

@@ -60,16 +60,21 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
         "source", "target", "weight / strength AS share"
     )
     flows = materialize(shares.union(nodes.selectExpr("source", "source", "0D")))
+    # Spark infers this filter for every step but the last, whose shuffle would then not be shared.
+    flows = flows.where("target IS NOT NULL")
     by_source = Lookup(flows, "source", spread_by="target")
     base = (1 - damping) / size
 
     def step(scores: DataFrame, boost: float) -> DataFrame:
-        inflows = by_source.join(flows, scores, "inner", sized_like=nodes).groupBy("target")
-        return inflows.agg(
+        # A broadcast would gather all scores in one place at every step. The steps between two
+        # checkpoints share one shuffle of the flows.
+        inflows = by_source.join_shuffled(flows, scores, "inner", sized_like=nodes)
+        totals = inflows.groupBy("target").agg(
             F.expr(f"{base}D + {damping}D * sum(share * score) AS settled"),
             F.expr("max(if(source = target, score, NULL)) AS current"),
             F.expr("max(if(source = target, earlier, NULL)) AS previous"),
-        ).selectExpr(
+        )
+        return totals.selectExpr(
             "target AS source",
             f"previous + {boost}D * (settled - previous) AS score",
             "current AS earlier",
@@ -83,7 +88,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 9e-4)
         for boost in islice(boosts, STEPS_PER_CHECKPOINT):
             scores = step(scores, boost)
         scores = checkpoint(scores)
-        ranked = nodes.join(scores, "source")
+        ranked = nodes.join(scores.hint("merge"), "source")
         if _error_bound(ranked, damping, size, strength) <= tolerance:
             return ranked.selectExpr("source AS node", "partners", "settled AS score")
     raise ArithmeticError(f"PageRank did not come within {tolerance} of its solution")

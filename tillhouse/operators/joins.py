@@ -78,20 +78,19 @@ class Lookup:
         self._key = [key] if isinstance(key, str) else list(key)
         self._spread_by = spread_by
 
-    def join(
-        self,
-        facts: DataFrame,
-        dimension: DataFrame,
-        how: str = "left",
-        sized_like: DataFrame | None = None,
+    def join(self, facts: DataFrame, dimension: DataFrame, how: str = "left") -> DataFrame:
+        """Join rows derived from the table; `how` is inner, left, left_semi or left_anti."""
+        if sizes.is_small(dimension):
+            return facts.join(F.broadcast(dimension), self._key, how)
+        return self.join_shuffled(facts, dimension, how, sized_like=dimension)
+
+    def join_shuffled(
+        self, facts: DataFrame, dimension: DataFrame, how: str, sized_like: DataFrame
     ) -> DataFrame:
-        """Join rows derived from the table; `how` is inner, left, left_semi or left_anti.
+        """A `join` that never broadcasts, for a dimension that a loop makes anew in every pass.
 
         `sized_like` is a stored table with as many rows as the dimension, to check in its place.
         """
-        sized_like = dimension if sized_like is None else sized_like
-        if sizes.is_small(sized_like):
-            return facts.join(F.broadcast(dimension), self._key, how)
         # A hash join spares the facts a sort, but cannot spill its part of the dimension. Salting
         # adds no more than a few rows to each part.
         parts = sizes.shuffle_partitions(facts) / TASKS_PER_EXECUTOR
