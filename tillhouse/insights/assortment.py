@@ -24,7 +24,7 @@ def category_margin(warehouse: Warehouse) -> DataFrame:
         "margin": "sale_amount - cost",
     }
     products = (
-        warehouse.rung_up.counted("order_date")
+        warehouse.rung_up_by_date.counted("order_date")
         .groupBy("product_id", F.year("order_date").alias("year"))
         .agg(*[F.expr(f"sum({amount}) AS {name}") for name, amount in amounts.items()])
     )
@@ -44,7 +44,7 @@ def price_volume_bridge(warehouse: Warehouse) -> DataFrame:
     Over the products sold in both years, the volume index values the later quantities at the
     earlier prices (Laspeyres), and the price index explains the rest (Paasche).
     """
-    policy, sales = warehouse.policy, warehouse.rung_up
+    policy, sales = warehouse.policy, warehouse.rung_up_by_date
     years = range(policy.first_day.year + 1, policy.last_day.year + 1)
     lines = sales.where_line("product_id IS NOT NULL AND quantity > 0").counted("order_date")
     yearly = lines.groupBy("product_id", F.year("order_date").alias("sold_in")).agg(
@@ -83,7 +83,7 @@ def product_abc_classes(
     warehouse: Warehouse, a_percent: int = 80, b_percent: int = 95
 ) -> DataFrame:
     """Class each product by the share of sales that better sellers take; D if it earns nothing."""
-    sold = warehouse.rung_up.counted("order_date").groupBy("product_id")
+    sold = warehouse.rung_up_by_date.counted("order_date").groupBy("product_id")
     totals = sold.agg(F.expr("sum(sale_amount) AS sales"), F.expr("max(order_date) AS last_sold"))
     catalog = checkpoint(
         warehouse.imported_products.join(totals, "product_id", "left").select(
@@ -112,7 +112,7 @@ def category_best_sellers(warehouse: Warehouse, count: int = 3) -> DataFrame:
     that beat the leader then, and those are counted in parallel.
     """
     group = ["category_id", "month"]
-    dated = warehouse.rung_up.where_order("order_date IS NOT NULL").counted("order_date")
+    dated = warehouse.rung_up_by_date.where_order("order_date IS NOT NULL").counted("order_date")
     monthly = materialize(
         dated.groupBy("product_id", F.last_day("order_date").alias("month"))
         .agg(money_sum("sale_amount").alias("sales"))
@@ -141,7 +141,8 @@ def category_best_sellers(warehouse: Warehouse, count: int = 3) -> DataFrame:
 
 def product_price_history(warehouse: Warehouse) -> DataFrame:
     """Each product's periods at one price. A day's price is the one on most of its lines."""
-    lines = warehouse.rung_up.where_line("product_id IS NOT NULL AND line_price_each IS NOT NULL")
+    sales = warehouse.rung_up_by_date
+    lines = sales.where_line("product_id IS NOT NULL AND line_price_each IS NOT NULL")
     daily = (
         lines.where_order("order_date IS NOT NULL")
         .counted("order_date")

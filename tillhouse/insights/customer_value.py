@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_sum, money_total, ratio
+from tillhouse.operators.joins import measured
 from tillhouse.operators.ranking import share_of_total, with_total_before
 from tillhouse.operators.series import timeline, trailing_sum
 from tillhouse.plans.customers import card_spend, spend_by_customer
@@ -112,24 +113,28 @@ def win_back_list(
 ) -> DataFrame:
     """Regulars who have been away for more than `gaps_missed` times their usual gap."""
     today = warehouse.policy.last_day
-    lines = warehouse.rung_up.where_order(known_through(today)).counted("customer_id", "order_date")
-    # One pass gives a row for each of a customer's days and one for each of their products.
-    by_day, by_product = ["customer_id", "order_date"], ["customer_id", "product_id"]
-    spend = lines.groupingSets([by_day, by_product], *by_day, "product_id").agg(
-        F.expr("sum(sale_amount) AS spent")
-    )
-    customers = spend.groupBy("customer_id").agg(
-        F.expr("count(order_date) AS visit_days"),
+    sales = warehouse.rung_up.where_order(known_through(today))
+    sales = sales.narrowed("customer_id", "order_date")
+    orders = sales.order_totals()
+    customers = orders.groupBy("customer_id").agg(
+        F.expr("bigint(size(collect_set(order_date))) AS visit_days"),
         F.expr("max(order_date) AS last_visit"),
         F.datediff(F.lit(today), F.max("order_date")).alias("days_away"),
-        money_sum(F.expr("nvl2(order_date, spent, NULL)")).alias("revenue"),
-        F.expr(
-            """min_by(product_id, nvl2(product_id, struct(-spent, product_id), NULL))
-            AS favourite_product_id"""
-        ),
+        money_sum("sales").alias("revenue"),
         F.expr("datediff(max(order_date), min(order_date)) AS days_active"),
     )
-    return customers.where(
-        f"""visit_days >= {min_visits} AND days_away > {min_days_away}
+    is_lapsed = f"""visit_days >= {min_visits} AND days_away > {min_days_away}
         AND days_away * (visit_days - 1) > {gaps_missed} * days_active"""
-    ).drop("days_active")
+    lapsed = measured(customers.where(is_lapsed).drop("days_active"))
+
+    # Only the lines of the customers on the list are added up by product.
+    theirs = sales.with_customers(lapsed.select("customer_id"), "left_semi").pruned()
+    favourites = (
+        theirs.where_line("product_id IS NOT NULL")
+        .counted("customer_id")
+        .groupBy("customer_id", "product_id")
+        .agg(F.expr("sum(sale_amount) AS spent"))
+        .groupBy("customer_id")
+        .agg(F.expr("min_by(product_id, struct(-spent, product_id)) AS favourite_product_id"))
+    )
+    return lapsed.join(favourites, "customer_id", "left")

@@ -43,11 +43,10 @@ def cohort_revenue_curve(warehouse: Warehouse) -> DataFrame:
     """Each monthly cohort's revenue at every age it has reached, in total and per member."""
     policy, sales = warehouse.policy, warehouse.rung_up.narrowed("customer_id", "order_date")
     sales = sales.where_order(known_through(policy.last_day, *policy.house_accounts))
-    totals = sales.lines.groupBy("order_id").agg(F.expr("sum(sale_amount) AS revenue"))
     customer_months = (
-        sales.orders.join(totals, "order_id", "left")
+        sales.orders_with_sales()
         .groupBy("customer_id", F.last_day("order_date").alias("month"))
-        .agg(F.expr("sum(revenue) AS revenue"))
+        .agg(F.expr("sum(sales) AS revenue"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     )
     ages = customer_months.groupBy(
@@ -150,6 +149,7 @@ def first_basket_retention(warehouse: Warehouse, within_days: int = 90) -> DataF
     first_baskets = (
         sales.with_customers(eligible, "inner")
         .where_order("order_date = first_day")
+        .pruned()
         .with_products(filed, "inner")
         .counted("customer_id", "returned")
     )
@@ -171,12 +171,11 @@ def repurchase_intervals(warehouse: Warehouse) -> DataFrame:
         .where_order(is_known() & F.isnotnull("order_date"))
         .counted("customer_id", "order_date")
     )
-    history = timeline("order_date", by=["product_id", "customer_id"])
-    days = purchases.select("customer_id", "product_id", "order_date").distinct()
-    gaps = days.select(
-        "product_id",
-        F.row_number().over(history).alias("place"),
-        F.datediff("order_date", F.lag("order_date").over(history)).alias("gap"),
+    calendars = purchases.groupBy("product_id", "customer_id").agg(
+        F.expr("sort_array(collect_set(order_date)) AS days")
+    )
+    gaps = calendars.selectExpr("*", "posexplode(days) AS (before, day)").selectExpr(
+        "product_id", "before + 1 AS place", "datediff(day, get(days, before - 1)) AS gap"
     )
     # The exact median comes from a histogram, which has at most one row for each length of gap.
     histogram = gaps.groupBy("product_id", "gap").agg(

@@ -81,7 +81,7 @@ def daily_category_sales(sales: Sales, categories: DataFrame) -> DataFrame:
 def daily_sales_calendar(warehouse: Warehouse) -> DataFrame:
     """Every day of the period for each category. A year ago is 364 days: the same weekday."""
     first, last = warehouse.policy.first_day, warehouse.policy.last_day
-    in_period = warehouse.rung_up.where_order(F.col("order_date").between(first, last))
+    in_period = warehouse.rung_up_by_date.where_order(F.col("order_date").between(first, last))
     sold = daily_category_sales(in_period, warehouse.imported_categories)
     days = timeline("day", by=["category_id"])
     return fill_gaps(sold, ["category_id"], "day", "sales", F.lit(first), F.lit(last)).withColumns(

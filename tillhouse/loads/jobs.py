@@ -30,6 +30,7 @@ from tillhouse.plans.warehouse import (
     DerivedWarehouse,
     StoredWarehouse,
     SummarisedWarehouse,
+    TotalledWarehouse,
     open_warehouse,
 )
 from tillhouse.sources import files
@@ -270,7 +271,7 @@ def publish_warehouse_analyses(
     If `data_dir` holds raw tables, the warehouse is first built in `output_dir`.
     """
     store = Store(spark, output_dir)
-    warehouse = StoredWarehouse(build.stored_source(spark, data_dir, store))
+    warehouse = TotalledWarehouse(build.stored_source(spark, data_dir, store))
     return publish.publish_set(warehouse, store, publish.ANALYSES, "decimal(24,2)")
 
 

@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import add_seconds, seconds_of_day
+from tillhouse.operators.id_sets import having_ids, id_set
 from tillhouse.operators.joins import Lookup, join_grouped, measured
 from tillhouse.policy import UNKNOWN_CUSTOMER, Policy
 from tillhouse.sources.literals import literal_table
 from tillhouse.sources.raw import RawTables
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.sizes import is_small, is_stored
 
 LINE_RENAMES = {"product_price": "line_price_each", "total_price": "sale_amount"}
@@ -159,6 +161,13 @@ class Sales:
         orders = self.by_customer.join(self.orders, customers, how)
         return replace(self, headers=orders, headers_repeat=False, matched=Matched.SOME)
 
+    def pruned(self) -> Sales:
+        """Drop the lines outside a large selection of orders before a join has to move them."""
+        if self.matched is not Matched.SOME or is_small(self.headers):
+            return self
+        ids = id_set(self.headers, "order_id")
+        return self.with_lines(having_ids(self.lines, "order_id", ids)) if is_small(ids) else self
+
     def counted(self, *order_columns: str) -> DataFrame:
         """The lines that count, with the named columns of their order."""
         header_ids, orders = self.headers.select("order_id"), self.narrowed(*order_columns).orders
@@ -182,9 +191,50 @@ class Sales:
         totals = self.lines.groupBy("order_id").agg(F.expr("sum(sale_amount) AS sales"), *measures)
         return join_grouped(totals, self.orders, "order_id")
 
+    def orders_with_sales(self) -> DataFrame:
+        """Every order with its `sales`, which are null if it has no lines."""
+        totals = self.lines.groupBy("order_id").agg(F.expr("sum(sale_amount) AS sales"))
+        return self.orders.join(totals, "order_id", "left")
+
+    def totalled(self) -> Sales:
+        """The same sales with each order added up now, for many later calls of `order_totals`."""
+        totals = materialize(self.orders_with_sales())
+        return TotalledSales.of(self.lines, totals, False, self.matched)
+
     def _orders_without_header(self) -> DataFrame:
         """These are usually few enough to broadcast, and then the lines need no shuffle."""
         headers = self.headers.selectExpr("order_id", "true AS is_header")
         mentions = headers.union(self.by_order.table.selectExpr("order_id", "false"))
         orders = mentions.groupBy("order_id").agg(F.expr("any(is_header) AS has_header"))
         return measured(orders.where("NOT has_header").select("order_id"))
+
+
+class DatedSales(Sales):
+    """Sales whose lines carry their `order_date`, so that dating them takes no join.
+
+    Orders can be selected by their date only.
+    """
+
+    def where_order(self, condition: Column | str) -> Sales:
+        return replace(self, headers=self.headers.where(condition)).where_line(condition)
+
+    def counted(self, *order_columns: str) -> DataFrame:
+        return super().counted(*[name for name in order_columns if name != "order_date"])
+
+
+class TotalledSales(Sales):
+    """Sales whose headers carry the `sales` of their order, for as long as the lines stay."""
+
+    def narrowed(self, *order_columns: str) -> Sales:
+        return super().narrowed(*order_columns, "sales")
+
+    def with_lines(self, lines: DataFrame) -> Sales:
+        return replace(Sales(**vars(self)), lines=lines, headers=self.headers.drop("sales"))
+
+    def order_totals(self, *measures: Column) -> DataFrame:
+        if measures:
+            return self.with_lines(self.lines).order_totals(*measures)
+        return self.orders.where("sales IS NOT NULL")
+
+    def orders_with_sales(self) -> DataFrame:
+        return self.orders

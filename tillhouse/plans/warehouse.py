@@ -18,7 +18,7 @@ from tillhouse.operators.integrity import Keys
 from tillhouse.operators.joins import broadcast_if_small, join_grouped, measured
 from tillhouse.plans import customers
 from tillhouse.plans.catalog import Catalog, with_hierarchy, with_pounds
-from tillhouse.plans.sales import Matched, Sales, clean_headers, is_known, locations
+from tillhouse.plans.sales import DatedSales, Matched, Sales, clean_headers, is_known, locations
 from tillhouse.policy import RETAIL, WHOLESALE, Policy
 from tillhouse.session import run_together
 from tillhouse.sources.raw import RawTables
@@ -109,6 +109,11 @@ class Warehouse(ABC):
     def prices(self) -> DataFrame:
         return self.products.select("product_id", "pricing_type", "price_each")
 
+    @property
+    def rung_up_by_date(self) -> Sales:
+        """`rung_up` for an analysis that asks nothing of an order but its date."""
+        return self.rung_up
+
     @property
     def _filed_products(self) -> DataFrame:
         return self.products
@@ -314,6 +319,10 @@ class StoredWarehouse(Warehouse):
     def sales(self, pounds: bool = False) -> Sales:
         return self._sales
 
+    @cached_property
+    def rung_up_by_date(self) -> Sales:
+        return DatedSales.of(as_rung_up(self.lines, dated=True), self.orders, False, Matched.ALL)
+
     def _dated_lines(self, pounds: bool) -> DataFrame:
         lines = self.lines.drop("has_product")
         return lines.withColumn("weight", weight_from_pounds("pounds_sold"))
@@ -324,6 +333,15 @@ class StoredWarehouse(Warehouse):
         return wholesale.select("customer_id", "customer_type")
 
 
+class TotalledWarehouse(StoredWarehouse):
+    """A stored warehouse whose orders are added up once, however many analyses then run."""
+
+    def __init__(self, store: Store):
+        super().__init__(store)
+        columns = ["customer_id", "order_date", "order_datetime", "location_id"]
+        self.rung_up = self.rung_up.narrowed(*columns).totalled()
+
+
 class SummarisedWarehouse(StoredWarehouse):
     """A stored warehouse whose lines are read just twice, however many reports then run."""
 
@@ -375,10 +393,11 @@ def warehouse_lines(rung_up: Sales, prices: DataFrame, policy: Policy) -> DataFr
     return weighed.selectExpr(*rung_up.lines.columns, "pounds_sold", "order_date", "has_product")
 
 
-def as_rung_up(lines: DataFrame) -> DataFrame:
-    """The reverse of `warehouse_lines`."""
+def as_rung_up(lines: DataFrame, dated: bool = False) -> DataFrame:
+    """The reverse of `warehouse_lines`. If `dated`, the lines keep their `order_date`."""
     unfilled = lines.withColumn("product_id", F.expr("if(has_product, product_id, NULL)"))
-    return unfilled.drop("pounds_sold", "order_date", "has_product")
+    unweighed = unfilled.drop("pounds_sold", "has_product")
+    return unweighed if dated else unweighed.drop("order_date")
 
 
 def add_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
