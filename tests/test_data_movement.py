@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
-from tests.support import assert_matches_sql, plan_of, rows
+import re
+from contextlib import contextmanager
+from unittest.mock import patch
+
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from tests.support import assert_matches_sql, plan_of, rows, write_tables
 from tillhouse.insights import jobs as insights
-from tillhouse.loads import build
+from tillhouse.loads import build, jobs
+from tillhouse.operators.edits import MAX_ID, MIN_ID
+from tillhouse.operators.id_sets import having_ids, id_set
 from tillhouse.plans.sales import Sales
+from tillhouse.sources.literals import literal_table
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.store import Store
 
+LINES, ORDERS, PRODUCTS = 24_000, 12_000, 6_000
+
 
 def built(raw: RawTables) -> Store:
     store = Store(raw.spark)
@@ -16,6 +28,31 @@ def built(raw: RawTables) -> Store:
     return store
 
 
+@contextmanager
+def written_plans():
+    """The plans of all that is written within the block, be it published or only staged."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def busy(spark_at_mid_scale, tmp_path_factory) -> RawTables:
+    """A store whose orders, products and lines are all beyond the broadcast limit."""
+    folder = write_tables(
+        tmp_path_factory.mktemp("busy"),
+        pos_products=[(key, f"Item {key}", None, key % 5, 1 + key % 9) for key in range(PRODUCTS)],
+        pos_orders=[(key, f"C{key % 50}", f"{2020 + key % 2}-05-01") for key in range(ORDERS)],
+        pos_lines=[(key, key // 2, key % PRODUCTS, 1, None, None, 9) for key in range(LINES)],
+    )
+    return RawTables(spark_at_mid_scale, folder)
+
+
 def test_analyses_by_date_need_no_stored_order(spark, awkward_dir):
     store = built(RawTables(spark, awkward_dir))
     store.replace(orders=store.read("orders").limit(0))
@@ -43,3 +80,24 @@ def test_totalled_orders_are_reused_until_the_lines_change(spark, awkward_dir):
     for change in (lambda sales: sales, lambda sales: sales.where_line("line_id % 2 = 0")):
         found, expected = (change(sales).order_totals() for sales in (totalled, plain))
         assert rows(found.select(columns)) == rows(expected.select(columns))
+
+
+@pytest.mark.parametrize("scale", ["spark", "spark_at_scale"])
+def test_an_id_set_is_exact_for_any_ids(request, scale):
+    def table(ids):
+        return literal_table(request.getfixturevalue(scale), zip(ids), "id bigint")
+
+    kept, barred = [MIN_ID, -65, -1, 0, 63, 63, 64, MAX_ID], [MIN_ID + 1, -64, 1, 127, None]
+    everything = table(kept + barred)
+    ids = id_set(everything, "id", without=[table(barred), table([2, 1, 10**12])])
+    assert rows(having_ids(everything, "id", ids)) == list(zip(kept))
+
+
+def test_a_new_year_is_merged_without_shuffling_lines_by_their_id(busy):
+    with written_plans() as plans:
+        customers = jobs.refresh_warehouse_year(busy.spark, busy.folder)
+    assert_matches_sql(customers, jobs.refresh_warehouse_year, busy.folder)
+    assert not any(re.search(r"hashpartitioning\(.*line_id", plan) for plan in plans)
+    loads = [plan for plan in plans if "AS pounds_sold" in plan]
+    assert len(loads) == 2
+    assert all(re.search("BroadcastHashJoin.*LeftSemi", plan) for plan in loads)

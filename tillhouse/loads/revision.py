@@ -50,14 +50,21 @@ class Revision:
 
     def add_orders(self, headers: DataFrame) -> DataFrame:
         """Append those of the cleaned headers whose order is not stored yet, and return them."""
-        unseen = headers.distinct().join(self.update.read("orders"), "order_id", "left_anti")
+        # Where the join shuffles, it leaves the copies of a header together for `distinct`.
+        unseen = headers.join(self.update.read("orders"), "order_id", "left_anti").distinct()
         self._new_orders.append(self.update.append("orders", unseen))
         return self._new_orders[-1]
 
-    def add_lines(self, lines: DataFrame) -> None:
-        """Append those of the cleaned lines whose order is stored. Their ids must be unused."""
+    def add_lines(self, lines: DataFrame, drawn_from: DataFrame | None = None) -> None:
+        """Append those of the cleaned lines whose order is stored. Their ids must be unused.
+
+        If they are `drawn_from` a table that is cheap to scan, hot keys are looked for in that
+        table, and the lines are not staged first.
+        """
         warehouse = self.warehouse
-        sales = Sales.of(measured(lines), warehouse.orders, headers_repeat=False)
+        if drawn_from is None:
+            lines = drawn_from = measured(lines)
+        sales = Sales.of(drawn_from, warehouse.orders, headers_repeat=False).with_lines(lines)
         rows = warehouse_lines(sales, warehouse.prices, self.policy)
         self._account_for(self.update.append("lines", rows), sign=1)
 

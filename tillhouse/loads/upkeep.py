@@ -12,6 +12,7 @@ from tillhouse.loads.build import CORRECTED_LINES
 from tillhouse.loads.merges import CORRECTED, PRICES, VERSION
 from tillhouse.loads.revision import revising
 from tillhouse.operators.edits import latest, stack, upsert
+from tillhouse.operators.id_sets import having_ids, id_set
 from tillhouse.operators.joins import broadcast_if_small, measured
 from tillhouse.plans.catalog import Catalog
 from tillhouse.plans.sales import clean_headers, clean_lines
@@ -41,9 +42,9 @@ def merge_sales(raw: RawTables, store: Store) -> None:
 
         # Only the ids are compared, so that the lines which are stored already stay where they are.
         lines = clean_lines(raw["pos_lines"])
-        seen = stack([stored.lines, revision.update.read(CORRECTED_LINES)]).select("line_id")
-        unseen = measured(lines.select("line_id").join(seen, "line_id", "left_anti"))
-        revision.add_lines(lines.join(broadcast_if_small(unseen), "line_id", "left_semi"))
+        seen = [stored.lines, revision.update.read(CORRECTED_LINES)]
+        unseen = id_set(lines, "line_id", without=seen)
+        revision.add_lines(having_ids(lines, "line_id", unseen), drawn_from=lines)
 
 
 def merge_product_list(raw: RawTables, store: Store) -> None:

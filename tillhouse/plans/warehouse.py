@@ -242,7 +242,7 @@ class DerivedWarehouse(Warehouse):
 
     @cached_property
     def lines(self) -> DataFrame:
-        return warehouse_lines(self.rung_up, self.prices, self.policy)
+        return warehouse_lines(self.rung_up.pruned(), self.prices, self.policy)
 
     @cached_property
     def weighed_lines(self) -> DataFrame:
