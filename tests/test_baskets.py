@@ -1,13 +1,15 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 
-from tests.support import rows
+from tests.support import plan_of, rows
 from tillhouse.operators.baskets import frequent_pairs, frequent_products, frequent_sets
 from tillhouse.sources.scratch import materialize
 
@@ -50,6 +52,17 @@ def test_a_giant_basket_counts_without_being_paired_up(spark):
     assert rows(pairs) == [(key, key + 1, 2) for key in range(0, products, 2)]
 
 
+def test_more_pairs_are_counted_by_more_tasks(spark):
+    # A basket of ten has 55 items and pairs, and so fills a task.
+    for count in (spark.sparkContext.defaultParallelism * times for times in (2, 5)):
+        items = as_items(spark, [range(10)] * count)
+        with patch("tillhouse.operators.baskets.PAIRS_PER_TASK", 55):
+            pairs = frequent_pairs(items, frequent_products(items, 2), 2)
+        tasks = re.findall(r"hashpartitioning\(order_id\S+ low\S+ high\S+ (\d+)\)", plan_of(pairs))
+        assert set(tasks) == {str(count)}
+        assert rows(pairs) == [(*pair, count) for pair in combinations(range(10), 2)]
+
+
 def test_sets_of_every_size_are_found(spark_at_scale):
     baskets = random_baskets([1, 2, 3, 5, 7] * 12 + [12], products=12) + [[0, 1, 2, 3, 4, 5]] * 3
     found = frequent_sets(as_items(spark_at_scale, baskets), 4, block_size=6)

@@ -40,6 +40,16 @@ def test_a_hot_key_is_spread_over_the_partitions(spark_at_scale):
     assert largest_partition(lookup(left, right, "key", "id", "inner")) < FACTS / 2
 
 
+def test_spreading_keeps_keys_together_but_splits_a_hot_one(spark_at_scale):
+    table = facts(spark_at_scale)
+    with patch("tillhouse.operators.joins.FACTS_PER_TASK", 100):
+        spread = Lookup(table, "key", "id").spread(table)
+    placed = spread.withColumn("task", F.spark_partition_id())
+    assert rows(spread) == rows(table) and spread.rdd.getNumPartitions() >= FACTS / 100
+    split = placed.select("key", "task").distinct().groupBy("key").count().where("count > 1")
+    assert rows(split.select("key")) == [(7,)]
+
+
 def test_salts_follow_each_keys_weight_on_a_very_large_cluster(spark, samples):
     session, partitions = spark.newSession(), 20_000
     lines = session.read.parquet(f"{samples}/sf0.01/pos_lines.parquet")

@@ -15,8 +15,9 @@ from tillhouse.sources.scratch import materialize
 
 def basket_items(warehouse: Warehouse) -> DataFrame:
     """The distinct products that were paid for on each order, stored for repeated reading."""
-    paid = warehouse.rung_up.where_line("product_id IS NOT NULL AND sale_amount > 0").counted()
-    return materialize(paid.select("order_id", "product_id").distinct())
+    paid = warehouse.rung_up.where_line("product_id IS NOT NULL AND sale_amount > 0")
+    lines = paid.by_order.spread(paid.counted())
+    return materialize(lines.select("order_id", "product_id").distinct())
 
 
 def basket_pairs(warehouse: Warehouse, min_baskets: int = 5) -> DataFrame:

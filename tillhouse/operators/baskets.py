@@ -12,9 +12,12 @@ from tillhouse.operators.edits import stack
 from tillhouse.operators.joins import Lookup, lookup, measured
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.sizes import task_count
 
 # A basket with more items than this is cut into blocks of about this size.
 BLOCK_SIZE = 200
+# A task pairs up baskets that have about this many items and pairs between them.
+PAIRS_PER_TASK = 2_000_000
 
 PAIR = ["product_a", "product_b"]
 
@@ -36,9 +39,11 @@ def frequent_pairs(
     Kaushik, 2006). What remains of a large basket is matched in tiles, spread over the tasks.
     """
     useful = lookup(items, products.select("product_id"), "product_id", "order_id", "left_semi")
-    large = measured(_basket_sizes(items).where(F.col("size") > block_size))
+    baskets = measured(_basket_sizes(items))
+    large = measured(baskets.where(F.col("size") > block_size))
+    work = _pairing_work(baskets.where(F.col("size") <= block_size))
     if large.isEmpty():
-        pairs = _count_in_tiles(useful.withColumn("blocks", F.lit(1)))
+        pairs = _count_in_tiles(useful.withColumn("blocks", F.lit(1)), work)
         return pairs.where(F.col("baskets") >= min_baskets)
 
     by_order = Lookup(items, "order_id", spread_by="product_id")
@@ -47,7 +52,8 @@ def frequent_pairs(
     aside = top_per_group(in_large, ["product_id"], [F.desc("size"), "order_id"], min_baskets - 1)
     rest = materialize(in_large.drop("size").join(aside, items.columns, "left_anti"))
     blocks = _basket_sizes(rest).selectExpr("order_id", f"ceil(size / {block_size}) AS blocks")
-    counts = _count_in_tiles(stack([in_small, lookup(rest, blocks, "order_id", "product_id")]))
+    tiled = stack([in_small, lookup(rest, blocks, "order_id", "product_id")])
+    counts = _count_in_tiles(tiled, work + _pairing_work(_basket_sizes(rest)))
 
     at_most = "baskets + least(size(product_a_aside), size(product_b_aside))"
     candidates = materialize(_with_aside(counts, aside, items).where(f"{at_most} >= {min_baskets}"))
@@ -95,18 +101,27 @@ def _basket_sizes(items: DataFrame) -> DataFrame:
     return items.groupBy("order_id").agg(F.expr("count(*) AS size"))
 
 
-def _count_in_tiles(items: DataFrame) -> DataFrame:
+def _pairing_work(baskets: DataFrame) -> int:
+    """The number of items and pairs in baskets of these sizes."""
+    return baskets.selectExpr("zeroifnull(sum(size * (size + 1) div 2))").first()[0]
+
+
+def _count_in_tiles(items: DataFrame, work: int) -> DataFrame:
     """Count pairs by tile: a basket's items fall into `blocks`, and a tile matches two blocks.
 
-    A tile has the items of two blocks at most, however large its basket is.
+    A tile has the items of two blocks at most, however large its basket is. A task holds a count
+    for each pair that it makes, so the tasks follow the `work` and not the size of the items.
     """
     placed = items.selectExpr(
         "order_id",
         "product_id",
         "pmod(xxhash64(product_id), blocks) AS own",
         "explode(sequence(0, blocks - 1)) AS other",
-    ).selectExpr("order_id", "least(own, other)", "greatest(own, other)", "own", "product_id")
+    ).selectExpr(
+        "order_id", "least(own, other) AS low", "greatest(own, other) AS high", "own", "product_id"
+    )
     tile = ["order_id", "low", "high"]
+    placed = placed.repartition(task_count(items, work, PAIRS_PER_TASK), *tile)
     one, another = (placed.toDF(*tile, f"block_{side}", f"product_{side}") for side in "ab")
     matches = one.join(another.hint("merge"), tile).where(
         "product_a < product_b AND (block_a != block_b OR low = high)"

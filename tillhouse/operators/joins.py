@@ -12,7 +12,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,8 @@ from tillhouse.sources.scratch import materialize
 PIECES_PER_PARTITION = 4
 # The hash tables of this many tasks must together be within the broadcast limit.
 TASKS_PER_EXECUTOR = 8
+# A task that keeps a group for nearly every fact gets about this many of them.
+FACTS_PER_TASK = 1_000_000
 
 
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
@@ -100,17 +102,36 @@ class Lookup:
         salted, copies = self._with_salt(facts, dimension)
         return salted.join(copies.hint(method), [*self._key, "salt"], how).drop("salt")
 
+    def spread(self, facts: DataFrame) -> DataFrame:
+        """Deal rows derived from the table, by key, to a number of tasks that grows with it.
+
+        Adaptive execution fills a task by compressed bytes, which a hash table of small groups
+        outgrows twenty times over. Grouping within the key takes no further shuffle after this,
+        unless a hot key had to be split.
+        """
+        if sizes.is_small(self.table):
+            return facts
+        tasks = sizes.task_count(facts, self.table.count(), FACTS_PER_TASK)
+        return facts.repartition(tasks, *self._key, *([self._salt] if self._hot_keys else []))
+
     def _with_salt(self, facts: DataFrame, dimension: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Give each fact one of its key's salts, and copy its dimension row to them all."""
+        every_salt = F.explode(F.sequence(F.lit(0), self._salt_count - 1))
+        return facts.withColumn("salt", self._salt), dimension.withColumn("salt", every_salt)
+
+    @property
+    def _salt(self) -> Column:
+        return F.pmod(F.hash(self._spread_by), self._salt_count)
+
+    @cached_property
+    def _salt_count(self) -> Column:
         # Both sides must hash the key in the same type.
         key = [f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._key_schema]
         cases = " ".join(
             f"WHEN xxhash64({', '.join(key)}) IN ({', '.join(map(str, hashes))}) THEN {count}"
             for count, hashes in self._hot_keys.items()
         )
-        salts = F.expr(f"CASE {cases} ELSE 1 END")
-        salted = facts.withColumn("salt", F.pmod(F.hash(self._spread_by), salts))
-        return salted, dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return F.expr(f"CASE {cases} ELSE 1 END")
 
     @cached_property
     def _key_schema(self) -> StructType:

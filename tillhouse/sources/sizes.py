@@ -36,6 +36,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return _settings(rows).numShufflePartitions()
 
 
+def task_count(rows: DataFrame, work: int, per_task: int) -> int:
+    """Enough tasks to keep each within its share of the work, and to keep every core busy."""
+    return max(-(-work // per_task), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def planning_sample(rows: DataFrame) -> DataFrame:
     """A few megabytes of the rows, to decide how work is divided. No result may depend on it."""
     fraction = SAMPLE_BYTES / max(input_bytes(rows), SAMPLE_BYTES)
