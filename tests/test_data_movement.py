@@ -101,3 +101,11 @@ def test_a_new_year_is_merged_without_shuffling_lines_by_their_id(busy):
     loads = [plan for plan in plans if "AS pounds_sold" in plan]
     assert len(loads) == 2
     assert all(re.search("BroadcastHashJoin.*LeftSemi", plan) for plan in loads)
+
+
+def test_the_extract_groups_a_bounded_number_of_lines_in_each_task(busy):
+    with written_plans() as plans, patch("tillhouse.operators.joins.FACTS_PER_TASK", 500):
+        extract = jobs.publish_dashboard_extract(busy.spark, busy.folder)
+    assert_matches_sql(extract, jobs.publish_dashboard_extract, busy.folder)
+    tasks = re.search(r"hashpartitioning\(order_id\S+ (\d+)\), REPARTITION_BY_NUM", plans[-1])
+    assert int(tasks[1]) >= LINES / 500

@@ -38,18 +38,9 @@ def write_extract(warehouse: Warehouse, update: Update, years: list | None = Non
 
 
 def _extract(warehouse: Warehouse, weighed: Sales) -> DataFrame:
-    levels, order = ["subcategory_id", "category_id"], ["order_date", "customer_id"]
-    subtotals = (
-        weighed.with_products(warehouse.hierarchy.select("product_id", *levels))
-        .counted(*order)
-        .groupBy("order_id", *order, *levels)
-        .agg(
-            F.expr("sum(sale_amount) AS sales"),
-            F.expr("sum(weight) AS weight"),
-            F.expr("count(*) AS lines"),
-            F.expr("1 AS orders"),
-        )
-    )
+    levels = ["subcategory_id", "category_id"]
+    filed = weighed.with_products(warehouse.hierarchy.select("product_id", *levels))
+    subtotals = filed.subtotals(levels, "order_date", "customer_id").withColumn("orders", F.lit(1))
     keys = ["order_date", "customer_type", *levels]
     extract = add_up(warehouse.with_customer_type(subtotals), keys)
     return extract.select(*keys, "sales", "pounds", "lines", "orders")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from enum import Enum
@@ -201,6 +202,22 @@ class Sales:
         totals = materialize(self.orders_with_sales())
         return TotalledSales.of(self.lines, totals, False, self.matched)
 
+    def subtotals(self, keys: Sequence[str], *order_columns: str) -> DataFrame:
+        """The `sales`, `weight` and `lines` within each order, by columns of its weighed lines.
+
+        There are nearly as many groups as lines. So each task gets a bounded number of lines,
+        and the named columns of the order are added after grouping.
+        """
+        groups = self.by_order.spread(self.lines).groupBy("order_id", *keys)
+        totals = groups.agg(
+            F.expr("sum(sale_amount) AS sales"),
+            F.expr("sum(weight) AS weight"),
+            F.expr("count(*) AS lines"),
+            # The join spreads the groups of a giant order by this.
+            F.expr("min(line_id) AS line_id"),
+        )
+        return self.with_lines(totals).counted(*order_columns).drop("line_id")
+
     def _orders_without_header(self) -> DataFrame:
         """These are usually few enough to broadcast, and then the lines need no shuffle."""
         headers = self.headers.selectExpr("order_id", "true AS is_header")
