@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 from tests.support import assert_matches_sql, plan_of, rows, write_tables
 from tillhouse.insights import jobs as insights
 from tillhouse.loads import build, jobs
+from tillhouse.loads.revision import revising
 from tillhouse.operators.edits import MAX_ID, MIN_ID
 from tillhouse.operators.id_sets import having_ids, id_set
 from tillhouse.plans.sales import Sales
@@ -109,3 +110,15 @@ def test_the_extract_groups_a_bounded_number_of_lines_in_each_task(busy):
     assert_matches_sql(extract, jobs.publish_dashboard_extract, busy.folder)
     tasks = re.search(r"hashpartitioning\(order_id\S+ (\d+)\), REPARTITION_BY_NUM", plans[-1])
     assert int(tasks[1]) >= LINES / 500
+
+
+def test_removing_lines_does_not_sort_the_rest_by_year_again(busy):
+    store, unwanted = built(busy), "line_id % 4 != 0"
+    kept = rows(store.read("lines").where(f"NOT {unwanted}"))
+    with (
+        revising(store, busy.policy) as revision,
+        patch.object(DataFrameWriter, "partitionBy", side_effect=AssertionError("sorted by year")),
+    ):
+        revision.remove_lines(store.read("lines").where(unwanted).select("line_id"))
+    assert kept and rows(store.read("lines", [2020])) == kept
+    assert store.read("lines", [2021]).isEmpty()

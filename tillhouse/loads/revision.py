@@ -73,8 +73,9 @@ class Revision:
         line_ids = broadcast_if_small(measured(line_ids))
         removed = materialize(self.update.read("lines").join(line_ids, "line_id", "left_semi"))
         years = self._account_for(removed, sign=-1)
-        kept = self.update.read("lines", years).join(line_ids, "line_id", "left_anti")
-        self.update.rewrite("lines", kept, years)
+        self.update.rewrite_each(
+            "lines", years, lambda lines: lines.join(line_ids, "line_id", "left_anti")
+        )
         return as_rung_up(removed)
 
     def replace_catalog(self, **tables: DataFrame) -> None:

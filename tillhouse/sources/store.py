@@ -221,9 +221,7 @@ class Update(Version):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add the table's columns of `rows`, leaving stored rows alone; returns what was added."""
-        schema = StructType.fromDDL(self._tables[name]["schema"])
-        columns = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
-        return self._write(name, rows.selectExpr(*columns))
+        return self._write(name, self._conformed(name, rows))
 
     def append_all(self, **tables: DataFrame) -> None:
         run_together(self.spark, [partial(self.append, *item) for item in tables.items()])
@@ -238,6 +236,24 @@ class Update(Version):
     def rewrite_all(self, **tables: DataFrame) -> None:
         run_together(self.spark, [partial(self.rewrite, *item) for item in tables.items()])
 
+    def rewrite_each(
+        self, name: str, partitions: Iterable, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Put `change(rows)` in place of each partition's rows. No row may leave its partition.
+
+        The rows then go straight to their folder, whereas `rewrite` has every task sort all of
+        its rows by partition first.
+        """
+
+        def rewrite(partition: str) -> None:
+            folder = f"{name}/{uuid.uuid4().hex}/part={partition}"
+            log.info("writing %s/%s", self.root, folder)
+            rows = self._conformed(name, change(self.read(name, [partition])))
+            rows.write.parquet(f"{self.root}/{folder}")
+            self._tables[name]["folders"][partition] = [folder]
+
+        run_together(self.spark, [partial(rewrite, _partition_name(part)) for part in partitions])
+
     def consolidate(self, name: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Put `combine(rows)` in place of the newest folders of each partition that has too many.
 
@@ -267,6 +283,11 @@ class Update(Version):
         before = self.read(name, touched)
         return before, self.rewrite(name, combine(before, changes), touched)
 
+    def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
+        schema = StructType.fromDDL(self._tables[name]["schema"])
+        columns = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
+        return rows.selectExpr(*columns)
+
     def _partition(self, name: str) -> Column:
         return F.expr(self._tables[name]["partition_by"]).alias("part")
 
