@@ -8,6 +8,7 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, plan_of, rows, write_tables
 from tillhouse.insights import jobs as insights
@@ -122,3 +123,15 @@ def test_removing_lines_does_not_sort_the_rest_by_year_again(busy):
         revision.remove_lines(store.read("lines").where(unwanted).select("line_id"))
     assert kept and rows(store.read("lines", [2020])) == kept
     assert store.read("lines", [2021]).isEmpty()
+
+
+def test_a_few_new_prices_in_a_large_catalog_shuffle_no_line(busy):
+    price = F.expr("CASE product_id WHEN 1 THEN 3 WHEN 2 THEN NULL ELSE price_each END")
+    store = built(busy)
+    before = rows(store.read("lines"))
+    with revising(store, busy.policy) as revision, written_plans() as plans:
+        revision.replace_catalog(products=store.read("products").withColumn("price_each", price))
+    rewrites = [plan for plan in plans if "AS pounds_sold" in plan]
+    assert rewrites and not any("hashpartitioning" in plan for plan in rewrites)
+    fresh = built(busy.replacing(pos_products=busy["pos_products"].withColumn("price_each", price)))
+    assert rows(store.read("lines")) == rows(fresh.read("lines")) != before

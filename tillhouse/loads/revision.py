@@ -11,9 +11,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.loads import build, dashboard
-from tillhouse.operators.edits import stack
+from tillhouse.operators.edits import stack, update_where
 from tillhouse.operators.joins import Lookup, broadcast_if_small, lookup, measured
 from tillhouse.plans.catalog import with_pounds
 from tillhouse.plans.customers import trade_purchases, trade_spend
@@ -113,7 +114,10 @@ class Revision:
         return years
 
     def _reweigh(self, new_prices: DataFrame) -> None:
-        """Weigh anew the years in which one of these prices changes a weight."""
+        """Weigh anew the years in which one of these prices changes a weight.
+
+        Other products' lines keep their weight, so the rest of the catalog is not joined.
+        """
         if new_prices.isEmpty():
             return
         lines = self.update.read("lines")
@@ -121,8 +125,13 @@ class Revision:
         priced = by_product.join(lines.withColumnRenamed("pounds_sold", "was"), new_prices, "inner")
         changed = with_pounds(priced).where("NOT pounds_sold <=> was")
         years = self.update.partitions_of("lines", changed)
-        affected = by_product.join(self.update.read("lines", years), self.warehouse.prices)
-        self.update.rewrite("lines", with_pounds(affected), years)
+
+        def reweighed(stored: DataFrame) -> DataFrame:
+            marked = new_prices.withColumn("repriced", F.lit(True))
+            joined = by_product.join(stored.withColumnRenamed("pounds_sold", "was"), marked)
+            return update_where(with_pounds(joined), F.isnull("repriced"), pounds_sold=F.col("was"))
+
+        self.update.rewrite_each("lines", years, reweighed)
         self._changed_years.update(years)
 
     def _regrouped_years(self) -> set[str]:

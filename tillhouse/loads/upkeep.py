@@ -11,7 +11,7 @@ from tillhouse.loads.appends import export_lines, quarantine_once
 from tillhouse.loads.build import CORRECTED_LINES
 from tillhouse.loads.merges import CORRECTED, PRICES, VERSION
 from tillhouse.loads.revision import revising
-from tillhouse.operators.edits import latest, stack, upsert
+from tillhouse.operators.edits import latest, stack, update_where, upsert
 from tillhouse.operators.id_sets import having_ids, id_set
 from tillhouse.operators.joins import broadcast_if_small, measured
 from tillhouse.plans.catalog import Catalog
@@ -69,7 +69,9 @@ def merge_product_list(raw: RawTables, store: Store) -> None:
 
 def merge_sales_export(raw: RawTables, store: Store) -> None:
     """Add the orders of `sales_export` that are not stored yet, and quarantine its bad records."""
-    records = materialize(till_export.read_records(raw["sales_export"]))
+    records = till_export.read_records(raw["sales_export"])
+    # Only the quarantine needs the raw text.
+    records = materialize(update_where(records, F.expr("status = 'ok'"), raw_line=None))
     accepted = till_export.accepted(records)
     with revising(store, raw.policy) as revision:
         quarantine_once(till_export.rejected(records), revision.update)

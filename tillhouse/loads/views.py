@@ -8,11 +8,13 @@ from itertools import starmap
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import money_sum
+from tillhouse.functions.numbers import in_pounds, money_sum
 from tillhouse.operators.edits import stack
 from tillhouse.operators.integrity import count_keys
-from tillhouse.plans.warehouse import WAREHOUSE_KEYS, Warehouse, add_up
+from tillhouse.operators.joins import measured
+from tillhouse.plans.warehouse import WAREHOUSE_KEYS, Warehouse
 from tillhouse.sources.literals import literal_table
+from tillhouse.sources.sizes import is_small
 
 ORDER = ("order_date", "location_id", "customer_id", "customer_type", "cohort_month")
 PRODUCT = ("subcategory_id", "pricing_type", "local_product")
@@ -73,13 +75,19 @@ def customer_changes(before: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def order_items(warehouse: Warehouse) -> DataFrame:
     """The lines added up by order and product, and a row for each product that has none."""
-    products = warehouse.products.select("product_id", *PRODUCT)
-    sales = warehouse.sales(pounds=True).with_products(products).with_customers(warehouse.customers)
-    lines = sales.counted(*ORDER).selectExpr("*", "sale_amount AS sales", "1 AS lines")
+    products = measured(warehouse.products.select("product_id", *PRODUCT))
+    sales = warehouse.sales(pounds=True).with_customers(warehouse.customers)
+    # Either way, the lines are at their narrowest when they have to be shuffled.
+    if is_small(products):
+        items = sales.subtotals(["product_id"], *ORDER)
+        items = items.join(F.broadcast(products), "product_id", "left")
+    else:
+        items = sales.with_products(products).subtotals(products.columns, *ORDER)
+    sold = items.withColumn("pounds", in_pounds("weight"))
     keys = ["order_id", "product_id", *ORDER, *PRODUCT]
     sold_ids = warehouse.lines.select("product_id").distinct()
     unsold = products.join(sold_ids, "product_id", "left_anti").withColumn("lines", F.lit(0))
-    return stack([add_up(lines, keys), unsold]).select(*keys, "lines", "sales", "pounds")
+    return stack([sold, unsold]).select(*keys, "lines", "sales", "pounds")
 
 
 def keyed_rows(warehouse: Warehouse) -> DataFrame:
